@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tacitrec.operators.windows import top_per_group
 from tacitrec.runtime import files
 from tacitrec.sources.tables import SUCCESS_MARKER, publish
 
@@ -164,5 +163,6 @@ class UpsertTable(AppendTable):
             return base
         untouched = base.join(later, self._keys, "left_anti")
         if len(spans) > 2:
-            later = top_per_group(later, self._keys, [F.desc("batch")], 1).drop("position")
+            latest = F.max_by(F.struct(*self._schema.names), "batch").alias("latest")
+            later = later.groupBy(*self._keys).agg(latest).select("latest.*")
         return later.unionByName(untouched)
