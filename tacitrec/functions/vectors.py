@@ -1,7 +1,6 @@
 """Arithmetic on array columns of a known length.
 
-The sums are written out term by term, in double precision and from left to right. That keeps them
-inside generated code, which ``aggregate`` and ``zip_with`` are not, and gives the same bits as
+Sums are taken in double precision and from left to right. That gives the same bits as
 :func:`tacitrec.kernels.vectors.ordered_dot`, so ties fall the same way everywhere.
 """
 
@@ -10,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Longer sums make methods too big for the JVM to compile; a loop is faster then.
-_MAX_UNROLLED_RANK = 64
+# A sum written out term by term stays in generated code and is over twice as fast as a loop. Beyond
+# this length, though, the method grows too big for the JVM to compile.
+_MAX_UNROLLED_RANK = 16
 
 
 def dot(left: str, right: str, rank: int) -> Column:
@@ -19,14 +19,10 @@ def dot(left: str, right: str, rank: int) -> Column:
     if not 0 < rank <= _MAX_UNROLLED_RANK:
         products = F.zip_with(left, right, lambda a, b: a.cast("double") * b.cast("double"))
         return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    return F.expr(" + ".join(f"double({left}[{i}]) * double({right}[{i}])" for i in range(rank)))
+    terms = (f"double(get({left}, {i})) * double(get({right}, {i}))" for i in range(rank))
+    return F.expr(" + ".join(terms))
 
 
-def length(vector: str, rank: int) -> Column:
+def length_of(vector: str, rank: int) -> Column:
     """Return the Euclidean length of an array column."""
     return F.sqrt(dot(vector, vector, rank))
-
-
-def divided(vector: str, divisor: str) -> Column:
-    """Divide every element of an array column by another column."""
-    return F.transform(vector, lambda element: element.cast("double") / F.col(divisor))

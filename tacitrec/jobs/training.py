@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, replace
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from tacitrec.jobs.settings import LARGE_MODEL, VIDEO_MODEL
 from tacitrec.operators import als
 from tacitrec.operators.factors import FactorModel, Factors
 from tacitrec.operators.interactions import as_interactions
-from tacitrec.operators.least_squares import AlsSettings, FeedbackMatrix, iterate, warm_start
+from tacitrec.operators.least_squares import AlsSettings, FeedbackMatrix, next_model, warm_start
 from tacitrec.operators.scoring import scorer_of, squared_errors
 from tacitrec.runtime import files
 from tacitrec.runtime.scratch import scratch_scope
@@ -80,8 +80,8 @@ def retrain(
         start = Factors(spark.read.parquet(users_after(finished)), settings.rank)
     with scratch_scope(spark):
         matrix = FeedbackMatrix.of(interactions)
-        remaining = replace(settings, iterations=settings.iterations - finished)
-        iterations = iterate(matrix, warm_start(matrix, start, settings.rank), remaining)
-        for number in range(finished + 1, settings.iterations):
-            publish(next(iterations).model.users.table, users_after(number))
-        return save_model(next(iterations).model, model_folder, overwrite=True)
+        users = warm_start(matrix, start, settings.rank)
+        for iteration in range(finished + 1, settings.iterations):
+            users = next_model(matrix, users, settings).users
+            users = users.read_from(publish(users.table, users_after(iteration)))
+        return save_model(next_model(matrix, users, settings), model_folder, overwrite=True)

@@ -53,39 +53,13 @@ class _Pairs(NamedTuple):
     candidates: np.ndarray
 
 
-def best_matches(
-    rows: ArrowRows, block: Vectors, precision: Precision
-) -> Iterator[pa.RecordBatch]:
-    """List ``(query_id, position, id, score)``, best first and ties to the lower id.
-
-    ``rows`` holds ``query_id``, ``features``, ``how_many``, the ``excluded`` ids of this block,
-    and a ``floor`` below which scores are of no interest.
-    """
-    queries = Vectors(rows["query_id"].to_numpy(), to_matrix(rows["features"]))
-    how_many = np.minimum(rows["how_many"].to_numpy(), len(block.ids))
-    floors = rows["floor"].to_numpy()
-    excluded_counts = list_lengths(rows["excluded"])
-    excluded_starts = offsets_of(excluded_counts)[:-1]
-    excluded = np.searchsorted(block.ids, list_values(rows["excluded"]))
+class _Chunk(NamedTuple):
+    """Queries that want lists of the same length, and the block rows barred for each."""
 
-    # A zero query ties with everything, so only the lowest ids can be on its list.
-    zero = ~queries.matrix.any(axis=1)
-    reach = how_many + excluded_counts
-    for group, matrix in (~zero, block.matrix), (zero, block.matrix[: reach[zero].max(initial=0)]):
-        if not group.any():
-            continue
-        scan = _Scan(matrix, reach[group].max())
-        for depth in np.unique(how_many[group & (how_many > 0)]).tolist():
-            alike = np.flatnonzero(group & (how_many == depth))
-            step = max(1, _SCORES_AT_ONCE // max(_FIRST_STRIDE, 2 * depth))
-            for chunk in np.split(alike, range(step, len(alike), step)):
-                barred = _Pairs(
-                    np.repeat(np.arange(len(chunk)), excluded_counts[chunk]),
-                    excluded[spans(excluded_starts[chunk], excluded_counts[chunk])],
-                )
-                asking = queries.take(chunk)
-                shortlist = scan.shortlist(asking.matrix, depth, floors[chunk], barred, precision)
-                yield _ranked(asking, block, shortlist, depth, precision.decimals)
+    queries: Vectors
+    depth: int
+    floors: np.ndarray
+    barred: _Pairs
 
 
 class _Scan:
@@ -97,54 +71,98 @@ class _Scan:
         differs = np.diff(matrix[order], axis=0, prepend=np.nan).any(axis=1)
         self.rows = order[_count_within_runs(differs) < reach]
         self.matrix, self.lengths = matrix[self.rows], lengths[self.rows]
-        # The extra last entry stands for every row beyond ``matrix``.
-        self.place_of_row = np.full(len(matrix) + 1, -1)
-        self.place_of_row[self.rows] = np.arange(len(self.rows))
-
-    def shortlist(
-        self,
-        queries: np.ndarray,
-        depth: int,
-        floors: np.ndarray,
-        barred: _Pairs,
-        precision: Precision,
-    ) -> _Pairs:
-        """Find each query's ``depth`` best rows, and those too close to them to tell apart."""
-        lengths = np.linalg.norm(queries, axis=1)
-        margins = lengths * self.lengths[0] * RELATIVE_ERROR + precision.tolerance
-        bars = np.maximum(floors - margins, np.finfo(np.float64).min)
-        barred_places = self.place_of_row.take(barred.candidates, mode="clip")
-        best = np.full((len(queries), depth), -np.inf)
-        active, start, found = np.arange(len(queries)), 0, []
-        while True:
-            stride = max(_FIRST_STRIDE, 2 * depth, min(start, _SCORES_AT_ONCE // len(active)))
-            scores = queries[active] @ self.matrix[start : start + stride].T
-            hit = (barred_places >= start) & (barred_places < start + stride)
-            hit &= np.isin(barred.queries, active, kind="table")
-            scores[np.searchsorted(active, barred.queries[hit]), barred_places[hit] - start] = -np.inf
-
-            merged = np.hstack([best[active], scores])
-            merged.partition(-depth, axis=1)
-            best[active] = merged[:, -depth:]
-            bars[active] = np.maximum(bars[active], merged[:, -depth] - margins[active])
-            query, place = np.nonzero(scores >= bars[active, None])
-            found.append((active[query], place + start, scores[query, place]))
-
-            start += stride
-            if start >= len(self.rows):
-                break
-            active = active[lengths[active] * self.lengths[start] >= bars[active]]
-            all_full = np.isfinite(best[active, 0]).all()
-            if all_full and len(active) <= precision.inexact_share * len(queries):
-                break
-        query, place, score = map(np.concatenate, zip(*found))
-        kept = score >= bars[query]
-        return _Pairs(query[kept], self.rows[place[kept]])
-
-
-def _ranked(
-    queries: Vectors, block: Vectors, pairs: _Pairs, depth: int, decimals: int | None
-) -> pa.RecordBatch:
+        self._place_of_row = np.full(len(matrix) + 1, -1)
+        self._place_of_row[self.rows] = np.arange(len(self.rows))
+
+    def places(self, pairs: _Pairs) -> _Pairs:
+        """Replace block rows by their ascending places in the scan, -1 if they have none."""
+        places = self._place_of_row.take(pairs.candidates, mode="clip")
+        order = np.argsort(places)
+        return _Pairs(pairs.queries[order], places[order])
+
+
+def best_matches(rows: ArrowRows, block: Vectors, precision: Precision) -> Iterator[pa.RecordBatch]:
+    """List ``(query_id, position, id, score)``, best first and ties to the lower id.
+
+    ``rows`` holds ``query_id``, ``features``, ``how_many``, the ``excluded`` ids of this block,
+    and a ``floor`` below which scores are of no interest.
+    """
+    zero = ~to_matrix(rows["features"]).any(axis=1)
+    wanting = rows["how_many"].to_numpy() > 0
+    for is_zero in False, True:
+        group = rows.filter(wanting & (zero == is_zero))
+        if len(group):
+            reach = (group["how_many"].to_numpy() + list_lengths(group["excluded"])).max()
+            # A zero query ties with everything, so only the lowest ids can be on its list.
+            scan = _Scan(block.matrix[:reach] if is_zero else block.matrix, reach)
+            for chunk in _chunks(group, block):
+                yield _ranked(chunk, block, _shortlist(chunk, scan, precision), precision.decimals)
+
+
+def _chunks(rows: ArrowRows, block: Vectors) -> Iterator[_Chunk]:
+    queries = Vectors(rows["query_id"].to_numpy(), to_matrix(rows["features"]))
+    depths = np.minimum(rows["how_many"].to_numpy(), len(block.ids))
+    floors = rows["floor"].to_numpy()
+    counts = list_lengths(rows["excluded"])
+    starts = offsets_of(counts)[:-1]
+    excluded = np.searchsorted(block.ids, list_values(rows["excluded"]))
+    for depth in np.unique(depths).tolist():
+        alike = np.flatnonzero(depths == depth)
+        step = max(1, _SCORES_AT_ONCE // (_FIRST_STRIDE + 2 * depth))
+        for own in np.split(alike, range(step, len(alike), step)):
+            owners = np.repeat(np.arange(len(own)), counts[own])
+            barred = _Pairs(owners, excluded[spans(starts[own], counts[own])])
+            yield _Chunk(queries.take(own), depth, floors[own], barred)
+
+
+def _shortlist(chunk: _Chunk, scan: _Scan, precision: Precision) -> _Pairs:
+    """Find each query's best block rows, and those too close to them to tell apart."""
+    queries, depth, barred = chunk.queries.matrix, chunk.depth, scan.places(chunk.barred)
+    lengths = np.linalg.norm(queries, axis=1)
+    margins = lengths * scan.lengths[0] * RELATIVE_ERROR + precision.tolerance
+    bars = np.maximum(chunk.floors - margins, np.finfo(np.float64).min)
+    best = np.full((len(queries), depth), -np.inf)
+    active, start, found = np.arange(len(queries)), 0, []
+    while len(active):
+        stop = start + max(_FIRST_STRIDE + 2 * depth, min(start, _SCORES_AT_ONCE // len(active)))
+        scores = queries[active] @ scan.matrix[start:stop].T
+        own = slice(*np.searchsorted(barred.candidates, [start, stop]))
+        asking = np.isin(barred.queries[own], active, kind="table")
+        barred_rows = np.searchsorted(active, barred.queries[own][asking])
+        scores[barred_rows, barred.candidates[own][asking] - start] = -np.inf
+        if start == 0 and scores.shape[1] > depth:
+            bars = np.maximum(bars, np.partition(scores, -depth)[:, -depth] - margins)
+
+        row, column = np.divmod(np.flatnonzero(scores >= bars[active, None]), scores.shape[1])
+        found.append((active[row], column + start, scores[row, column]))
+        _keep_highest(best, active[row], scores[row, column])
+        bars = np.maximum(bars, best[:, 0] - margins)
+
+        start = stop
+        if start >= len(scan.rows):
+            break
+        active = active[lengths[active] * scan.lengths[start] >= bars[active]]
+        if len(active) <= precision.inexact_share * len(queries):
+            active = active[np.isinf(best[active, 0])]
+    query, place, score = map(np.concatenate, zip(*found))
+    kept = score >= bars[query]
+    return _Pairs(query[kept], scan.rows[place[kept]])
+
+
+def _keep_highest(best: np.ndarray, rows: np.ndarray, scores: np.ndarray) -> None:
+    """Merge ``scores`` into their ascending ``rows`` of ``best``, with a row's lowest in front."""
+    if len(rows):
+        starts_run = np.diff(rows, prepend=-1) != 0
+        touched, columns = rows[starts_run], _count_within_runs(starts_run)
+        width = columns.max() + 1
+        merged = np.hstack([np.full((len(touched), width), -np.inf), best[touched]])
+        merged[np.cumsum(starts_run) - 1, columns] = scores
+        best[touched] = np.partition(merged, width)[:, width:]
+
+
+def _ranked(chunk: _Chunk, block: Vectors, pairs: _Pairs, decimals: int | None) -> pa.RecordBatch:
+    """Score the shortlist again, reproducibly, and cut it. Adding 0.0 turns -0.0 into 0.0."""
+    queries, depth = chunk.queries, chunk.depth
     scores = ordered_dot(queries.matrix[pairs.queries], block.matrix[pairs.candidates]) + 0.0
     keys = scores if decimals is None else np.rint(scores * 10.0**decimals)
     order = np.lexsort((pairs.candidates, -keys, pairs.queries))

@@ -1,8 +1,8 @@
 """Fitting implicit ALS from a random start.
 
-Spark's own estimator does the work wherever it can. It takes only 32-bit ids and keeps all rows
-of an id in one task, so other input goes to :mod:`tacitrec.operators.least_squares`, which
-minimises the same loss.
+Spark's own estimator does the work, except where one id has more rows than a task should take.
+The estimator would keep them together, so such input goes to
+:mod:`tacitrec.operators.least_squares`, which minimises the same loss and splits hot ids.
 """
 
 from __future__ import annotations
@@ -11,12 +11,13 @@ import math
 from collections import deque
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tacitrec.functions.randomness import DEFAULT_SEED
 from tacitrec.functions.text import INT_MAX, INT_MIN
 from tacitrec.operators.factors import FactorModel, Factors
+from tacitrec.operators.indexing import index_by
 from tacitrec.operators.interactions import PAIR, has
 from tacitrec.operators.least_squares import AlsSettings, FeedbackMatrix, iterate, random_start
 from tacitrec.runtime.limits import TASK_ROWS
@@ -36,26 +37,26 @@ class TrainingSet:
 
     def __init__(self, interactions: DataFrame) -> None:
         """Prepare ``interactions``, which should be cheap to scan: every fit reads them."""
+        spark = interactions.sparkSession
         self._rows = interactions.select(*PAIR, "strength").where(has(*PAIR, "strength"))
-        ends = self._rows.unpivot("strength", PAIR, "side", "id")
-        self._ids = materialize(
-            ends.groupBy("side", "id").agg(
-                F.count("*").alias("rows"), (F.max("strength") <= 0).alias("silent")
-            )
+        ids = materialize(
+            self._rows.unpivot("strength", PAIR, "side", "id")
+            .groupBy("side", "id")
+            .agg(F.count("*").alias("rows"), (F.max("strength") <= 0).alias("silent"))
         )
-        shape = self._ids.agg(
-            F.coalesce(F.sum("rows"), F.lit(0)).alias("ends"),
+        shapes = ids.groupBy("side").agg(
+            F.count("*").alias("ids"),
+            F.count_if("silent").alias("silent"),
+            F.sum("rows").alias("rows"),
             F.max("rows").alias("heaviest"),
             F.bool_and(F.col("id").between(INT_MIN, INT_MAX)).alias("narrow"),
-            F.bool_or("silent").alias("any_silent"),
-            F.bool_or(~F.col("silent")).alias("any_positive"),
-        ).first()
-        spark = interactions.sparkSession
-        self.size = shape.ends // 2
-        self._any_silent = shape.any_silent
-        self._blocks = task_count(spark, self.size, TASK_ROWS.of(spark))
-        suits_spark = shape.any_positive and shape.narrow and shape.heaviest <= TASK_ROWS.of(spark)
-        self._matrix = None if suits_spark else FeedbackMatrix.of(self._rows)
+        )
+        suitable = [shape for shape in shapes.collect() if _suits(shape, TASK_ROWS.of(spark))]
+        if len(suitable) == len(PAIR):
+            self._matrix, self._size = None, suitable[0].rows
+            self._sides = {shape.side: _Side(ids, shape) for shape in suitable}
+        else:
+            self._matrix = FeedbackMatrix.of(self._rows)
 
     @property
     def uses_spark_estimator(self) -> bool:
@@ -65,23 +66,15 @@ class TrainingSet:
     def fit(self, settings: AlsSettings, seed: int = DEFAULT_SEED) -> FactorModel:
         """Fit a stored model with a single-precision vector for every user and item."""
         if self._matrix is None:
-            return self._fit_with_spark(settings, seed).materialized()
+            return self._fit_with_estimator(settings, seed).materialized()
         start = random_start(self._matrix, settings.rank, seed)
         model = deque(iterate(self._matrix, start, settings), maxlen=1).pop().model
         return FactorModel(model.users.as_floats(), model.items.as_floats()).materialized()
 
-    def _fit_with_spark(self, settings: AlsSettings, seed: int) -> FactorModel:
-        # An id without positive feedback has no penalty, which can make the estimator's equations
-        # singular. Its best vector is zero and moves no other, so it is set aside and added back.
-        silent = {
-            side: self._ids.where(F.col("silent") & (F.col("side") == side)).select("id")
-            for side in (PAIR if self._any_silent else [])
-        }
-        rows = self._rows
-        for side, ids in silent.items():
-            rows = rows.join(ids.toDF(side), side, "left_anti")
-
-        blocks = min(self._blocks, math.ceil(self.size * settings.rank / _MIN_BLOCK_WORK))
+    def _fit_with_estimator(self, settings: AlsSettings, seed: int) -> FactorModel:
+        spark, (users, items) = self._rows.sparkSession, map(self._sides.get, PAIR)
+        worthwhile = math.ceil(self._size * settings.rank / _MIN_BLOCK_WORK)
+        blocks = min(task_count(spark, self._size, TASK_ROWS.of(spark)), worthwhile)
         fitted = ALS(
             implicitPrefs=True,
             rank=settings.rank,
@@ -95,20 +88,49 @@ class TrainingSet:
             numUserBlocks=blocks,
             numItemBlocks=blocks,
             checkpointInterval=_ITERATIONS_PER_CHECKPOINT,
-        ).fit(rows)
-
-        def factors(table: DataFrame, side: str) -> Factors:
-            table = table.withColumn("id", F.col("id").cast("bigint"))
-            if side in silent:
-                zeros = F.array_repeat(F.lit(0.0).cast("float"), settings.rank)
-                table = table.unionByName(silent[side].withColumn("features", zeros))
-            return Factors(table, settings.rank)
-
+        ).fit(items.encode(users.encode(self._rows)))
         return FactorModel(
-            factors(fitted.userFactors, "user_id"), factors(fitted.itemFactors, "item_id")
+            users.decode(fitted.userFactors, settings.rank),
+            items.decode(fitted.itemFactors, settings.rank),
         )
 
 
 def fit(interactions: DataFrame, settings: AlsSettings, seed: int = DEFAULT_SEED) -> FactorModel:
     """Fit one model; see :class:`TrainingSet`."""
     return TrainingSet(interactions).fit(settings, seed)
+
+
+def _suits(shape: Row, task_rows: int) -> bool:
+    return shape.silent < shape.ids <= INT_MAX and shape.heaviest <= task_rows
+
+
+class _Side:
+    """The users or the items, as Spark's estimator needs to see them.
+
+    It takes only 32-bit ids, so wider ones are replaced by an index. And it gives no penalty to a
+    silent id, one without positive feedback, which can make the equations singular. Such an id's
+    best vector is zero and moves no other, so its rows are set aside and the vector added later.
+    """
+
+    def __init__(self, ids: DataFrame, shape: Row) -> None:
+        own = ids.where(F.col("side") == shape.side)
+        self._column, self._size = shape.side, shape.ids
+        self._silent = own.where("silent").select("id") if shape.silent else None
+        self._index = None if shape.narrow else index_by(own.select("id"), "id").rows
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        if self._silent is not None:
+            rows = rows.join(self._silent.toDF(self._column), self._column, "left_anti")
+        if self._index is not None:
+            indexed = rows.join(self._index.toDF(self._column, "idx"), self._column)
+            rows = indexed.drop(self._column).withColumnRenamed("idx", self._column)
+        return rows
+
+    def decode(self, fitted: DataFrame, rank: int) -> Factors:
+        table = fitted.withColumn("id", F.col("id").cast("bigint"))
+        if self._index is not None:
+            table = self._index.join(table.toDF("idx", "features"), "idx").drop("idx")
+        if self._silent is not None:
+            zeros = F.array_repeat(F.lit(0.0).cast("float"), rank)
+            table = table.unionByName(self._silent.withColumn("features", zeros))
+        return Factors(table, rank, self._size)

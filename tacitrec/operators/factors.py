@@ -10,6 +10,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tacitrec.functions.evaluation_order import computed_once
+from tacitrec.functions.vectors import length_of
 from tacitrec.kernels.vectors import Vectors, sorted_vectors, to_matrix
 from tacitrec.runtime.limits import BLOCK_VALUES
 from tacitrec.runtime.parallel import concurrently
@@ -103,6 +105,13 @@ class Factors:
         """Return these factors in single precision, which halves their size."""
         return self.read_from(self.table.select("id", F.col("features").cast("array<float>")))
 
+    def directions(self) -> Factors:
+        """Return these factors scaled to length 1, without the zero vectors."""
+        length = length_of("features", self.rank).alias("length")
+        measured = self.table.select("*", computed_once(length)).where(F.col("length") > 0)
+        unit = F.transform("features", lambda element: element.cast("double") / F.col("length"))
+        return Factors(measured.select("id", unit.alias("features")), self.rank)
+
     def _collected(self) -> Vectors:
         if not self.fits_one_block:
             raise ValueError(f"{self.size} vectors of rank {self.rank} are too many to broadcast")

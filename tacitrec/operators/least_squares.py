@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacitrec.functions import vectors
 from tacitrec.functions.randomness import uniform
 from tacitrec.kernels.least_squares import Objective, solve_lists, solve_sums, sum_lists
 from tacitrec.kernels.vectors import sorted_vectors
@@ -85,10 +84,8 @@ def random_start(matrix: FeedbackMatrix, rank: int, seed: int) -> Factors:
     """Give every user of the matrix a random vector of length 1."""
     dimensions = F.sequence(F.lit(1), F.lit(rank))
     drawn = F.transform(dimensions, lambda dimension: uniform("start", seed, "id", dimension) - 0.5)
-    users = _user_ids(matrix).withColumn("features", drawn)
-    users = users.withColumn("length", vectors.length("features", rank))
-    table = users.select("id", vectors.divided("features", "length").alias("features"))
-    return Factors(table, rank, matrix.by_user.size)
+    users = Factors(_user_ids(matrix).withColumn("features", drawn), rank)
+    return Factors(users.directions().table, rank, matrix.by_user.size)
 
 
 def warm_start(matrix: FeedbackMatrix, known: Factors, rank: int) -> Factors:
@@ -108,6 +105,12 @@ def iterate(matrix: FeedbackMatrix, users: Factors, settings: AlsSettings) -> It
         yield Iteration(FactorModel(users, items), loss + penalty)
 
 
+def next_model(matrix: FeedbackMatrix, users: Factors, settings: AlsSettings) -> FactorModel:
+    """Run one iteration, leaving the users' half to be computed when the caller stores it."""
+    items, _ = _half_step(matrix.by_item, users, settings, "penalty")
+    return FactorModel(_best_vectors(matrix.by_user, items, settings), items)
+
+
 def loss_curve(
     interactions: DataFrame, start: Factors, settings: AlsSettings, min_gain: float
 ) -> DataFrame:
@@ -130,8 +133,11 @@ def fold_in(interactions: DataFrame, items: Factors, settings: AlsSettings) -> F
     known = interactions.join(items.named("item_id"), "item_id", "left_semi")
     cells, blocks = _stored_cells(known)
     by_user = NeighbourLists(cells, "user_id", "item_id", _CELL_VALUES, blocks)
-    solved = _solve(by_user, items, settings)
-    return Factors(solved.select("id", "features"), items.rank, by_user.size)
+    return _best_vectors(by_user, items, settings)
+
+
+def _best_vectors(lists: NeighbourLists, fixed: Factors, settings: AlsSettings) -> Factors:
+    return Factors(_solve(lists, fixed, settings).select("id", "features"), fixed.rank, lists.size)
 
 
 def _stored_cells(interactions: DataFrame) -> tuple[DataFrame, int]:

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tacitrec.functions.evaluation_order import computed_once
 from tacitrec.functions.vectors import dot
 from tacitrec.operators.factors import FactorModel
 from tacitrec.operators.interactions import PAIR, pairs
@@ -50,7 +51,8 @@ def popularity_scorer(interactions: DataFrame) -> Scorer:
 
 def scorable(rows: DataFrame, scorer: Scorer) -> DataFrame:
     """Add the scorer's ``score``, leaving out the rows for which it has none."""
-    return scorer(rows).where(F.col("score").isNotNull() & ~F.isnan("score"))
+    scored = scorer(rows).select(*rows.columns, computed_once(F.col("score")))
+    return scored.where(F.col("score").isNotNull() & ~F.isnan("score"))
 
 
 def scores_by_user(rows: DataFrame, scorer: Scorer) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tacitrec.functions import vectors
+from tacitrec.functions.vectors import length_of
 from tacitrec.kernels.search import RELATIVE_ERROR, Precision, best_matches
 from tacitrec.operators.blocks import map_visits, map_with_broadcast
 from tacitrec.operators.factors import Factors
@@ -93,7 +93,7 @@ def _search_longest_first(
     queries: DataFrame, candidates: Factors, excluded: DataFrame | None, precision: Precision
 ) -> DataFrame:
     rank, block_size = candidates.rank, candidates.block_size
-    length = vectors.length("features", rank)
+    length = length_of("features", rank)
     ordered = index_by(candidates.table.withColumn("length", length), F.desc("length"), "id").rows
     members = ordered.withColumn("block", F.floor(F.col("idx") / block_size))
     if excluded is not None:

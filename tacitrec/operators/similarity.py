@@ -11,7 +11,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacitrec.functions import vectors
 from tacitrec.functions.randomness import DEFAULT_SEED, uniform
 from tacitrec.kernels.search import Precision
 from tacitrec.operators.factors import Factors
@@ -27,7 +26,7 @@ _TRIAL_QUERIES = 500
 
 def exact_neighbours(factors: Factors, how_many: int) -> DataFrame:
     """List each vector's closest others, ties to the lower id."""
-    return _search_all(_directions(factors), how_many)
+    return _search_all(factors.directions().materialized(), how_many)
 
 
 def approximate_neighbours(
@@ -36,7 +35,7 @@ def approximate_neighbours(
     *,
     recall: float = 0.9,
     seed: int = DEFAULT_SEED,
-    exact_up_to: int = 32_000,
+    exact_up_to: int = 100_000,
     min_cell_size: int = 1_000,
 ) -> DataFrame:
     """List close others for each vector, of which about ``recall`` are among its true closest.
@@ -53,7 +52,7 @@ def approximate_neighbours(
         exact_up_to: Up to this many vectors an exact search costs less than making cells.
         min_cell_size: The mean size of a cell, until it grows with the root of the table's size.
     """
-    directions = _directions(factors)
+    directions = factors.directions().materialized()
     if directions.size <= exact_up_to:
         return _search_all(directions, how_many)
 
@@ -110,13 +109,6 @@ def _without_self(matches: DataFrame, how_many: int, *, ranked: bool = False) ->
     )
 
 
-def _directions(factors: Factors) -> Factors:
-    measured = factors.table.withColumn("length", vectors.length("features", factors.rank))
-    unit = vectors.divided("features", "length").alias("features")
-    table = measured.where(F.col("length") > 0).select("id", unit)
-    return Factors(table, factors.rank).materialized()
-
-
 def _queries(factors: Factors, how_many: int) -> DataFrame:
     return factors.named("query_id").withColumn("how_many", F.lit(how_many))
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tacitrec.functions import text
+from tacitrec.functions.evaluation_order import computed_once
 
 ACCEPTED, DROPPED, QUARANTINED = "accepted", "dropped", "quarantined"
 
@@ -45,11 +46,6 @@ class Feed:
     is_noise: Expression = lambda fields: F.lit(False)
     derived: Mapping[str, Expression] = field(default_factory=dict)
 
-    @property
-    def has_quarantine(self) -> bool:
-        """Whether any line can be quarantined; catalogs drop all that they can't read."""
-        return self.is_noise is not _always
-
     def classify(self, lines: DataFrame) -> DataFrame:
         """Add the typed columns and a ``verdict`` to ``(line_no, line)``, in a batch or stream."""
         fields = F.col("fields")
@@ -59,10 +55,8 @@ class Feed:
         ]
         values += [compute(fields).alias(name) for name, compute in self.derived.items()]
         values += [self.has_shape(fields).alias("shaped"), self.is_noise(fields).alias("noise")]
-        # The one-row generator keeps later filters from repeating the parsing for every column.
-        parsed = lines.withColumn("fields", self.split(F.col("line"))).select(
-            "line_no", "line", F.inline(F.array(F.struct(*values)))
-        )
+        split = lines.withColumn("fields", self.split(F.col("line")))
+        parsed = split.select("line_no", "line", computed_once(*values))
         readable = reduce(and_, (F.col(name).isNotNull() for name in self.columns))
         verdict = (
             F.when(F.col("shaped") & readable, ACCEPTED)
@@ -73,11 +67,18 @@ class Feed:
 
     def accepted(self, lines: DataFrame) -> DataFrame:
         """Return the well-formed lines as ``line_no`` and the typed columns."""
-        return self.classify(lines).where(F.col("verdict") == ACCEPTED).drop("line", "verdict")
+        return typed_rows(self.classify(lines))
+
+    def kept(self, lines: DataFrame) -> DataFrame:
+        """Classify the lines for storage: without dropped ones, and without accepted ones' text."""
+        verdict = F.col("verdict")
+        kept = self.classify(lines).where(verdict != DROPPED)
+        return kept.withColumn("line", F.when(verdict == QUARANTINED, F.col("line")))
+
 
-    def quarantined(self, lines: DataFrame) -> DataFrame:
-        """Return ``(line_no, line)`` of the malformed lines that aren't known noise."""
-        return self.classify(lines).where(F.col("verdict") == QUARANTINED).select("line_no", "line")
+def typed_rows(classified: DataFrame) -> DataFrame:
+    """Keep ``line_no`` and the typed columns of the accepted lines."""
+    return classified.where(F.col("verdict") == ACCEPTED).drop("line", "verdict")
 
 
 def _exactly(count: int) -> Expression:

@@ -1,4 +1,9 @@
-"""Loading exports into typed tables, and checking them beforehand."""
+"""Loading exports into typed tables, and checking them beforehand.
+
+A loaded export is one Parquet table, ``<output>/<feed>``, with two partitions: the typed rows in
+``verdict=accepted`` and the text of the broken lines in ``verdict=quarantined``. So the export is
+parsed only once, and both parts always stem from the same load.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +16,7 @@ from pyspark.sql import functions as F
 from tacitrec.runtime import files
 from tacitrec.runtime.parallel import concurrently
 from tacitrec.runtime.scratch import scratch_scope
-from tacitrec.sources.feeds import ACCEPTED, DROPPED, QUARANTINED, Feed
+from tacitrec.sources.feeds import ACCEPTED, DROPPED, QUARANTINED, Feed, typed_rows
 from tacitrec.sources.lines import read_lines
 from tacitrec.sources.tables import publish
 
@@ -24,41 +29,35 @@ class Export(NamedTuple):
 
 
 class MalformedLinesError(ValueError):
-    """A strict load met lines that it had to quarantine."""
+    """A strict load met lines that it would have had to quarantine."""
 
 
 def ingest(
     spark: SparkSession, output: str, *exports: Export, strict: bool = False
 ) -> list[DataFrame]:
-    """Load ``exports`` and return their typed tables, in the same order.
-
-    Each feed's accepted lines go to ``<output>/<feed>``. If it has a quarantine, that goes to
-    ``<output>/quarantine/<feed>``. A rerun replaces both.
+    """Load ``exports``, replacing earlier loads, and return their typed rows in the same order.
 
     Raises:
-        MalformedLinesError: If ``strict`` and any export has a quarantined line. The quarantines
-            are written for inspection, but no typed table is touched.
+        MalformedLinesError: If ``strict`` and any export has a line to quarantine. Nothing is
+            written then.
     """
+
+    def load(feed: Feed, lines: DataFrame) -> DataFrame:
+        path = files.join(output, feed.name)
+        return typed_rows(publish(feed.kept(lines), path, partition_by=["verdict"]))
+
     with scratch_scope(spark):
         sources = [(export.feed, read_lines(spark, export.path)) for export in exports]
-        screens = [
-            partial(_quarantine, feed, lines, output, strict)
-            for feed, lines in sources
-            if feed.has_quarantine
-        ]
-        loads = [
-            partial(publish, feed.accepted(lines), files.join(output, feed.name))
-            for feed, lines in sources
-        ]
         if strict:
-            concurrently(spark, *screens)
-            return concurrently(spark, *loads)
-        return concurrently(spark, *loads, *screens)[: len(loads)]
+            concurrently(spark, *[partial(_require_sound, *source) for source in sources])
+        return concurrently(spark, *[partial(load, *source) for source in sources])
 
 
-def quarantine_path(output: str, feed: Feed) -> str:
-    """Return where the quarantined ``(line_no, line)`` of ``feed`` go under ``output``."""
-    return files.join(output, "quarantine", feed.name)
+def read_quarantine(spark: SparkSession, output: str, feed: Feed) -> DataFrame:
+    """Return ``(line_no, line)`` of the lines that a load of ``feed`` into ``output`` set aside."""
+    reader = spark.read.schema("line_no bigint, line string, verdict string")
+    stored = reader.parquet(files.join(output, feed.name))
+    return stored.where(F.col("verdict") == QUARANTINED).drop("verdict")
 
 
 def verdict_counts(feed: Feed, lines: DataFrame) -> DataFrame:
@@ -73,12 +72,12 @@ def verdict_counts(feed: Feed, lines: DataFrame) -> DataFrame:
     )
 
 
-def _quarantine(feed: Feed, lines: DataFrame, output: str, strict: bool) -> None:
-    path = quarantine_path(output, feed)
-    stored = publish(feed.quarantined(lines), path)
-    if strict:
-        count, first = stored.agg(F.count("*"), F.min("line_no")).first()
-        if count:
-            raise MalformedLinesError(
-                f"{feed.name} has {count} malformed lines, the first at line {first}; see {path}"
-            )
+def _require_sound(feed: Feed, lines: DataFrame) -> None:
+    broken = feed.classify(lines).where(F.col("verdict") == QUARANTINED)
+    count, number, text = broken.agg(
+        F.count("*"), F.min("line_no"), F.min_by("line", "line_no")
+    ).first()
+    if count:
+        raise MalformedLinesError(
+            f"{feed.name} has {count} malformed lines, the first at line {number}: {text!r:.200}"
+        )

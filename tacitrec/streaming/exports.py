@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tacitrec.operators.aliases import resolve
-from tacitrec.operators.interactions import as_interactions
 from tacitrec.runtime import files
 from tacitrec.runtime.scratch import materialize
-from tacitrec.sources.batch_tables import TotalsTable
-from tacitrec.sources.feeds import PLAY_COUNTS, Feed
-from tacitrec.sources.ingest import quarantine_path
+from tacitrec.sources.batch_tables import AppendTable, TotalsTable
+from tacitrec.sources.feeds import ACCEPTED, PLAY_COUNTS, Feed, typed_rows
+from tacitrec.sources.lines import LINES_SCHEMA
 from tacitrec.streaming.running import Stream, for_each_batch, start
 
 
 def start_ingest(lines: DataFrame, feed: Feed, output: str, *, every: str | None = None) -> Stream:
-    """Append the accepted lines to ``<output>/<feed>``, and quarantine as a batch load does."""
-    typed, path = feed.accepted(lines), files.join(output, feed.name)
-    queries = [_append(typed, path, output, "typed", every), _quarantine(lines, feed, output, every)]
-    return Stream(queries, lambda: lines.sparkSession.read.schema(typed.schema).parquet(path))
+    """Append typed rows and quarantined lines, laid out as in :mod:`tacitrec.sources.ingest`."""
+    kept, path = feed.kept(lines), files.join(output, feed.name)
+    writer = kept.writeStream.format("parquet").partitionBy("verdict").option("path", path)
+    reader = lines.sparkSession.read.schema(kept.schema)
+    return Stream(start(writer, output, every), lambda: typed_rows(reader.parquet(path)))
 
 
 def start_artist_plays(
@@ -29,45 +28,44 @@ def start_artist_plays(
     """Keep ``(artist_id, lines, play_count, rewritten_lines)`` of arriving play counts.
 
     ``aliases`` is read once at the start. ``rewritten_lines`` counts the lines whose id it changed.
+    Malformed lines go to :func:`play_quarantine`.
     """
-    aliases = materialize(aliases)
+    spark, aliases = lines.sparkSession, materialize(aliases)
+    quarantine = play_quarantine(spark, output)
     totals = TotalsTable(
-        lines.sparkSession,
+        spark,
         files.join(output, "artist_plays"),
         "artist_id bigint, lines bigint, play_count bigint, rewritten_lines bigint",
         keys=["artist_id"],
     )
 
-    def totals_of(plays: DataFrame) -> DataFrame:
-        # Adding up first leaves a hit artist with one row to look up instead of a share of all.
-        played = plays.groupBy("item_id").agg(
-            F.count("*").alias("lines"), F.sum("strength").alias("play_count")
+    def handle(kept: DataFrame, batch: int) -> None:
+        # One pass adds up the plays per id and leaves each malformed line a group of its own.
+        accepted = F.col("verdict") == ACCEPTED
+        groups = materialize(
+            kept.withColumn("line_no", F.when(~accepted, F.col("line_no")))
+            .groupBy("verdict", F.col("artist_id").alias("item_id"), "line_no", "line")
+            .agg(F.count("*").alias("lines"), F.sum("play_count").alias("play_count"))
         )
-        rewritten = (F.col("item_id") != F.col("original_id")).cast("int")
-        return (
-            resolve(played, aliases)
-            .groupBy(F.col("item_id").alias("artist_id"))
-            .agg(
-                F.sum("lines").alias("lines"),
-                F.sum("play_count").alias("play_count"),
-                F.sum(F.col("lines") * rewritten).alias("rewritten_lines"),
-            )
-        )
-
-    def handle(plays: DataFrame, batch: int) -> None:
-        totals.write(batch, lambda: totals_of(plays))
+        quarantine.write(batch, lambda: groups.where(~accepted))
+        totals.write(batch, lambda: _per_canonical_artist(groups.where(accepted), aliases))
 
-    plays = as_interactions(PLAY_COUNTS.accepted(lines), item="artist_id", strength="play_count")
-    counting = for_each_batch(plays, output, handle, every)
-    return Stream([counting, _quarantine(lines, PLAY_COUNTS, output, every)], totals.read)
+    return Stream(for_each_batch(PLAY_COUNTS.kept(lines), output, handle, every), totals.read)
 
 
-def _quarantine(lines: DataFrame, feed: Feed, output: str, every: str | None) -> StreamingQuery:
-    path = quarantine_path(output, feed)
-    return _append(feed.quarantined(lines), path, output, "quarantine", every)
+def play_quarantine(spark: SparkSession, output: str) -> AppendTable:
+    """Return the table of ``(line_no, line)`` that :func:`start_artist_plays` has set aside."""
+    return AppendTable(spark, files.join(output, "quarantine"), LINES_SCHEMA)
 
 
-def _append(
-    rows: DataFrame, path: str, output: str, name: str, every: str | None
-) -> StreamingQuery:
-    return start(rows.writeStream.format("parquet").option("path", path), output, name, every)
+def _per_canonical_artist(played: DataFrame, aliases: DataFrame) -> DataFrame:
+    rewritten = (F.col("item_id") != F.col("original_id")).cast("int")
+    return (
+        resolve(played, aliases)
+        .groupBy(F.col("item_id").alias("artist_id"))
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.sum("play_count").alias("play_count"),
+            F.sum(F.col("lines") * rewritten).alias("rewritten_lines"),
+        )
+    )

@@ -35,4 +35,4 @@ def start_answers(
     def handle(arrived: DataFrame, batch: int) -> None:
         answers.write(batch, lambda: answer_unseen(arrived, model, history))
 
-    return Stream([for_each_new(requests, "request_id", output, handle, every)], answers.read)
+    return Stream(for_each_new(requests, "request_id", output, handle, every), answers.read)

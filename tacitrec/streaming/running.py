@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,34 +17,28 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 
 class Stream(NamedTuple):
-    """Running queries, and a way to read the table that they maintain."""
+    """A running query, and a way to read the table that it maintains at any time."""
 
-    queries: Sequence[StreamingQuery]
+    query: StreamingQuery
     table: Callable[[], DataFrame]
 
     def wait(self) -> DataFrame:
-        """Wait until the queries have ended, and return the table."""
+        """Wait until the query has ended, and return the table."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            self.query.awaitTermination()
         finally:
-            self.stop()
+            self.query.stop()
         return self.table()
 
-    def stop(self) -> None:
-        """Stop the queries. A later start on the same folder resumes."""
-        for query in self.queries:
-            query.stop()
 
-
-def start(writer: DataStreamWriter, output: str, name: str, every: str | None) -> StreamingQuery:
+def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
     """Start a query that keeps its progress under ``output``.
 
     It takes a batch at the interval ``every``, such as '5 minutes'. Without one, it takes what
     has arrived and ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    progress = files.join(output, "progress", name)
+    progress = files.join(output, "progress")
     return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
@@ -57,7 +51,7 @@ def for_each_batch(
         with scratch_scope(rows.sparkSession):
             handle(batch_rows, batch)
 
-    return start(rows.writeStream.foreachBatch(scoped), output, "batches", every)
+    return start(rows.writeStream.foreachBatch(scoped), output, every)
 
 
 def for_each_new(

@@ -47,7 +47,7 @@ def start_transitions(views: DataFrame, output: str, *, every: str | None = None
 
     usable = views.select(*_VIEW).where(has(*_VIEW))
     query = for_each_new(usable, "log_id", output, handle, every)
-    return Stream([query], lambda: counts.read().where(F.col("transitions") > 0))
+    return Stream(query, lambda: counts.read().where(F.col("transitions") > 0))
 
 
 def _opened_by(arrived: DataFrame, links: DataFrame) -> DataFrame:

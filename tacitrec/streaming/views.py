@@ -31,7 +31,7 @@ def start_view_totals(views: DataFrame, output: str, *, every: str | None = None
         totals.write(batch, lambda: view_totals(reports))
 
     usable = views.where(has(*PAIR))
-    return Stream([for_each_new(usable, "log_id", output, handle, every)], totals.read)
+    return Stream(for_each_new(usable, "log_id", output, handle, every), totals.read)
 
 
 def start_daily_error(
@@ -50,7 +50,7 @@ def start_daily_error(
 
     usable = _with_all(views, *PAIR, "view_count", "viewed_at")
     query = for_each_new(usable, "log_id", output, handle, every)
-    return Stream([query], lambda: daily_error(sums.read()))
+    return Stream(query, lambda: daily_error(sums.read()))
 
 
 def start_daily_top(
@@ -79,7 +79,7 @@ def start_daily_top(
         lists.write(batch, lambda: top_per_group(days, ["day"], order, how_many))
 
     usable = _with_all(views, "item_id", "view_count", "viewed_at").where(F.col("view_count") > 0)
-    return Stream([for_each_new(usable, "log_id", output, handle, every)], lists.read)
+    return Stream(for_each_new(usable, "log_id", output, handle, every), lists.read)
 
 
 def start_user_vectors(
@@ -111,7 +111,7 @@ def start_user_vectors(
         vectors.write(batch, lambda: fold_in(histories, items, settings).named("user_id"))
 
     usable = _with_all(views, *PAIR, "view_count").where(F.col("view_count") > 0)
-    return Stream([for_each_new(usable, "log_id", output, handle, every)], vectors.read)
+    return Stream(for_each_new(usable, "log_id", output, handle, every), vectors.read)
 
 
 def _with_all(views: DataFrame, *columns: str) -> DataFrame:

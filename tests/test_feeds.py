@@ -141,7 +141,7 @@ def test_every_line_gets_its_verdict(spark, feed, outcomes):
 
     found = dict.fromkeys(texts, DROPPED)
     found |= {texts[row.line_no]: row[1:] for row in feed.accepted(lines).collect()}
-    found |= {row.line: QUARANTINED for row in feed.quarantined(lines).collect()}
+    found |= dict(feed.kept(lines).select("line", "verdict").dropna().collect())
 
     assert found == outcomes
     assert {row.line: row.verdict for row in feed.classify(lines).collect()} == {

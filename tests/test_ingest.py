@@ -5,7 +5,7 @@ import gzip
 import pytest
 
 from tacitrec.sources import feeds
-from tacitrec.sources.ingest import Export, MalformedLinesError, ingest, quarantine_path
+from tacitrec.sources.ingest import Export, MalformedLinesError, ingest, read_quarantine
 from tacitrec.sources.lines import read_lines
 from tests.support import rows_of, settings, write_lines
 
@@ -33,7 +33,7 @@ def test_a_load_publishes_typed_rows_and_quarantines_the_rest(spark, tmp_path):
     (typed,) = ingest(spark, output, Export(feeds.CLIP_COUNTS, source))
 
     assert rows_of(typed) == [(1, 1, 10, 3), (4, 1, 10, 3)]
-    assert rows_of(spark.read.parquet(quarantine_path(output, feeds.CLIP_COUNTS))) == [(3, "1,10")]
+    assert rows_of(read_quarantine(spark, output, feeds.CLIP_COUNTS)) == [(3, "1,10")]
 
 
 def test_a_rerun_replaces_the_table_and_its_quarantine(spark, tmp_path):
@@ -43,7 +43,7 @@ def test_a_rerun_replaces_the_table_and_its_quarantine(spark, tmp_path):
         (typed,) = ingest(spark, output, Export(feeds.PLAY_COUNTS, source))
 
     assert rows_of(typed) == [(1, 2, 20, 4)]
-    assert spark.read.parquet(quarantine_path(output, feeds.PLAY_COUNTS)).isEmpty()
+    assert read_quarantine(spark, output, feeds.PLAY_COUNTS).isEmpty()
 
 
 def test_a_strict_load_publishes_nothing_if_any_export_is_broken(spark, tmp_path):
@@ -53,7 +53,7 @@ def test_a_strict_load_publishes_nothing_if_any_export_is_broken(spark, tmp_path
     with pytest.raises(MalformedLinesError, match="artist_aliases has 1 .* at line 2"):
         ingest(spark, str(tmp_path / "out"), sound, broken, strict=True)
 
-    assert [entry.name for entry in (tmp_path / "out").iterdir()] == ["quarantine"]
+    assert not (tmp_path / "out").exists()
 
 
 def test_known_noise_does_not_stop_a_strict_load(spark, tmp_path):

@@ -13,7 +13,7 @@ from tacitrec.operators.views import unique_reports, view_strengths
 from tacitrec.plans import ingestion_sql, streams_sql
 from tacitrec.sources import batch_tables, feeds
 from tacitrec.sources.dataset import Dataset, as_videos
-from tacitrec.sources.ingest import quarantine_path
+from tacitrec.sources.ingest import read_quarantine
 from tacitrec.streaming import exports, requests, transitions, views
 from tests import brute_force, datasets
 from tests.support import assert_matches_sql, rows_of, stopping, vectors_of
@@ -112,21 +112,29 @@ def test_streamed_lines_are_loaded_and_quarantined_once_across_restarts(spark, o
         typed = exports.start_ingest(lines, feeds.CLIP_COUNTS, output).wait()
 
     assert_matches_sql(typed, ingestion_sql.CLIP_COUNTS, odd_data)
-    expected = feeds.CLIP_COUNTS.quarantined(Dataset(spark, odd_data).table("clip_count_lines"))
-    quarantined = spark.read.parquet(quarantine_path(output, feeds.CLIP_COUNTS))
-    assert rows_of(quarantined) == rows_of(expected) != []
+    misshapen = "FROM clip_count_lines WHERE len(string_split(rtrim(line, ','), ',')) <> 3"
+    assert_matches_sql(read_quarantine(spark, output, feeds.CLIP_COUNTS), misshapen, odd_data)
+
+
+def test_malformed_plays_are_quarantined(spark, odd_data, tmp_path):
+    data, output = Dataset(spark, odd_data), str(tmp_path)
+
+    exports.start_artist_plays(data.stream("play_count_lines"), data.aliases(), output).wait()
+
+    malformed = f"FROM play_count_lines ANTI JOIN ({ingestion_sql.PLAY_COUNTS}) USING (line_no)"
+    assert_matches_sql(exports.play_quarantine(spark, output).read(), malformed, odd_data)
 
 
 def test_a_running_stream_takes_files_as_they_arrive(spark, odd_data, tmp_path):
     log = arrivals(spark, tmp_path, "view_log", [0])
     stream = views.start_view_totals(log, str(tmp_path / "output"), every="100 milliseconds")
     try:
-        stream.queries[0].processAllAvailable()
+        stream.query.processAllAvailable()
         early_pairs = stream.table().count()
         arrivals(spark, tmp_path, "view_log", [1, 2])
-        stream.queries[0].processAllAvailable()
+        stream.query.processAllAvailable()
     finally:
-        stream.stop()
+        stream.query.stop()
 
     assert 0 < early_pairs < stream.table().count()
     assert_matches_sql(as_videos(stream.table()), streams_sql.VIEW_TOTALS, odd_data)

@@ -58,8 +58,8 @@ def test_iterations_match_the_dense_solver(spark, any_limits):
 
 @pytest.mark.parametrize(
     ("first_user", "limits", "by_spark"),
-    [(0, None, True), (2**40, None, False), (0, "tiny_limits", False)],
-    ids=["ordinary", "wide ids", "hot pair"],
+    [(0, None, True), (2**40, None, True), (2**40, "tiny_limits", False)],
+    ids=["ordinary", "wide ids", "wide ids and a hot pair"],
 )
 def test_a_fit_ends_with_the_best_user_vectors(spark, request, first_user, limits, by_spark):
     if limits:
