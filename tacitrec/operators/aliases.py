@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacitrec.operators.interactions import PAIR
+from tacitrec.operators.joins import join_skewed
 from tacitrec.runtime.scratch import materialize
 
 # Each pass over the chains makes the pointers reach this many times as far.
@@ -38,12 +39,9 @@ def resolve(interactions: DataFrame, aliases: DataFrame) -> DataFrame:
     separate, because merging them would change the fitted model.
     """
     targets = aliases.select(F.col("alias_id").alias("original_id"), "canonical_id")
-    return (
-        interactions.withColumn("original_id", F.col("item_id"))
-        .join(targets, "original_id", "left")
-        .withColumn("item_id", F.coalesce("canonical_id", "original_id"))
-        .select(*interactions.columns, "original_id")
-    )
+    rows = interactions.withColumn("original_id", F.col("item_id"))
+    looked_up = join_skewed(rows, targets, "original_id", "left")
+    return looked_up.withColumn("item_id", F.coalesce("canonical_id", "item_id")).drop("canonical_id")
 
 
 def collisions(resolved: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from tacitrec.operators.blocks import map_visits, map_with_broadcast
 from tacitrec.operators.factors import FactorModel, Factors
 from tacitrec.operators.indexing import Indexed
 from tacitrec.operators.interactions import PAIR, pairs
+from tacitrec.operators.joins import join_skewed, never_broadcast
 from tacitrec.operators.sampling import draw_negatives
 from tacitrec.operators.scoring import Scorer, scorable
 from tacitrec.operators.windows import hot_keys, with_running_total
@@ -87,7 +88,7 @@ def exhaustive_auc(
     blocks = max(1, math.ceil(items.size / items.block_size))
     members = items.table.withColumn("block", uniform_index(blocks, "block", 0, "id"))
     own = (
-        positives.join(members.select(F.col("id").alias("item_id"), "block"), "item_id")
+        join_skewed(positives, members.select(F.col("id").alias("item_id"), "block"), "item_id")
         .repartition(task_count(model.spark), "user_id", "block")
         .groupBy("user_id", "block")
         .agg(F.collect_list(F.struct("item_id", "positives")).alias("own"))
@@ -115,7 +116,7 @@ def _wins_across_blocks(
     visits = (
         scored.join(own.select("user_id", "features").dropDuplicates(["user_id"]), "user_id")
         .withColumn("block", every_block)
-        .join(own.select("user_id", "block", "own_ids"), ["user_id", "block"], "left")
+        .join(never_broadcast(own.drop("weights", "features")), ["user_id", "block"], "left")
     )
     # Each piece of a user's positives has met every block, so both counts are in there repeatedly.
     return (

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -43,7 +43,7 @@ def map_by_block(
     schema: str,
     *,
     by: Sequence[str] = ("block",),
-    tasks: int | None = None,
+    blocks: int | None = None,
 ) -> DataFrame:
     """Run ``kernel`` on each block's ``rows`` against its ``members``, ``(id, features)``."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -53,7 +53,7 @@ def map_by_block(
         batches = kernel(block_rows, sorted_vectors(block_members)) if has_work else []
         return pa.Table.from_batches(batches, arrow_schema)
 
-    return cogroup(rows, members, by, tasks).applyInArrow(run, schema)
+    return cogroup(rows, members, by, blocks).applyInArrow(run, schema)
 
 
 def map_visits(
@@ -72,12 +72,20 @@ def map_visits(
     return map_by_block(dealt.drop("lanes"), copies, kernel, schema, by=("block", "lane"))
 
 
-def cogroup(left: DataFrame, right: DataFrame, by: Sequence[str], tasks: int | None = None):
-    """Group two tables side by side over a fixed number of tasks.
+def cogroup(
+    left: DataFrame, right: DataFrame, by: Sequence[str], blocks: int | None = None
+) -> PandasCogroupedOps:
+    """Group two tables side by side, by ``block`` and possibly more.
 
-    Adaptive execution would merge the tasks by their bytes, which understate matrix work.
+    The number of tasks is fixed, since adaptive execution would merge them by their bytes, which
+    understate matrix work. If ``block`` counts from 0 to ``blocks - 1``, each gets its own task.
     """
-    tasks = tasks or task_count(left.sparkSession)
-    # Renaming gives the columns identities of their own even if both sides share a source.
-    sides = [side.toDF(*side.columns).repartition(tasks, *by).groupBy(*by) for side in (left, right)]
-    return sides[0].cogroup(sides[1])
+
+    def grouped(side: DataFrame) -> GroupedData:
+        # Renaming gives the columns identities of their own even if both sides share a source.
+        side = side.toDF(*side.columns)
+        if blocks is None:
+            return side.repartition(task_count(side.sparkSession), *by).groupBy(*by)
+        return side.repartitionById(blocks, "block").groupBy(*by)
+
+    return grouped(left).cogroup(grouped(right))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacitrec.operators.interactions import distinct_pairs
+from tacitrec.operators.joins import join_skewed
 
 
 def as_catalog(typed_lines: DataFrame, *, item: str, title: str) -> DataFrame:
@@ -15,13 +16,12 @@ def as_catalog(typed_lines: DataFrame, *, item: str, title: str) -> DataFrame:
 
 def look_up(catalog: DataFrame, items: DataFrame) -> DataFrame:
     """Keep the catalog lines of the items that occur in ``items``."""
-    wanted = items.select("item_id").distinct()
-    return catalog.join(wanted, "item_id", "left_semi").select(*catalog.columns)
+    return join_skewed(catalog, items.select("item_id").distinct(), "item_id", "left_semi")
 
 
 def with_titles(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Repeat each row for every catalog line of its item; a row without one disappears."""
-    return rows.join(catalog, "item_id").select(*rows.columns, "title_line", "title")
+    return join_skewed(rows, catalog, "item_id")
 
 
 def with_title_lists(rows: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def with_title_lists(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     in_line_order = F.sort_array(F.collect_list(F.struct("title_line", "title")))
     lists = look_up(catalog, rows).groupBy("item_id").agg(in_line_order["title"].alias("titles"))
     titles = F.coalesce("titles", F.array().cast("array<string>"))
-    return rows.join(lists, "item_id", "left").select(*rows.columns, titles.alias("titles"))
+    return join_skewed(rows, lists, "item_id", "left").withColumn("titles", titles)
 
 
 def titled_history(history: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def gaps(interactions: DataFrame, catalog: DataFrame) -> DataFrame:
     listed = catalog.groupBy("item_id").agg(F.bool_or(F.col("title") != "").alias("usable"))
     gap = F.when(F.col("usable").isNull(), "missing").when(~F.col("usable"), "empty")
     return (
-        interactions.join(listed, "item_id", "left")
+        join_skewed(interactions, listed, "item_id", "left")
         .withColumn("gap", gap)
         .where(F.col("gap").isNotNull())
         .groupBy("item_id", "gap")

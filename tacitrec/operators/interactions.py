@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tacitrec.operators.joins import join_skewed
+
 PAIR = ["user_id", "item_id"]
 
 
@@ -50,7 +52,14 @@ def user_table(spark: SparkSession, user_ids: Iterable[int]) -> DataFrame:
 
 def of_users(rows: DataFrame, users: DataFrame | None) -> DataFrame:
     """Keep the rows of the given users, or all rows if ``users`` is None."""
-    return rows if users is None else rows.join(users.select("user_id"), "user_id", "left_semi")
+    if users is None:
+        return rows
+    return join_skewed(rows, users.select("user_id").distinct(), "user_id", "left_semi")
+
+
+def of_other_users(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """Keep the rows of all but the given, distinct users."""
+    return join_skewed(rows, users.select("user_id"), "user_id", "left_anti")
 
 
 def item_sets(rows: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from tacitrec.kernels.vectors import sorted_vectors
 from tacitrec.operators.blocks import Kernel, map_by_block, map_with_broadcast
 from tacitrec.operators.factors import FactorModel, Factors
 from tacitrec.operators.interactions import PAIR
+from tacitrec.operators.joins import join_skewed, never_broadcast
 from tacitrec.operators.neighbours import NeighbourLists
 from tacitrec.runtime.limits import TASK_ROWS
 from tacitrec.runtime.parallel import concurrently, task_count
@@ -63,7 +64,7 @@ class FeedbackMatrix(NamedTuple):
     @classmethod
     def of(cls, interactions: DataFrame) -> FeedbackMatrix:
         """Lay out ``interactions``. The layout serves any settings."""
-        cells, blocks = _stored_cells(interactions)
+        cells, blocks = _stored(_cells(interactions))
         return cls(
             *concurrently(
                 interactions.sparkSession,
@@ -130,8 +131,8 @@ def loss_curve(
 
 def fold_in(interactions: DataFrame, items: Factors, settings: AlsSettings) -> Factors:
     """Give each user their best vector for fixed ``items``. Other items' rows are ignored."""
-    known = interactions.join(items.named("item_id"), "item_id", "left_semi")
-    cells, blocks = _stored_cells(known)
+    known = join_skewed(_cells(interactions), items.named("item_id"), "item_id", "left_semi")
+    cells, blocks = _stored(known)
     by_user = NeighbourLists(cells, "user_id", "item_id", _CELL_VALUES, blocks)
     return _best_vectors(by_user, items, settings)
 
@@ -140,17 +141,19 @@ def _best_vectors(lists: NeighbourLists, fixed: Factors, settings: AlsSettings)
     return Factors(_solve(lists, fixed, settings).select("id", "features"), fixed.rank, lists.size)
 
 
-def _stored_cells(interactions: DataFrame) -> tuple[DataFrame, int]:
+def _cells(interactions: DataFrame) -> DataFrame:
     # These three sums are all that the loss takes from a pair's rows, however many there are.
     strength = F.col("strength").cast("double")
-    cells = materialize(
-        interactions.groupBy(*PAIR).agg(
-            F.sum(F.abs(strength)).alias("magnitude"),
-            F.sum(F.greatest(strength, F.lit(0.0))).alias("reward"),
-            F.count_if(strength > 0).alias("positives"),
-        )
+    return interactions.groupBy(*PAIR).agg(
+        F.sum(F.abs(strength)).alias("magnitude"),
+        F.sum(F.greatest(strength, F.lit(0.0))).alias("reward"),
+        F.count_if(strength > 0).alias("positives"),
     )
-    spark = interactions.sparkSession
+
+
+def _stored(cells: DataFrame) -> tuple[DataFrame, int]:
+    """Store the cells and choose a number of blocks for them."""
+    spark, cells = cells.sparkSession, materialize(cells)
     return cells, task_count(spark, cells.count(), TASK_ROWS.of(spark))
 
 
@@ -199,5 +202,5 @@ def _map_lists(
     chosen = F.col("split") == split
     if fixed.fits_one_block:
         return map_with_broadcast(lists.rows.where(chosen), fixed, kernel, schema)
-    members = lists.routes().where(chosen).drop("split").join(fixed.table, "id")
-    return map_by_block(lists.rows.where(chosen), members, kernel, schema, tasks=lists.blocks)
+    members = lists.routes().where(chosen).drop("split").join(never_broadcast(fixed.table), "id")
+    return map_by_block(lists.rows.where(chosen), members, kernel, schema, blocks=lists.blocks)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tacitrec.functions.randomness import DEFAULT_SEED
 from tacitrec.operators import als
-from tacitrec.operators.interactions import PAIR, distinct_pairs, of_users
+from tacitrec.operators.interactions import PAIR, distinct_pairs, has, of_users
+from tacitrec.operators.joins import never_broadcast
 from tacitrec.operators.least_squares import AlsSettings
 from tacitrec.operators.recommend import recommend, recommend_popular
 from tacitrec.operators.views import unique_reports
@@ -25,9 +26,10 @@ def ranking_metrics(
     A user's relevant items are those of their ``history``. The means are over the ``users`` who
     have any, and null if there are none.
     """
-    relevant = distinct_pairs(of_users(history, users)).join(recommendations, PAIR, "left")
+    relevant = distinct_pairs(of_users(history, users))
+    placed = relevant.join(never_broadcast(recommendations), PAIR, "left")
     position = F.col("position")
-    per_user = relevant.groupBy("user_id").agg(
+    per_user = placed.groupBy("user_id").agg(
         F.count("*").alias("relevant"),
         *[F.count_if(position <= k).alias(f"hits_{k}") for k in cutoffs],
         *[F.sum(F.when(position <= k, _gain(position))).alias(f"gain_{k}") for k in cutoffs],
@@ -83,11 +85,12 @@ def backtest(
     Gives ``(model, users, hit_rate)`` for 'als' and 'popularity'. ``users`` counts those who have
     earlier views and watched something new to them in the test days.
     """
-    viewed = unique_reports(views.where(F.col("view_count") > 0), *PAIR, "viewed_at")
+    viewed = views.where(has(*PAIR, "viewed_at") & (F.col("view_count") > 0))
     last_day = viewed.agg(F.max(F.to_date("viewed_at"))).scalar()
     trains = F.datediff(last_day, F.to_date("viewed_at")) >= test_days
     cells = materialize(
-        viewed.withColumn("strength", F.when(trains, F.col("view_count")))
+        unique_reports(viewed)
+        .withColumn("strength", F.when(trains, F.col("view_count")))
         .groupBy(*PAIR)
         .agg(F.sum("strength").alias("strength"))
     )
@@ -100,7 +103,8 @@ def backtest(
     )
 
     def hit_rate(model: str, lists: DataFrame) -> DataFrame:
-        hits = lists.join(targets, PAIR).groupBy("user_id").agg(F.count("*").alias("hits"))
+        found = never_broadcast(lists).join(targets, PAIR)
+        hits = found.groupBy("user_id").agg(F.count("*").alias("hits"))
         return users.join(hits, "user_id", "left").agg(
             F.lit(model).alias("model"),
             F.count("*").alias("users"),

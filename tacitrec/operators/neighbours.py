@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacitrec.functions.randomness import uniform
+from tacitrec.operators.joins import join_skewed
 from tacitrec.runtime.limits import LIST_LENGTH
 from tacitrec.runtime.scratch import materialize
 
@@ -42,7 +43,7 @@ class NeighbourLists:
         if self.any_split:
             hot = degrees.where(F.col("degree") > limit)
             hot = hot.select("id", F.ceil(F.col("degree") / limit).alias("pieces"))
-            edges = edges.join(materialize(hot), "id", "left").fillna({"pieces": 1})
+            edges = join_skewed(edges, materialize(hot), "id", "left").fillna({"pieces": 1})
         else:
             edges = edges.withColumn("pieces", F.lit(1))
         pieces, lists = F.col("pieces"), ["neighbour_ids", *values]
@@ -53,7 +54,7 @@ class NeighbourLists:
             .groupBy("id", "piece", "pieces")
             .agg(F.collect_list(F.struct(*lists)).alias("edges"))
             .select(
-                F.floor(place * blocks).alias("block"),
+                (place * blocks).cast("int").alias("block"),
                 "id",
                 (pieces > 1).alias("split"),
                 *[F.col("edges")[name].alias(name) for name in lists],

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tacitrec.kernels.overlap import count_shared
 from tacitrec.operators.blocks import cogroup
 from tacitrec.operators.interactions import distinct_pairs
+from tacitrec.operators.joins import join_skewed, never_broadcast
 from tacitrec.operators.neighbours import NeighbourLists
 from tacitrec.operators.windows import top_per_group
 from tacitrec.runtime.limits import TASK_ROWS
@@ -38,7 +39,7 @@ def overlapping_items(history: DataFrame, how_many: int) -> DataFrame:
     )
     user_blocks = task_count(spark, rows or 0, TASK_ROWS.of(spark))
     item_blocks = task_count(spark, tallies or 0, TASK_ROWS.of(spark) * _TALLIES_PER_ROW)
-    sized = edges.join(audiences, "item_id")
+    sized = join_skewed(edges, audiences, "item_id")
     baskets, anchors = concurrently(
         spark,
         lambda: NeighbourLists(sized, "user_id", "item_id", ["audience"], user_blocks),
@@ -48,7 +49,7 @@ def overlapping_items(history: DataFrame, how_many: int) -> DataFrame:
     def count(block_anchors: pa.Table, block_baskets: pa.Table) -> pa.Table:
         return count_shared(block_anchors, block_baskets, how_many)
 
-    routed = anchors.routes().join(baskets.rows.drop("block", "split"), "id")
+    routed = never_broadcast(anchors.routes()).join(baskets.rows.drop("block", "split"), "id")
     counts = cogroup(anchors.rows, routed, ["block", "split"], item_blocks).applyInArrow(
         count, "item_id bigint, other_id bigint, shared bigint, audiences bigint"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tacitrec.kernels.search import Precision
 from tacitrec.operators.factors import FactorModel, popularity_model
 from tacitrec.operators.interactions import PAIR, audiences, distinct_pairs, of_users, pairs
+from tacitrec.operators.joins import never_broadcast
 from tacitrec.operators.search import top_matches
 
 
@@ -30,10 +31,12 @@ def recommend(
             list that misses some of their best items. Listed scores are always true.
     """
     queries = of_users(model.users.named("user_id"), users).toDF("query_id", "features")
+    if excluding is not None:
+        excluding = of_users(pairs(excluding), users).toDF("query_id", "id")
     matches = top_matches(
         queries.withColumn("how_many", F.lit(how_many)),
         model.items,
-        excluded=None if excluding is None else of_users(pairs(excluding), users).toDF("query_id", "id"),
+        excluded=excluding,
         precision=Precision(inexact_share=inexact_share),
     )
     return matches.toDF("user_id", "position", "item_id", "score")
@@ -55,7 +58,7 @@ def recommend_popular(history: DataFrame, users: DataFrame, how_many: int) -> Da
 def with_seen(recommendations: DataFrame, history: DataFrame) -> DataFrame:
     """Add ``seen``: whether the pair is in the history. Seen items keep their place."""
     seen = distinct_pairs(history).withColumn("seen", F.lit(True))
-    return recommendations.join(seen, PAIR, "left").select(
+    return recommendations.join(never_broadcast(seen), PAIR, "left").select(
         *recommendations.columns, F.col("seen").isNotNull().alias("seen")
     )
 

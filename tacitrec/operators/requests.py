@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tacitrec.operators.factors import FactorModel
 from tacitrec.operators.interactions import PAIR, has
+from tacitrec.operators.joins import join_skewed, never_broadcast
 from tacitrec.operators.search import top_matches
 from tacitrec.runtime.scratch import materialize
 
@@ -22,10 +23,10 @@ _ANSWER = ["request_id", "position", "user_id", "item_id", "score"]
 def answer(requests: DataFrame, model: FactorModel) -> DataFrame:
     """Answer each ``request_id`` once with its user's best items, watched or not."""
     wanted = materialize(_wanted(requests).dropDuplicates(["request_id"]))
-    queries = wanted.join(model.users.named("user_id"), "user_id")
+    queries = join_skewed(wanted, model.users.named("user_id"), "user_id")
     matches = top_matches(queries.withColumnRenamed("request_id", "query_id"), model.items)
     answers = matches.toDF("request_id", "position", "item_id", "score")
-    return answers.join(wanted, "request_id").select(*_ANSWER)
+    return never_broadcast(answers).join(wanted, "request_id").select(*_ANSWER)
 
 
 def first_views(views: DataFrame) -> DataFrame:
@@ -50,7 +51,8 @@ def answer_unseen(requests: DataFrame, model: FactorModel, history: DataFrame) -
             F.max("requested_at").alias("latest"),
         )
     )
-    watched = searches.join(history, "user_id").where(F.col("first_viewed_at") < F.col("latest"))
+    watched = join_skewed(history, searches, "user_id")
+    watched = watched.where(F.col("first_viewed_at") < F.col("latest"))
     before_all = F.col("first_viewed_at") < F.col("earliest")
     meanwhile = materialize(
         watched.where(~before_all).select("query_id", "item_id", "first_viewed_at")
@@ -65,10 +67,10 @@ def answer_unseen(requests: DataFrame, model: FactorModel, history: DataFrame) -
 
     still_new = F.coalesce(F.col("first_viewed_at") >= F.col("requested_at"), F.lit(True))
     position = F.row_number().over(Window.partitionBy("request_id").orderBy("shared_position"))
+    shared = never_broadcast(matches.toDF("query_id", "shared_position", "item_id", "score"))
+    shared = shared.join(meanwhile, ["query_id", "item_id"], "left")
     return (
-        matches.toDF("query_id", "shared_position", "item_id", "score")
-        .join(meanwhile, ["query_id", "item_id"], "left")
-        .join(wanted.join(searches, group), "query_id")
+        join_skewed(wanted.join(searches, group), shared, "query_id")
         .where(still_new)
         .withColumn("position", position)
         .where(F.col("position") <= F.col("how_many"))

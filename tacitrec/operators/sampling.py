@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tacitrec.functions.randomness import DEFAULT_SEED, uniform, uniform_index
 from tacitrec.operators.indexing import Indexed, index_by
 from tacitrec.operators.interactions import PAIR
+from tacitrec.operators.joins import never_broadcast
 from tacitrec.operators.windows import hot_keys, with_running_total
-from tacitrec.runtime.limits import HOT_KEY_ROWS, LIST_LENGTH
+from tacitrec.runtime.limits import HOT_KEY_ROWS, LIST_LENGTH, TASK_ROWS
 from tacitrec.runtime.parallel import task_count
 from tacitrec.runtime.scratch import materialize
 
@@ -80,12 +81,13 @@ def _draw(quotas: DataFrame, positives: DataFrame, pool: Indexed, seed: int) ->
     run_length, last = LIST_LENGTH.of(spark), F.col("attempts") - 1
     runs = quotas.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(run_length))))
     run = F.sequence("first", F.least(F.col("first") + run_length - 1, last))
+    items = F.broadcast(pool.rows) if pool.size <= TASK_ROWS.of(spark) else never_broadcast(pool.rows)
     kept = (
         runs.repartition(task_count(spark), "user_id", "first")
         .withColumn("attempt", F.explode(run))
         .withColumn("idx", uniform_index(max(pool.size, 1), "negative", seed, "user_id", "attempt"))
-        .join(pool.rows, "idx")
-        .join(positives, PAIR, "left_anti")
+        .join(items, "idx")
+        .join(never_broadcast(positives), PAIR, "left_anti")
     )
     may_be_hot = pool.size > HOT_KEY_ROWS.of(spark)
     hot = hot_keys(quotas, "user_id", F.col("attempts")) if may_be_hot else []

@@ -12,6 +12,8 @@ from tacitrec.functions.evaluation_order import computed_once
 from tacitrec.functions.vectors import dot
 from tacitrec.operators.factors import FactorModel
 from tacitrec.operators.interactions import PAIR, pairs
+from tacitrec.operators.joins import join_skewed
+from tacitrec.operators.windows import hot_keys, with_running_total
 from tacitrec.runtime.scratch import materialize
 
 # Takes rows with ``user_id`` and ``item_id`` and adds ``score``, keeping all other columns. Rows
@@ -31,8 +33,8 @@ def score_keeping_cold(rows: DataFrame, model: FactorModel) -> DataFrame:
     product = dot("user_features", "item_features", model.rank)
     return _with_vectors(rows, model, "left").select(
         *rows.columns,
-        F.col("_user").isNotNull().alias("known_user"),
-        F.col("_item").isNotNull().alias("known_item"),
+        F.col("user_features").isNotNull().alias("known_user"),
+        F.col("item_features").isNotNull().alias("known_item"),
         F.coalesce(product, F.lit(float("nan"))).alias("score"),
     )
 
@@ -55,16 +57,21 @@ def scorable(rows: DataFrame, scorer: Scorer) -> DataFrame:
     return scored.where(F.col("score").isNotNull() & ~F.isnan("score"))
 
 
-def scores_by_user(rows: DataFrame, scorer: Scorer) -> DataFrame:
-    """Give each user's ascending scorable ``item_ids``, with their ``scores`` and row ``counts``.
+def scores_by_user(rows: DataFrame, scorer: Scorer, page_size: int) -> DataFrame:
+    """Group each user's ascending scorable ``item_ids`` with their ``scores`` and row ``counts``.
 
-    Repeats are counted, not listed, so a user's lists are no longer than the catalog.
+    A user with more than ``page_size`` items gets a further row for each ``page``, counted from 1.
     """
-    scored = scorable(pairs(rows).groupBy(*PAIR).count(), scorer)
+    counts = materialize(pairs(rows).groupBy(*PAIR).count())
+    numbered = with_running_total(
+        scorable(counts, scorer), "user_id", ["item_id"], F.lit(1), hot=hot_keys(counts, "user_id")
+    )
     entries = F.sort_array(F.collect_list(F.struct("item_id", "score", "count")))
-    lists = scored.groupBy("user_id").agg(entries.alias("entries"))
-    return lists.select("user_id", "entries.item_id", "entries.score", "entries.count").toDF(
-        "user_id", "item_ids", "scores", "counts"
+    return (
+        numbered.groupBy("user_id", F.ceil(F.col("running_total") / page_size).alias("page"))
+        .agg(entries.alias("entries"))
+        .select("user_id", "page", "entries.item_id", "entries.score", "entries.count")
+        .toDF("user_id", "page", "item_ids", "scores", "counts")
     )
 
 
@@ -94,7 +101,5 @@ def squared_errors(interactions: DataFrame, scorer: Scorer) -> DataFrame:
 
 
 def _with_vectors(rows: DataFrame, model: FactorModel, how: str) -> DataFrame:
-    users = model.users.named("_user", "user_features")
-    items = model.items.named("_item", "item_features")
-    with_users = rows.join(users, F.col("user_id") == F.col("_user"), how)
-    return with_users.join(items, F.col("item_id") == F.col("_item"), how)
+    with_users = join_skewed(rows, model.users.named("user_id", "user_features"), "user_id", how)
+    return join_skewed(with_users, model.items.named("item_id", "item_features"), "item_id", how)

@@ -12,6 +12,7 @@ from tacitrec.kernels.search import RELATIVE_ERROR, Precision, best_matches
 from tacitrec.operators.blocks import map_visits, map_with_broadcast
 from tacitrec.operators.factors import Factors
 from tacitrec.operators.indexing import index_by
+from tacitrec.operators.joins import join_skewed, never_broadcast
 from tacitrec.runtime.parallel import task_count
 from tacitrec.runtime.scratch import materialize
 
@@ -72,7 +73,7 @@ def with_floors(queries: DataFrame, matches: DataFrame) -> DataFrame:
     return queries.join(last, ["query_id", "how_many"], "left").fillna({"floor": float("-inf")})
 
 
-def merge_matches(
+def _merge_matches(
     queries: DataFrame, first: DataFrame, second: DataFrame, precision: Precision = EXACT
 ) -> DataFrame:
     """Merge matches from different blocks into one list per query."""
@@ -82,7 +83,7 @@ def merge_matches(
     position = F.row_number().over(Window.partitionBy("query_id").orderBy(key.desc(), "id"))
     return (
         first.unionByName(second)
-        .join(queries.select("query_id", "how_many"), "query_id")
+        .join(never_broadcast(queries.select("query_id", "how_many")), "query_id")
         .withColumn("position", position)
         .where(F.col("position") <= F.col("how_many"))
         .drop("how_many")
@@ -109,7 +110,7 @@ def _search_longest_first(
     reaching = materialize(reaching.where(F.col("reach") > 0))
     visits = reaching.withColumn("block", F.explode(F.sequence(F.lit(1).cast("bigint"), "reach")))
     rest = search_blocks(visits, tail, excluded=excluded, precision=Precision(precision.decimals))
-    return merge_matches(queries, first, rest, precision)
+    return _merge_matches(queries, first, rest, precision)
 
 
 def _blocks_within_reach(longest: list[float], precision: Precision) -> Column:
@@ -128,9 +129,9 @@ def _complete(visits: DataFrame, members: DataFrame, excluded: DataFrame | None)
     else:
         # Only members are gathered, block by block, so no set outgrows a block.
         sets = (
-            excluded.join(members.select("id", "block"), "id")
+            join_skewed(excluded, members.select("id", "block"), "id")
             .groupBy("query_id", "block")
             .agg(F.collect_set("id").alias("excluded"))
         )
-        visits = visits.join(sets, ["query_id", "block"], "left")
+        visits = visits.join(never_broadcast(sets), ["query_id", "block"], "left")
     return visits.select("block", "query_id", "features", "how_many", "floor", "excluded")

@@ -52,8 +52,7 @@ def user_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the exported view counts of the viewers who asked for recommendations."""
     data = Dataset(spark, data_dir)
-    counts = data.accepted("view_count_lines")
-    return of_users(counts, data.table("recommendation_requests")).select(*counts.columns)
+    return of_users(data.accepted("view_count_lines"), data.table("recommendation_requests"))
 
 
 def history_titles(spark: SparkSession, data_dir: str) -> DataFrame:

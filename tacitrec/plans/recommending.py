@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tacitrec.jobs.upkeep import UnseenLists
 from tacitrec.operators import catalog, recommend, requests, scoring
-from tacitrec.operators.interactions import distinct_pairs
+from tacitrec.operators.interactions import distinct_pairs, of_other_users
 from tacitrec.operators.windows import top_per_group
 from tacitrec.runtime.scratch import materialize, scratch_path
 from tacitrec.sources.dataset import Dataset, as_videos
@@ -30,9 +30,10 @@ def score_pairs_keep_cold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scores_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each viewer's scorable videos into one list, with their scores and report counts."""
+    """Group each viewer's scorable videos into lists, with their scores and report counts."""
     data = Dataset(spark, data_dir)
-    return as_videos(scoring.scores_by_user(data.views(), scoring.scorer_of(data.model())))
+    scorer = scoring.scorer_of(data.model())
+    return as_videos(scoring.scores_by_user(data.views(), scorer, page_size=100))
 
 
 def top_k_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +106,7 @@ def recommend_cold_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the viewers whom the model doesn't know the ten most watched videos new to them."""
     data = Dataset(spark, data_dir)
     history = materialize(distinct_pairs(data.views()))
-    cold = history.join(data.table("user_factors"), "user_id", "left_anti")
+    cold = of_other_users(history, data.table("user_factors"))
     lists = recommend.recommend_popular(history, cold, LIST_LENGTH)
     return lists.toDF("user_id", "position", "video_id", "viewers")
 

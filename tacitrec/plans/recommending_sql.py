@@ -35,10 +35,14 @@ REPORTS_WITH_COLD_SCORES = f"""
 """
 
 SCORE_LISTS = f"""
-    SELECT user_id, list(video_id ORDER BY video_id) AS video_ids,
-           list(score ORDER BY video_id) AS scores, list(n ORDER BY video_id) AS counts
-    FROM (SELECT user_id, video_id, score, count(*) AS n FROM ({SCORED_REPORTS}) GROUP BY ALL)
-    GROUP BY user_id
+    SELECT user_id, (nth + 99) // 100 AS page, list(video_id ORDER BY nth) AS video_ids,
+           list(score ORDER BY nth) AS scores, list(n ORDER BY nth) AS counts
+    FROM (
+        SELECT user_id, video_id, score, count(*) AS n,
+               row_number() OVER (PARTITION BY user_id ORDER BY video_id) AS nth
+        FROM ({SCORED_REPORTS}) GROUP BY user_id, video_id, score
+    )
+    GROUP BY user_id, page
 """
 
 TOP_TEN_WATCHED = _top_ten(f"SELECT DISTINCT user_id, video_id, score FROM ({SCORED_REPORTS})")

@@ -8,7 +8,7 @@ from tacitrec.jobs.settings import MUSIC_MODEL, VIDEO_MODEL
 from tacitrec.jobs.training import retrain
 from tacitrec.operators import als, least_squares
 from tacitrec.operators.factors import FactorModel, by_dimension, describe_dimensions
-from tacitrec.operators.interactions import PAIR
+from tacitrec.operators.interactions import PAIR, of_other_users
 from tacitrec.operators.views import unique_reports, view_strengths
 from tacitrec.plans.artists import resolved_plays
 from tacitrec.runtime.scratch import materialize, scratch_path
@@ -31,7 +31,7 @@ def fit_artist_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the viewers who joined after training a vector, without refitting the saved model."""
     data = Dataset(spark, data_dir)
-    newcomers = data.views().join(data.table("user_factors"), "user_id", "left_anti")
+    newcomers = of_other_users(data.views(), data.table("user_factors"))
     users = least_squares.fold_in(_strengths(newcomers), data.video_factors(), VIDEO_MODEL)
     return by_dimension(users.named("user_id"))
 
