@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import argparse
+import importlib
 import inspect
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tacitrec.functions.randomness import DEFAULT_SEED
-from tacitrec.jobs import evaluation, recommendations, training
+from tacitrec.jobs import evaluation, loading, recommendations, training
 from tacitrec.operators.least_squares import AlsSettings
+from tacitrec.runtime import files
 from tacitrec.runtime.session import start_session
+from tacitrec.sources import feeds
 from tacitrec.sources.ingest import MalformedLinesError
+from tacitrec.sources.tables import publish
 
 _SETTINGS_FORMAT = "RANK,ITERATIONS,REG_PARAM,ALPHA"
 
@@ -25,6 +29,8 @@ _PATHS = {
     "titles": "tab-separated lines of video or clip and title",
     "names": "lines of artist, a tab and the name",
     "aliases": "tab-separated lines of misspelled and canonical artist",
+    "export": "the lines of an export",
+    "data_dir": "folder that holds the tables of a dataset",
     "model_folder": "folder for the model",
     "output": "folder for the job's tables",
 }
@@ -38,7 +44,32 @@ def _settings(text: str) -> AlsSettings:
         raise argparse.ArgumentTypeError(f"expected {_SETTINGS_FORMAT}: {error}") from error
 
 
+def _feed(name: str) -> feeds.Feed:
+    if name not in feeds.BY_NAME:
+        raise argparse.ArgumentTypeError(f"no export format is called {name}")
+    return feeds.BY_NAME[name]
+
+
+def _query(name: str) -> Callable[..., DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(importlib.import_module(f"tacitrec.plans.{module}"), function)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"tacitrec.plans has no query {name}") from error
+
+
+def run_query(
+    spark: SparkSession, query: Callable[..., DataFrame], data_dir: str, output: str
+) -> DataFrame:
+    """Run a named query on a dataset and publish its ``result``; a stream resumes from there."""
+    resumes = "output" in inspect.signature(query).parameters
+    result = query(spark, data_dir, output) if resumes else query(spark, data_dir)
+    return publish(result, files.join(output, "result"))
+
+
 _OPTIONS = {
+    "feed": {"type": _feed, "required": True, "help": f"one of {', '.join(feeds.BY_NAME)}"},
+    "query": {"type": _query, "required": True, "help": "such as related.also_watched"},
     "user_ids": {"type": int, "nargs": "+", "help": "report on these users only"},
     "how_many": {"type": int, "help": "length of each user's list"},
     "settings": {"type": _settings, "metavar": _SETTINGS_FORMAT, "help": "model settings"},
@@ -59,6 +90,9 @@ _OPTIONS = {
 }
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
+    "check-export": loading.check_export,
+    "load-export": loading.load_export,
+    "load-aliases": loading.load_aliases,
     "recommend-videos": recommendations.recommend_videos,
     "recommend-clips": recommendations.recommend_clips,
     "recommend-artists": recommendations.recommend_artists,
@@ -67,6 +101,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "evaluate-watch-time-model": evaluation.evaluate_watch_time_model,
     "tune-refit-recommend": evaluation.tune_refit_recommend,
     "train-and-save": training.train_and_save,
+    "run-query": run_query,
 }
 
 

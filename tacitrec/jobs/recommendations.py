@@ -163,13 +163,13 @@ def list_music_history(
         music = _Music.load(spark, play_counts, names, alias_export, output, strict)
         users = _users(spark, user_ids)
         report = _Report(output, music.played, music.catalog, users, _ARTIST_COLUMNS)
-        model_folder = files.join(output, "model")
-        history, *_ = concurrently(
+        model, history, _ = concurrently(
             spark,
+            lambda: als.fit(music.resolved, settings, seed),
             report.publish_history,
             lambda: report.publish("table_counts", table_counts(music.catalog, music.aliases)),
-            lambda: save_model(als.fit(music.resolved, settings, seed), model_folder, overwrite=True),
         )
+        save_model(model, files.join(output, "model"), overwrite=True)
         return history
 
 
@@ -217,7 +217,8 @@ class _Report:
 
     def publish_lists(self, model: FactorModel, how_many: int) -> DataFrame:
         lists = materialize(recommend(model, how_many, users=self.users))
-        marked = with_seen(with_title_lists(lists, self.catalog), of_users(self.history, self.users))
+        titled = with_title_lists(lists, self.catalog)
+        marked = with_seen(titled, of_users(self.history, self.users))
         return self.publish("recommendations", marked.select(*lists.columns, "seen", "titles"))
 
     def publish_seen_and_new(self, model: FactorModel, how_many: int) -> DataFrame:

@@ -102,7 +102,11 @@ def _solve(sums: _Sums, objective: Objective) -> pa.RecordBatch:
     systems = sums.outer + objective.gram
     # Without positive feedback b and x are zero under any penalty; one keeps A invertible.
     systems[:, diagonal, diagonal] += objective.reg_param * np.maximum(sums.positives, 1)[:, None]
-    solutions = np.linalg.solve(systems, sums.linear[..., None])[..., 0]
+    try:
+        solutions = np.linalg.solve(systems, sums.linear[..., None])[..., 0]
+    except np.linalg.LinAlgError:
+        # An extreme strength has swallowed the penalty; the shortest solution stands in for it.
+        solutions = (np.linalg.pinv(systems, hermitian=True) @ sums.linear[..., None])[..., 0]
     return pa.record_batch(
         {
             "id": sums.ids,

@@ -81,6 +81,6 @@ def _scored_rows(
     own = np.searchsorted(block.ids, list_values(rows["own_ids"]))
     step = max(1, _SCORES_AT_ONCE // len(block.ids))
     for first in range(0, len(rows), step):
-        scores = np.array(score(users.take(slice(first, first + step)), block), np.float64, order="C")
-        for row, row_scores in enumerate(scores, first):
+        scores = score(users.take(slice(first, first + step)), block)
+        for row, row_scores in enumerate(np.array(scores, np.float64, order="C"), first):
             yield row_scores, own[bounds[row] : bounds[row + 1]]

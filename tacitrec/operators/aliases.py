@@ -41,7 +41,8 @@ def resolve(interactions: DataFrame, aliases: DataFrame) -> DataFrame:
     targets = aliases.select(F.col("alias_id").alias("original_id"), "canonical_id")
     rows = interactions.withColumn("original_id", F.col("item_id"))
     looked_up = join_skewed(rows, targets, "original_id", "left")
-    return looked_up.withColumn("item_id", F.coalesce("canonical_id", "item_id")).drop("canonical_id")
+    canonical = F.coalesce("canonical_id", "item_id")
+    return looked_up.withColumn("item_id", canonical).drop("canonical_id")
 
 
 def collisions(resolved: DataFrame) -> DataFrame:

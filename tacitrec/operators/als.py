@@ -1,7 +1,7 @@
 """Fitting implicit ALS from a random start.
 
-Spark's own estimator does the work, except where one id has more rows than a task should take.
-The estimator would keep them together, so such input goes to
+Spark's own estimator does the work, except where one id has more rows than a task should take, or
+a strength is so extreme that its factorization would fail. Such input goes to
 :mod:`tacitrec.operators.least_squares`, which minimises the same loss and splits hot ids.
 """
 
@@ -26,6 +26,8 @@ from tacitrec.runtime.scratch import materialize
 
 # Below this many rows times rank, a block's share of the work is not worth a task.
 _MIN_BLOCK_WORK = 500_000
+# Beside a stronger row, the penalty that keeps the equations definite is lost in rounding.
+_MAX_ESTIMATOR_STRENGTH = 1e11
 _ITERATIONS_PER_CHECKPOINT = 5
 
 
@@ -39,19 +41,9 @@ class TrainingSet:
         """Prepare ``interactions``, which should be cheap to scan: every fit reads them."""
         spark = interactions.sparkSession
         self._rows = interactions.select(*PAIR, "strength").where(has(*PAIR, "strength"))
-        ids = materialize(
-            self._rows.unpivot("strength", PAIR, "side", "id")
-            .groupBy("side", "id")
-            .agg(F.count("*").alias("rows"), (F.max("strength") <= 0).alias("silent"))
-        )
-        shapes = ids.groupBy("side").agg(
-            F.count("*").alias("ids"),
-            F.count_if("silent").alias("silent"),
-            F.sum("rows").alias("rows"),
-            F.max("rows").alias("heaviest"),
-            F.bool_and(F.col("id").between(INT_MIN, INT_MAX)).alias("narrow"),
-        )
-        suitable = [shape for shape in shapes.collect() if _suits(shape, TASK_ROWS.of(spark))]
+        ids = materialize(_per_id(self._rows))
+        shapes = _per_side(ids).collect()
+        suitable = [shape for shape in shapes if _suits(shape, TASK_ROWS.of(spark))]
         if len(suitable) == len(PAIR):
             self._matrix, self._size = None, suitable[0].rows
             self._sides = {shape.side: _Side(ids, shape) for shape in suitable}
@@ -100,8 +92,30 @@ def fit(interactions: DataFrame, settings: AlsSettings, seed: int = DEFAULT_SEED
     return TrainingSet(interactions).fit(settings, seed)
 
 
+def _per_id(rows: DataFrame) -> DataFrame:
+    strength = F.col("strength").cast("double")
+    ends = rows.unpivot("strength", PAIR, "side", "id")
+    return ends.groupBy("side", "id").agg(
+        F.count("*").alias("rows"),
+        (F.max(strength) <= 0).alias("silent"),
+        F.max(F.abs(strength)).alias("strongest"),
+    )
+
+
+def _per_side(ids: DataFrame) -> DataFrame:
+    return ids.groupBy("side").agg(
+        F.count("*").alias("ids"),
+        F.count_if("silent").alias("silent"),
+        F.sum("rows").alias("rows"),
+        F.max("rows").alias("heaviest"),
+        F.max("strongest").alias("strongest"),
+        F.bool_and(F.col("id").between(INT_MIN, INT_MAX)).alias("narrow"),
+    )
+
+
 def _suits(shape: Row, task_rows: int) -> bool:
-    return shape.silent < shape.ids <= INT_MAX and shape.heaviest <= task_rows
+    moderate = shape.heaviest <= task_rows and shape.strongest <= _MAX_ESTIMATOR_STRENGTH
+    return moderate and shape.silent < shape.ids <= INT_MAX
 
 
 class _Side:

@@ -24,7 +24,7 @@ from tacitrec.operators.joins import join_skewed, never_broadcast
 from tacitrec.operators.sampling import draw_negatives
 from tacitrec.operators.scoring import Scorer, scorable
 from tacitrec.operators.windows import hot_keys, with_running_total
-from tacitrec.runtime.limits import HOT_KEY_ROWS
+from tacitrec.runtime.limits import HOT_KEY_ROWS, TASK_ROWS
 from tacitrec.runtime.parallel import task_count
 from tacitrec.runtime.scratch import materialize
 
@@ -87,9 +87,10 @@ def exhaustive_auc(
     items = Factors(model.items.table.join(pool, "id", "left_semi"), model.rank).materialized()
     blocks = max(1, math.ceil(items.size / items.block_size))
     members = items.table.withColumn("block", uniform_index(blocks, "block", 0, "id"))
+    tasks = task_count(model.spark, positives.count(), TASK_ROWS.of(model.spark))
     own = (
         join_skewed(positives, members.select(F.col("id").alias("item_id"), "block"), "item_id")
-        .repartition(task_count(model.spark), "user_id", "block")
+        .repartition(tasks, "user_id", "block")
         .groupBy("user_id", "block")
         .agg(F.collect_list(F.struct("item_id", "positives")).alias("own"))
         .select("user_id", "block", "own.item_id", "own.positives")

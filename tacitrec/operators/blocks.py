@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tacitrec.kernels.vectors import ArrowRows, Vectors, sorted_vectors
 from tacitrec.operators.factors import Factors
 from tacitrec.runtime.limits import BLOCK_VISITS
-from tacitrec.runtime.parallel import task_count
+from tacitrec.runtime.parallel import shuffle_width
 
 # Takes some rows and a block of vectors in ascending order of id; neither is empty.
 Kernel = Callable[[ArrowRows, Vectors], Iterator[pa.RecordBatch]]
@@ -68,8 +68,8 @@ def map_visits(
     lanes = visits.groupBy("block").agg(needed.alias("lanes"))
     dealt = visits.join(lanes, "block").withColumn("lane", F.pmod(F.xxhash64(visitor), "lanes"))
     every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-    copies = members.join(lanes, "block").select("block", every_lane.alias("lane"), "id", "features")
-    return map_by_block(dealt.drop("lanes"), copies, kernel, schema, by=("block", "lane"))
+    copies = members.join(lanes, "block").withColumn("lane", every_lane)
+    return map_by_block(dealt, copies, kernel, schema, by=("block", "lane"))
 
 
 def cogroup(
@@ -85,7 +85,7 @@ def cogroup(
         # Renaming gives the columns identities of their own even if both sides share a source.
         side = side.toDF(*side.columns)
         if blocks is None:
-            return side.repartition(task_count(side.sparkSession), *by).groupBy(*by)
+            return side.repartition(shuffle_width(side.sparkSession), *by).groupBy(*by)
         return side.repartitionById(blocks, "block").groupBy(*by)
 
     return grouped(left).cogroup(grouped(right))

@@ -20,6 +20,6 @@ def join_skewed(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark a join side that grows with the feedback, so that it is shuffled and can spill.
 
-    Spark would judge it by its compressed size, or by that of the input from which it is made.
+    Spark would go by its compressed size, or by that of the input from which it is made.
     """
     return rows.hint("merge")

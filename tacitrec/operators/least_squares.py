@@ -1,7 +1,7 @@
 """Implicit ALS step by step, in double precision, for what Spark's own estimator can't do.
 
-That is: starting from given vectors, solving one side only, reporting the loss, ids beyond 32
-bits, and ids with too many rows for one task.
+That is: starting from given vectors, solving one side only, reporting the loss, and splitting ids
+with too many rows for one task.
 """
 
 from __future__ import annotations
@@ -125,8 +125,8 @@ def loss_curve(
         losses.append(loss)
         if len(losses) > 1 and loss >= (1 - min_gain) * losses[-2]:
             break
-    numbers = pa.array(range(1, len(losses) + 1), pa.int32())
-    return interactions.sparkSession.createDataFrame(pa.table({"iteration": numbers, "loss": losses}))
+    curve = {"iteration": pa.array(range(1, len(losses) + 1), pa.int32()), "loss": losses}
+    return interactions.sparkSession.createDataFrame(pa.table(curve))
 
 
 def fold_in(interactions: DataFrame, items: Factors, settings: AlsSettings) -> Factors:

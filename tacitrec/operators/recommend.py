@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacitrec.kernels.search import Precision
-from tacitrec.operators.factors import FactorModel, popularity_model
+from tacitrec.operators.factors import FactorModel, Factors, popularity_model
 from tacitrec.operators.interactions import PAIR, audiences, distinct_pairs, of_users, pairs
 from tacitrec.operators.joins import never_broadcast
+from tacitrec.operators.scoring import score
 from tacitrec.operators.search import top_matches
 
 
@@ -42,6 +43,22 @@ def recommend(
     return matches.toDF("user_id", "position", "item_id", "score")
 
 
+def candidates(model: FactorModel, user_id: int) -> DataFrame:
+    """Pair one user with every item of the model, consumed or not."""
+    user = F.lit(user_id).cast("bigint").alias("user_id")
+    return model.items.named("item_id").select(user, "item_id")
+
+
+def recommend_for_user(model: FactorModel, user_id: int, how_many: int) -> DataFrame:
+    """Give one user's best ``(item_id, score)``, best first; nothing if they have no vector.
+
+    For a single user, scoring the items where they lie is cheaper than preparing a search.
+    """
+    own = Factors(model.users.table.where(F.col("id") == user_id), model.rank)
+    scored = score(candidates(model, user_id), FactorModel(own, model.items))
+    return scored.drop("user_id").orderBy(F.desc("score"), "item_id").limit(how_many)
+
+
 def best_users(model: FactorModel, how_many: int) -> DataFrame:
     """List each item's most interested users as ``(item_id, position, user_id, score)``."""
     mirrored = FactorModel(users=model.items, items=model.users)

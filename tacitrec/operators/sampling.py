@@ -11,7 +11,7 @@ from tacitrec.operators.interactions import PAIR
 from tacitrec.operators.joins import never_broadcast
 from tacitrec.operators.windows import hot_keys, with_running_total
 from tacitrec.runtime.limits import HOT_KEY_ROWS, LIST_LENGTH, TASK_ROWS
-from tacitrec.runtime.parallel import task_count
+from tacitrec.runtime.parallel import shuffle_width
 from tacitrec.runtime.scratch import materialize
 
 HELD_OUT_SHARE = 0.1
@@ -81,9 +81,10 @@ def _draw(quotas: DataFrame, positives: DataFrame, pool: Indexed, seed: int) ->
     run_length, last = LIST_LENGTH.of(spark), F.col("attempts") - 1
     runs = quotas.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(run_length))))
     run = F.sequence("first", F.least(F.col("first") + run_length - 1, last))
-    items = F.broadcast(pool.rows) if pool.size <= TASK_ROWS.of(spark) else never_broadcast(pool.rows)
+    is_small = pool.size <= TASK_ROWS.of(spark)
+    items = F.broadcast(pool.rows) if is_small else never_broadcast(pool.rows)
     kept = (
-        runs.repartition(task_count(spark), "user_id", "first")
+        runs.repartition(shuffle_width(spark), "user_id", "first")
         .withColumn("attempt", F.explode(run))
         .withColumn("idx", uniform_index(max(pool.size, 1), "negative", seed, "user_id", "attempt"))
         .join(items, "idx")

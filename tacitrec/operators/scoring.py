@@ -83,10 +83,9 @@ def squared_errors(interactions: DataFrame, scorer: Scorer) -> DataFrame:
     Scores of implicit models lie near 0 to 1, so neither says much about ranking quality.
     """
     strength = F.col("strength").cast("double")
-    cells = (
-        interactions.where(strength.isNotNull())
-        .groupBy(*PAIR)
-        .agg(F.count("*").alias("n"), F.avg(strength).alias("mean"), F.var_pop(strength).alias("var"))
+    known = interactions.where(strength.isNotNull())
+    cells = known.groupBy(*PAIR).agg(
+        F.count("*").alias("n"), F.avg(strength).alias("mean"), F.var_pop(strength).alias("var")
     )
     rows = F.col("n").cast("double")
     mean_error = F.col("var") + F.pow(F.col("mean") - F.col("score"), 2)

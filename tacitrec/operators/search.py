@@ -104,7 +104,7 @@ def _search_longest_first(
     first = materialize(top_matches(queries, head, excluded=excluded, precision=precision))
 
     tail = members.where(F.col("block") > 0)
-    longest = sorted((row[1] for row in tail.groupBy("block").max("length").collect()), reverse=True)
+    longest = [row[1] for row in tail.groupBy("block").max("length").collect()]
     reaching = with_floors(queries, first).withColumn("length", length)
     reaching = reaching.withColumn("reach", _blocks_within_reach(longest, precision))
     reaching = materialize(reaching.where(F.col("reach") > 0))

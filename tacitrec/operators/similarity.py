@@ -7,16 +7,17 @@ one is. Results are ``(id, position, similar_id, cosine)``.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tacitrec.functions.randomness import DEFAULT_SEED, uniform
 from tacitrec.kernels.search import Precision
 from tacitrec.operators.factors import Factors
+from tacitrec.operators.joins import never_broadcast
 from tacitrec.operators.search import search_blocks, top_matches, with_floors
 from tacitrec.operators.windows import top_per_group
-from tacitrec.runtime.parallel import concurrently
 from tacitrec.runtime.scratch import materialize
 
 # Cosines that agree to this many decimals tie, as those of parallel vectors should.
@@ -63,50 +64,53 @@ def approximate_neighbours(
     cell_size = max(min_cell_size, 20 * depth, math.isqrt(candidates.size // 8))
     pivots = _sample(candidates, candidates.size // cell_size, "pivot", seed)
     if pivots.size < 2:
-        return _without_self(top_matches(_queries(directions, depth), candidates), how_many)
-
-    trial = _sample(directions, _TRIAL_QUERIES, "trial", seed)
-    members, truth, trial_cells = concurrently(
-        factors.table.sparkSession,
-        lambda: materialize(
-            _closest_cells(candidates, pivots, 1)
-            .select(F.col("query_id").alias("id"), "block")
-            .join(candidates.table, "id")
-        ),
-        lambda: materialize(top_matches(_queries(trial, depth), candidates)),
-        lambda: materialize(_closest_cells(trial, pivots, pivots.size)),
-    )
-    needed = (
-        truth.where(F.col("id") != F.col("query_id"))
-        .join(members, "id")
-        .join(trial_cells, ["query_id", "block"])
-    )
-    probes = needed.agg(F.percentile_approx("probe", recall)).first()[0]
-
-    queries = _queries(directions, depth)
-    visits = materialize(_closest_cells(directions, pivots, probes))
+        matches = top_matches(_queries(directions, depth), candidates)
+    else:
+        homes = _closest_cells(candidates, pivots, 1).drop("probe").toDF("id", "block")
+        members = materialize(homes.join(candidates.table, "id"))
+        trial = _sample(candidates, _TRIAL_QUERIES, "trial", seed)
+        true_matches = top_matches(_queries(trial, depth), candidates)
+        cell_order = _closest_cells(trial, pivots, pivots.size)
+        probes = _probes_needed(true_matches, cell_order, members, recall)
+        visits = materialize(_closest_cells(directions, pivots, probes))
+        matches = _search_cells(_queries(directions, depth), visits, members, candidates)
+    return _without_self(matches, [F.desc("score"), "id"], how_many)
+
+
+def _search_all(directions: Factors, how_many: int) -> DataFrame:
+    queries, precision = _queries(directions, how_many + 1), Precision(decimals=_TIE_DECIMALS)
+    matches = top_matches(queries, directions, precision=precision)
+    return _without_self(matches, ["position"], how_many)
+
+
+def _probes_needed(
+    true_matches: DataFrame, cell_order: DataFrame, members: DataFrame, recall: float
+) -> int:
+    """Find how many of a query's closest cells hold the share ``recall`` of its true matches."""
+    placed = true_matches.where(F.col("id") != F.col("query_id")).join(members, "id")
+    probed = placed.join(cell_order, ["query_id", "block"])
+    return probed.agg(F.percentile_approx("probe", recall)).first()[0]
+
+
+def _search_cells(
+    queries: DataFrame, visits: DataFrame, members: DataFrame, candidates: Factors
+) -> DataFrame:
+    """Search the home cells first, so that the other cells return only what improves on them."""
     at_home = F.col("probe") == 1
     home = materialize(search_blocks(visits.where(at_home).join(queries, "query_id"), members))
     queries = materialize(with_floors(queries, home))
-    # A home cell that is too small to fill a list says nothing about where to look further.
     filled = F.col("floor") > float("-inf")
     nearby = search_blocks(visits.where(~at_home).join(queries.where(filled), "query_id"), members)
-    matches = home.join(queries.where(~filled), "query_id", "left_anti").unionByName(nearby)
-    return _without_self(matches.unionByName(top_matches(queries.where(~filled), candidates)), how_many)
-
-
-def _search_all(directions: Factors, how_many: int) -> DataFrame:
-    queries, precision = _queries(directions, how_many + 1), Precision(decimals=_TIE_DECIMALS)
-    return _without_self(top_matches(queries, directions, precision=precision), how_many, ranked=True)
+    # The few whose home cell can't even fill a list are searched exactly, so every list is full.
+    lonely = queries.where(~filled)
+    found = home.join(lonely, "query_id", "left_anti").unionByName(nearby)
+    return found.unionByName(top_matches(lonely, candidates))
 
 
-def _without_self(matches: DataFrame, how_many: int, *, ranked: bool = False) -> DataFrame:
+def _without_self(matches: DataFrame, order: Sequence[Column | str], how_many: int) -> DataFrame:
     others = matches.where(F.col("id") != F.col("query_id"))
-    order = ["position"] if ranked else [F.desc("score"), "id"]
     best = top_per_group(others, ["query_id"], order, how_many)
-    return best.select("query_id", "position", "id", "score").toDF(
-        "id", "position", "similar_id", "cosine"
-    )
+    return best.toDF("id", "position", "similar_id", "cosine")
 
 
 def _queries(factors: Factors, how_many: int) -> DataFrame:
@@ -115,7 +119,7 @@ def _queries(factors: Factors, how_many: int) -> DataFrame:
 
 def _closest_cells(factors: Factors, pivots: Factors, probes: int) -> DataFrame:
     matches = top_matches(_queries(factors, probes), pivots)
-    return matches.drop("score").toDF("query_id", "probe", "block")
+    return never_broadcast(matches.drop("score").toDF("query_id", "probe", "block"))
 
 
 def _sample(factors: Factors, about: int, purpose: str, seed: int) -> Factors:

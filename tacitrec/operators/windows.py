@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tacitrec.runtime.limits import HOT_KEY_ROWS
-from tacitrec.runtime.parallel import task_count
+from tacitrec.runtime.parallel import shuffle_width
 from tacitrec.runtime.scratch import materialize
 
+# Ranges reach their window tasks by hash, which evens out only with several to a task.
+_RANGES_PER_TASK = 3
+
 
 def hot_keys(rows: DataFrame, key: str, weight: Column | int = 1) -> list:
     """List the keys with too many rows for one task, each row counting as ``weight`` rows.
@@ -26,7 +29,7 @@ def hot_keys(rows: DataFrame, key: str, weight: Column | int = 1) -> list:
     spark = rows.sparkSession
     sizes = rows.groupBy(key).agg(F.sum(F.lit(weight)).alias("_rows"))
     largest = sizes.where(F.col("_rows") > HOT_KEY_ROWS.of(spark)).orderBy(F.desc("_rows"))
-    return [row[key] for row in largest.take(task_count(spark))]
+    return [row[key] for row in largest.take(shuffle_width(spark))]
 
 
 def top_per_group(
@@ -99,7 +102,8 @@ def _split(
     if not hot:
         return rows, None
     is_hot = F.col(key).isin(list(hot))
-    ranges = rows.where(is_hot).repartitionByRange(task_count(rows.sparkSession), key, *order)
+    count = _RANGES_PER_TASK * shuffle_width(rows.sparkSession)
+    ranges = rows.where(is_hot).repartitionByRange(count, key, *order)
     # The bounds of the ranges come from a sample, so the ranges are stored before any is read.
     return rows.where(~is_hot), materialize(ranges.withColumn("_range", F.spark_partition_id()))
 

@@ -76,14 +76,15 @@ def auc_by_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     positives = _log_positives(data)
 
+    def by_factors() -> DataFrame:
+        return auc.exhaustive_auc(positives, data.model())
+
     def by_popularity() -> DataFrame:
         totals = _popularity_scorer(data)(positives.select("item_id").distinct())
         return auc.exhaustive_auc(positives, popularity_model(positives, totals, "score"))
 
-    factors, popularity = concurrently(
-        spark, lambda: auc.exhaustive_auc(positives, data.model()), by_popularity
-    )
-    return stack("scorer", {"factors": auc.mean_auc(factors), "popularity": auc.mean_auc(popularity)})
+    per_user = concurrently(spark, by_factors, by_popularity)
+    return stack("scorer", dict(zip(["factors", "popularity"], map(auc.mean_auc, per_user))))
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tacitrec.operators import aliases, interactions
+from tacitrec.jobs.loading import load_aliases, load_export
+from tacitrec.operators import interactions
 from tacitrec.operators.stacking import stack
-from tacitrec.runtime import files
 from tacitrec.runtime.scratch import scratch_path
 from tacitrec.sources import feeds
 from tacitrec.sources.dataset import EXPORTS, Dataset
-from tacitrec.sources.ingest import Export, ingest, verdict_counts
-from tacitrec.sources.tables import publish
+from tacitrec.sources.ingest import verdict_counts
 
 
 def ingest_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +55,8 @@ def ingest_artist_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_artist_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the aliases into a table with one current target each: that of the last line."""
-    output = scratch_path(spark, "aliases")
-    export = Export(feeds.ARTIST_ALIASES, Dataset(spark, data_dir).path("artist_alias_lines"))
-    (lines,) = ingest(spark, output, export)
-    return publish(aliases.alias_history(lines), files.join(output, "current_aliases"))
+    export = Dataset(spark, data_dir).path("artist_alias_lines")
+    return load_aliases(spark, export, scratch_path(spark, "aliases"))
 
 
 def ingest_aliases_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +77,5 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load(spark: SparkSession, data_dir: str, table: str, feed: feeds.Feed) -> DataFrame:
-    export = Export(feed, Dataset(spark, data_dir).path(table))
-    (typed,) = ingest(spark, scratch_path(spark, feed.name), export)
-    return typed
+    export = Dataset(spark, data_dir).path(table)
+    return load_export(spark, feed, export, scratch_path(spark, feed.name))

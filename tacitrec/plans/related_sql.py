@@ -52,6 +52,7 @@ TOP_SUCCESSORS = f"""
     SELECT video_id,
            row_number() OVER (PARTITION BY video_id ORDER BY transitions DESC, next_id)::INT
                AS position,
-           next_id, transitions, transitions / sum(transitions) OVER (PARTITION BY video_id) AS share
+           next_id, transitions,
+           transitions / sum(transitions) OVER (PARTITION BY video_id) AS share
     FROM moves QUALIFY position <= 5
 """

@@ -1,4 +1,7 @@
-"""The streams of :mod:`tacitrec.streaming`, run until they have caught up with a dataset."""
+"""The streams of :mod:`tacitrec.streaming`, run until they have caught up with a dataset.
+
+Given the ``output`` folder of an earlier run, each takes only the files that have arrived since.
+"""
 
 from __future__ import annotations
 
@@ -14,59 +17,70 @@ from tacitrec.sources.dataset import Dataset, as_videos
 from tacitrec.streaming import exports, requests, transitions, views
 
 
-def stream_ingest_clip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_clip_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load clip counts as their files arrive, then total the typed table per clip."""
     lines = Dataset(spark, data_dir).stream("clip_count_lines")
-    typed = exports.start_ingest(lines, feeds.CLIP_COUNTS, _output(spark)).wait()
+    typed = exports.start_ingest(lines, feeds.CLIP_COUNTS, _folder(spark, output)).wait()
     totals = item_totals(as_interactions(typed, item="clip_id", strength="play_count"))
     return totals.toDF("clip_id", "lines", "users", "play_count")
 
 
-def stream_artist_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_artist_plays(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep running totals per canonical artist."""
     data = Dataset(spark, data_dir)
     lines = data.stream("play_count_lines")
-    return exports.start_artist_plays(lines, data.aliases(), _output(spark)).wait()
+    return exports.start_artist_plays(lines, data.aliases(), _folder(spark, output)).wait()
 
 
-def stream_view_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_view_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the viewer-by-video training matrix up to date."""
     log = Dataset(spark, data_dir).view_stream()
-    return as_videos(views.start_view_totals(log, _output(spark)).wait())
+    return as_videos(views.start_view_totals(log, _folder(spark, output)).wait())
 
 
-def stream_daily_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_model_error(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep the saved model's mean score and error per day."""
     data = Dataset(spark, data_dir)
-    return views.start_daily_error(data.view_stream(), data.model(), _output(spark)).wait()
+    return views.start_daily_error(data.view_stream(), data.model(), _folder(spark, output)).wait()
 
 
-def stream_daily_top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_top_videos(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep each day's ten most viewed videos, the fallback list for unknown viewers."""
     log = Dataset(spark, data_dir).view_stream()
-    return as_videos(views.start_daily_top(log, 10, _output(spark)).wait())
+    return as_videos(views.start_daily_top(log, 10, _folder(spark, output)).wait())
 
 
-def stream_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the viewers' vectors current while the saved video vectors stand still."""
     data = Dataset(spark, data_dir)
     log, videos = data.view_stream(), data.video_factors()
-    return by_dimension(views.start_user_vectors(log, videos, VIDEO_MODEL, _output(spark)).wait())
+    stream = views.start_user_vectors(log, videos, VIDEO_MODEL, _folder(spark, output))
+    return by_dimension(stream.wait())
 
 
-def stream_video_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_video_transitions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep count of which video follows which."""
     log = Dataset(spark, data_dir).view_stream()
-    return as_videos(transitions.start_transitions(log, _output(spark)).wait())
+    return as_videos(transitions.start_transitions(log, _folder(spark, output)).wait())
 
 
-def stream_recommendation_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_recommendation_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Answer every request once, leaving out what its viewer had watched by then."""
     data = Dataset(spark, data_dir)
     arriving = data.stream("recommendation_requests")
-    stream = requests.start_answers(arriving, data.views(), data.model(), _output(spark))
+    stream = requests.start_answers(arriving, data.views(), data.model(), _folder(spark, output))
     return as_videos(stream.wait())
 
 
-def _output(spark: SparkSession) -> str:
-    return scratch_path(spark, "stream")
+def _folder(spark: SparkSession, output: str | None) -> str:
+    return output or scratch_path(spark, "stream")

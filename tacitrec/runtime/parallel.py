@@ -16,8 +16,15 @@ MAX_CONCURRENT_STEPS = 8
 
 def task_count(spark: SparkSession, work: float = 0, per_task: float = 1) -> int:
     """Return enough tasks to fill the cluster and to give none more than ``per_task`` work."""
+    elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    cores = shuffle_width(spark) if elastic else spark.sparkContext.defaultParallelism
+    return max(cores, math.ceil(work / per_task))
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """Return the tasks for rows of unknown number: the session's shuffle partitions, if set."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return max(spark.sparkContext.defaultParallelism, configured, math.ceil(work / per_task))
+    return max(spark.sparkContext.defaultParallelism, configured)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -44,7 +44,7 @@ class AppendTable:
         return max((span.last + 1 for span in self._spans()), default=0)
 
     def write(self, batch: int, build: Callable[[], DataFrame]) -> None:
-        """Store the rows that ``build`` returns as number ``batch``, unless that is done already."""
+        """Store what ``build`` returns as number ``batch``, unless that is done already."""
         if batch >= self.next_batch():
             self._fold_before(batch)
             rows = build().select(*self._schema.names).to(self._schema)

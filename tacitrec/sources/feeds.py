@@ -185,3 +185,18 @@ TWO_FIELD_ARTIST_ALIASES = replace(
     has_shape=_exactly(2),
     is_noise=lambda fields: _exactly(2)(fields) & _lacks_first_field(fields),
 )
+
+BY_NAME = {
+    feed.name: feed
+    for feed in (
+        VIEW_COUNTS,
+        VIEW_RATINGS,
+        WATCH_TIME,
+        CLIP_COUNTS,
+        PLAY_COUNTS,
+        VIDEO_TITLES,
+        CLIP_TITLES,
+        ARTIST_NAMES,
+        ARTIST_ALIASES,
+    )
+}

@@ -32,3 +32,9 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     numbered = index_runs(pieces, ["file_path", "file_block_start"]).rows
     return numbered.select((F.col("idx") + 1).alias("line_no"), "line")
+
+
+def stream_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the text files that arrive in ``folder``. They have no order, so ``line_no`` is null."""
+    arriving = spark.readStream.text(str(folder))
+    return arriving.select(F.lit(None).cast("bigint"), "value").toDF("line_no", "line")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tacitrec.operators.factors import FactorModel, Factors
 from tacitrec.runtime import files
@@ -55,6 +57,16 @@ def load_model(spark: SparkSession, folder: str) -> FactorModel:
     )
 
 
+def load_als_model(folder: str) -> FactorModel:
+    """Load a model that was saved by Spark's own ``ALSModel``, with the active session."""
+    saved = ALSModel.load(folder)
+    users, items = (
+        Factors(table.withColumn("id", F.col("id").cast("bigint")), saved.rank)
+        for table in (saved.userFactors, saved.itemFactors)
+    )
+    return FactorModel(users, items)
+
+
 def is_saved(spark: SparkSession, folder: str) -> bool:
     """Tell whether a save into ``folder`` ran to its end."""
     manifest = files.join(folder, _MANIFEST)

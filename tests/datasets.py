@@ -55,11 +55,9 @@ def _skewed(chance, hot, others):
 
 
 def _lines(lines):
-    numbered = list(enumerate(lines))
-    random.Random(2).shuffle(numbered)
-    return pa.table(
-        {"line_no": [3 * place + 1 for place, _ in numbered], "line": [text for _, text in numbered]}
-    )
+    rows = [{"line_no": 3 * place + 1, "line": line} for place, line in enumerate(lines)]
+    random.Random(2).shuffle(rows)
+    return pa.Table.from_pylist(rows)
 
 
 def _feedback_lines(chance, delimiter, width):
@@ -105,7 +103,7 @@ def _with_copies(chance, rows, schema):
 
 
 def _view_log(chance):
-    rows = [(10**10 + place, HOT_USER, video, 1, 1, START) for place, video in enumerate(VIDEOS[:9])]
+    rows = [(10**10 + place, HOT_USER, VIDEOS[place], 1, 1, START) for place in range(9)]
     for place in range(100, 700):
         values = (
             _skewed(chance, HOT_USER, USERS + WIDE_USERS),

@@ -81,9 +81,8 @@ def test_small_audiences_are_estimated_exactly(spark, odd_data):
 
 
 def test_large_audiences_are_estimated_within_five_percent(spark):
-    plays = spark.range(600_000).select(
-        F.expr("id div 2").alias("user_id"), F.floor(F.log10(F.expr("id div 2 + 1"))).alias("item_id")
-    )
+    listeners = spark.range(600_000).selectExpr("id div 2 AS user_id")
+    plays = listeners.withColumn("item_id", F.floor(F.log10(F.col("user_id") + 1)))
     for item in profiles.estimated_audiences(plays).collect():
         assert item.users == pytest.approx(item.lines / 2, rel=0.05)
 

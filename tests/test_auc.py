@@ -44,7 +44,8 @@ def test_each_viewers_auc_follows_from_the_listed_negatives(spark, odd_data, any
         outcomes = [positive > negative for positive in positives for negative in negatives]
         assert row.negative_ids == sorted(row.negative_ids)
         assert not set(row.negative_ids) & set(own) and len(row.negative_ids) <= len(set(own))
-        assert (row.positives, row.pairs, row.wins) == (len(positives), len(outcomes), sum(outcomes))
+        assert row.positives == len(positives)
+        assert (row.pairs, row.wins) == (len(outcomes), sum(outcomes))
         assert row.auc == (sum(outcomes) / len(outcomes) if outcomes else None)
 
 

@@ -36,7 +36,8 @@ def test_the_grid_nests_rank_then_penalty_then_alpha():
 
 
 def test_results_without_an_auc_come_last(spark):
-    results = [frame(spark, "name string, auc double", [row]) for row in zip("abc", [0.1, None, 0.1])]
+    rows = [("a", 0.1), ("b", None), ("c", 0.1)]
+    results = [frame(spark, "name string, auc double", [row]) for row in rows]
     board = tuning.leaderboard(results).select("place", "name")
     assert rows_of(board) == [(1, "c"), (2, "a"), (3, "b")]
 

@@ -1,11 +1,13 @@
 """Saving and loading models."""
 
 import pytest
+from pyspark.ml.recommendation import ALS
 
 from tacitrec.operators.factors import FactorModel
+from tacitrec.operators.scoring import score
 from tacitrec.plans import training, training_sql
 from tacitrec.sources import models
-from tests.support import Stopped, assert_matches_sql, model, rows_of, stopping
+from tests.support import INTERACTIONS, Stopped, assert_matches_sql, frame, model, rows_of, stopping
 
 USERS = {2**40: [0.1, -2.5], -1: [0.0, 0.0]}
 ITEMS = {7: [1e-300, 3.0]}
@@ -57,6 +59,17 @@ def test_a_half_replaced_model_cannot_be_loaded(spark, folder):
         models.load_model(spark, str(folder))
 
 
+def test_a_model_saved_by_sparks_estimator_scores_as_it_does_there(spark, tmp_path):
+    rows = frame(spark, INTERACTIONS, [(1, 10, 2), (1, 11, 1), (2, 11, 3)])
+    columns = {"userCol": "user_id", "itemCol": "item_id", "ratingCol": "strength"}
+    fitted = ALS(rank=2, maxIter=1, implicitPrefs=True, **columns).setNumBlocks(1).fit(rows)
+    fitted.save(str(tmp_path / "als"))
+
+    scored = score(fitted.transform(rows), models.load_als_model(str(tmp_path / "als"))).collect()
+
+    assert [row.score - row.prediction for row in scored] == pytest.approx([0] * 3, abs=1e-6)
+
+
 def test_solving_the_viewers_anew_keeps_the_saved_videos(spark, odd_data):
     summary = training.model_overwrite(spark, odd_data)
 

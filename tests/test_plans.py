@@ -1,4 +1,4 @@
-"""Physical plans: what reaches the scans, and what happens to hot keys when nothing is broadcast."""
+"""Physical plans: what reaches the scans, and how joins treat hot keys."""
 
 import re
 
@@ -64,7 +64,11 @@ def test_only_the_needed_columns_and_rows_of_the_log_are_read(spark, sample_data
 
 @pytest.mark.parametrize(
     ("query", "shuffles"),
-    [(recommending.score_pairs, 0), (recommending.recommend_all_users, 1), (related.adjacent_pairs, 1)],
+    [
+        (recommending.score_pairs, 0),
+        (recommending.recommend_all_users, 1),
+        (related.adjacent_pairs, 1),
+    ],
 )
 def test_queries_shuffle_no_more_than_they_must(spark, sample_data, query, shuffles):
     plan = final_plan(query(spark, sample_data))

@@ -16,7 +16,8 @@ POSITIVES = {user: set((POOL * 2)[user % 7 :][: 1 + user % 30]) for user in rang
 
 
 def held_out_lines(lines, seed):
-    return {row.line_no for row in sampling.with_holdout(lines, seed=seed).where("held_out").collect()}
+    split = sampling.with_holdout(lines, seed=seed)
+    return {row.line_no for row in split.where("held_out").collect()}
 
 
 def test_a_split_holds_out_a_tenth_whatever_the_layout(spark):
@@ -42,7 +43,8 @@ def test_the_stored_split_has_every_line_on_exactly_one_side(spark, odd_data):
 
     accepted = fetch(odd_data, ingestion_sql.VIEW_COUNTS)
     assert rows_of(split.drop("held_out")) == sorted(row[:4] for row in accepted)
-    assert {path.split("/")[-2] for path in split.inputFiles()} == {"held_out=true", "held_out=false"}
+    folders = {path.split("/")[-2] for path in split.inputFiles()}
+    assert folders == {"held_out=true", "held_out=false"}
 
 
 def draw_one_by_one(spark, seed):

@@ -44,8 +44,9 @@ def test_scoring_a_pair_gives_the_same_bits_as_searching_for_it(spark, rank):
 
 def test_a_repeated_pair_weighs_as_often_as_it_occurs(spark, small_model):
     actual = [(1, 10, 2), (1, 10, 3), (2, 11, 2), (2, 11, None), (99, 10, 7)]
+    scorer = scoring.scorer_of(small_model)
 
-    errors = scoring.squared_errors(frame(spark, INTERACTIONS, actual), scoring.scorer_of(small_model))
+    errors = scoring.squared_errors(frame(spark, INTERACTIONS, actual), scorer)
 
     assert errors.first().asDict() == pytest.approx(
         {"scored_rows": 3, "mse": 2.2, "rmse": 2.2**0.5, "row_mse": 2.0, "row_rmse": 2.0**0.5}
@@ -62,6 +63,20 @@ def test_seen_items_are_marked_after_the_cut_but_excluded_before_it(spark, small
     assert rows_of(unseen) == [(1, 1, 11, 1.0), (1, 2, 12, 0.25)]
 
 
+def test_one_users_list_is_cut_from_all_items_of_the_model(small_model):
+    assert rows_of(recommend.candidates(small_model, 2)) == [(2, item) for item in ITEMS]
+    assert recommend.recommend_for_user(small_model, 2, 2).collect() == [(11, 1.0), (12, 0.5)]
+    assert recommend.recommend_for_user(small_model, 99, 2).isEmpty()
+
+
+def test_a_users_scores_are_grouped_in_pages(spark, small_model):
+    rows = frame(spark, PAIRS, [(1, 13), (1, 12), (1, 10), (1, 10), (1, 9)])
+
+    pages = scoring.scores_by_user(rows, scoring.scorer_of(small_model), page_size=2)
+
+    assert rows_of(pages) == [(1, 1, [10, 12], [1.0, 0.25], [2, 1]), (1, 2, [13], [-0.75], [1])]
+
+
 def test_title_lists_keep_line_order_and_repeats(spark):
     lines = [(9, 10, "a"), (2, 10, "b"), (5, 10, "a"), (1, 12, "unused")]
     titles = frame(spark, "title_line bigint, item_id bigint, title string", lines)

@@ -14,9 +14,10 @@ from tacitrec.plans import ingestion_sql, streams_sql
 from tacitrec.sources import batch_tables, feeds
 from tacitrec.sources.dataset import Dataset, as_videos
 from tacitrec.sources.ingest import read_quarantine
+from tacitrec.sources.lines import stream_text_lines
 from tacitrec.streaming import exports, requests, transitions, views
 from tests import brute_force, datasets
-from tests.support import assert_matches_sql, rows_of, stopping, vectors_of
+from tests.support import assert_matches_sql, rows_of, stopping, vectors_of, write_lines
 
 FILES = 3
 
@@ -101,8 +102,9 @@ def test_streamed_vectors_equal_those_from_the_whole_log(spark, odd_data, tmp_pa
     data = Dataset(spark, odd_data)
     streamed = run_with_a_crash(Case("view_log", start, "user_vectors"), data, tmp_path)
 
-    at_once = fold_in(view_strengths(unique_reports(data.views())), data.video_factors(), VIDEO_MODEL)
-    brute_force.assert_close(vectors_of(Factors.from_table(streamed, "user_id")), vectors_of(at_once))
+    strengths = view_strengths(unique_reports(data.views()))
+    at_once = vectors_of(fold_in(strengths, data.video_factors(), VIDEO_MODEL))
+    brute_force.assert_close(vectors_of(Factors.from_table(streamed, "user_id")), at_once)
 
 
 def test_streamed_lines_are_loaded_and_quarantined_once_across_restarts(spark, odd_data, tmp_path):
@@ -116,6 +118,16 @@ def test_streamed_lines_are_loaded_and_quarantined_once_across_restarts(spark, o
     assert_matches_sql(read_quarantine(spark, output, feeds.CLIP_COUNTS), misshapen, odd_data)
 
 
+def test_plain_text_files_can_be_streamed(spark, tmp_path):
+    (tmp_path / "arriving").mkdir()
+    write_lines(tmp_path / "arriving" / "clips.txt", ["1,10,3", ",10,3"])
+    lines = stream_text_lines(spark, tmp_path / "arriving")
+
+    typed = exports.start_ingest(lines, feeds.CLIP_COUNTS, str(tmp_path / "output")).wait()
+
+    assert rows_of(typed) == [(None, 1, 10, 3)]
+
+
 def test_malformed_plays_are_quarantined(spark, odd_data, tmp_path):
     data, output = Dataset(spark, odd_data), str(tmp_path)
 

@@ -77,7 +77,9 @@ def test_a_fit_ends_with_the_best_user_vectors(spark, request, first_user, limit
 
 
 @pytest.mark.parametrize(
-    "rows", [[], [(1, 10, -1)], [(1, 10, 2), (2, 10, 0), (1, 11, -1)]], ids=["none", "silent", "few"]
+    "rows",
+    [[], [(1, 10, -1)], [(1, 10, 2), (2, 10, 0), (1, 11, -1)]],
+    ids=["none", "silent", "few"],
 )
 def test_a_fit_survives_fewer_ids_than_dimensions(spark, rows):
     model = als.fit(frame(spark, INTERACTIONS, rows), AlsSettings(rank=8, iterations=1))
@@ -86,6 +88,12 @@ def test_a_fit_survives_fewer_ids_than_dimensions(spark, rows):
     }
 
 
+def test_a_fit_survives_an_absurd_strength(spark):
+    rows = [*awkward_rows(), [2, 2, 1e25], [4, 5, -1e25]]
+    model = als.fit(frame(spark, INTERACTIONS, rows), SETTINGS)
+    assert np.isfinite(list(vectors_of(model.users).values())).all()
+
+
 def test_settings_are_checked():
     with pytest.raises(ValueError, match="must be positive"):
         AlsSettings(reg_param=0)
@@ -137,7 +145,8 @@ def test_the_loss_curve_ends_when_the_loss_stops_falling(spark, odd_data):
 
 
 @pytest.mark.parametrize(
-    ("query", "only_new"), [(training.fold_in_new_users, True), (streams.stream_user_vectors, False)]
+    ("query", "only_new"),
+    [(training.fold_in_new_users, True), (streams.stream_user_vectors, False)],
 )
 def test_folded_in_users_get_their_best_vector(spark, odd_data, any_limits, query, only_new):
     videos = saved_vectors(odd_data, "video_factors")
