@@ -28,8 +28,9 @@ from tacitrec.sources.tables import publish, publish_once
 
 
 def write_split(rows: DataFrame, output: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Hold out a tenth of the numbered ``rows``, and publish them partitioned by ``held_out``."""
-    return publish(with_holdout(rows, seed=seed), output, partition_by=["held_out"])
+    """Hold out a tenth of the numbered ``rows``, and publish the ``split`` in two partitions."""
+    split = with_holdout(rows, seed=seed)
+    return publish(split, files.join(output, "split"), partition_by=["held_out"])
 
 
 def tune_video_model(

@@ -23,13 +23,15 @@ _RANGES_PER_TASK = 3
 def hot_keys(rows: DataFrame, key: str, weight: Column | int = 1) -> list:
     """List the keys with too many rows for one task, each row counting as ``weight`` rows.
 
-    Only as many keys as there are tasks are looked for: any other holds less than one task's
-    even share of the rows.
+    A key is hot if it is above the limit and also above a task's even share of all rows, so there
+    are never more hot keys than tasks.
     """
-    spark = rows.sparkSession
-    sizes = rows.groupBy(key).agg(F.sum(F.lit(weight)).alias("_rows"))
-    largest = sizes.where(F.col("_rows") > HOT_KEY_ROWS.of(spark)).orderBy(F.desc("_rows"))
-    return [row[key] for row in largest.take(shuffle_width(spark))]
+    spark, size = rows.sparkSession, F.sum(F.lit(weight)).alias("_rows")
+    tasks = shuffle_width(spark)
+    large = rows.groupBy(key).agg(size).where(F.col("_rows") > HOT_KEY_ROWS.of(spark))
+    largest = large.orderBy(F.desc("_rows")).take(tasks)
+    even_share = rows.agg(size).first()[0] / tasks if largest else 0
+    return [value for value, count in largest if count > even_share]
 
 
 def top_per_group(

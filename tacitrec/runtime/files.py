@@ -22,6 +22,14 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """List the entries of a folder, the name of a file, or nothing if ``path`` doesn't exist."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small UTF-8 file."""
     file_system, location = _locate(spark, path)

@@ -22,8 +22,8 @@ class Limit:
         return value
 
 
-# A window key with more rows than this is sorted by several tasks instead of one.
-HOT_KEY_ROWS = Limit("spark.tacitrec.hotKeyRows", 250_000)
+# Up to this many rows, a window key is sorted by one task even if it holds most of a table.
+HOT_KEY_ROWS = Limit("spark.tacitrec.hotKeyRows", 100_000)
 
 # The most vector elements (rows times rank) that are broadcast or held as one block: 64 MB.
 BLOCK_VALUES = Limit("spark.tacitrec.blockValues", 8_000_000)
@@ -36,3 +36,6 @@ TASK_ROWS = Limit("spark.tacitrec.taskRows", 1_000_000)
 
 # The queries that one task compares with one block of vectors.
 BLOCK_VISITS = Limit("spark.tacitrec.blockVisits", 20_000)
+
+# Independent steps, such as the fits of a grid, that run side by side.
+CONCURRENT_STEPS = Limit("spark.tacitrec.concurrentSteps", 8)

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_CONCURRENT_STEPS = 8
+from tacitrec.runtime.limits import CONCURRENT_STEPS
 
 
 def task_count(spark: SparkSession, work: float = 0, per_task: float = 1) -> int:
@@ -35,7 +35,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """
     if len(steps) <= 1:
         return [step() for step in steps]
-    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
+    with ThreadPoolExecutor(CONCURRENT_STEPS.of(spark)) as pool:
         futures = [
             pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(step))
             for step in steps

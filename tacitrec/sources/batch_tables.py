@@ -157,10 +157,10 @@ class UpsertTable(AppendTable):
         return super().read(before).where(~F.col("deleted")).drop("deleted", "batch")
 
     def _combined(self, spans: Sequence[_Span]) -> DataFrame:
-        # The oldest folder is usually by far the largest, and this way it needs no shuffle.
-        base, later = self._scan(spans[:1]), self._scan(spans[1:])
         if len(spans) <= 1:
-            return base
+            return self._scan(spans)
+        # The oldest folder is often a full first load, which few later changes leave unshuffled.
+        base, later = self._scan(spans[:1]), self._scan(spans[1:])
         untouched = base.join(later, self._keys, "left_anti")
         if len(spans) > 2:
             latest = F.max_by(F.struct(*self._schema.names), "batch").alias("latest")

@@ -13,6 +13,7 @@ from tacitrec.operators.interactions import as_interactions
 from tacitrec.runtime import files
 from tacitrec.sources import feeds
 from tacitrec.sources.lines import LINES_SCHEMA
+from tacitrec.sources.tables import file_stream
 
 # Each export's table of numbered lines, with its format.
 EXPORTS = {
@@ -64,9 +65,7 @@ class Dataset:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """Read the files of ``table`` as a stream, as they arrive."""
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self.spark, files_per_batch).schema(SCHEMAS[table])
         # A stream takes a plain path for a folder; as a glob it can also name a single file.
         return reader.parquet(files.join(self.folder, f"{{{table}.parquet}}"))
 

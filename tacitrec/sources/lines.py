@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacitrec.operators.indexing import index_runs
+from tacitrec.sources.tables import file_stream
 
 LINES_SCHEMA = "line_no bigint, line string"
 
@@ -36,5 +37,5 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read the text files that arrive in ``folder``. They have no order, so ``line_no`` is null."""
-    arriving = spark.readStream.text(str(folder))
+    arriving = file_stream(spark).text(str(folder))
     return arriving.select(F.lit(None).cast("bigint"), "value").toDF("line_no", "line")

@@ -1,18 +1,30 @@
-"""Parquet tables that a job publishes."""
+"""Parquet tables that a job publishes, and files that a stream waits for."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tacitrec.runtime import files
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# What a finished or stopped write leaves in a folder: markers, hidden files, data and partitions.
+_TABLE_ENTRY = re.compile(r"[_.].*|part-.*\.parquet|\w+=.*")
+
 
 def publish(frame: DataFrame, path: str, *, partition_by: Sequence[str] | None = None) -> DataFrame:
-    """Write ``frame`` as the table at ``path``, replacing an earlier one; return a scan of it."""
+    """Write ``frame`` as the table at ``path``, replacing an earlier one; return a scan of it.
+
+    Raises:
+        FileExistsError: If anything else than a Parquet table written by Spark is in the way.
+    """
+    for name in files.names_in(frame.sparkSession, path):
+        if not _TABLE_ENTRY.fullmatch(name):
+            raise FileExistsError(f"{path} holds {name}, so it is no table that may be replaced")
     writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.mode("overwrite").parquet(path, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
@@ -28,3 +40,9 @@ def publish_once(spark: SparkSession, path: str, build: Callable[[], DataFrame])
     if is_published(spark, path):
         return spark.read.parquet(path)
     return publish(build(), path)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """Return a reader of arriving files. Unlike Spark's default, it skips none for its age."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -1,35 +1,39 @@
 """Counting live which item follows which, with late views put in their proper place.
 
-Every view is stored with a link to the user's next one. A new view can only split a link that
-ends at or after it, or extend the user's last view. So a batch relinks just those stored views,
-takes their old transitions off the counts and adds the new ones.
+A new view either follows its user's latest one or splits a link between two stored views. Such a
+link ends at or after the new view. So a batch needs only its users' latest views and the links that
+end late enough, and Parquet's statistics skip all older ones. Links are only ever appended: of
+several that start at one view, the newest holds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacitrec.operators.interactions import PAIR, has
+from tacitrec.operators.interactions import PAIR, has, of_users
+from tacitrec.operators.joins import join_skewed
 from tacitrec.operators.sequences import VIEWING_ORDER
 from tacitrec.operators.windows import with_neighbour
 from tacitrec.runtime import files
+from tacitrec.runtime.parallel import concurrently
 from tacitrec.runtime.scratch import materialize
-from tacitrec.sources.batch_tables import TotalsTable, UpsertTable
+from tacitrec.sources.batch_tables import AppendTable, TotalsTable, UpsertTable
 from tacitrec.streaming.running import Stream, for_each_new
 
 _VIEW = [*VIEWING_ORDER, *PAIR]
+_VIEW_SCHEMA = "viewed_at timestamp_ntz, log_id bigint, user_id bigint, item_id bigint"
 
 
 def start_transitions(views: DataFrame, output: str, *, every: str | None = None) -> Stream:
     """Keep ``(previous_item_id, item_id, transitions)`` over all users' consecutive views."""
     spark = views.sparkSession
-    links = UpsertTable(
+    latest = UpsertTable(spark, files.join(output, "latest_views"), _VIEW_SCHEMA, keys=["user_id"])
+    links = AppendTable(
         spark,
         files.join(output, "links"),
-        "log_id bigint, user_id bigint, item_id bigint, viewed_at timestamp_ntz, "
-        "next_item_id bigint, next_viewed_at timestamp_ntz",
-        keys=["log_id"],
+        f"{_VIEW_SCHEMA}, next_viewed_at timestamp_ntz, next_item_id bigint, "
+        "former_item_id bigint, batch bigint",
     )
     counts = TotalsTable(
         spark,
@@ -38,48 +42,56 @@ def start_transitions(views: DataFrame, output: str, *, every: str | None = None
         keys=["previous_item_id", "item_id"],
     )
 
+    def relinked(arrived: DataFrame, batch: int) -> DataFrame:
+        stored = _views_around(arrived, links.read(before=batch), latest.read(before=batch))
+        return _new_links(arrived, materialize(stored)).withColumn("batch", F.lit(batch))
+
     def handle(arrived: DataFrame, batch: int) -> None:
-        opened = _opened_by(arrived, links.read(before=batch))
-        if batch:
-            opened = materialize(opened)
-        links.write(batch, lambda: _linked(arrived.unionByName(opened.select(*_VIEW))))
-        counts.write(batch, lambda: _count_changes(opened, links.read_batch(batch)))
+        links.write(batch, lambda: relinked(arrived, batch))
+        added = links.read_batch(batch)
+        concurrently(
+            spark,
+            lambda: latest.write(batch, lambda: added.where(~has("next_item_id"))),
+            lambda: counts.write(batch, lambda: _count_changes(added)),
+        )
 
     usable = views.select(*_VIEW).where(has(*_VIEW))
     query = for_each_new(usable, "log_id", output, handle, every)
     return Stream(query, lambda: counts.read().where(F.col("transitions") > 0))
 
 
-def _opened_by(arrived: DataFrame, links: DataFrame) -> DataFrame:
-    def reaches(moment: Column) -> Column:
-        return F.col("next_viewed_at").isNull() | (F.col("next_viewed_at") >= moment)
-
-    # The bound of the whole batch reaches the scan; each user's own then narrows what is left.
-    recent = links.where(reaches(arrived.agg(F.min("viewed_at")).scalar()))
+def _views_around(arrived: DataFrame, links: DataFrame, latest: DataFrame) -> DataFrame:
+    """Find the stored views that a new one may follow, and the ``former_item_id`` after each."""
+    end = F.col("next_viewed_at")
+    recent = links.where(end >= arrived.agg(F.min("viewed_at")).scalar())
     earliest = arrived.groupBy("user_id").agg(F.min("viewed_at").alias("earliest"))
-    return recent.join(earliest, "user_id").where(reaches(F.col("earliest"))).drop("earliest")
+    linked = (
+        join_skewed(recent, earliest, "user_id")
+        .where(end >= F.col("earliest"))
+        .groupBy(*_VIEW)
+        .agg(F.max_by("next_item_id", "batch").alias("former_item_id"))
+    )
+    return linked.unionByName(of_users(latest, arrived), allowMissingColumns=True)
 
 
-def _linked(views: DataFrame) -> DataFrame:
-    with_next = with_neighbour(
-        views, "user_id", VIEWING_ORDER, ["item_id", "viewed_at"], following=True
+def _new_links(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """Link all views in order, and keep the links that start or end at a new one."""
+    timeline = stored.withColumn("new", F.lit(False)).unionByName(
+        arrived.withColumn("new", F.lit(True)), allowMissingColumns=True
     )
-    return with_next.select(
-        *_VIEW,
-        F.col("neighbour.item_id").alias("next_item_id"),
-        F.col("neighbour.viewed_at").alias("next_viewed_at"),
+    linked = with_neighbour(
+        timeline, "user_id", VIEWING_ORDER, ["viewed_at", "item_id", "new"], following=True
+    )
+    return linked.where(F.col("new") | F.col("neighbour.new")).withColumns(
+        {"next_viewed_at": F.col("neighbour.viewed_at"), "next_item_id": F.col("neighbour.item_id")}
     )
 
 
-def _count_changes(old_links: DataFrame, new_links: DataFrame) -> DataFrame:
-    def signed(links: DataFrame, sign: int) -> DataFrame:
-        moves = links.where(has("next_item_id")).select("item_id", "next_item_id", F.lit(sign))
-        return moves.toDF("previous_item_id", "item_id", "transitions")
+def _count_changes(links: DataFrame) -> DataFrame:
+    def moves(successor: str, sign: int) -> DataFrame:
+        signed = links.where(has(successor)).select("item_id", successor, F.lit(sign))
+        return signed.toDF("previous_item_id", "item_id", "transitions")
 
-    return (
-        signed(old_links, -1)
-        .unionByName(signed(new_links, 1))
-        .groupBy("previous_item_id", "item_id")
-        .agg(F.sum("transitions").alias("transitions"))
-        .where(F.col("transitions") != 0)
-    )
+    changes = moves("next_item_id", 1).unionByName(moves("former_item_id", -1))
+    net = F.sum("transitions").alias("transitions")
+    return changes.groupBy("previous_item_id", "item_id").agg(net)

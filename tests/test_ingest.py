@@ -46,6 +46,16 @@ def test_a_rerun_replaces_the_table_and_its_quarantine(spark, tmp_path):
     assert read_quarantine(spark, output, feeds.PLAY_COUNTS).isEmpty()
 
 
+def test_a_load_never_replaces_a_folder_that_is_no_table(spark, tmp_path):
+    (tmp_path / "play_counts").mkdir()
+    source = write_lines(tmp_path / "play_counts" / "part-00000", ["1 10 3"])
+
+    with pytest.raises(FileExistsError, match="no table"):
+        ingest(spark, str(tmp_path), Export(feeds.PLAY_COUNTS, source))
+
+    assert rows_of(read_lines(spark, source)) == [(1, "1 10 3")]
+
+
 def test_a_strict_load_publishes_nothing_if_any_export_is_broken(spark, tmp_path):
     sound = Export(feeds.PLAY_COUNTS, write_lines(tmp_path / "plays.txt", ["1 10 3"]))
     broken = Export(feeds.ARTIST_ALIASES, write_lines(tmp_path / "aliases.txt", ["5\t6", "x\t6"]))

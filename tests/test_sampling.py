@@ -47,27 +47,33 @@ def test_the_stored_split_has_every_line_on_exactly_one_side(spark, odd_data):
     assert folders == {"held_out=true", "held_out=false"}
 
 
-def draw_one_by_one(spark, seed):
+def draw_one_by_one(spark, positives, seed):
     attempts = frame(
         spark,
         "user_id bigint, attempt bigint",
-        [(user, attempt) for user in POSITIVES for attempt in range(len(POOL))],
+        [(user, attempt) for user in positives for attempt in range(len(POOL))],
     ).withColumn("idx", uniform_index(len(POOL), "negative", seed, "user_id", "attempt"))
     kept = defaultdict(list)
     for user, _, idx in rows_of(attempts):
-        if POOL[idx] not in POSITIVES[user] and len(kept[user]) < len(POSITIVES[user]):
+        if POOL[idx] not in positives[user] and len(kept[user]) < len(positives[user]):
             kept[user].append(POOL[idx])
     return [(user, *draw) for user, items in kept.items() for draw in enumerate(items, start=1)]
 
 
+def draw(spark, positives, seed, **options):
+    pairs = frame(spark, PAIRS, [(user, item) for user in positives for item in positives[user]])
+    pool = sampling.item_pool(frame(spark, "item_id bigint", zip(POOL)))
+    return rows_of(sampling.draw_negatives(pairs, pool, seed, **options))
+
+
 @pytest.mark.parametrize("margin", [0, 5])
 def test_negatives_are_those_of_drawing_one_by_one(spark, any_limits, margin):
-    rows = [(user, item) for user, items in POSITIVES.items() for item in items]
-    positives = frame(spark, PAIRS, rows)
+    assert draw(spark, POSITIVES, 7, margin=margin) == draw_one_by_one(spark, POSITIVES, 7)
 
-    drawn = sampling.draw_negatives(positives, sampling.item_pool(positives), 7, margin=margin)
 
-    assert rows_of(drawn) == draw_one_by_one(spark, 7)
+def test_a_hot_users_draws_are_numbered_across_tasks(spark, tiny_limits):
+    positives = {1: set(POOL[:13]), 2: set(POOL[:1]), 3: set(POOL[5:7])}
+    assert draw(spark, positives, 7) == draw_one_by_one(spark, positives, 7)
 
 
 def test_negatives_are_uniform_over_the_other_items(spark):

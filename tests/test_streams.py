@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from typing import NamedTuple
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -95,6 +96,19 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(spark, odd_data, tmp_
     assert_matches_sql(as_videos(table), case.sql, odd_data)
 
 
+def test_links_that_are_split_again_and_again_count_only_as_they_end_up(spark, tmp_path):
+    log = datasets.odd_tables()["view_log"].sort_by("viewed_at")
+    # Eight files in about the order of time, each with rows that belong far earlier or later.
+    places = np.argsort(np.arange(len(log)) + np.random.default_rng(0).normal(0, 60, len(log)))
+    for number, rows in enumerate(np.array_split(places, 8)):
+        datasets.add_file(tmp_path, "view_log", number, log.take(rows))
+    arriving = Dataset(spark, str(tmp_path)).view_stream(files_per_batch=1)
+
+    counts = transitions.start_transitions(arriving, str(tmp_path / "output")).wait()
+
+    assert_matches_sql(as_videos(counts), streams_sql.VIDEO_TRANSITIONS, tmp_path)
+
+
 def test_streamed_vectors_equal_those_from_the_whole_log(spark, odd_data, tmp_path):
     def start(rows, data, output):
         return views.start_user_vectors(rows, data.video_factors(), VIDEO_MODEL, output)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tacitrec.operators.indexing import index_by
 from tacitrec.operators.windows import hot_keys, top_per_group, with_neighbour, with_running_total
+from tacitrec.runtime.limits import HOT_KEY_ROWS
 from tests.support import frame, rows_of, settings
 
-GROUPS = {"hot": 150, "warm": 40, "pair": 2, "single": 1}
+GROUPS = {"hot": 150, "warm": 90, "mild": 30, "pair": 2, "single": 1}
 
 
 def value_at(step):
@@ -24,9 +25,10 @@ def rows(spark):
     return frame(spark, "key string, step int, value int", values)
 
 
-def test_only_keys_above_the_limit_are_hot(rows, tiny_limits):
-    assert hot_keys(rows, "key") == ["hot", "warm"]
-    assert hot_keys(rows, "key", weight=11) == ["hot", "warm", "pair"]
+def test_a_hot_key_exceeds_both_the_limit_and_an_even_share(spark, rows):
+    with settings(spark, {HOT_KEY_ROWS.setting: 100}):
+        assert hot_keys(rows, "key") == ["hot"]
+        assert hot_keys(rows, "key", weight=10) == ["hot", "warm"]
 
 
 @pytest.mark.parametrize("following", [False, True])
@@ -59,7 +61,7 @@ def test_a_hot_key_is_sorted_by_several_tasks(spark, rows, tiny_limits):
 
 def test_top_per_group_keeps_short_groups_whole(rows):
     best = top_per_group(rows, ["key"], [F.desc("step")], 2).select("key", "position", "step")
-    assert rows_of(best.where(F.col("key") != "warm")) == [
+    assert rows_of(best.where(~F.col("key").isin("warm", "mild"))) == [
         ("hot", 1, 149),
         ("hot", 2, 148),
         ("pair", 1, 1),
