@@ -27,7 +27,9 @@ from tacitrec.kernels.vectors import (
 # Far above the error of a dot product, relative to the product of the two lengths.
 RELATIVE_ERROR = 1e-12
 
+# Strides through the candidates start short, as most queries stop early, and then double.
 _FIRST_STRIDE = 128
+_FIRST_SCORES = 1 << 17
 _SCORES_AT_ONCE = 1 << 18
 
 
@@ -108,7 +110,7 @@ def _chunks(rows: ArrowRows, block: Vectors) -> Iterator[_Chunk]:
     excluded = np.searchsorted(block.ids, list_values(rows["excluded"]))
     for depth in np.unique(depths).tolist():
         alike = np.flatnonzero(depths == depth)
-        step = max(1, _SCORES_AT_ONCE // (_FIRST_STRIDE + 2 * depth))
+        step = max(1, _FIRST_SCORES // (_FIRST_STRIDE + 2 * depth))
         for own in np.split(alike, range(step, len(alike), step)):
             owners = np.repeat(np.arange(len(own)), counts[own])
             barred = _Pairs(owners, excluded[spans(starts[own], counts[own])])
@@ -126,14 +128,11 @@ def _shortlist(chunk: _Chunk, scan: _Scan, precision: Precision) -> _Pairs:
     while len(active):
         stop = start + max(_FIRST_STRIDE + 2 * depth, min(start, _SCORES_AT_ONCE // len(active)))
         scores = queries[active] @ scan.matrix[start:stop].T
-        own = slice(*np.searchsorted(barred.candidates, [start, stop]))
-        asking = np.isin(barred.queries[own], active, kind="table")
-        barred_rows = np.searchsorted(active, barred.queries[own][asking])
-        scores[barred_rows, barred.candidates[own][asking] - start] = -np.inf
+        _bar(scores, barred, active, start)
         if start == 0 and scores.shape[1] > depth:
             bars = np.maximum(bars, np.partition(scores, -depth)[:, -depth] - margins)
 
-        row, column = np.divmod(np.flatnonzero(scores >= bars[active, None]), scores.shape[1])
+        row, column = _reaching(scores, bars[active])
         found.append((active[row], column + start, scores[row, column]))
         _keep_highest(best, active[row], scores[row, column])
         bars = np.maximum(bars, best[:, 0] - margins)
@@ -149,6 +148,22 @@ def _shortlist(chunk: _Chunk, scan: _Scan, precision: Precision) -> _Pairs:
     return _Pairs(query[kept], scan.rows[place[kept]])
 
 
+def _bar(scores: np.ndarray, barred: _Pairs, active: np.ndarray, start: int) -> None:
+    """Put barred pairs out of reach in the ``active`` queries' scores for places from ``start``."""
+    first, last = np.searchsorted(barred.candidates, [start, start + scores.shape[1]])
+    queries, places = barred.queries[first:last], barred.candidates[first:last]
+    rows = np.searchsorted(active, queries)
+    is_active = active.take(rows, mode="clip") == queries
+    scores[rows[is_active], places[is_active] - start] = -np.inf
+
+
+def _reaching(scores: np.ndarray, bars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Locate the scores that reach their row's bar. Late in a scan most rows have none."""
+    rows = np.flatnonzero(scores.max(axis=1) >= bars)
+    row, column = np.divmod(np.flatnonzero(scores[rows] >= bars[rows, None]), scores.shape[1])
+    return rows[row], column
+
+
 def _keep_highest(best: np.ndarray, rows: np.ndarray, scores: np.ndarray) -> None:
     """Merge ``scores`` into their ascending ``rows`` of ``best``, with a row's lowest in front."""
     if len(rows):

@@ -63,9 +63,9 @@ def chain_roots(aliases: DataFrame) -> DataFrame:
 
     Gives ``(alias_id, root_id, hops, looped)``; an alias on or leading into a loop has no root.
     Pointers jump along each other, so the passes grow with the logarithm of the longest chain.
-    Once a pass finds no further root, only loops are left.
+    Once no root lies exactly as far away as they reach, none lies further, and only loops are left.
     """
-    aliases = materialize(aliases.select("alias_id", F.col("canonical_id").alias("target")))
+    aliases = aliases.select("alias_id", F.col("canonical_id").alias("target"))
     leads_on = F.col("alias_id") != F.col("target")
     onward = aliases.where(leads_on).select(F.col("alias_id").alias("onward"))
     chains = materialize(
@@ -76,10 +76,9 @@ def chain_roots(aliases: DataFrame) -> DataFrame:
             F.col("onward").isNull().alias("rooted"),
         )
     )
-    rooted_before, rooted = 0, chains.where("rooted").count()
-    while rooted > rooted_before:
-        chains = materialize(_jump(chains))
-        rooted_before, rooted = rooted, chains.where("rooted").count()
+    reach = 1
+    while not chains.where(F.col("rooted") & (F.col("hops") == reach)).isEmpty():
+        chains, reach = materialize(_jump(chains)), reach * _JUMPS_PER_PASS
     return chains.select(
         "alias_id",
         F.when(F.col("rooted"), F.col("target")).alias("root_id"),

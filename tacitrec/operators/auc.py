@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tacitrec.functions.lists import or_empty
 from tacitrec.functions.randomness import DEFAULT_SEED, uniform_index
 from tacitrec.kernels.ranks import GridScorer, count_wins, dot_products, score_own_items
 from tacitrec.operators.blocks import map_visits, map_with_broadcast
@@ -118,6 +119,7 @@ def _wins_across_blocks(
         scored.join(own.select("user_id", "features").dropDuplicates(["user_id"]), "user_id")
         .withColumn("block", every_block)
         .join(never_broadcast(own.drop("weights", "features")), ["user_id", "block"], "left")
+        .withColumn("own_ids", or_empty("own_ids"))
     )
     # Each piece of a user's positives has met every block, so both counts are in there repeatedly.
     return (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tacitrec.functions.lists import collect_in_order, or_empty
 from tacitrec.operators.interactions import distinct_pairs
 from tacitrec.operators.joins import join_skewed
 
@@ -29,10 +30,9 @@ def with_title_lists(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 
     ``rows`` is read twice, so that only the titles of its items are gathered.
     """
-    in_line_order = F.sort_array(F.collect_list(F.struct("title_line", "title")))
-    lists = look_up(catalog, rows).groupBy("item_id").agg(in_line_order["title"].alias("titles"))
-    titles = F.coalesce("titles", F.array().cast("array<string>"))
-    return join_skewed(rows, lists, "item_id", "left").withColumn("titles", titles)
+    titles = collect_in_order("title", by="title_line")
+    lists = look_up(catalog, rows).groupBy("item_id").agg(titles.alias("titles"))
+    return join_skewed(rows, lists, "item_id", "left").withColumn("titles", or_empty("titles"))
 
 
 def titled_history(history: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tacitrec.functions.lists import collect_in_order
 from tacitrec.functions.randomness import uniform
 from tacitrec.kernels.least_squares import Objective, solve_lists, solve_sums, sum_lists
 from tacitrec.kernels.vectors import sorted_vectors
@@ -183,14 +184,13 @@ def _solve(lists: NeighbourLists, fixed: Factors, settings: AlsSettings) -> Data
         return solved
 
     kernel = partial(sum_lists, objective=objective)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
     sums = (
         _map_lists(lists, True, fixed, kernel, "id bigint, sums array<double>")
         .select("id", F.posexplode("sums").alias("place", "value"))
         .groupBy("id", "place")
         .agg(F.sum("value").alias("value"))
         .groupBy("id")
-        .agg(in_order.alias("sums"))
+        .agg(collect_in_order("value", by="place").alias("sums"))
     )
     solve = partial(solve_sums, objective=objective)
     return solved.unionByName(sums.mapInArrow(partial(map, solve), _SOLVED))

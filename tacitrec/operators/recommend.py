@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tacitrec.functions.lists import collect_in_order, or_empty
 from tacitrec.kernels.search import Precision
 from tacitrec.operators.factors import FactorModel, Factors, popularity_model
 from tacitrec.operators.interactions import PAIR, audiences, distinct_pairs, of_users, pairs
@@ -82,21 +83,13 @@ def with_seen(recommendations: DataFrame, history: DataFrame) -> DataFrame:
 
 def seen_and_new(recommendations: DataFrame, history: DataFrame, users: DataFrame) -> DataFrame:
     """Split the list of each of the distinct ``users`` into ``seen_ids`` and ``new_ids``."""
-    entry = F.struct("position", "item_id")
-    parts = {"seen_ids": F.col("seen"), "new_ids": ~F.col("seen")}
-    lists = (
-        with_seen(recommendations, history)
-        .groupBy("user_id")
-        .agg(
-            *[
-                F.sort_array(F.collect_list(F.when(belongs, entry)))["item_id"].alias(name)
-                for name, belongs in parts.items()
-            ]
-        )
+    lists = with_seen(recommendations, history).groupBy("user_id")
+    parts = lists.agg(
+        collect_in_order("item_id", by="position", where=F.col("seen")).alias("seen_ids"),
+        collect_in_order("item_id", by="position", where=~F.col("seen")).alias("new_ids"),
     )
-    nothing = F.array().cast("array<bigint>")
-    return users.join(lists, "user_id", "left").select(
-        "user_id", *[F.coalesce(name, nothing).alias(name) for name in parts]
+    return users.join(parts, "user_id", "left").select(
+        "user_id", or_empty("seen_ids").alias("seen_ids"), or_empty("new_ids").alias("new_ids")
     )
 
 

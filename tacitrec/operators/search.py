@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tacitrec.functions.lists import or_empty
 from tacitrec.functions.vectors import length_of
 from tacitrec.kernels.search import RELATIVE_ERROR, Precision, best_matches
 from tacitrec.operators.blocks import map_visits, map_with_broadcast
@@ -46,7 +47,7 @@ def top_matches(
     if not candidates.fits_one_block:
         return _search_longest_first(materialize(queries), candidates, excluded, precision)
     members = candidates.table.withColumn("block", F.lit(0))
-    visits = _complete(queries.withColumn("block", F.lit(0)), members, excluded)
+    visits = _kernel_rows(queries.withColumn("block", F.lit(0)), members, excluded)
     spread = visits.repartition(task_count(queries.sparkSession), "query_id")
     kernel = partial(best_matches, precision=precision)
     return map_with_broadcast(spread, candidates, kernel, _MATCHES)
@@ -64,13 +65,15 @@ def search_blocks(
     A visit may name a ``floor`` below which it wants no matches.
     """
     kernel = partial(best_matches, precision=precision)
-    return map_visits(_complete(visits, members, excluded), "query_id", members, kernel, _MATCHES)
+    rows = _kernel_rows(visits, members, excluded)
+    return map_visits(rows, "query_id", members, kernel, _MATCHES)
 
 
 def with_floors(queries: DataFrame, matches: DataFrame) -> DataFrame:
     """Add ``floor``: the score that a candidate must reach to enter the query's list so far."""
     last = matches.select("query_id", "position", "score").toDF("query_id", "how_many", "floor")
-    return queries.join(last, ["query_id", "how_many"], "left").fillna({"floor": float("-inf")})
+    floored = queries.join(never_broadcast(last), ["query_id", "how_many"], "left")
+    return floored.fillna({"floor": float("-inf")})
 
 
 def _merge_matches(
@@ -121,7 +124,8 @@ def _blocks_within_reach(longest: list[float], precision: Precision) -> Column:
     return F.size(F.filter(F.lit(longest), could_enter))
 
 
-def _complete(visits: DataFrame, members: DataFrame, excluded: DataFrame | None) -> DataFrame:
+def _kernel_rows(visits: DataFrame, members: DataFrame, excluded: DataFrame | None) -> DataFrame:
+    """Give every visit a ``floor`` and the ``excluded`` members of its block."""
     if "floor" not in visits.columns:
         visits = visits.withColumn("floor", F.lit(float("-inf")))
     if excluded is None:
@@ -134,4 +138,6 @@ def _complete(visits: DataFrame, members: DataFrame, excluded: DataFrame | None)
             .agg(F.collect_set("id").alias("excluded"))
         )
         visits = visits.join(never_broadcast(sets), ["query_id", "block"], "left")
-    return visits.select("block", "query_id", "features", "how_many", "floor", "excluded")
+    # Spark takes quadratic time to turn a run of null lists into Arrow; empty ones are cheap.
+    excluded_ids = or_empty("excluded").alias("excluded")
+    return visits.select("block", "query_id", "features", "how_many", "floor", excluded_ids)

@@ -57,10 +57,8 @@ def approximate_neighbours(
     if directions.size <= exact_up_to:
         return _search_all(directions, how_many)
 
-    # A list has room for only so many copies of one vector, however many there are.
     depth = how_many + 1
-    few_copies = top_per_group(directions.table, ["features"], ["id"], depth).drop("position")
-    candidates = Factors(few_copies, directions.rank).materialized()
+    candidates = _with_few_copies(directions, depth)
     cell_size = max(min_cell_size, 20 * depth, math.isqrt(candidates.size // 8))
     pivots = _sample(candidates, candidates.size // cell_size, "pivot", seed)
     if pivots.size < 2:
@@ -83,6 +81,13 @@ def _search_all(directions: Factors, how_many: int) -> DataFrame:
     return _without_self(matches, ["position"], how_many)
 
 
+def _with_few_copies(factors: Factors, how_many: int) -> Factors:
+    """Keep only as many equal vectors as a list has room for, so that they can't flood a cell."""
+    hashed = factors.table.withColumn("hash", F.xxhash64("features"))
+    kept = top_per_group(hashed, ["hash"], ["id"], how_many)
+    return Factors(kept.select("id", "features"), factors.rank).materialized()
+
+
 def _probes_needed(
     true_matches: DataFrame, cell_order: DataFrame, members: DataFrame, recall: float
 ) -> int:

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tacitrec.operators import aliases, profiles
-from tacitrec.runtime.scratch import materialize
 from tacitrec.sources.dataset import Dataset
 
 
 def resolved_plays(data: Dataset) -> DataFrame:
     """Return the play counts as interactions with canonical artists."""
-    return aliases.resolve(data.interactions("play_count_lines"), materialize(data.aliases()))
+    return aliases.resolve(data.interactions("play_count_lines"), data.aliases())
 
 
 def resolve_aliases(spark: SparkSession, data_dir: str) -> DataFrame:

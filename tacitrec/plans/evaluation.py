@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tacitrec.functions.lists import or_empty
 from tacitrec.jobs.settings import CLIP_MODEL, VIDEO_MODEL
 from tacitrec.operators import auc, list_quality, monitoring, scoring, tuning
 from tacitrec.operators.factors import popularity_model
@@ -45,7 +46,7 @@ def auc_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             "user_id",
             "positives",
-            F.sort_array(F.coalesce("drawn", F.array())).alias("negative_ids"),
+            F.sort_array(or_empty("drawn")).alias("negative_ids"),
             (F.col("positives") * F.col("negatives")).alias("pairs"),
             "wins",
             "auc",
