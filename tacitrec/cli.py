@@ -132,6 +132,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parameters = vars(parser.parse_args(arguments))
     job = parameters.pop("job")
     try:
-        job(start_session(f"tacitrec {job.__name__}"), **parameters).show(truncate=60)
+        result = job(start_session(f"tacitrec {job.__name__}"), **parameters)
     except (MalformedLinesError, FileExistsError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
+    order = ["place"] if "place" in result.columns else result.columns[:2]
+    result.orderBy(*order).show(truncate=60)

@@ -39,3 +39,6 @@ BLOCK_VISITS = Limit("spark.tacitrec.blockVisits", 20_000)
 
 # Independent steps, such as the fits of a grid, that run side by side.
 CONCURRENT_STEPS = Limit("spark.tacitrec.concurrentSteps", 8)
+
+# The bytes of files that a stream takes at once, so that a backlog is worked off in steps.
+BATCH_BYTES = Limit("spark.tacitrec.batchBytes", 100 * 2**30)

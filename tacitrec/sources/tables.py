@@ -9,12 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tacitrec.runtime import files
+from tacitrec.runtime.limits import BATCH_BYTES
 
 SUCCESS_MARKER = "_SUCCESS"
 
 # What a finished or stopped write leaves in a folder: markers, hidden files, data and partitions.
 _TABLE_ENTRY = re.compile(r"[_.].*|part-.*\.parquet|\w+=.*")
 
+# Resuming and replacing depend on these, whatever the session's defaults are.
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    "partitionOverwriteMode": "static",
+}
+
 
 def publish(frame: DataFrame, path: str, *, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Write ``frame`` as the table at ``path``, replacing an earlier one; return a scan of it.
@@ -25,8 +32,8 @@ def publish(frame: DataFrame, path: str, *, partition_by: Sequence[str] | None =
     for name in files.names_in(frame.sparkSession, path):
         if not _TABLE_ENTRY.fullmatch(name):
             raise FileExistsError(f"{path} holds {name}, so it is no table that may be replaced")
-    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.mode("overwrite").parquet(path, partitionBy=partition_by)
+    writer = frame.write.options(**_WRITE_OPTIONS).mode("overwrite")
+    writer.parquet(path, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -43,6 +50,8 @@ def publish_once(spark: SparkSession, path: str, build: Callable[[], DataFrame])
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """Return a reader of arriving files. Unlike Spark's default, it skips none for its age."""
+    """Return a reader that takes arriving files in bounded batches, and skips none for its age."""
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES.of(spark))
