@@ -64,39 +64,57 @@ class _Chunk(NamedTuple):
     barred: _Pairs
 
 
-class _Scan:
-    """A block's vectors, longest first, without copies beyond the ``reach`` of any list."""
-
-    def __init__(self, matrix: np.ndarray, reach: int) -> None:
-        lengths = np.linalg.norm(matrix, axis=1)
-        order = np.argsort(-lengths, kind="stable")
-        differs = np.diff(matrix[order], axis=0, prepend=np.nan).any(axis=1)
-        self.rows = order[_count_within_runs(differs) < reach]
-        self.matrix, self.lengths = matrix[self.rows], lengths[self.rows]
-        self._place_of_row = np.full(len(matrix) + 1, -1)
-        self._place_of_row[self.rows] = np.arange(len(self.rows))
+class _Scan(NamedTuple):
+    """Block ``rows`` in the order in which they are scanned, with their vectors and lengths."""
+
+    rows: np.ndarray
+    matrix: np.ndarray
+    lengths: np.ndarray
+    place_of_row: np.ndarray
 
     def places(self, pairs: _Pairs) -> _Pairs:
         """Replace block rows by their ascending places in the scan, -1 if they have none."""
-        places = self._place_of_row.take(pairs.candidates, mode="clip")
+        places = self.place_of_row[pairs.candidates]
         order = np.argsort(places)
         return _Pairs(pairs.queries[order], places[order])
 
 
-def best_matches(rows: ArrowRows, block: Vectors, precision: Precision) -> Iterator[pa.RecordBatch]:
+class Candidates:
+    """A block of vectors, sorted by length once for all the batches of a task."""
+
+    def __init__(self, block: Vectors) -> None:
+        self.block = block
+        self._lengths = np.linalg.norm(block.matrix, axis=1)
+        self._all = self._scan(np.argsort(-self._lengths, kind="stable"))
+        differs = np.diff(self._all.matrix, axis=0, prepend=np.nan).any(axis=1)
+        self._earlier_copies = _count_within_runs(differs)
+
+    def within(self, reach: int, all_tie: bool) -> _Scan:
+        """Leave out each vector that ties with ``reach`` lower ids, as it can be on no list."""
+        kept = (self._all.rows if all_tie else self._earlier_copies) < reach
+        return self._all if kept.all() else self._scan(self._all.rows[kept])
+
+    def _scan(self, rows: np.ndarray) -> _Scan:
+        place_of_row = np.full(len(self.block.ids), -1)
+        place_of_row[rows] = np.arange(len(rows))
+        return _Scan(rows, self.block.matrix[rows], self._lengths[rows], place_of_row)
+
+
+def best_matches(
+    rows: ArrowRows, candidates: Candidates, precision: Precision
+) -> Iterator[pa.RecordBatch]:
     """List ``(query_id, position, id, score)``, best first and ties to the lower id.
 
     ``rows`` holds ``query_id``, ``features``, ``how_many``, the ``excluded`` ids of this block,
     and a ``floor`` below which scores are of no interest.
     """
+    block, wanting = candidates.block, rows["how_many"].to_numpy() > 0
     zero = ~to_matrix(rows["features"]).any(axis=1)
-    wanting = rows["how_many"].to_numpy() > 0
     for is_zero in False, True:
         group = rows.filter(wanting & (zero == is_zero))
         if len(group):
             reach = (group["how_many"].to_numpy() + list_lengths(group["excluded"])).max()
-            # A zero query ties with everything, so only the lowest ids can be on its list.
-            scan = _Scan(block.matrix[:reach] if is_zero else block.matrix, reach)
+            scan = candidates.within(reach, all_tie=is_zero)
             for chunk in _chunks(group, block):
                 yield _ranked(chunk, block, _shortlist(chunk, scan, precision), precision.decimals)
 
@@ -118,7 +136,11 @@ def _chunks(rows: ArrowRows, block: Vectors) -> Iterator[_Chunk]:
 
 
 def _shortlist(chunk: _Chunk, scan: _Scan, precision: Precision) -> _Pairs:
-    """Find each query's best block rows, and those too close to them to tell apart."""
+    """Find each query's best block rows, and those too close to them to tell apart.
+
+    A query's ``bar`` is the score that a further candidate must reach: the lowest of its ``best``
+    so far, less a margin for rounding. It stays ``active`` while the next candidate could do so.
+    """
     queries, depth, barred = chunk.queries.matrix, chunk.depth, scan.places(chunk.barred)
     lengths = np.linalg.norm(queries, axis=1)
     margins = lengths * scan.lengths[0] * RELATIVE_ERROR + precision.tolerance

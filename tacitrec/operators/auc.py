@@ -11,7 +11,7 @@ import math
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tacitrec.functions.lists import or_empty
@@ -25,7 +25,7 @@ from tacitrec.operators.joins import join_skewed, never_broadcast
 from tacitrec.operators.sampling import draw_negatives
 from tacitrec.operators.scoring import Scorer, scorable
 from tacitrec.operators.windows import hot_keys, with_running_total
-from tacitrec.runtime.limits import HOT_KEY_ROWS, TASK_ROWS
+from tacitrec.runtime.limits import HOT_KEY_ROWS, LIST_LENGTH, TASK_ROWS
 from tacitrec.runtime.parallel import task_count
 from tacitrec.runtime.scratch import materialize
 
@@ -113,7 +113,7 @@ def _wins_across_blocks(
 ) -> DataFrame:
     """Score the positives in their own blocks, then send those scores to every block."""
     scoring, counting = (partial(kernel, score=scorer) for kernel in (score_own_items, count_wins))
-    scored = materialize(map_visits(own, "user_id", members, scoring, _OWN_SCORES))
+    scored = materialize(_in_few_pieces(map_visits(own, "user_id", members, scoring, _OWN_SCORES)))
     every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1)))
     visits = (
         scored.join(own.select("user_id", "features").dropDuplicates(["user_id"]), "user_id")
@@ -133,6 +133,19 @@ def _wins_across_blocks(
     )
 
 
+def _in_few_pieces(scored: DataFrame) -> DataFrame:
+    """Merge a user's short lists from different blocks, as every list has to meet every block."""
+    shortest_first = Window.partitionBy("user_id").orderBy(F.size("scores"))
+    so_far = F.sum(F.size("scores")).over(shortest_first.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        scored.withColumn("piece", F.floor(so_far / LIST_LENGTH.of(scored.sparkSession)))
+        .groupBy("user_id", "piece")
+        .agg(F.collect_list(F.struct("scores", "weights")).alias("lists"))
+        .select("user_id", F.flatten("lists.scores"), F.flatten("lists.weights"))
+        .toDF("user_id", "scores", "weights")
+    )
+
+
 def _per_user(counts: DataFrame) -> DataFrame:
     totals = counts.groupBy("user_id").agg(
         *[F.sum(name).alias(name) for name in ("positives", "negatives", "wins")]

@@ -7,6 +7,7 @@ rows are shuffled to the blocks. The same kernel runs in both cases.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
@@ -21,17 +22,28 @@ from tacitrec.runtime.parallel import shuffle_width
 
 # Takes some rows and a block of vectors in ascending order of id; neither is empty.
 Kernel = Callable[[ArrowRows, Vectors], Iterator[pa.RecordBatch]]
+Prepared = TypeVar("Prepared")
 
 
-def map_with_broadcast(rows: DataFrame, factors: Factors, kernel: Kernel, schema: str) -> DataFrame:
-    """Run ``kernel`` on ``rows`` where they lie, against factors that fit one block."""
+def map_with_broadcast(
+    rows: DataFrame,
+    factors: Factors,
+    kernel: Callable[[ArrowRows, Prepared], Iterator[pa.RecordBatch]],
+    schema: str,
+    prepare: Callable[[Vectors], Prepared] = lambda block: block,
+) -> DataFrame:
+    """Run ``kernel`` on ``rows`` where they lie, against factors that fit one block.
+
+    Each task passes the vectors through ``prepare`` once, for all its batches of rows.
+    """
     shared = factors.broadcast()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = Vectors(*shared.value)
+        prepared = prepare(block)
         for batch in batches:
             if len(batch) and len(block.ids):
-                yield from kernel(batch, block)
+                yield from kernel(batch, prepared)
 
     return rows.mapInArrow(run, schema)
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tacitrec.functions.lists import or_empty
 from tacitrec.functions.vectors import length_of
-from tacitrec.kernels.search import RELATIVE_ERROR, Precision, best_matches
+from tacitrec.kernels.search import RELATIVE_ERROR, Candidates, Precision, best_matches
+from tacitrec.kernels.vectors import ArrowRows, Vectors
 from tacitrec.operators.blocks import map_visits, map_with_broadcast
 from tacitrec.operators.factors import Factors
 from tacitrec.operators.indexing import index_by
@@ -50,7 +53,7 @@ def top_matches(
     visits = _kernel_rows(queries.withColumn("block", F.lit(0)), members, excluded)
     spread = visits.repartition(task_count(queries.sparkSession), "query_id")
     kernel = partial(best_matches, precision=precision)
-    return map_with_broadcast(spread, candidates, kernel, _MATCHES)
+    return map_with_broadcast(spread, candidates, kernel, _MATCHES, prepare=Candidates)
 
 
 def search_blocks(
@@ -64,7 +67,10 @@ def search_blocks(
 
     A visit may name a ``floor`` below which it wants no matches.
     """
-    kernel = partial(best_matches, precision=precision)
+
+    def kernel(rows: ArrowRows, block: Vectors) -> Iterator[pa.RecordBatch]:
+        return best_matches(rows, Candidates(block), precision)
+
     rows = _kernel_rows(visits, members, excluded)
     return map_visits(rows, "query_id", members, kernel, _MATCHES)
 
@@ -77,7 +83,7 @@ def with_floors(queries: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def _merge_matches(
-    queries: DataFrame, first: DataFrame, second: DataFrame, precision: Precision = EXACT
+    queries: DataFrame, first: DataFrame, second: DataFrame, precision: Precision
 ) -> DataFrame:
     """Merge matches from different blocks into one list per query."""
     key = F.col("score")

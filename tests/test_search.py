@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tacitrec.kernels.search import Precision, best_matches
+from tacitrec.kernels.search import Candidates, Precision, best_matches
 from tacitrec.kernels.vectors import Vectors
 from tacitrec.operators.search import top_matches
 from tests import brute_force
@@ -33,7 +33,7 @@ def search_block(queries, how_many, excluded, block, precision):
             "excluded": pa.array(excluded, pa.list_(pa.int64())),
         }
     )
-    batches = best_matches(rows, block, precision)
+    batches = best_matches(rows, Candidates(block), precision)
     return sorted(tuple(row.values()) for batch in batches for row in batch.to_pylist())
 
 
