@@ -55,7 +55,7 @@ def recommend_for_user(model: FactorModel, user_id: int, how_many: int) -> DataF
 
     For a single user, scoring the items where they lie is cheaper than preparing a search.
     """
-    own = Factors(model.users.table.where(F.col("id") == user_id), model.rank)
+    own = Factors(model.users.table.where(F.col("id") == user_id), model.rank, size=1)
     scored = score(candidates(model, user_id), FactorModel(own, model.items))
     return scored.drop("user_id").orderBy(F.desc("score"), "item_id").limit(how_many)
 

@@ -100,5 +100,8 @@ def squared_errors(interactions: DataFrame, scorer: Scorer) -> DataFrame:
 
 
 def _with_vectors(rows: DataFrame, model: FactorModel, how: str) -> DataFrame:
-    with_users = join_skewed(rows, model.users.named("user_id", "user_features"), "user_id", how)
-    return join_skewed(with_users, model.items.named("item_id", "item_features"), "item_id", how)
+    for side, factors in ("user", model.users), ("item", model.items):
+        vectors = factors.named(f"{side}_id", f"{side}_features")
+        vectors = F.broadcast(vectors) if factors.fits_one_block else vectors
+        rows = join_skewed(rows, vectors, f"{side}_id", how)
+    return rows

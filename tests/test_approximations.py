@@ -101,5 +101,13 @@ def test_quantiles_are_strengths_of_nearly_the_right_rank(spark, sample_data):
         assert bisect.bisect_right(strengths[feed], strength) >= (quantile - 0.0005) * lines - 1
 
 
+def test_quantiles_stay_accurate_when_many_summaries_are_merged(spark):
+    # Multiplying modulo a prime shuffles the values, so each is its own rank.
+    lines = 1_000_003
+    strengths = spark.range(0, lines, 1, 50).selectExpr(f"id * 7919 % {lines} AS strength")
+    for estimate in profiles.strength_quantiles(strengths, [0.5, 0.9, 0.999]).collect():
+        assert estimate.strength / lines == pytest.approx(estimate.quantile, abs=0.0005)
+
+
 def test_empty_feeds_have_no_quantiles(spark, empty_data):
     assert preparation.approx_strength_quantiles(spark, empty_data).isEmpty()

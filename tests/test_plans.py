@@ -12,7 +12,6 @@ from tacitrec.plans import preparation, recommending, related
 from tests.support import settings
 
 SMALL_SKEW_THRESHOLDS = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.shuffle.partitions": 40,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 2000,
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 2000,
@@ -46,7 +45,7 @@ LOOKUPS = {
 
 
 @pytest.mark.parametrize(("lookup", "joins"), LOOKUPS.values(), ids=LOOKUPS)
-def test_a_key_with_a_third_of_the_rows_is_split_in_every_join(spark, lookup, joins):
+def test_a_key_with_a_third_of_the_rows_is_split_in_every_join(spark, tiny_limits, lookup, joins):
     rows = spark.range(0, 30_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, 0, id % 997) AS user_id",
         "if(id % 3 = 1, 0, id % 991) AS item_id",
