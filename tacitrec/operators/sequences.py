@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacitrec.operators.interactions import PAIR, has
-from tacitrec.operators.views import unique_reports
-from tacitrec.operators.windows import hot_keys, top_per_group, with_neighbour
+from tacitrec.operators.windows import top_per_group, with_neighbour
 from tacitrec.runtime.scratch import materialize
 
 VIEWING_ORDER = ["viewed_at", "log_id"]
@@ -16,12 +15,7 @@ VIEWING_ORDER = ["viewed_at", "log_id"]
 def adjacent_views(views: DataFrame) -> DataFrame:
     """Pair each dated report with the ``previous_log_id`` and ``previous_item_id`` of its user."""
     dated = views.select(*VIEWING_ORDER, *PAIR).where(has(*PAIR, "viewed_at"))
-    hot = hot_keys(dated, "user_id")
-    if hot:
-        # A range of the order can't be split further if it is all copies of one report.
-        is_hot = F.col("user_id").isin(hot)
-        dated = dated.where(~is_hot).unionByName(unique_reports(dated.where(is_hot)))
-    linked = with_neighbour(dated, "user_id", VIEWING_ORDER, ["log_id", "item_id"], hot=hot)
+    linked = with_neighbour(dated, "user_id", VIEWING_ORDER, ["log_id", "item_id"])
     # Copies of a report are neighbours, so the one sort also removes them.
     return linked.where(F.col("neighbour.log_id") != F.col("log_id")).select(
         "log_id",

@@ -2,7 +2,8 @@
 
 Spark sorts all rows of a window key in one task. Here ordinary keys take that plain window, while
 a hot key's rows are cut into ranges of their order. Each range gets its own window, and what the
-earlier ranges contribute is carried in from a table with one row per range.
+earlier ranges contribute is carried in from a table with one row per range. There are only a few
+ranges per task, so that table is broadcast.
 """
 
 from __future__ import annotations
@@ -18,17 +19,23 @@ from tacitrec.runtime.scratch import materialize
 
 # Ranges reach their window tasks by hash, which evens out only with several to a task.
 _RANGES_PER_TASK = 3
+_SAMPLED_ROWS_AT_LIMIT = 400
 
 
 def hot_keys(rows: DataFrame, key: str, weight: Column | int = 1) -> list:
     """List the keys with too many rows for one task, each row counting as ``weight`` rows.
 
     A key is hot if it is above the limit and also above a task's even share of all rows, so there
-    are never more hot keys than tasks.
+    are never more hot keys than tasks. Rows of equal weight are counted on a sample; a key near
+    the limit may then go either way, which affects only speed.
     """
-    spark, size = rows.sparkSession, F.sum(F.lit(weight)).alias("_rows")
-    tasks = shuffle_width(spark)
-    large = rows.groupBy(key).agg(size).where(F.col("_rows") > HOT_KEY_ROWS.of(spark))
+    spark = rows.sparkSession
+    limit, tasks = HOT_KEY_ROWS.of(spark), shuffle_width(spark)
+    if not isinstance(weight, Column):
+        fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT * weight / limit)
+        rows, weight = rows.select(key).sample(fraction, seed=0), F.lit(weight / fraction)
+    size = F.sum(weight).alias("_rows")
+    large = rows.groupBy(key).agg(size).where(F.col("_rows") > limit)
     largest = large.orderBy(F.desc("_rows")).take(tasks)
     even_share = rows.agg(size).first()[0] / tasks if largest else 0
     return [value for value, count in largest if count > even_share]
@@ -61,15 +68,13 @@ def with_neighbour(
     """
     value = F.struct(*columns)
     step, facing_end = (F.lead, F.min_by) if following else (F.lag, F.max_by)
-    ordinary, ranges = _split(rows, key, order, hot)
-    result = ordinary.withColumn("neighbour", step(value).over(_window([key], order)))
-    if ranges is None:
-        return result
-    ends = ranges.groupBy(key, "_range").agg(facing_end(value, F.struct(*order)).alias("_carry"))
-    carried = ends.withColumn("_carry", step("_carry").over(_window([key], ["_range"])))
+    hot = hot_keys(rows, key) if hot is None else hot
+    if not hot:
+        return rows.withColumn("neighbour", step(value).over(_window([key], order)))
+    carry = step("_summary").over(_window([key], ["_range"]))
+    ranges = _in_ranges(rows, key, order, hot, facing_end(value, F.struct(*order)), carry)
     neighbour = F.coalesce(step(value).over(_window([key, "_range"], order)), "_carry")
-    stitched = ranges.join(carried, [key, "_range"]).withColumn("neighbour", neighbour)
-    return result.unionByName(stitched.drop("_range", "_carry"))
+    return ranges.withColumn("neighbour", neighbour).drop("_range", "_carry")
 
 
 def with_running_total(
@@ -85,29 +90,35 @@ def with_running_total(
     Keys and values must not be null. ``hot`` saves the search for hot keys if the caller knows
     them.
     """
-    ordinary, ranges = _split(rows, key, order, hot)
-    result = ordinary.withColumn("running_total", _sum_so_far(value, [key], order))
-    if ranges is None:
-        return result
-    totals = ranges.groupBy(key, "_range").agg(F.sum(value).alias("_carry"))
-    own = F.col("_carry")
-    carried = totals.withColumn("_carry", _sum_so_far(own, [key], ["_range"]) - own)
-    total = _sum_so_far(value, [key, "_range"], order) + F.col("_carry")
-    stitched = ranges.join(carried, [key, "_range"]).withColumn("running_total", total)
-    return result.unionByName(stitched.drop("_range", "_carry"))
-
-
-def _split(
-    rows: DataFrame, key: str, order: Sequence[str], hot: Sequence | None
-) -> tuple[DataFrame, DataFrame | None]:
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
-        return rows, None
-    is_hot = F.col(key).isin(list(hot))
-    count = _RANGES_PER_TASK * shuffle_width(rows.sparkSession)
-    ranges = rows.where(is_hot).repartitionByRange(count, key, *order)
+        return rows.withColumn("running_total", _sum_so_far(value, [key], order))
+    carry = _sum_so_far(F.col("_summary"), [key], ["_range"]) - F.col("_summary")
+    ranges = _in_ranges(rows, key, order, hot, F.sum(value), carry)
+    total = _sum_so_far(value, [key, "_range"], order) + F.coalesce("_carry", F.lit(0))
+    return ranges.withColumn("running_total", total).drop("_range", "_carry")
+
+
+def _in_ranges(
+    rows: DataFrame, key: str, order: Sequence[str], hot: Sequence, summary: Column, carry: Column
+) -> DataFrame:
+    """Give hot keys' rows a ``_range`` and its ``_carry``; both are null for other rows.
+
+    The aggregate ``summary`` makes each range's ``_summary``, from which ``carry`` is computed.
+    """
+    is_hot, count = F.col(key).isin(list(hot)), _RANGES_PER_TASK * shuffle_width(rows.sparkSession)
+    # Rows that tie in the order, such as copies, are told apart by the partition they come from.
     # The bounds of the ranges come from a sample, so the ranges are stored before any is read.
-    return rows.where(~is_hot), materialize(ranges.withColumn("_range", F.spark_partition_id()))
+    ranges = materialize(
+        rows.where(is_hot)
+        .withColumn("_range", F.spark_partition_id())
+        .repartitionByRange(count, key, *order, "_range")
+        .withColumn("_range", F.spark_partition_id())
+    )
+    summaries = ranges.groupBy(key, "_range").agg(summary.alias("_summary"))
+    carries = summaries.select(key, "_range", carry.alias("_carry"))
+    carrying = ranges.join(F.broadcast(carries), [key, "_range"])
+    return rows.where(~is_hot).unionByName(carrying, allowMissingColumns=True)
 
 
 def _window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:

@@ -52,11 +52,14 @@ def test_running_totals_carry_across_ranges(rows, any_limits):
     )
 
 
-def test_a_hot_key_is_sorted_by_several_tasks(spark, rows, tiny_limits):
+@pytest.mark.parametrize("order", ["step", "key"], ids=["distinct", "all ties"])
+def test_a_hot_key_is_sorted_by_several_tasks(spark, rows, tiny_limits, order):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        totals = with_running_total(rows, "key", ["step"], F.col("value"))
-        tasks = totals.withColumn("task", F.spark_partition_id()).where(F.col("key") == "hot")
-        assert tasks.select("task").distinct().count() > 1
+        numbered = with_running_total(rows.repartition(8, "step"), "key", [order], F.lit(1))
+        hot = numbered.withColumn("task", F.spark_partition_id()).where("key = 'hot'").collect()
+
+    assert len({row.task for row in hot}) > 1
+    assert sorted(row.running_total for row in hot) == list(range(1, GROUPS["hot"] + 1))
 
 
 def test_top_per_group_keeps_short_groups_whole(rows):
