@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,6 +132,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     parameters = vars(parser.parse_args(arguments))
     job = parameters.pop("job")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tacitrec").setLevel(logging.INFO)
     try:
         result = job(start_session(f"tacitrec {job.__name__}"), **parameters)
     except (MalformedLinesError, FileExistsError) as error:

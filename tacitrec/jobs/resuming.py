@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,8 @@ from tacitrec.operators.factors import FactorModel
 from tacitrec.runtime import files
 from tacitrec.sources.models import is_saved, load_model, save_model
 
+log = logging.getLogger(__name__)
+
 
 def claim_run(spark: SparkSession, folder: str, description: str) -> None:
     """Note in ``folder`` which run it belongs to.
@@ -28,5 +31,6 @@ def claim_run(spark: SparkSession, folder: str, description: str) -> None:
 def model_once(spark: SparkSession, folder: str, fit: Callable[[], FactorModel]) -> FactorModel:
     """Return the model in ``folder``, calling ``fit`` only if no earlier run saved it."""
     if is_saved(spark, folder):
+        log.info("keeping %s from an earlier run", folder)
         return load_model(spark, folder)
     return save_model(fit(), folder, overwrite=True)

@@ -7,6 +7,7 @@ a strength is so extreme that its factorization would fail. Such input goes to
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import deque
 
@@ -24,6 +25,8 @@ from tacitrec.runtime.limits import TASK_ROWS
 from tacitrec.runtime.parallel import task_count
 from tacitrec.runtime.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Below this many rows times rank, a block's share of the work is not worth a task.
 _MIN_BLOCK_WORK = 500_000
 # Beside a stronger row, the penalty that keeps the equations definite is lost in rounding.
@@ -44,6 +47,7 @@ class TrainingSet:
         ids = materialize(_per_id(self._rows))
         shapes = _per_side(ids).collect()
         suitable = [shape for shape in shapes if _suits(shape, TASK_ROWS.of(spark))]
+        log.info("training on %s", shapes)
         if len(suitable) == len(PAIR):
             self._matrix, self._size = None, suitable[0].rows
             self._sides = {shape.side: _Side(ids, shape) for shape in suitable}
@@ -57,7 +61,9 @@ class TrainingSet:
 
     def fit(self, settings: AlsSettings, seed: int = DEFAULT_SEED) -> FactorModel:
         """Fit a stored model with a single-precision vector for every user and item."""
-        if self._matrix is None:
+        solver = "Spark's estimator" if self.uses_spark_estimator else "the splitting solver"
+        log.info("fitting %s with %s", settings, solver)
+        if self.uses_spark_estimator:
             return self._fit_with_estimator(settings, seed).materialized()
         start = random_start(self._matrix, settings.rank, seed)
         model = deque(iterate(self._matrix, start, settings), maxlen=1).pop().model

@@ -6,6 +6,7 @@ with too many rows for one task.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -28,6 +29,8 @@ from tacitrec.runtime.limits import TASK_ROWS
 from tacitrec.runtime.parallel import concurrently, task_count
 from tacitrec.runtime.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _CELL_VALUES = ["magnitude", "reward", "positives"]
 _SOLVED = "id bigint, features array<double>, loss double, penalty double"
 
@@ -101,9 +104,10 @@ def warm_start(matrix: FeedbackMatrix, known: Factors, rank: int) -> Factors:
 
 def iterate(matrix: FeedbackMatrix, users: Factors, settings: AlsSettings) -> Iterator[Iteration]:
     """Run the iterations from the given ``users``, one for each result that the caller takes."""
-    for _ in range(settings.iterations):
+    for number in range(1, settings.iterations + 1):
         items, penalty = _half_step(matrix.by_item, users, settings, "penalty")
         users, loss = _half_step(matrix.by_user, items, settings, "loss")
+        log.info("iteration %d ends with loss %.6g", number, loss + penalty)
         yield Iteration(FactorModel(users, items), loss + penalty)
 
 
@@ -166,7 +170,11 @@ def _user_ids(matrix: FeedbackMatrix) -> DataFrame:
 def _half_step(
     lists: NeighbourLists, fixed: Factors, settings: AlsSettings, term: str
 ) -> tuple[Factors, float]:
-    """Solve one side and total its ``term``. A broadcast or a stored table cuts the lineage."""
+    """Solve one side and total its ``term``. A broadcast or a stored table cuts the lineage.
+
+    An id's 'loss' covers all its cells and its own 'penalty'. So the users' losses and the items'
+    penalties add up to the loss of the model, without a further pass over the cells.
+    """
     solved = _solve(lists, fixed, settings)
     factors = Factors(solved.select("id", "features"), fixed.rank, lists.size)
     if factors.fits_one_block:

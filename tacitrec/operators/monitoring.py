@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from tacitrec.operators.factors import FactorModel
 from tacitrec.operators.interactions import PAIR, has
-from tacitrec.operators.scoring import score, score_keeping_cold
+from tacitrec.operators.joins import join_skewed
+from tacitrec.operators.scoring import score
 
 
 def daily_coverage(reports: DataFrame, model: FactorModel) -> DataFrame:
     """Count each ``day``'s reports, and split them by why the model can or can't score them."""
-    marked = score_keeping_cold(reports.where(has("viewed_at")), model)
+    marked = reports.where(has("viewed_at"))
+    for side, factors in ("user", model.users), ("item", model.items):
+        ids = factors.table.select("id", F.lit(True)).toDF(f"{side}_id", f"known_{side}")
+        marked = join_skewed(marked, ids, f"{side}_id", "left").fillna({f"known_{side}": False})
     identified, user, item = has(*PAIR), F.col("known_user"), F.col("known_item")
     return marked.groupBy(F.to_date("viewed_at").alias("day")).agg(
         F.count("*").alias("reports"),

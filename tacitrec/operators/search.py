@@ -51,7 +51,8 @@ def top_matches(
         return _search_longest_first(materialize(queries), candidates, excluded, precision)
     members = candidates.table.withColumn("block", F.lit(0))
     visits = _kernel_rows(queries.withColumn("block", F.lit(0)), members, excluded)
-    spread = visits.repartition(task_count(queries.sparkSession), "query_id")
+    # By the plain id, Spark would reuse a join's partitions, which it merges by their few bytes.
+    spread = visits.repartition(task_count(queries.sparkSession), F.xxhash64("query_id"))
     kernel = partial(best_matches, precision=precision)
     return map_with_broadcast(spread, candidates, kernel, _MATCHES, prepare=Candidates)
 

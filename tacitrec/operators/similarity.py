@@ -6,6 +6,7 @@ one is. Results are ``(id, position, similar_id, cosine)``.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -20,6 +21,8 @@ from tacitrec.operators.search import search_blocks, top_matches, with_floors
 from tacitrec.operators.windows import top_per_group
 from tacitrec.runtime.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Cosines that agree to this many decimals tie, as those of parallel vectors should.
 _TIE_DECIMALS = 9
 _TRIAL_QUERIES = 500
@@ -70,6 +73,7 @@ def approximate_neighbours(
         true_matches = top_matches(_queries(trial, depth), candidates)
         cell_order = _closest_cells(trial, pivots, pivots.size)
         probes = _probes_needed(true_matches, cell_order, members, recall)
+        log.info("probing %d of %d cells for a recall of %s", probes, pivots.size, recall)
         visits = materialize(_closest_cells(directions, pivots, probes))
         matches = _search_cells(_queries(directions, depth), visits, members, candidates)
     return _without_self(matches, [F.desc("score"), "id"], how_many)

@@ -8,6 +8,7 @@ ranges per task, so that table is broadcast.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,6 +18,8 @@ from tacitrec.runtime.limits import HOT_KEY_ROWS
 from tacitrec.runtime.parallel import shuffle_width
 from tacitrec.runtime.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Ranges reach their window tasks by hash, which evens out only with several to a task.
 _RANGES_PER_TASK = 3
 _SAMPLED_ROWS_AT_LIMIT = 400
@@ -106,6 +109,7 @@ def _in_ranges(
 
     The aggregate ``summary`` makes each range's ``_summary``, from which ``carry`` is computed.
     """
+    log.info("splitting the rows whose %s is among %s", key, hot)
     is_hot, count = F.col(key).isin(list(hot)), _RANGES_PER_TASK * shuffle_width(rows.sparkSession)
     # Rows that tie in the order, such as copies, are told apart by the partition they come from.
     # The bounds of the ranges come from a sample, so the ranges are stored before any is read.

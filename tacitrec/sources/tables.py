@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 
@@ -11,6 +12,8 @@ from pyspark.sql.streaming import DataStreamReader
 from tacitrec.runtime import files
 from tacitrec.runtime.limits import BATCH_BYTES
 
+log = logging.getLogger(__name__)
+
 SUCCESS_MARKER = "_SUCCESS"
 
 # What a finished or stopped write leaves in a folder: markers, hidden files, data and partitions.
@@ -34,6 +37,7 @@ def publish(frame: DataFrame, path: str, *, partition_by: Sequence[str] | None =
             raise FileExistsError(f"{path} holds {name}, so it is no table that may be replaced")
     writer = frame.write.options(**_WRITE_OPTIONS).mode("overwrite")
     writer.parquet(path, partitionBy=partition_by)
+    log.info("published %s", path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -45,6 +49,7 @@ def is_published(spark: SparkSession, path: str) -> bool:
 def publish_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Return the table at ``path``, calling ``build`` only if no earlier run finished it."""
     if is_published(spark, path):
+        log.info("keeping %s from an earlier run", path)
         return spark.read.parquet(path)
     return publish(build(), path)
 

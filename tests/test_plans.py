@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tacitrec.operators import aliases, catalog, scoring
 from tacitrec.operators.factors import FactorModel, Factors
 from tacitrec.operators.interactions import of_users
-from tacitrec.plans import preparation, recommending, related
+from tacitrec.plans import evaluation, preparation, recommending, related
 from tests.support import settings
 
 SMALL_SKEW_THRESHOLDS = {
@@ -61,6 +61,16 @@ def test_only_the_needed_columns_and_rows_of_the_log_are_read(spark, sample_data
     assert "ReadSchema: struct<user_id:bigint,video_id:bigint>" in plan
 
 
+def test_coverage_reads_no_vectors(spark, sample_data):
+    assert "features" not in final_plan(evaluation.model_coverage_by_day(spark, sample_data))
+
+
+def test_a_search_stays_spread_over_the_cores_after_a_small_join(spark, sample_data):
+    lists = recommending.recommend_unseen(spark, sample_data)
+    tasks = {row.task for row in lists.withColumn("task", F.spark_partition_id()).collect()}
+    assert len(tasks) == spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [
