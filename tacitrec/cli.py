@@ -62,7 +62,7 @@ def _query(name: str) -> Callable[..., DataFrame]:
 def run_query(
     spark: SparkSession, query: Callable[..., DataFrame], data_dir: str, output: str
 ) -> DataFrame:
-    """Run a named query on a dataset and publish its ``result``; a stream resumes from there."""
+    """Run a named query on a dataset and publish its ``result``, resuming if the query can."""
     resumes = "output" in inspect.signature(query).parameters
     result = query(spark, data_dir, output) if resumes else query(spark, data_dir)
     return publish(result, files.join(output, "result"))

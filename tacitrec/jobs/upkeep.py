@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,9 +58,9 @@ class ViewTotals:
             raise ValueError(f"create the table in {self._totals.path} before merging into it")
         entry = self._ledger.next_batch()
         self._ledger.admit(views.where(has(*PAIR)), entry)
+        # The export is batch 0 of the totals, so they run one number ahead of the ledger.
         for batch in range(self._totals.next_batch(), entry + 2):
-            logged = view_totals(self._ledger.read_batch(batch - 1))
-            self._totals.write(batch, lambda: logged.withColumn("lines", F.lit(0)))
+            self._totals.write(batch, partial(self._logged, entry=batch - 1))
 
     def read(self) -> DataFrame:
         """Return the totals, with ``change``: 'inserted', 'updated' or 'unchanged' by the log."""
@@ -69,6 +71,9 @@ class ViewTotals:
         )
         return self._totals.read().withColumn("change", change).drop("lines", "reports")
 
+    def _logged(self, entry: int) -> DataFrame:
+        return view_totals(self._ledger.read_batch(entry)).withColumn("lines", F.lit(0))
+
 
 class UnseenLists:
     """Every user's best unwatched items under one model, kept current as views come in."""
@@ -102,16 +107,17 @@ class UnseenLists:
                 list in them are ranked again.
 
         Returns:
-            The stored rows of :func:`tacitrec.operators.recommend.list_changes`.
+            The stored rows of :func:`tacitrec.operators.recommend.list_changes`, together with
+            those that a stopped refresh had found but not applied.
         """
         if self._lists.next_batch() == 0:
             raise ValueError(f"create the table in {self._lists.path} before refreshing it")
-        self._apply_stored_changes()
+        left_over = self._apply_stored_changes()
         batch = self._lists.next_batch()
         with scratch_scope(self._model.spark):
             self._changes.write(batch, lambda: self._changes_by(history, new_views))
-        self._apply_stored_changes()
-        return self._changes.read_batch(batch)
+        changes = self._apply_stored_changes()
+        return changes if left_over is None else left_over.unionByName(changes)
 
     def read(self) -> DataFrame:
         """Return the current ``(user_id, position, item_id, score)``."""
@@ -124,10 +130,11 @@ class UnseenLists:
         new = recommend(self._model, self._how_many, users=users, excluding=history)
         return list_changes(of_users(old, users), new)
 
-    def _apply_stored_changes(self) -> None:
-        batch = self._lists.next_batch()
-        if batch < self._changes.next_batch():
-            position = F.col("new_position")
-            changes = self._changes.read_batch(batch)
-            rows = changes.withColumns({"position": position, "deleted": position.isNull()})
-            self._lists.write(batch, lambda: rows)
+    def _apply_stored_changes(self) -> DataFrame | None:
+        batch, position = self._lists.next_batch(), F.col("new_position")
+        if batch >= self._changes.next_batch():
+            return None
+        changes = self._changes.read_batch(batch)
+        rows = changes.withColumns({"position": position, "deleted": position.isNull()})
+        self._lists.write(batch, lambda: rows)
+        return changes

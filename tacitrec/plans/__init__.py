@@ -1,7 +1,8 @@
 """Named queries over a :class:`tacitrec.sources.dataset.Dataset` folder.
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that publish tables do so in a
-fresh scratch folder; call the job or stream itself to choose where its output goes.
+fresh scratch folder; call the job itself to choose where its output goes. Streams and a few others
+also take an ``output`` folder, from which a later run resumes.
 
 Beside a module, ``<module>_sql`` states in plain DuckDB SQL what its deterministic queries return.
 The tests compare the two.

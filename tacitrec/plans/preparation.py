@@ -81,9 +81,13 @@ def sample_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     return negatives.toDF("user_id", "draw", "artist_id")
 
 
-def merge_view_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the exported totals per viewer and video, and merge the view log into them."""
-    data, totals = Dataset(spark, data_dir), ViewTotals(spark, scratch_path(spark, "view-totals"))
+def merge_view_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the exported totals per viewer and video, and merge the view log into them.
+
+    Given the ``output`` folder of an earlier run, it adds only the reports that are new since.
+    """
+    data = Dataset(spark, data_dir)
+    totals = ViewTotals(spark, output or scratch_path(spark, "view-totals"))
     totals.create(data.accepted("view_count_lines"))
     totals.merge(data.views())
     return as_videos(totals.read())

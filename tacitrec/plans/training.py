@@ -36,10 +36,13 @@ def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_dimension(users.named("user_id"))
 
 
-def als_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain on the view log from the saved viewers' vectors, and list the new model's values."""
-    data = Dataset(spark, data_dir)
-    model = retrain(_strengths(data.views()), data.user_factors(), scratch_path(spark, "retrain"))
+def als_warm_start(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Retrain on the view log from the saved viewers' vectors, and list the new model's values.
+
+    Given the ``output`` folder of a stopped run, it goes on from the last finished iteration.
+    """
+    data, output = Dataset(spark, data_dir), output or scratch_path(spark, "retrain")
+    model = retrain(_strengths(data.views()), data.user_factors(), output)
     return by_dimension(model.vectors("video"))
 
 

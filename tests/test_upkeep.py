@@ -40,8 +40,7 @@ def test_a_stopped_refresh_is_finished_and_a_repeated_one_alters_nothing(spark,
         with pytest.raises(Stopped):
             lists.refresh(views, views.where(~is_old))
 
-    for _ in range(2):
+    for repeated in False, True:
         changes = lists.refresh(views, views.where(~is_old))
+        assert changes.isEmpty() == repeated
         assert_matches_sql(as_videos(lists.read()), recommending_sql.TOP_TEN_UNSEEN, odd_data)
-
-    assert changes.isEmpty()
