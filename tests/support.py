@@ -95,10 +95,10 @@ def assert_matches_sql(result, sql, data_dir):
     expected, actual = connection.sql(sql), connection.from_arrow(result.toArrow())
     assert list(zip(actual.columns, actual.types)) == list(zip(expected.columns, expected.types))
     actual_rows, expected_rows = (sorted(r.fetchall(), key=_sort_key) for r in (actual, expected))
-    assert len(actual_rows) == len(expected_rows)
+    assert len(actual_rows) == len(expected_rows), data_dir
     for actual_row, expected_row in zip(actual_rows, expected_rows):
         if actual_row != expected_row:
-            assert actual_row == tuple(map(_nearly, expected_row))
+            assert actual_row == tuple(map(_nearly, expected_row)), data_dir
 
 
 def _nearly(value):

@@ -1,5 +1,7 @@
 """Every named query with a fixed result gives what its SQL gives."""
 
+from functools import partial
+
 import pytest
 
 from tacitrec.plans import (
@@ -20,6 +22,7 @@ from tacitrec.plans import (
     training,
     training_sql,
 )
+from tacitrec.runtime.parallel import concurrently
 from tests.support import assert_matches_sql
 
 SQL_OF = {
@@ -95,11 +98,12 @@ SIZE_DEPENDENT = [
 ]
 
 
-@pytest.mark.parametrize("dataset", ["sample_data", "odd_data", "empty_data"])
 @pytest.mark.parametrize("query", SQL_OF)
-def test_query_matches_its_sql(spark, request, query, dataset):
-    data_dir = request.getfixturevalue(dataset)
-    assert_matches_sql(query(spark, data_dir), SQL_OF[query], data_dir)
+def test_query_matches_its_sql(spark, sample_data, odd_data, empty_data, query):
+    def check(data_dir):
+        assert_matches_sql(query(spark, data_dir), SQL_OF[query], data_dir)
+
+    concurrently(spark, *[partial(check, folder) for folder in (sample_data, odd_data, empty_data)])
 
 
 @pytest.mark.parametrize("query", SIZE_DEPENDENT)
