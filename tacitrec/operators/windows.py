@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 
 # Ranges reach their window tasks by hash, which evens out only with several to a task.
 _RANGES_PER_TASK = 3
+# A key at the limit has this many rows in the sample, which gives its size within about 5%.
 _SAMPLED_ROWS_AT_LIMIT = 400
 
 
@@ -63,15 +64,14 @@ def with_neighbour(
     columns: Sequence[str],
     *,
     following: bool = False,
-    hot: Sequence | None = None,
 ) -> DataFrame:
     """Add ``neighbour``: the ``columns`` of the key's row before or ``following``, else null.
 
-    Keys must not be null. ``hot`` saves the search for hot keys if the caller knows them.
+    Keys must not be null. ``rows`` is read more than once, first to find its hot keys.
     """
     value = F.struct(*columns)
     step, facing_end = (F.lead, F.min_by) if following else (F.lag, F.max_by)
-    hot = hot_keys(rows, key) if hot is None else hot
+    hot = hot_keys(rows, key)
     if not hot:
         return rows.withColumn("neighbour", step(value).over(_window([key], order)))
     carry = step("_summary").over(_window([key], ["_range"]))

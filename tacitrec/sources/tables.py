@@ -16,8 +16,8 @@ log = logging.getLogger(__name__)
 
 SUCCESS_MARKER = "_SUCCESS"
 
-# What a finished or stopped write leaves in a folder: markers, hidden files, data and partitions.
-_TABLE_ENTRY = re.compile(r"[_.].*|part-.*\.parquet|\w+=.*")
+# What a finished or stopped write leaves in a folder, besides partitions: markers and data.
+_TABLE_ENTRY = re.compile(r"[_.].*|part-.*\.parquet")
 
 # Resuming and replacing depend on these, whatever the session's defaults are.
 _WRITE_OPTIONS = {
@@ -30,10 +30,11 @@ def publish(frame: DataFrame, path: str, *, partition_by: Sequence[str] | None =
     """Write ``frame`` as the table at ``path``, replacing an earlier one; return a scan of it.
 
     Raises:
-        FileExistsError: If anything else than a Parquet table written by Spark is in the way.
+        FileExistsError: If anything but a Parquet table with these partitions is in the way.
     """
+    partitions = tuple(f"{column}=" for column in partition_by or [])
     for name in files.names_in(frame.sparkSession, path):
-        if not _TABLE_ENTRY.fullmatch(name):
+        if not (_TABLE_ENTRY.fullmatch(name) or name.startswith(partitions)):
             raise FileExistsError(f"{path} holds {name}, so it is no table that may be replaced")
     writer = frame.write.options(**_WRITE_OPTIONS).mode("overwrite")
     writer.parquet(path, partitionBy=partition_by)

@@ -46,9 +46,10 @@ def test_a_rerun_replaces_the_table_and_its_quarantine(spark, tmp_path):
     assert read_quarantine(spark, output, feeds.PLAY_COUNTS).isEmpty()
 
 
-def test_a_load_never_replaces_a_folder_that_is_no_table(spark, tmp_path):
-    (tmp_path / "play_counts").mkdir()
-    source = write_lines(tmp_path / "play_counts" / "part-00000", ["1 10 3"])
+@pytest.mark.parametrize("folder", ["play_counts", "play_counts/day=1"])
+def test_a_load_never_replaces_a_folder_that_is_no_table(spark, tmp_path, folder):
+    (tmp_path / folder).mkdir(parents=True)
+    source = write_lines(tmp_path / folder / "part-00000", ["1 10 3"])
 
     with pytest.raises(FileExistsError, match="no table"):
         ingest(spark, str(tmp_path), Export(feeds.PLAY_COUNTS, source))
