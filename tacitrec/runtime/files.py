@@ -10,6 +10,12 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """Return the full URI of ``path``, which means the same wherever it is used."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder is at ``path``."""
     file_system, location = _locate(spark, path)

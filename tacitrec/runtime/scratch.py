@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tacitrec.runtime import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scoped_folder: ContextVar[files.OwnedFolder | None] = ContextVar("scoped_folder", default=None)
 _application_folders: dict[tuple[str, str], files.OwnedFolder] = {}
@@ -45,10 +46,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch table and return a scan of that table."""
-    spark = frame.sparkSession
+    return _store(frame, scratch_path(frame.sparkSession, "table"))
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the scratch tables it made on the way."""
     path = scratch_path(spark, "table")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    with scratch_scope(spark):
+        return _store(build(), path)
 
 
 @contextmanager
@@ -66,6 +71,25 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files when it ends, not at some later garbage collection.
+
+    That suits a chain of materialized steps, whose shuffles would otherwise pile up on the disks.
+    """
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+
+
+def _store(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _application_folder(spark: SparkSession) -> files.OwnedFolder:
     with _application_folders_lock:
         shared = shared_folder(spark)
