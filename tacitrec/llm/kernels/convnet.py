@@ -25,6 +25,8 @@ _PADDING = b"\xff"
 _HALVES_AT_ONCE = 1024
 _BATCH_TEXTS, _CHUNKS_PER_TEXT, _CUT_SHARE = 64, 2, 0.2
 _LEARNING_RATE, _WEIGHT_DECAY = 0.01, 0.02
+# Filters that learn as fast as the other layers memorise the words of a small sample.
+_FILTER_PACE = 0.15
 
 
 class Network(NamedTuple):
@@ -115,7 +117,8 @@ def train(
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             spread = np.sqrt(square / (1 - 0.99**step)) + 1e-6
-            weights -= rate * (mean / (1 - 0.9**step) / spread + _WEIGHT_DECAY * weights)
+            pace = _FILTER_PACE if weights is network.filters else 1.0
+            weights -= pace * rate * (mean / (1 - 0.9**step) / spread + _WEIGHT_DECAY * weights)
     odds = np.log(len(classes[0]) / len(classes[1]))
     return network._replace(output_bias=network.output_bias + np.float32(odds))
 
