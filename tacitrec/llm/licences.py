@@ -21,11 +21,12 @@ from tacitrec.llm.licence_rules import CATEGORIES, LEGAL_CUES, RULES, SENTENCES,
 # The identifiers of legal language that no pattern knows, and of any run of other sentences.
 UNKNOWN, PROSE = "unknown", "prose"
 
-# Notices are often wrapped, so a line break ends a sentence only before a blank line or a word that
-# begins notices. A full stop ends none after an abbreviation or the number of a clause.
+# Notices are often wrapped, so a line break ends a sentence only before a blank line, a numbered
+# clause or a word that begins notices. A full stop ends none after an abbreviation or that number.
 _SENTENCE_END = (
     r"(?<=[.!?])(?<!\b(?:v|Inc|Ltd|Co)\.)(?<!\n[ \t#*/;-]{0,8}\d\.)\s"
-    r"|\n(?=[ \t\r#*/;-]*+(?:\n|Copyright|SPDX|Licen[cs]ed|Released|Permission|This |All rights))"
+    r"|\n(?=[ \t\r#*/;-]*+(?:\n|\d\.\s|Copyright|SPDX|Licen[cs]ed|Released|Permission|This "
+    r"|Redistribution|All rights))"
 )
 
 
