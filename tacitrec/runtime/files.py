@@ -59,16 +59,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 class OwnedFolder:
     """A folder that this process has just created, and so the only kind that it may remove.
 
-    If nobody removes it earlier, it goes when the application ends.
+    If nobody removes it earlier, it goes when the application ends, unless it is ``lasting``.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, *, lasting: bool = False) -> None:
         self.path = path
         self._file_system, self._location = _locate(spark, path)
         if self._file_system.exists(self._location):
             raise FileExistsError(path)
         self._file_system.mkdirs(self._location)
-        self._file_system.deleteOnExit(self._location)
+        if not lasting:
+            self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         """Remove the folder with all that was written into it."""

@@ -1,4 +1,4 @@
-"""Sizes at which operators split their work. They change how a result is computed, never what."""
+"""Sizes at which operators split their work. They change a result by no more than rounding."""
 
 from __future__ import annotations
 
@@ -40,5 +40,11 @@ BLOCK_VISITS = Limit("spark.tacitrec.blockVisits", 20_000)
 # Independent steps, such as the fits of a grid, that run side by side.
 CONCURRENT_STEPS = Limit("spark.tacitrec.concurrentSteps", 8)
 
+# The keys that are looked up in a stored table one by one, instead of scanning it.
+LOOKUP_KEYS = Limit("spark.tacitrec.lookupKeys", 500)
+
+# How long readers may go on using the folders of a table after these were folded into another.
+GRACE_SECONDS = Limit("spark.tacitrec.graceSeconds", 3600)
+
 # The bytes of files that a stream takes at once, so that a backlog is worked off in steps.
 BATCH_BYTES = Limit("spark.tacitrec.batchBytes", 100 * 2**30)

@@ -13,6 +13,9 @@ from pyspark.sql import SparkSession
 
 from tacitrec.runtime.limits import CONCURRENT_STEPS
 
+# Enough to bridge the pauses in which a step plans its next job.
+_WAITING_TASKS_PER_CORE = 4
+
 
 def task_count(spark: SparkSession, work: float = 0, per_task: float = 1) -> int:
     """Return enough tasks to fill the cluster and to give none more than ``per_task`` work."""
@@ -27,15 +30,19 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, configured)
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *steps: Callable[[], Any], tasks_each: int = 1) -> list[Any]:
     """Run independent steps that launch Spark jobs side by side; return their results in order.
 
     The steps keep the caller's job group and scratch scope. A failure is raised once all have
-    ended, so that none is still writing when the caller cleans up.
+    ended, so that none is still writing when the caller cleans up. Steps with so many
+    ``tasks_each`` that a few of them keep the cluster busy wait their turn.
     """
     if len(steps) <= 1:
         return [step() for step in steps]
-    with ThreadPoolExecutor(CONCURRENT_STEPS.of(spark)) as pool:
+    at_once = CONCURRENT_STEPS.of(spark)
+    if tasks_each > 1:
+        at_once = min(at_once, math.ceil(_WAITING_TASKS_PER_CORE * task_count(spark) / tasks_each))
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [
             pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(step))
             for step in steps

@@ -6,6 +6,7 @@ Unlike a cache it survives the loss of any executor, and it tells the optimizer
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 import uuid
@@ -26,16 +27,15 @@ _application_folders_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the folder that all machines share, making sure that Spark checkpoints into it.
+    """Return the folder that all machines share, in which each application makes one of its own.
 
-    Only a session on a single machine may leave it unset; that one gets a temporary folder.
+    Only a session on a single machine may leave it unset; that one uses the temporary folder.
     """
-    context, configured = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if configured is None and not context.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tacitrec-"))
-    return configured or context.getCheckpointDir()
+    context = spark.sparkContext
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not (named or re.fullmatch(r"local(\[.*\])?", context.master)):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return named or tempfile.gettempdir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -6,11 +6,13 @@ import logging
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tacitrec.runtime import files
-from tacitrec.runtime.limits import BATCH_BYTES
+from tacitrec.runtime.limits import BATCH_BYTES, LOOKUP_KEYS
+from tacitrec.runtime.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -25,21 +27,61 @@ _WRITE_OPTIONS = {
     "partitionOverwriteMode": "static",
 }
 
+# A lookup reads whole pages, so these are kept short.
+_LOOKUP_OPTIONS = {"parquet.page.row.count.limit": "1000"}
+# Of a longer list of values, Parquet compares only the lowest and highest with a page's.
+_VALUES_PER_LIST = 10
 
-def publish(frame: DataFrame, path: str, *, partition_by: Sequence[str] | None = None) -> DataFrame:
+
+def publish(
+    frame: DataFrame,
+    path: str,
+    *,
+    partition_by: Sequence[str] | None = None,
+    lookup_key: str | None = None,
+    is_stored: bool = False,
+) -> DataFrame:
     """Write ``frame`` as the table at ``path``, replacing an earlier one; return a scan of it.
 
+    An earlier table isn't touched until all new rows have been computed into a scratch table, so it
+    survives a job that fails. That is skipped for a ``frame`` that ``is_stored`` elsewhere already.
+    With a ``lookup_key`` the files are laid out for :func:`rows_with_keys`.
+
     Raises:
         FileExistsError: If anything but a Parquet table with these partitions is in the way.
     """
-    partitions = tuple(f"{column}=" for column in partition_by or [])
-    for name in files.names_in(frame.sparkSession, path):
+    spark, partitions = frame.sparkSession, tuple(f"{column}=" for column in partition_by or [])
+    earlier = files.names_in(spark, path)
+    for name in earlier:
         if not (_TABLE_ENTRY.fullmatch(name) or name.startswith(partitions)):
             raise FileExistsError(f"{path} holds {name}, so it is no table that may be replaced")
-    writer = frame.write.options(**_WRITE_OPTIONS).mode("overwrite")
-    writer.parquet(path, partitionBy=partition_by)
+
+    def write(rows: DataFrame) -> None:
+        writer = rows.write
+        if lookup_key:
+            writer = rows.sortWithinPartitions(lookup_key).write.options(**_LOOKUP_OPTIONS)
+        writer.options(**_WRITE_OPTIONS).mode("overwrite").parquet(path, partitionBy=partition_by)
+
+    if earlier and not is_stored:
+        with scratch_scope(spark):
+            write(materialize(frame))
+    else:
+        write(frame)
     log.info("published %s", path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def rows_with_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Keep the rows of a stored ``table`` whose ``key`` occurs in ``keys``.
+
+    A few keys become a filter of the scan, which then skips all pages of a table that was published
+    with this ``lookup_key`` but those that hold them. More keys are joined with the whole table.
+    """
+    limit, wanted = LOOKUP_KEYS.of(table.sparkSession), keys.select(key).dropna().distinct()
+    values = [value for (value,) in wanted.take(limit + 1)]
+    if len(values) > limit:
+        return table.join(materialize(wanted), key, "left_semi")
+    return table.where(_is_one_of(key, sorted(values)))
 
 
 def is_published(spark: SparkSession, path: str) -> bool:
@@ -61,3 +103,10 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.option("maxBytesPerTrigger", BATCH_BYTES.of(spark))
+
+
+def _is_one_of(key: str, values: list) -> Column:
+    if len(values) <= _VALUES_PER_LIST:
+        return F.col(key).isin(values)
+    half = len(values) // 2
+    return _is_one_of(key, values[:half]) | _is_one_of(key, values[half:])

@@ -78,6 +78,24 @@ def stopping(module, function, when):
         yield
 
 
+def rows_scanned(spark, action):
+    """Count the rows that all tasks read from files while ``action`` runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def last_stage():
+        marker = spark.sparkContext.statusTracker()
+        spark.sparkContext.setJobGroup("marker", "")
+        spark.range(0, 1, numPartitions=1).collect()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        context.listenerBus().waitUntilEmpty()
+        return marker.getJobInfo(max(marker.getJobIdsForGroup("marker"))).stageIds[0]
+
+    first = last_stage()
+    action()
+    stages = range(first + 1, last_stage())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def database(data_dir):
     connection = duckdb.connect()
     for table in Path(data_dir).glob("*.parquet"):

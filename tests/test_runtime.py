@@ -1,5 +1,7 @@
 """Scratch tables stay in the shared folder, and only folders made for them are removed."""
 
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -26,6 +28,25 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert file_of(lasting).is_relative_to(urlparse(scratch.shared_folder(spark)).path)
 
 
+def test_no_scratch_folder_outlives_the_application():
+    application = (
+        "from pyspark.sql import SparkSession; from tacitrec.runtime import files, scratch;"
+        "spark = SparkSession.builder.master('local').config('spark.ui.enabled', False);"
+        "spark = spark.getOrCreate(); path = scratch.scratch_path(spark, 'note');"
+        "files.write_text(spark, path, ''); print(path)"
+    )
+    ended = subprocess.run(
+        [sys.executable, "-c", application],
+        cwd=Path(__file__).parents[1],
+        check=True,
+        capture_output=True,
+        text=True,
+        timeout=300,
+    )
+    own_folder = Path(urlparse(ended.stdout.strip()).path).parent
+    assert own_folder.parent.exists() and not own_folder.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
