@@ -23,22 +23,24 @@ class Indexed(NamedTuple):
 def index_by(rows: DataFrame, *order: Column | str) -> Indexed:
     """Number ``rows`` in the given order, which must not have ties."""
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return index_runs(ranges.withColumn("_range", F.spark_partition_id()), ["_range"])
+    places = {"_range": F.spark_partition_id(), "idx": F.monotonically_increasing_id()}
+    return close_gaps(materialize(ranges.withColumns(places)), ["_range"])
 
 
-def index_runs(rows: DataFrame, run: Sequence[str]) -> Indexed:
-    """Number ``rows`` by the ``run`` columns, which are dropped, and then as they lie.
+def close_gaps(rows: DataFrame, run: Sequence[str]) -> Indexed:
+    """Shift ``idx``, which counts up within each run, to count through all runs in their order.
 
-    Each run must lie unbroken in one partition, as the lines of a file split do. Only the runs'
-    sizes are collected, about one row per task.
+    The ``run`` columns are dropped. ``rows`` is read twice, and the second reading fails if a row
+    has left its run's numbers. Only the runs' sizes are collected, about one row per task.
     """
-    stored = materialize(rows.withColumn("idx", F.monotonically_increasing_id()))
-    runs = stored.groupBy(*run).agg(F.count("*").alias("size"), F.min("idx").alias("first"))
+    runs = rows.groupBy(*run).agg(F.count("*").alias("_size"), F.min("idx").alias("_first"))
     runs = runs.toArrow().sort_by([(column, "ascending") for column in run])
-    sizes = runs["size"].to_numpy()
-    shifts = np.cumsum(sizes) - sizes - runs["first"].to_numpy()
-    if shifts.any():
-        shift_of_run = runs.select(list(run)).append_column("_shift", pa.array(shifts))
-        stored = stored.join(rows.sparkSession.createDataFrame(shift_of_run), list(run))
-        stored = stored.withColumn("idx", F.col("idx") + F.col("_shift"))
-    return Indexed(stored.drop(*run, "_shift"), int(sizes.sum()))
+    sizes = runs["_size"].to_numpy()
+    runs = runs.append_column("_before", pa.array(np.cumsum(sizes) - sizes))
+    place = F.col("idx") - F.col("_first")
+    idx = F.when(place.between(0, F.col("_size") - 1), F.col("_before") + place).otherwise(
+        F.raise_error("rows were split differently when they were counted")
+    )
+    placed = rows.join(rows.sparkSession.createDataFrame(runs), list(run), "left")
+    numbered = placed.withColumn("idx", idx).drop(*runs.column_names)
+    return Indexed(numbered, int(sizes.sum()))

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tacitrec.operators.indexing import index_runs
+from tacitrec.operators.indexing import close_gaps
+from tacitrec.runtime.parallel import task_count
 from tacitrec.sources.tables import file_stream
 
 LINES_SCHEMA = "line_no bigint, line string"
 
+_SPLIT = ["file_path", "file_block_start", "file_block_length"]
+_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read an export as ``(line_no, line)``.
@@ -26,12 +30,19 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read headerless text, numbering the lines from 1 through the files in order of their names.
 
     The numbers don't depend on how Spark splits the files, so "the last line wins" and seeded
-    splits give the same result on any cluster.
+    splits give the same result on any cluster. The lines of each split are counted at once, and
+    numbered by the scan that reads them later, so the text is neither copied nor shuffled. That scan
+    fails if it meets other splits, because the session's file settings were changed in between.
     """
-    pieces = spark.read.text(str(path)).select(
-        F.col("value").alias("line"), "_metadata.file_path", "_metadata.file_block_start"
+    # Left unset, this follows the number of executors, and so would the splits.
+    if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
+        spark.conf.set(_MIN_SPLITS_SETTING, task_count(spark))
+    lines = spark.read.text(str(path)).select(
+        F.col("value").alias("line"),
+        *[f"_metadata.{name}" for name in _SPLIT],
+        F.monotonically_increasing_id().alias("idx"),
     )
-    numbered = index_runs(pieces, ["file_path", "file_block_start"]).rows
+    numbered = close_gaps(lines, _SPLIT).rows
     return numbered.select((F.col("idx") + 1).alias("line_no"), "line")
 
 

@@ -1,13 +1,15 @@
 """Reading text files and publishing typed tables. Malformed lines are made up for the test."""
 
+import codecs
 import gzip
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tacitrec.sources import feeds
 from tacitrec.sources.ingest import Export, MalformedLinesError, ingest, read_quarantine
 from tacitrec.sources.lines import read_lines
-from tests.support import rows_of, settings, write_lines
+from tests.support import fetch, rows_of, settings, write_lines
 
 
 @pytest.mark.parametrize("split_bytes", [300, 1 << 27])
@@ -22,6 +24,28 @@ def test_lines_are_numbered_through_all_files_however_they_are_split(spark, tmp_
         assert rows_of(read_lines(spark, tmp_path)) == list(enumerate(lines, start=1))
 
 
+def test_a_real_delivery_is_numbered_without_a_copy_or_a_shuffle(spark, sample_data, tmp_path):
+    delivery = "SELECT file_name, content FROM export_files WHERE feed = 'video_title_lines'"
+    lines = []
+    for name, content in sorted(fetch(sample_data, delivery)):
+        (tmp_path / name).write_bytes(content)
+        text = gzip.decompress(content) if name.endswith(".gz") else content
+        lines += [] if name[0] in "_." else text.removeprefix(codecs.BOM_UTF8).splitlines()
+
+    numbered = read_lines(spark, tmp_path)
+
+    assert rows_of(numbered) == [(number, line.decode()) for number, line in enumerate(lines, 1)]
+    assert all(str(tmp_path) in path for path in numbered.inputFiles())
+    assert " Exchange" not in numbered._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_are_not_misnumbered_if_the_splits_change(spark, tmp_path):
+    numbered = read_lines(spark, write_lines(tmp_path / "lines.txt", map(str, range(500))))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 300}):
+        with pytest.raises(SparkRuntimeException, match="split differently"):
+            numbered.collect()
+
+
 def test_an_empty_file_has_no_lines(spark, tmp_path):
     assert read_lines(spark, write_lines(tmp_path / "empty.txt", [])).count() == 0
 
