@@ -16,7 +16,7 @@ from tacitrec.jobs.settings import LARGE_MODEL, VIDEO_GRID, WATCH_TIME_MODEL
 from tacitrec.operators import als, tuning
 from tacitrec.operators.factors import FactorModel
 from tacitrec.operators.interactions import as_interactions
-from tacitrec.operators.least_squares import AlsSettings
+from tacitrec.operators.least_squares import AlsSettings, FeedbackMatrix, require_usable_strengths
 from tacitrec.operators.recommend import recommend
 from tacitrec.operators.sampling import with_holdout
 from tacitrec.runtime import files
@@ -101,15 +101,18 @@ def tune_refit_recommend(
     def make_split() -> DataFrame:
         return with_holdout(_load_watch_time(spark, watch_time, output, strict), seed=seed)
 
-    def candidate_model(number: int) -> FactorModel:
-        fit = partial(als.fit, split.where(~F.col("held_out")), candidates[number], seed)
-        return model_once(spark, step("candidates", str(number)), fit)
+    def candidate_models() -> list[FactorModel]:
+        matrix = FeedbackMatrix.of(split.where(~F.col("held_out")))
+        fits = (partial(als.fit_matrix, matrix, settings, seed) for settings in candidates)
+        steps = [
+            partial(model_once, spark, step("candidates", str(number)), fit)
+            for number, fit in enumerate(fits)
+        ]
+        return concurrently(spark, *steps, tasks_each=matrix.by_user.blocks)
 
     def make_leaderboard() -> DataFrame:
-        trials, *models = concurrently(
-            spark,
-            lambda: tuning.held_out_trials(split, seed),
-            *[partial(candidate_model, number) for number in range(len(candidates))],
+        trials, models = concurrently(
+            spark, lambda: tuning.held_out_trials(split, seed), candidate_models
         )
         results = [
             tuning.held_out_auc(trials, model).select(
@@ -133,4 +136,7 @@ def tune_refit_recommend(
 
 def _load_watch_time(spark: SparkSession, path: str, output: str, strict: bool) -> DataFrame:
     (times,) = ingest(spark, output, Export(feeds.WATCH_TIME, path), strict=strict)
-    return as_interactions(times, item="video_id", strength="strength")
+    interactions = as_interactions(times, item="video_id", strength="strength")
+    # A fit would notice only those of its own rows, and a held-out one would spoil the RMSE.
+    require_usable_strengths(interactions)
+    return interactions

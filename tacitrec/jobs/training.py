@@ -15,7 +15,7 @@ from tacitrec.operators import als
 from tacitrec.operators.factors import FactorModel, Factors
 from tacitrec.operators.interactions import as_interactions
 from tacitrec.operators.least_squares import AlsSettings, FeedbackMatrix, next_model, warm_start
-from tacitrec.operators.scoring import scorer_of, squared_errors
+from tacitrec.operators.scoring import VectorScorer, squared_errors
 from tacitrec.runtime import files
 from tacitrec.runtime.scratch import scratch_scope
 from tacitrec.sources import feeds
@@ -48,7 +48,7 @@ def train_and_save(
         (rated,) = ingest(spark, output, Export(feeds.VIEW_RATINGS, ratings), strict=strict)
         interactions = as_interactions(rated, item="video_id", strength="strength")
         model = save_model(als.fit(interactions, settings, seed), model_folder)
-        report = squared_errors(interactions, scorer_of(model)).select(
+        report = squared_errors(interactions, VectorScorer(model)).select(
             F.col("scored_rows").alias("lines"),
             F.lit(model.users.size).cast("bigint").alias("users"),
             F.lit(model.items.size).cast("bigint").alias("videos"),

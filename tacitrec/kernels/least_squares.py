@@ -107,6 +107,8 @@ def _solve(sums: _Sums, objective: Objective) -> pa.RecordBatch:
     except np.linalg.LinAlgError:
         # An extreme strength has swallowed the penalty; the shortest solution stands in for it.
         solutions = (np.linalg.pinv(systems, hermitian=True) @ sums.linear[..., None])[..., 0]
+    if not (is_finite := np.isfinite(solutions).all(axis=1)).all():
+        raise FloatingPointError(f"the vector of id {sums.ids[~is_finite][0]} is not finite")
     return pa.record_batch(
         {
             "id": sums.ids,

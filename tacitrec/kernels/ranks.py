@@ -18,69 +18,86 @@ from tacitrec.kernels.vectors import (
     to_matrix,
 )
 
-# Takes some users and some items, each with ids and features, and gives a users-by-items matrix
-# of scores. NaN stands for a pair that it can't score.
-GridScorer = Callable[[Vectors, Vectors], np.ndarray]
+# Takes users and items, each with ids and with features along the last axis, in shapes that
+# broadcast against each other, and scores every pair. NaN stands for one that it can't score.
+PairFunction = Callable[[Vectors, Vectors], np.ndarray]
 
-_SCORES_AT_ONCE = 1 << 15
+_SCORES_AT_ONCE = 1 << 16
 
 
 def dot_products(users: Vectors, items: Vectors) -> np.ndarray:
-    """Score every pair by the dot product of its vectors."""
-    return ordered_dot(users.matrix[:, None, :], items.matrix[None, :, :])
+    """Score pairs by the dot product of their vectors."""
+    return ordered_dot(users.matrix, items.matrix)
 
 
-def score_own_items(rows: ArrowRows, block: Vectors, score: GridScorer) -> Iterator[pa.RecordBatch]:
-    """Give ``(user_id, scores, weights)`` for the ``own_ids`` that each row has in this block."""
-    scores = [row_scores[own] for row_scores, own in _scored_rows(rows, block, score)]
-    lengths = list_lengths(rows["own_ids"])
+def score_own_items(
+    rows: ArrowRows, block: Vectors, score: PairFunction
+) -> Iterator[pa.RecordBatch]:
+    """Give ``(user_id, block, scores, weights)`` for the ``own_ids`` that a row has in its block."""
+    users, lengths = _users(rows), list_lengths(rows["own_ids"])
+    owners, own = _owners(lengths), np.searchsorted(block.ids, list_values(rows["own_ids"]))
+    parts = (slice(first, first + _SCORES_AT_ONCE) for first in range(0, len(own), _SCORES_AT_ONCE))
+    scores = [score(users.take(owners[part]), block.take(own[part])) for part in parts]
     yield pa.record_batch(
         {
-            "user_id": rows["user_id"].to_numpy(),
-            "scores": to_lists(lengths, np.concatenate(scores)),
+            "user_id": users.ids,
+            "block": rows["block"].to_numpy(),
+            "scores": to_lists(lengths, np.concatenate(scores, dtype=np.float64)),
             "weights": to_lists(lengths, list_values(rows["weights"])),
         }
     )
 
 
-def count_wins(rows: ArrowRows, block: Vectors, score: GridScorer) -> Iterator[pa.RecordBatch]:
+def count_wins(rows: ArrowRows, block: Vectors, score: PairFunction) -> Iterator[pa.RecordBatch]:
     """Give ``(user_id, positives, negatives, wins)`` of each row's positives against this block.
 
     The block's items other than ``own_ids`` are the negatives. The positives count ``weights``
     times each and have the given ``scores``; without that column they are ``own_ids`` themselves.
     """
-    bounds = offsets_of(list_lengths(rows["weights"])).tolist()
-    weights = list_values(rows["weights"])
-    given = list_values(rows["scores"]) if "scores" in rows.column_names else None
-    positive_scores = np.empty(len(weights))
-    beaten, negatives = np.empty_like(weights), np.empty(len(rows), dtype=np.int64)
-    for row, (row_scores, own) in enumerate(_scored_rows(rows, block, score)):
-        span = slice(bounds[row], bounds[row + 1])
-        positive_scores[span] = row_scores[own] if given is None else given[span]
-        row_scores[own] = np.nan
-        row_scores.sort()
-        negatives[row] = row_scores.searchsorted(np.nan)
-        beaten[span] = row_scores.searchsorted(positive_scores[span])
-    weights = np.where(np.isnan(positive_scores), 0, weights)
+    users, items = _users(rows), Vectors(block.ids[None], np.asfortranarray(block.matrix)[None])
+    own = np.searchsorted(block.ids, list_values(rows["own_ids"]))
+    own_rows, positive_rows = (_owners(list_lengths(rows[name])) for name in ("own_ids", "weights"))
+    is_given = "scores" in rows.column_names
+    positives = list_values(rows["scores"]) if is_given else np.empty(len(own))
+    beaten, negatives = np.empty(len(positives), np.int64), np.empty(len(rows), np.int64)
+    step = max(1, _SCORES_AT_ONCE // len(block.ids))
+    for first in range(0, len(rows), step):
+        some, bounds = slice(first, first + step), [first, first + step]
+        mine, theirs = (slice(*np.searchsorted(of, bounds)) for of in (own_rows, positive_rows))
+        column = Vectors(users.ids[some, None], users.matrix[some, None])
+        grid = np.empty((len(column.ids), len(block.ids)))
+        grid[:] = score(column, items)
+        if not is_given:
+            positives[theirs] = grid[own_rows[mine] - first, own[mine]]
+        grid[own_rows[mine] - first, own[mine]] = np.nan
+        grid.sort()
+        negatives[some] = len(block.ids) - np.count_nonzero(np.isnan(grid), axis=1)
+        beaten[theirs] = _count_below(grid, positive_rows[theirs] - first, positives[theirs])
+    weights = np.where(np.isnan(positives), 0, list_values(rows["weights"]))
+    starts = offsets_of(list_lengths(rows["weights"]))[:-1]
     yield pa.record_batch(
         {
-            "user_id": rows["user_id"].to_numpy(),
-            "positives": np.add.reduceat(weights, bounds[:-1]),
+            "user_id": users.ids,
+            "positives": np.add.reduceat(weights, starts),
             "negatives": negatives,
-            "wins": np.add.reduceat(weights * beaten, bounds[:-1]),
+            "wins": np.add.reduceat(weights * beaten, starts),
         }
     )
 
 
-def _scored_rows(
-    rows: ArrowRows, block: Vectors, score: GridScorer
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    users = Vectors(rows["user_id"].to_numpy(), to_matrix(rows["features"]))
-    block = Vectors(block.ids, np.asfortranarray(block.matrix))
-    bounds = offsets_of(list_lengths(rows["own_ids"])).tolist()
-    own = np.searchsorted(block.ids, list_values(rows["own_ids"]))
-    step = max(1, _SCORES_AT_ONCE // len(block.ids))
-    for first in range(0, len(rows), step):
-        scores = score(users.take(slice(first, first + step)), block)
-        for row, row_scores in enumerate(np.array(scores, np.float64, order="C"), first):
-            yield row_scores, own[bounds[row] : bounds[row + 1]]
+def _count_below(ascending: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Search for all ``values`` at once, each in its own row of a matrix whose rows are sorted."""
+    starts = rows * ascending.shape[1]
+    at, size = starts.copy(), ascending.shape[1]
+    while half := size // 2:
+        at += half * (ascending.take(at + half) < values)
+        size -= half
+    return at - starts + (ascending.take(at) < values)
+
+
+def _users(rows: ArrowRows) -> Vectors:
+    return Vectors(rows["user_id"].to_numpy(), to_matrix(rows["features"]))
+
+
+def _owners(lengths: np.ndarray) -> np.ndarray:
+    return np.repeat(np.arange(len(lengths)), lengths)

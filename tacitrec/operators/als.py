@@ -1,156 +1,83 @@
 """Fitting implicit ALS from a random start.
 
-Spark's own estimator does the work, except where one id has more rows than a task should take, or
-a strength is so extreme that its factorization would fail. Such input goes to
-:mod:`tacitrec.operators.least_squares`, which minimises the same loss and splits hot ids.
+The start depends only on the seed and the users' ids, and :mod:`tacitrec.operators.least_squares`
+does the work at every size. So a seed gives one model, to rounding, on any cluster.
 """
 
 from __future__ import annotations
 
 import logging
-import math
-from collections import deque
+from itertools import islice
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Row
+from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacitrec.functions.randomness import DEFAULT_SEED
-from tacitrec.functions.text import INT_MAX, INT_MIN
 from tacitrec.operators.factors import FactorModel, Factors
-from tacitrec.operators.indexing import index_by
 from tacitrec.operators.interactions import PAIR, has
-from tacitrec.operators.least_squares import AlsSettings, FeedbackMatrix, iterate, random_start
-from tacitrec.runtime.limits import TASK_ROWS
-from tacitrec.runtime.parallel import task_count
-from tacitrec.runtime.scratch import materialize
+from tacitrec.operators.least_squares import (
+    AlsSettings,
+    FeedbackMatrix,
+    iterate,
+    next_model,
+    random_start,
+)
 
 log = logging.getLogger(__name__)
 
-# Below this many rows times rank, a block's share of the work is not worth a task.
-_MIN_BLOCK_WORK = 500_000
-# Beside a stronger row, the penalty that keeps the equations definite is lost in rounding.
-_MAX_ESTIMATOR_STRENGTH = 1e11
-_ITERATIONS_PER_CHECKPOINT = 5
 
+def fit(interactions: DataFrame, settings: AlsSettings, seed: int = DEFAULT_SEED) -> FactorModel:
+    """Fit a stored model with a single-precision vector for every user and item.
 
-class TrainingSet:
-    """Interactions that are examined once and can then be fitted with any number of settings.
+    Repeated pairs count as separate rows, and rows that lack a value are ignored.
 
-    Repeated pairs stay separate rows. Rows that lack a value are ignored.
+    Raises:
+        ValueError: If a strength is not finite in single precision.
     """
+    return fit_matrix(FeedbackMatrix.of(interactions), settings, seed)
 
-    def __init__(self, interactions: DataFrame) -> None:
-        """Prepare ``interactions``, which should be cheap to scan: every fit reads them."""
-        spark = interactions.sparkSession
-        self._rows = interactions.select(*PAIR, "strength").where(has(*PAIR, "strength"))
-        ids = materialize(_per_id(self._rows))
-        shapes = _per_side(ids).collect()
-        suitable = [shape for shape in shapes if _suits(shape, TASK_ROWS.of(spark))]
-        log.info("training on %s", shapes)
-        if len(suitable) == len(PAIR):
-            self._matrix, self._size = None, suitable[0].rows
-            self._sides = {shape.side: _Side(ids, shape) for shape in suitable}
-        else:
-            self._matrix = FeedbackMatrix.of(self._rows)
-
-    @property
-    def uses_spark_estimator(self) -> bool:
-        """Whether fits go through ``pyspark.ml``."""
-        return self._matrix is None
-
-    def fit(self, settings: AlsSettings, seed: int = DEFAULT_SEED) -> FactorModel:
-        """Fit a stored model with a single-precision vector for every user and item."""
-        solver = "Spark's estimator" if self.uses_spark_estimator else "the splitting solver"
-        log.info("fitting %s with %s", settings, solver)
-        if self.uses_spark_estimator:
-            return self._fit_with_estimator(settings, seed).materialized()
-        start = random_start(self._matrix, settings.rank, seed)
-        model = deque(iterate(self._matrix, start, settings), maxlen=1).pop().model
-        return FactorModel(model.users.as_floats(), model.items.as_floats()).materialized()
-
-    def _fit_with_estimator(self, settings: AlsSettings, seed: int) -> FactorModel:
-        spark, (users, items) = self._rows.sparkSession, map(self._sides.get, PAIR)
-        worthwhile = math.ceil(self._size * settings.rank / _MIN_BLOCK_WORK)
-        blocks = min(task_count(spark, self._size, TASK_ROWS.of(spark)), worthwhile)
-        fitted = ALS(
-            implicitPrefs=True,
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.reg_param,
-            alpha=settings.alpha,
-            seed=seed,
-            userCol="user_id",
-            itemCol="item_id",
-            ratingCol="strength",
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            checkpointInterval=_ITERATIONS_PER_CHECKPOINT,
-        ).fit(items.encode(users.encode(self._rows)))
-        return FactorModel(
-            users.decode(fitted.userFactors, settings.rank),
-            items.decode(fitted.itemFactors, settings.rank),
-        )
 
+def fit_matrix(
+    matrix: FeedbackMatrix, settings: AlsSettings, seed: int = DEFAULT_SEED
+) -> FactorModel:
+    """As :func:`fit`, on a layout that any number of fits can share."""
+    log.info("fitting %s on %d rows", settings, matrix.rows)
+    users = random_start(matrix, settings.rank, seed)
+    for iteration in islice(iterate(matrix, users, settings), settings.iterations - 1):
+        users = iteration.model.users
+    model = next_model(matrix, users, settings)
+    return FactorModel(model.users.as_floats(), model.items.as_floats()).materialized()
 
-def fit(interactions: DataFrame, settings: AlsSettings, seed: int = DEFAULT_SEED) -> FactorModel:
-    """Fit one model; see :class:`TrainingSet`."""
-    return TrainingSet(interactions).fit(settings, seed)
 
+def fit_with_spark_estimator(
+    interactions: DataFrame, settings: AlsSettings, blocks: int, seed: int = DEFAULT_SEED
+) -> FactorModel:
+    """Fit with ``pyspark.ml``, to compare with or reproduce a model that was made there.
 
-def _per_id(rows: DataFrame) -> DataFrame:
-    strength = F.col("strength").cast("double")
-    ends = rows.unpivot("strength", PAIR, "side", "id")
-    return ends.groupBy("side", "id").agg(
-        F.count("*").alias("rows"),
-        (F.max(strength) <= 0).alias("silent"),
-        F.max(F.abs(strength)).alias("strongest"),
+    It minimises the same loss, but from a start that also depends on ``blocks``. It takes only
+    32-bit ids and splits no hot id. It leaves no checkpoints, which suits up to 20 iterations.
+    """
+    estimator = ALS(
+        implicitPrefs=True,
+        rank=settings.rank,
+        maxIter=settings.iterations,
+        regParam=settings.reg_param,
+        alpha=settings.alpha,
+        seed=seed,
+        userCol="user_id",
+        itemCol="item_id",
+        ratingCol="strength",
+        checkpointInterval=-1,
     )
+    fitted = estimator.setNumBlocks(blocks).fit(interactions.where(has(*PAIR, "strength")))
+    return from_spark_model(fitted).materialized()
 
 
-def _per_side(ids: DataFrame) -> DataFrame:
-    return ids.groupBy("side").agg(
-        F.count("*").alias("ids"),
-        F.count_if("silent").alias("silent"),
-        F.sum("rows").alias("rows"),
-        F.max("rows").alias("heaviest"),
-        F.max("strongest").alias("strongest"),
-        F.bool_and(F.col("id").between(INT_MIN, INT_MAX)).alias("narrow"),
+def from_spark_model(fitted: ALSModel) -> FactorModel:
+    """Return a model of ``pyspark.ml`` as a factor model."""
+    users, items = (
+        Factors(table.withColumn("id", F.col("id").cast("bigint")), fitted.rank)
+        for table in (fitted.userFactors, fitted.itemFactors)
     )
-
-
-def _suits(shape: Row, task_rows: int) -> bool:
-    moderate = shape.heaviest <= task_rows and shape.strongest <= _MAX_ESTIMATOR_STRENGTH
-    return moderate and shape.silent < shape.ids <= INT_MAX
-
-
-class _Side:
-    """The users or the items, as Spark's estimator needs to see them.
-
-    It takes only 32-bit ids, so wider ones are replaced by an index. And it gives no penalty to a
-    silent id, one without positive feedback, which can make the equations singular. Such an id's
-    best vector is zero and moves no other, so its rows are set aside and the vector added later.
-    """
-
-    def __init__(self, ids: DataFrame, shape: Row) -> None:
-        own = ids.where(F.col("side") == shape.side)
-        self._column, self._size = shape.side, shape.ids
-        self._silent = own.where("silent").select("id") if shape.silent else None
-        self._index = None if shape.narrow else index_by(own.select("id"), "id").rows
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        if self._silent is not None:
-            rows = rows.join(self._silent.toDF(self._column), self._column, "left_anti")
-        if self._index is not None:
-            indexed = rows.join(self._index.toDF(self._column, "idx"), self._column)
-            rows = indexed.drop(self._column).withColumnRenamed("idx", self._column)
-        return rows
-
-    def decode(self, fitted: DataFrame, rank: int) -> Factors:
-        table = fitted.withColumn("id", F.col("id").cast("bigint"))
-        if self._index is not None:
-            table = self._index.join(table.toDF("idx", "features"), "idx").drop("idx")
-        if self._silent is not None:
-            zeros = F.array_repeat(F.lit(0.0).cast("float"), rank)
-            table = table.unionByName(self._silent.withColumn("features", zeros))
-        return Factors(table, rank, self._size)
+    return FactorModel(users, items)

@@ -11,30 +11,30 @@ import math
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacitrec.functions.lists import or_empty
 from tacitrec.functions.randomness import DEFAULT_SEED, uniform_index
-from tacitrec.kernels.ranks import GridScorer, count_wins, dot_products, score_own_items
+from tacitrec.kernels.ranks import PairFunction, count_wins, score_own_items
 from tacitrec.operators.blocks import map_visits, map_with_broadcast
-from tacitrec.operators.factors import FactorModel, Factors
-from tacitrec.operators.indexing import Indexed
+from tacitrec.operators.factors import Factors
+from tacitrec.operators.indexing import Indexed, index_by
 from tacitrec.operators.interactions import PAIR, pairs
 from tacitrec.operators.joins import join_skewed, never_broadcast
 from tacitrec.operators.sampling import draw_negatives
-from tacitrec.operators.scoring import Scorer, scorable
+from tacitrec.operators.scoring import ItemScorer, PairScorer, Scorer, VectorScorer, scorable
 from tacitrec.operators.windows import hot_keys, with_running_total
 from tacitrec.runtime.limits import HOT_KEY_ROWS, LIST_LENGTH, TASK_ROWS
 from tacitrec.runtime.parallel import task_count
 from tacitrec.runtime.scratch import materialize
 
 _WINS = "user_id bigint, positives bigint, negatives bigint, wins bigint"
-_OWN_SCORES = "user_id bigint, scores array<double>, weights array<bigint>"
+_OWN_SCORES = "user_id bigint, block bigint, scores array<double>, weights array<bigint>"
 
 
 class Trials(NamedTuple):
-    """Stored positives and sampled negatives, on which any number of scorers can be compared.
+    """Positives and sampled negatives, on which any number of scorers can be compared.
 
     Attributes:
         positives: ``(user_id, item_id, positives)``, the last counting the pair's rows.
@@ -46,6 +46,10 @@ class Trials(NamedTuple):
     negatives: DataFrame
     hot_users: list[int]
 
+    def materialized(self) -> Trials:
+        """Return these trials with the negatives drawn once, for several readers."""
+        return self._replace(negatives=materialize(self.negatives))
+
 
 def count_positives(rows: DataFrame) -> DataFrame:
     """Store how many of the rows each pair has, as ``positives``."""
@@ -62,28 +66,84 @@ def draw_trials(positives: DataFrame, pool: Indexed, seed: int = DEFAULT_SEED) -
 def sampled_auc(trials: Trials, scorer: Scorer) -> DataFrame:
     """Give each user's AUC against their sampled negatives."""
     negatives = trials.negatives.select(*PAIR, F.lit(0).alias("positives"))
-    rows = trials.positives.unionByName(negatives)
-    scored = scorable(rows, scorer).select(
-        "user_id", "score", "positives", (F.col("positives") == 0).cast("int").alias("negatives")
-    )
+    scored = scorable(trials.positives.unionByName(negatives), scorer)
+    return _per_user(_wins_of_rows(scored, trials.hot_users))
+
+
+def exhaustive_auc(positives: DataFrame, scorer: Scorer) -> DataFrame:
+    """Give each user's AUC against every item in ``positives`` that isn't their own.
+
+    ``positives`` is the result of :func:`count_positives`. What this costs depends on the scorer.
+    An :class:`ItemScorer` or a :class:`PairScorer` takes time in proportion to its table and the
+    positives. A :class:`VectorScorer` scores all pairs, but inside the tasks. Any other function has
+    to be handed them as rows, which pass through it one block of users and items at a time.
+    """
+    if isinstance(scorer, VectorScorer):
+        return _per_user(_wins_by_vectors(positives, scorer))
+    users, items = (positives.select(side).distinct() for side in PAIR)
+    if isinstance(scorer, ItemScorer):
+        return _per_user(_wins_by_item_order(positives, scorable(items, scorer)))
+    if isinstance(scorer, PairScorer):
+        listed = join_skewed(scorer.table.select(*PAIR), users, "user_id", "left_semi")
+        candidates = join_skewed(listed, items, "item_id", "left_semi")
+    else:
+        candidates = _pairs_in_blocks(materialize(users), index_by(items, "item_id"))
+    marked = scorable(candidates, scorer).join(never_broadcast(positives), PAIR, "left")
+    return _per_user(_wins_of_rows(materialize(marked.fillna({"positives": 0})), hot_users=None))
+
+
+def mean_auc(per_user: DataFrame) -> DataFrame:
+    """Give one row: the ``users`` who have a pair, and the plain mean of their ``auc``."""
+    return per_user.agg(F.count("auc").alias("users"), F.avg("auc").alias("auc"))
+
+
+def _wins_of_rows(scored: DataFrame, hot_users: list[int] | None) -> DataFrame:
+    """Count wins among scored pairs, of which those with no ``positives`` are the negatives."""
+    negatives = (F.col("positives") == 0).cast("int").alias("negatives")
+    rows = scored.select("user_id", "score", "positives", negatives)
     # Among equal scores the positives come first, so the negatives before one are strictly lower.
     counted = with_running_total(
-        scored, "user_id", ["score", "negatives"], F.col("negatives"), hot=trials.hot_users
+        rows, "user_id", ["score", "negatives"], F.col("negatives"), hot=hot_users
+    )
+    return counted.withColumn("wins", F.col("positives") * F.col("running_total"))
+
+
+def _wins_by_item_order(positives: DataFrame, scored_items: DataFrame) -> DataFrame:
+    """Rank the items once. A positive beats all that are ``below`` it, less its user's own."""
+    ranked = index_by(scored_items, "score", "item_id")
+    levels = materialize(ranked.rows.groupBy("score").agg(F.min("idx").alias("below")))
+    items = ranked.rows.join(levels, "score").select("item_id", "below")
+    own = materialize(
+        join_skewed(positives, items, "item_id")
+        .groupBy("user_id", "below")
+        .agg(F.count("*").alias("items"), F.sum("positives").alias("positives"))
+    )
+    own_below = F.col("running_total") - F.col("items")
+    return with_running_total(own, "user_id", ["below"], F.col("items")).select(
+        "user_id",
+        "positives",
+        (F.when(own_below == 0, ranked.size).otherwise(0) - F.col("items")).alias("negatives"),
+        (F.col("positives") * (F.col("below") - own_below)).alias("wins"),
     )
-    return _per_user(counted.withColumn("wins", F.col("positives") * F.col("running_total")))
 
 
-def exhaustive_auc(
-    positives: DataFrame, model: FactorModel, scorer: GridScorer = dot_products
-) -> DataFrame:
-    """Give each user's AUC against every item in ``positives`` that isn't their own.
+def _pairs_in_blocks(users: DataFrame, items: Indexed) -> DataFrame:
+    """Pair users with items in square blocks, each with about as many pairs as a task can hold."""
+    spark, user_count = users.sparkSession, users.count()
+    side = math.isqrt(TASK_ROWS.of(spark))
+    rows, columns = (max(1, math.ceil(size / side)) for size in (user_count, items.size))
+    every_row, every_column = (F.explode(F.expr(f"sequence(0L, {n - 1})")) for n in (rows, columns))
+    left = users.select("user_id", uniform_index(rows, "block", 0, "user_id"), every_column)
+    right = items.rows.select("item_id", every_row, F.col("idx") % columns)
+    left, right = (
+        part.toDF(name, "row", "column").repartition(task_count(spark, rows * columns), "row", "column")
+        for part, name in zip((left, right), PAIR)
+    )
+    return left.join(never_broadcast(right), ["row", "column"]).select(*PAIR)
 
-    Args:
-        positives: The result of :func:`count_positives`.
-        model: The features of the users and items that can be scored.
-        scorer: Any function of their ids and features. It scores a grid of users and items at a
-            time, inside the tasks, so that the pairs need not become rows.
-    """
+
+def _wins_by_vectors(positives: DataFrame, scorer: VectorScorer) -> DataFrame:
+    model = scorer.model
     pool = positives.select(F.col("item_id").alias("id")).distinct()
     items = Factors(model.items.table.join(pool, "id", "left_semi"), model.rank).materialized()
     blocks = max(1, math.ceil(items.size / items.block_size))
@@ -99,21 +159,17 @@ def exhaustive_auc(
         .join(model.users.named("user_id"), "user_id")
     )
     if items.fits_one_block:
-        return _per_user(map_with_broadcast(own, items, partial(count_wins, score=scorer), _WINS))
-    return _per_user(_wins_across_blocks(materialize(own), members, blocks, scorer))
-
-
-def mean_auc(per_user: DataFrame) -> DataFrame:
-    """Give one row: the ``users`` who have a pair, and the plain mean of their ``auc``."""
-    return per_user.agg(F.count("auc").alias("users"), F.avg("auc").alias("auc"))
+        return map_with_broadcast(own, items, partial(count_wins, score=scorer.function), _WINS)
+    return _wins_across_blocks(materialize(own), members, blocks, scorer.function)
 
 
 def _wins_across_blocks(
-    own: DataFrame, members: DataFrame, blocks: int, scorer: GridScorer
+    own: DataFrame, members: DataFrame, blocks: int, scorer: PairFunction
 ) -> DataFrame:
     """Score the positives in their own blocks, then send those scores to every block."""
     scoring, counting = (partial(kernel, score=scorer) for kernel in (score_own_items, count_wins))
-    scored = materialize(_in_few_pieces(map_visits(own, "user_id", members, scoring, _OWN_SCORES)))
+    lists = materialize(map_visits(own, "user_id", members, scoring, _OWN_SCORES))
+    scored = materialize(_in_few_pieces(lists))
     every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1)))
     visits = (
         scored.join(own.select("user_id", "features").dropDuplicates(["user_id"]), "user_id")
@@ -135,10 +191,11 @@ def _wins_across_blocks(
 
 def _in_few_pieces(scored: DataFrame) -> DataFrame:
     """Merge a user's short lists from different blocks, as every list has to meet every block."""
-    shortest_first = Window.partitionBy("user_id").orderBy(F.size("scores"))
-    so_far = F.sum(F.size("scores")).over(shortest_first.rowsBetween(Window.unboundedPreceding, 0))
+    needed = F.ceil(F.sum(F.size("scores")) / LIST_LENGTH.of(scored.sparkSession))
+    pieces = scored.groupBy("user_id").agg(needed.alias("pieces"))
     return (
-        scored.withColumn("piece", F.floor(so_far / LIST_LENGTH.of(scored.sparkSession)))
+        join_skewed(scored, never_broadcast(pieces), "user_id")
+        .withColumn("piece", F.col("block") % F.col("pieces"))
         .groupBy("user_id", "piece")
         .agg(F.collect_list(F.struct("scores", "weights")).alias("lists"))
         .select("user_id", F.flatten("lists.scores"), F.flatten("lists.weights"))

@@ -1,19 +1,20 @@
-"""Implicit ALS step by step, in double precision, for what Spark's own estimator can't do.
+"""Implicit ALS step by step, in double precision.
 
-That is: starting from given vectors, solving one side only, reporting the loss, and splitting ids
-with too many rows for one task.
+Unlike Spark's own estimator it takes 64-bit ids, splits ids with too many rows for one task, starts
+from any vectors, can solve one side alone, and reports the loss.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacitrec.functions.lists import collect_in_order
@@ -22,15 +23,20 @@ from tacitrec.kernels.least_squares import Objective, solve_lists, solve_sums, s
 from tacitrec.kernels.vectors import sorted_vectors
 from tacitrec.operators.blocks import Kernel, map_by_block, map_with_broadcast
 from tacitrec.operators.factors import FactorModel, Factors
-from tacitrec.operators.interactions import PAIR
+from tacitrec.operators.interactions import PAIR, has
 from tacitrec.operators.joins import join_skewed, never_broadcast
 from tacitrec.operators.neighbours import NeighbourLists
-from tacitrec.runtime.limits import TASK_ROWS
+from tacitrec.runtime.limits import LIST_LENGTH, TASK_ROWS
 from tacitrec.runtime.parallel import concurrently, task_count
 from tacitrec.runtime.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# The largest number in single precision, in which models are stored.
+MAX_STRENGTH = 3.4e38
+
+# Below this share of the rows that a task can hold, a block is not worth starting one.
+_MIN_BLOCK_SHARE = 0.05
 _CELL_VALUES = ["magnitude", "reward", "positives"]
 _SOLVED = "id bigint, features array<double>, loss double, penalty double"
 
@@ -64,18 +70,17 @@ class FeedbackMatrix(NamedTuple):
 
     by_user: NeighbourLists
     by_item: NeighbourLists
+    rows: int
 
     @classmethod
     def of(cls, interactions: DataFrame) -> FeedbackMatrix:
-        """Lay out ``interactions``. The layout serves any settings."""
-        cells, blocks = _stored(_cells(interactions))
-        return cls(
-            *concurrently(
-                interactions.sparkSession,
-                lambda: NeighbourLists(cells, "user_id", "item_id", _CELL_VALUES, blocks),
-                lambda: NeighbourLists(cells, "item_id", "user_id", _CELL_VALUES, blocks),
-            )
-        )
+        """Lay out ``interactions``, which are read three times. The layout serves any settings.
+
+        Raises:
+            ValueError: If a strength is beyond ``MAX_STRENGTH`` or no number, naming its row.
+        """
+        lists, rows = _lay_out(interactions, PAIR)
+        return cls(*lists, rows)
 
 
 class Iteration(NamedTuple):
@@ -85,6 +90,19 @@ class Iteration(NamedTuple):
     loss: float
 
 
+def require_usable_strengths(interactions: DataFrame) -> None:
+    """Raise a ``ValueError`` that shows a row whose strength is beyond ``MAX_STRENGTH`` or NaN."""
+    if row := interactions.where(_is_unusable()).first():
+        raise ValueError(f"no model can be fitted to the strength of {row.asDict()}")
+
+
+def block_count(spark: SparkSession, rows: int) -> int:
+    """Return the tasks over which a matrix of so many rows is spread."""
+    task_rows = TASK_ROWS.of(spark)
+    worthwhile = math.ceil(max(rows, 1) / (_MIN_BLOCK_SHARE * task_rows))
+    return min(task_count(spark, rows, task_rows), worthwhile)
+
+
 def random_start(matrix: FeedbackMatrix, rank: int, seed: int) -> Factors:
     """Give every user of the matrix a random vector of length 1."""
     dimensions = F.sequence(F.lit(1), F.lit(rank))
@@ -136,9 +154,8 @@ def loss_curve(
 
 def fold_in(interactions: DataFrame, items: Factors, settings: AlsSettings) -> Factors:
     """Give each user their best vector for fixed ``items``. Other items' rows are ignored."""
-    known = join_skewed(_cells(interactions), items.named("item_id"), "item_id", "left_semi")
-    cells, blocks = _stored(known)
-    by_user = NeighbourLists(cells, "user_id", "item_id", _CELL_VALUES, blocks)
+    known = join_skewed(interactions, items.named("item_id"), "item_id", "left_semi")
+    (by_user,), _ = _lay_out(materialize(known), ["user_id"])
     return _best_vectors(by_user, items, settings)
 
 
@@ -146,20 +163,41 @@ def _best_vectors(lists: NeighbourLists, fixed: Factors, settings: AlsSettings)
     return Factors(_solve(lists, fixed, settings).select("id", "features"), fixed.rank, lists.size)
 
 
-def _cells(interactions: DataFrame) -> DataFrame:
-    # These three sums are all that the loss takes from a pair's rows, however many there are.
+def _lay_out(interactions: DataFrame, keys: Sequence[str]) -> tuple[list[NeighbourLists], int]:
+    """Count the complete rows in one pass, then store them as lists by each of the ``keys``."""
+    spark, rows = interactions.sparkSession, interactions.where(has(*PAIR, "strength"))
     strength = F.col("strength").cast("double")
-    return interactions.groupBy(*PAIR).agg(
-        F.sum(F.abs(strength)).alias("magnitude"),
-        F.sum(F.greatest(strength, F.lit(0.0))).alias("reward"),
-        F.count_if(strength > 0).alias("positives"),
+    sides = (
+        rows.unpivot("strength", list(keys), "side", "id")
+        .groupBy("side", "id")
+        .agg(F.count("*").alias("rows"), F.bool_or(_is_unusable()).alias("unusable"))
+        .groupBy("side")
+        .agg(F.count("*"), F.max("rows"), F.sum("rows").alias("rows"), F.bool_or("unusable"))
+        .collect()
     )
-
-
-def _stored(cells: DataFrame) -> tuple[DataFrame, int]:
-    """Store the cells and choose a number of blocks for them."""
-    spark, cells = cells.sparkSession, materialize(cells)
-    return cells, task_count(spark, cells.count(), TASK_ROWS.of(spark))
+    if any(unusable for *_, unusable in sides):
+        require_usable_strengths(rows)
+
+    # A pair's rows enter the loss only through the sums of these three. Adding them up beforehand
+    # changes nothing, and is worth a shuffle only where a single pair might overfill a list.
+    values = F.abs(strength), F.greatest(strength, F.lit(0.0)), (strength > 0).cast("bigint")
+    cells = rows.select(*PAIR, *values).toDF(*PAIR, *_CELL_VALUES)
+    counted = {side: (ids, most) for side, ids, most, *_ in sides}
+    if any(most > LIST_LENGTH.of(spark) for _, most in counted.values()):
+        sums = cells.groupBy(*PAIR).sum(*_CELL_VALUES).toDF(*cells.columns)
+        cells, counted = materialize(sums), {}
+
+    size = sides[0].rows if sides else 0
+    blocks, other = block_count(spark, size), dict(zip(PAIR, reversed(PAIR)))
+    steps = [
+        partial(NeighbourLists, cells, key, other[key], _CELL_VALUES, blocks, counted.get(key))
+        for key in keys
+    ]
+    return concurrently(spark, *steps), size
+
+
+def _is_unusable() -> Column:
+    return ~F.col("strength").cast("double").between(-MAX_STRENGTH, MAX_STRENGTH)
 
 
 def _user_ids(matrix: FeedbackMatrix) -> DataFrame:

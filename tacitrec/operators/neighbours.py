@@ -30,13 +30,22 @@ class NeighbourLists:
     """
 
     def __init__(
-        self, edges: DataFrame, key: str, neighbour: str, values: Sequence[str], blocks: int
+        self,
+        edges: DataFrame,
+        key: str,
+        neighbour: str,
+        values: Sequence[str],
+        blocks: int,
+        counted: tuple[int, int] | None = None,
     ) -> None:
-        """Group stored ``edges``, unique in ``key`` and ``neighbour``, by ``key``."""
+        """Group stored ``edges`` by ``key``. Those of a hot id must differ in ``neighbour``.
+
+        ``counted`` is the number of ids and the most edges of one, if the caller knows them.
+        """
         limit = LIST_LENGTH.of(edges.sparkSession)
         edges = edges.select(key, neighbour, *values).toDF("id", "neighbour_ids", *values)
         degrees = edges.groupBy("id").agg(F.count("*").alias("degree"))
-        self.size, highest_degree = degrees.agg(F.count("*"), F.max("degree")).first()
+        self.size, highest_degree = counted or degrees.agg(F.count("*"), F.max("degree")).first()
         self.any_split = (highest_degree or 0) > limit
         self.blocks = blocks
 

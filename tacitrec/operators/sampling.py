@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tacitrec.functions.evaluation_order import computed_once
 from tacitrec.functions.randomness import DEFAULT_SEED, uniform, uniform_index
 from tacitrec.operators.indexing import Indexed, index_by
-from tacitrec.operators.interactions import PAIR
-from tacitrec.operators.joins import never_broadcast
+from tacitrec.operators.interactions import PAIR, of_other_users, of_users
+from tacitrec.operators.joins import join_skewed, never_broadcast
 from tacitrec.operators.windows import hot_keys, with_running_total
 from tacitrec.runtime.limits import HOT_KEY_ROWS, LIST_LENGTH, TASK_ROWS
 from tacitrec.runtime.parallel import shuffle_width
@@ -16,6 +19,10 @@ from tacitrec.runtime.scratch import materialize
 
 HELD_OUT_SHARE = 0.1
 
+# Checking a user's draws against a list takes quadratic time, so such lists are kept this much
+# shorter than others.
+_LIST_SHARE = 0.04
+
 
 def with_holdout(
     rows: DataFrame, share: float = HELD_OUT_SHARE, seed: int = DEFAULT_SEED, key: str = "line_no"
@@ -54,9 +61,44 @@ def draw_negatives(
     Returns:
         ``(user_id, draw, item_id)``, where ``draw`` counts a user's kept attempts from 1.
     """
-    quotas = positives.groupBy("user_id").agg(F.count("*").alias("wanted"))
+    longest_list = math.ceil(_LIST_SHARE * LIST_LENGTH.of(positives.sparkSession))
+    if pool.size > longest_list:
+        quotas = positives.groupBy("user_id").agg(F.count("*").alias("wanted"))
+        heavy = materialize(quotas.where(F.col("wanted") > longest_list))
+        if not heavy.isEmpty():
+            joined = _draw_by_joins(heavy, of_users(positives, heavy), pool, seed, margin)
+            return _draw_in_lists(of_other_users(positives, heavy), pool, seed, margin).union(joined)
+    return _draw_in_lists(positives, pool, seed, margin)
+
+
+def _draw_in_lists(positives: DataFrame, pool: Indexed, seed: int, margin: float) -> DataFrame:
+    """Draw and discard within one row per user, which takes a single shuffle."""
+
+    def kept_of(attempts: Column) -> Column:
+        draws = F.transform(F.sequence(F.lit(0), attempts - 1), lambda n: _attempt(pool, seed, n))
+        return F.filter(draws, lambda idx: ~F.array_contains("own", idx))
+
+    items, wanted = _joinable(pool), F.col("wanted")
+    every_attempt = kept_of(F.lit(pool.size).cast("bigint"))
+    kept = F.when(F.size("kept") < wanted, every_attempt).otherwise(F.col("kept"))
+    drawn = (
+        join_skewed(positives.select(*PAIR), items, "item_id")
+        .repartition(shuffle_width(positives.sparkSession), "user_id")
+        .groupBy("user_id")
+        .agg(F.collect_list("idx").alias("own"), F.count("*").alias("wanted"))
+        .where(wanted < pool.size)
+        .select("*", computed_once(kept_of(_likely_enough(pool.size, margin)).alias("kept")))
+        .select("user_id", F.posexplode(F.slice(kept, 1, wanted.cast("int"))).alias("draw", "idx"))
+    )
+    return drawn.join(items, "idx").select("user_id", (F.col("draw") + 1).alias("draw"), "item_id")
+
+
+def _draw_by_joins(
+    quotas: DataFrame, positives: DataFrame, pool: Indexed, seed: int, margin: float
+) -> DataFrame:
+    """Make the same draws as rows, which spreads those of a heavy user over many tasks."""
     quotas = quotas.where(F.col("wanted") < pool.size)
-    quotas = materialize(quotas.withColumn("attempts", _likely_enough(pool.size, margin)))
+    quotas = quotas.withColumn("attempts", _likely_enough(pool.size, margin))
     drawn = materialize(_draw(quotas, positives, pool, seed))
 
     served = drawn.where(F.col("draw") == F.col("wanted"))
@@ -68,6 +110,15 @@ def draw_negatives(
     return drawn.select("user_id", "draw", "item_id")
 
 
+def _attempt(pool: Indexed, seed: int, number: Column) -> Column:
+    return uniform_index(max(pool.size, 1), "negative", seed, "user_id", number)
+
+
+def _joinable(pool: Indexed) -> DataFrame:
+    is_small = pool.size <= TASK_ROWS.of(pool.rows.sparkSession)
+    return F.broadcast(pool.rows) if is_small else never_broadcast(pool.rows)
+
+
 def _likely_enough(pool_size: int, margin: float) -> Column:
     wanted = F.col("wanted")
     miss_chance = wanted / max(pool_size, 1)
@@ -81,13 +132,11 @@ def _draw(quotas: DataFrame, positives: DataFrame, pool: Indexed, seed: int) ->
     run_length, last = LIST_LENGTH.of(spark), F.col("attempts") - 1
     runs = quotas.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(run_length))))
     run = F.sequence("first", F.least(F.col("first") + run_length - 1, last))
-    is_small = pool.size <= TASK_ROWS.of(spark)
-    items = F.broadcast(pool.rows) if is_small else never_broadcast(pool.rows)
     kept = (
         runs.repartition(shuffle_width(spark), "user_id", "first")
         .withColumn("attempt", F.explode(run))
-        .withColumn("idx", uniform_index(max(pool.size, 1), "negative", seed, "user_id", "attempt"))
-        .join(items, "idx")
+        .withColumn("idx", _attempt(pool, seed, F.col("attempt")))
+        .join(_joinable(pool), "idx")
         .join(never_broadcast(positives), PAIR, "left_anti")
     )
     may_be_hot = pool.size > HOT_KEY_ROWS.of(spark)

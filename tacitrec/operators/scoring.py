@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacitrec.functions.evaluation_order import computed_once
 from tacitrec.functions.vectors import dot
+from tacitrec.kernels.ranks import PairFunction, dot_products
+from tacitrec.kernels.vectors import Vectors, to_matrix
 from tacitrec.operators.factors import FactorModel
 from tacitrec.operators.interactions import PAIR, pairs
 from tacitrec.operators.joins import join_skewed
@@ -17,10 +20,55 @@ from tacitrec.operators.windows import hot_keys, with_running_total
 from tacitrec.runtime.scratch import materialize
 
 # Takes rows with ``user_id`` and ``item_id`` and adds ``score``, keeping all other columns. Rows
-# that it can't score may be left out, or get null or NaN.
+# that it can't score may be left out, or get null or NaN. Every metric takes any such function. The
+# three classes below are ones whose form lets the exact AUC avoid making pairs into rows.
 Scorer = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class VectorScorer:
+    """Scores the pairs that a ``model`` has vectors for, by a vectorised ``function`` of those."""
+
+    model: FactorModel
+    function: PairFunction = dot_products
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        function = self.function
+        if function is dot_products:
+            return score(rows, self.model)
+
+        @F.arrow_udf("double")
+        def applied(users: pa.Array, items: pa.Array) -> pa.Array:
+            sides = users.flatten(), items.flatten()
+            vectors = (Vectors(ids.to_numpy(), to_matrix(features)) for ids, features in sides)
+            return pa.array(function(*vectors), pa.float64())
+
+        scores = applied(F.struct("user_id", "user_features"), F.struct("item_id", "item_features"))
+        return _with_vectors(rows, self.model, "inner").select(*rows.columns, scores.alias("score"))
+
+
+@dataclass(frozen=True)
+class ItemScorer:
+    """Scores an item alike for all users: by a ``table`` of ``(item_id, score)``, else ``default``."""
+
+    table: DataFrame
+    default: float | None = None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        listed = join_skewed(rows, self.table.select("item_id", "score"), "item_id", "left")
+        return listed.withColumn("score", F.coalesce("score", F.lit(self.default)))
+
+
+@dataclass(frozen=True)
+class PairScorer:
+    """Scores just the pairs that a ``table`` of ``(user_id, item_id, score)`` lists, each once."""
+
+    table: DataFrame
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.table.select(*PAIR, "score"), PAIR)
+
+
 def score(rows: DataFrame, model: FactorModel) -> DataFrame:
     """Add ``score`` to the rows whose user and item both have a vector; drop the others."""
     return _with_vectors(rows, model, "inner").select(
@@ -39,16 +87,10 @@ def score_keeping_cold(rows: DataFrame, model: FactorModel) -> DataFrame:
     )
 
 
-def scorer_of(model: FactorModel) -> Scorer:
-    """Return ``model`` as a scorer for the metrics."""
-    return partial(score, model=model)
-
-
-def popularity_scorer(interactions: DataFrame) -> Scorer:
+def popularity_scorer(interactions: DataFrame) -> ItemScorer:
     """Return the baseline that scores an item by its total strength for any user, 0 without one."""
     total = F.sum("strength").cast("double").alias("score")
-    totals = materialize(interactions.groupBy("item_id").agg(total))
-    return lambda rows: rows.join(totals, "item_id", "left").fillna({"score": 0.0})
+    return ItemScorer(materialize(interactions.groupBy("item_id").agg(total)), default=0.0)
 
 
 def scorable(rows: DataFrame, scorer: Scorer) -> DataFrame:

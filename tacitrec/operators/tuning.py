@@ -1,7 +1,8 @@
 """Choosing settings and signals by held-out AUC.
 
 Candidates that are compared share one split and one sample of negatives, so differences come from
-the candidates alone. Their fits run side by side.
+the candidates alone. A grid also shares one layout of the matrix. Fits run side by side only as far
+as one alone would leave the cluster idle.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from tacitrec.operators import als
 from tacitrec.operators.auc import Trials, count_positives, draw_trials, mean_auc, sampled_auc
 from tacitrec.operators.factors import FactorModel
 from tacitrec.operators.indexing import Indexed
-from tacitrec.operators.least_squares import AlsSettings
+from tacitrec.operators.least_squares import AlsSettings, FeedbackMatrix, block_count
 from tacitrec.operators.sampling import item_pool, with_folds, with_holdout
-from tacitrec.operators.scoring import scorer_of, squared_errors
+from tacitrec.operators.scoring import VectorScorer, squared_errors
 from tacitrec.operators.stacking import stack
 from tacitrec.runtime.parallel import concurrently
 from tacitrec.runtime.scratch import materialize
@@ -55,12 +56,12 @@ def held_out_trials(split: DataFrame, seed: int, pool: Indexed | None = None) ->
         lambda: count_positives(split.where("held_out")),
         lambda: pool or item_pool(split),
     )
-    return draw_trials(positives, pool, seed)
+    return draw_trials(positives, pool, seed).materialized()
 
 
 def held_out_auc(trials: Trials, model: FactorModel) -> DataFrame:
     """Give one row: the ``users`` that ``model`` can be tried on, and their mean ``auc``."""
-    return mean_auc(sampled_auc(trials, scorer_of(model)))
+    return mean_auc(sampled_auc(trials, VectorScorer(model)))
 
 
 def leaderboard(results: Sequence[DataFrame]) -> DataFrame:
@@ -84,13 +85,14 @@ def search_grid(
     spark, split = interactions.sparkSession, with_holdout(interactions, seed=seed)
 
     def fit_all() -> list[FactorModel]:
-        training = als.TrainingSet(split.where(~F.col("held_out")))
-        return concurrently(spark, *[partial(training.fit, each, seed) for each in candidates])
+        matrix = FeedbackMatrix.of(split.where(~F.col("held_out")))
+        fits = [partial(als.fit_matrix, matrix, settings, seed) for settings in candidates]
+        return concurrently(spark, *fits, tasks_each=matrix.by_user.blocks)
 
     def measure(settings: AlsSettings, model: FactorModel) -> DataFrame:
         result = held_out_auc(trials, model).select(*setting_columns(settings), "*")
         if with_rmse:
-            errors = squared_errors(interactions, scorer_of(model))
+            errors = squared_errors(interactions, VectorScorer(model))
             result = result.withColumn("rmse", errors.select("rmse").scalar())
         return result
 
@@ -106,7 +108,9 @@ def cross_validate(
     Gives ``(fold, held_out_lines, users, auc)``.
     """
     spark, folded = interactions.sparkSession, with_folds(interactions, folds, seed)
-    pool = item_pool(interactions)
+    pool, sizes = concurrently(
+        spark, lambda: item_pool(interactions), lambda: dict(folded.groupBy("fold").count().collect())
+    )
 
     def measure(fold: int) -> DataFrame:
         split = folded.withColumn("held_out", F.col("fold") == fold)
@@ -115,10 +119,11 @@ def cross_validate(
             lambda: als.fit(split.where(~F.col("held_out")), settings, seed + fold),
             lambda: held_out_trials(split, seed + fold, pool),
         )
-        lines = F.lit(split.where("held_out").count()).cast("bigint").alias("held_out_lines")
+        lines = F.lit(sizes.get(fold, 0)).cast("bigint").alias("held_out_lines")
         return materialize(held_out_auc(trials, model).select(lines, "*"))
 
-    results = concurrently(spark, *[partial(measure, fold) for fold in range(1, folds + 1)])
+    steps = [partial(measure, fold) for fold in range(1, folds + 1)]
+    results = concurrently(spark, *steps, tasks_each=block_count(spark, sum(sizes.values())))
     return stack("fold", dict(enumerate(results, start=1)))
 
 
@@ -129,15 +134,16 @@ def compare_signals(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Fit the stored, numbered ``rows`` once per named strength. Gives ``(signal, users, auc)``."""
-    split = with_holdout(rows, seed=seed)
+    spark, split = rows.sparkSession, with_holdout(rows, seed=seed)
     training = split.where(~F.col("held_out"))
-    trials, *models = concurrently(
-        rows.sparkSession,
+    fits = [
+        partial(als.fit, training.withColumn("strength", strength), settings, seed)
+        for strength in signals.values()
+    ]
+    trials, models = concurrently(
+        spark,
         lambda: held_out_trials(split, seed),
-        *[
-            partial(als.fit, training.withColumn("strength", strength), settings, seed)
-            for strength in signals.values()
-        ],
+        lambda: concurrently(spark, *fits, tasks_each=block_count(spark, rows.count())),
     )
     results = (held_out_auc(trials, model) for model in models)
     return stack("signal", dict(zip(signals, results)))

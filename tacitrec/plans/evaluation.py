@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,6 @@ from pyspark.sql import functions as F
 from tacitrec.functions.lists import or_empty
 from tacitrec.jobs.settings import CLIP_MODEL, VIDEO_MODEL
 from tacitrec.operators import auc, list_quality, monitoring, scoring, tuning
-from tacitrec.operators.factors import popularity_model
 from tacitrec.operators.interactions import PAIR
 from tacitrec.operators.recommend import recommend
 from tacitrec.operators.sampling import item_pool
@@ -25,7 +26,7 @@ def model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the saved model's squared error against the logged view counts."""
     data = Dataset(spark, data_dir)
     actual = data.views().withColumnRenamed("view_count", "strength")
-    return scoring.squared_errors(actual, scoring.scorer_of(data.model()))
+    return scoring.squared_errors(actual, scoring.VectorScorer(data.model()))
 
 
 def model_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +38,8 @@ def model_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def auc_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each viewer's AUC under the saved model, with the negatives that were drawn for it."""
     data = Dataset(spark, data_dir)
-    trials = _log_trials(data)
-    per_user = auc.sampled_auc(trials, scoring.scorer_of(data.model()))
+    trials = _log_trials(data).materialized()
+    per_user = auc.sampled_auc(trials, scoring.VectorScorer(data.model()))
     drawn = trials.negatives.groupBy("user_id").agg(F.collect_list("item_id").alias("drawn"))
     return (
         per_user.where(F.col("positives") > 0)
@@ -57,7 +58,7 @@ def auc_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def auc_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the saved model's mean per-viewer AUC from sampled negatives."""
     data = Dataset(spark, data_dir)
-    return auc.mean_auc(auc.sampled_auc(_log_trials(data), scoring.scorer_of(data.model())))
+    return auc.mean_auc(auc.sampled_auc(_log_trials(data), scoring.VectorScorer(data.model())))
 
 
 def auc_custom_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,23 +70,22 @@ def auc_custom_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
 def auc_all_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each viewer's exact AUC under the saved model, against all videos they didn't watch."""
     data = Dataset(spark, data_dir)
-    return auc.exhaustive_auc(_log_positives(data), data.model()).where(F.col("auc").isNotNull())
+    per_user = auc.exhaustive_auc(_log_positives(data), scoring.VectorScorer(data.model()))
+    return per_user.where(F.col("auc").isNotNull())
 
 
-def auc_by_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the exact mean AUC of the saved model with that of plain popularity."""
+def auc_by_scorer(
+    spark: SparkSession, data_dir: str, scorers: Mapping[str, scoring.Scorer] | None = None
+) -> DataFrame:
+    """Compare the exact mean AUC of named ``scorers``: by default the saved model and popularity."""
     data = Dataset(spark, data_dir)
     positives = _log_positives(data)
-
-    def by_factors() -> DataFrame:
-        return auc.exhaustive_auc(positives, data.model())
-
-    def by_popularity() -> DataFrame:
-        totals = _popularity_scorer(data)(positives.select("item_id").distinct())
-        return auc.exhaustive_auc(positives, popularity_model(positives, totals, "score"))
-
-    per_user = concurrently(spark, by_factors, by_popularity)
-    return stack("scorer", dict(zip(["factors", "popularity"], map(auc.mean_auc, per_user))))
+    scorers = scorers or {
+        "factors": scoring.VectorScorer(data.model()),
+        "popularity": _popularity_scorer(data),
+    }
+    steps = [partial(auc.exhaustive_auc, positives, scorer) for scorer in scorers.values()]
+    return stack("scorer", dict(zip(scorers, map(auc.mean_auc, concurrently(spark, *steps)))))
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

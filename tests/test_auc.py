@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tacitrec.operators import auc
+from tacitrec.operators.scoring import ItemScorer, PairScorer, VectorScorer
 from tacitrec.plans import evaluation, evaluation_sql, preparation_sql, recommending_sql
 from tests.support import PAIRS, fetch, frame, model, rows_of
 
@@ -58,23 +59,49 @@ def test_sampled_auc_is_close_to_the_exact_one(spark, sample_data, scorer, query
     assert tuple(query(spark, sample_data).first()) == pytest.approx(exact[scorer], abs=0.03)
 
 
-def test_exhaustive_auc_takes_any_function_of_the_pair(spark, any_limits):
-    def by_remainder(users, items):
-        remainders = np.multiply.outer(users.ids, items.ids) % 7
-        return np.where(remainders == 3, np.nan, remainders + items.matrix[:, 0])
+def by_remainder(user, item):
+    return None if user * item % 7 == 3 else float(user * item % 7 + item % 2)
 
-    generator = np.random.default_rng(0)
-    rows = Counter(map(tuple, generator.integers([12, 90], size=(400, 2)).tolist()))
-    bonus = {item: [item % 2, 0] for _, item in rows}
-    features = model(spark, dict.fromkeys(range(12), [0, 0]), bonus)
 
-    positives = auc.count_positives(frame(spark, PAIRS, rows.elements()))
-    result = auc.exhaustive_auc(positives, features, by_remainder).collect()
+def vector_scorer(spark):
+    def vectorised(users, items):
+        remainders = users.ids * items.ids % 7
+        return np.where(remainders == 3, np.nan, remainders + items.matrix[..., 0])
 
-    assert len(result) == 12
-    for user, positive_count, negative_count, wins, _ in result:
-        scores = {item: user * item % 7 + item % 2 for item in bonus if user * item % 7 != 3}
-        own = [score for item, score in scores.items() for _ in range(rows[user, item])]
-        others = [score for item, score in scores.items() if not rows[user, item]]
-        assert (positive_count, negative_count) == (len(own), len(others))
-        assert wins == sum(positive > negative for positive in own for negative in others)
+    bonus = {item: [item % 2, 0] for item in range(90)}
+    return VectorScorer(model(spark, dict.fromkeys(range(12), [0, 0]), bonus), vectorised)
+
+
+def pair_scorer(spark):
+    scores = [(user, item, by_remainder(user, item)) for user in range(14) for item in range(95)]
+    return PairScorer(frame(spark, f"{PAIRS}, score double", scores).where("score IS NOT NULL"))
+
+
+def item_scorer(spark):
+    scores = [(item, by_remainder(1, item)) for item in range(95)]
+    return ItemScorer(frame(spark, "item_id bigint, score double", scores))
+
+
+def plain_function(_):
+    formula = "nullif(user_id * item_id % 7, 3) + item_id % 2 * 1D AS score"
+    return lambda rows: rows.selectExpr("*", formula)
+
+
+@pytest.mark.parametrize("make", [vector_scorer, pair_scorer, item_scorer, plain_function])
+def test_any_scorer_goes_through_sampled_and_exact_auc(spark, any_limits, make):
+    def enumerated(user, negatives):
+        scores = [by_remainder(1 if make is item_scorer else user, item) for item in range(90)]
+        own = [scores[i] for u, i in rows.elements() if u == user and scores[i] is not None]
+        others = [scores[item] for item in negatives if scores[item] is not None]
+        return user, len(own), len(others), sum(ours > other for ours in own for other in others)
+
+    rows = Counter(map(tuple, np.random.default_rng(0).integers([12, 90], size=(400, 2)).tolist()))
+    positives, scorer = auc.count_positives(frame(spark, PAIRS, rows.elements())), make(spark)
+    unseen = {user: sorted({item for _, item in rows if not rows[user, item]}) for user in range(12)}
+    some = frame(spark, PAIRS, [(user, item) for user in unseen for item in unseen[user][::5]])
+
+    exact = rows_of(auc.exhaustive_auc(positives, scorer).drop("auc"))
+    sampled = rows_of(auc.sampled_auc(auc.Trials(positives, some, []), scorer).drop("auc"))
+
+    assert exact == [enumerated(user, items) for user, items in unseen.items()]
+    assert sampled == [enumerated(user, items[::5]) for user, items in unseen.items()]

@@ -1,4 +1,4 @@
-"""Both solvers minimise the same loss as a dense solver that takes the rows one by one."""
+"""Fits minimise the same loss as a dense solver that takes the rows one by one."""
 
 from collections import defaultdict
 from itertools import pairwise
@@ -11,7 +11,9 @@ from tacitrec.jobs.settings import MUSIC_MODEL, VIDEO_MODEL
 from tacitrec.operators import als, least_squares
 from tacitrec.operators.least_squares import AlsSettings, FeedbackMatrix
 from tacitrec.plans import artists_sql, preparation_sql, streams, training
-from tests import brute_force
+from tacitrec.runtime.limits import TASK_ROWS
+from tests import brute_force, support
+from tests.conftest import TINY_LIMITS
 from tests.support import INTERACTIONS, Stopped, factors, fetch, frame, stopping, vectors_of
 
 SETTINGS = AlsSettings(rank=3, iterations=2, reg_param=0.1, alpha=2.0)
@@ -56,23 +58,30 @@ def test_iterations_match_the_dense_solver(spark, any_limits):
         assert step.loss == pytest.approx(loss, rel=1e-10)
 
 
-@pytest.mark.parametrize(
-    ("first_user", "limits", "by_spark"),
-    [(0, None, True), (2**40, None, True), (2**40, "tiny_limits", False)],
-    ids=["ordinary", "wide ids", "wide ids and a hot pair"],
-)
-def test_a_fit_ends_with_the_best_user_vectors(spark, request, first_user, limits, by_spark):
-    if limits:
-        request.getfixturevalue(limits)
-    rows = [(first_user + user, item, strength) for user, item, strength in awkward_rows()]
-    training_set = als.TrainingSet(frame(spark, INTERACTIONS, [*rows, (None, 1, 1), (1, 77, None)]))
-
-    model = training_set.fit(SETTINGS)
-
-    assert training_set.uses_spark_estimator == by_spark
-    items = vectors_of(model.items)
-    assert items.keys() == {item for _, item, _ in rows}
-    best = brute_force.solve_side(rows, items, SETTINGS)
+def test_a_seed_gives_one_model_whatever_the_limits_and_tasks(spark):
+    rows = [(2**40 + user, item, strength) for user, item, strength in awkward_rows()]
+    interactions = frame(spark, INTERACTIONS, [*rows, (None, 1, 1), (1, 77, None)])
+    models, tasks = [], set()
+
+    for limits in {}, {TASK_ROWS.setting: 3000}, TINY_LIMITS:
+        with support.settings(spark, limits):
+            matrix = FeedbackMatrix.of(interactions.repartition(2 + len(models)))
+            model = als.fit_matrix(matrix, SETTINGS)
+        models.append((vectors_of(model.users), vectors_of(model.items)))
+        tasks.add(matrix.by_user.blocks)
+
+    (users, items), *others = models
+    assert len(tasks) == 3 and items.keys() == {item for _, item, _ in rows}
+    brute_force.assert_close(users, brute_force.solve_side(rows, items, SETTINGS), tolerance=1e-4)
+    for other_users, other_items in others:
+        brute_force.assert_close(other_users, users, tolerance=1e-6)
+        brute_force.assert_close(other_items, items, tolerance=1e-6)
+
+
+def test_sparks_estimator_can_be_asked_for_and_solves_the_same_equations(spark):
+    rows = awkward_rows()
+    model = als.fit_with_spark_estimator(frame(spark, INTERACTIONS, rows), SETTINGS, blocks=2)
+    best = brute_force.solve_side(rows, vectors_of(model.items), SETTINGS)
     brute_force.assert_close(vectors_of(model.users), best, tolerance=1e-4)
 
 
@@ -89,11 +98,17 @@ def test_a_fit_survives_fewer_ids_than_dimensions(spark, rows):
 
 
 def test_a_fit_survives_an_absurd_strength(spark):
-    rows = [*awkward_rows(), [2, 2, 1e25], [4, 5, -1e25]]
+    rows = [*awkward_rows(), [2, 2, 1e25], [4, 5, -1e25], [6, 7, 3e38]]
     model = als.fit(frame(spark, INTERACTIONS, rows), SETTINGS)
     assert np.isfinite(list(vectors_of(model.users).values())).all()
 
 
+@pytest.mark.parametrize("strength", [1e300, float("-inf"), float("nan")])
+def test_a_strength_beyond_single_precision_is_refused(spark, strength):
+    with pytest.raises(ValueError, match="'user_id': 2, 'item_id': 7"):
+        als.fit(frame(spark, INTERACTIONS, [(1, 1, 1), (2, 7, strength)]), SETTINGS)
+
+
 def test_settings_are_checked():
     with pytest.raises(ValueError, match="must be positive"):
         AlsSettings(reg_param=0)
