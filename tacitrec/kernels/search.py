@@ -27,6 +27,9 @@ from tacitrec.kernels.vectors import (
 # Far above the error of a dot product, relative to the product of the two lengths.
 RELATIVE_ERROR = 1e-12
 
+# The checkpoints of an approximate search: after this many candidates, and twice as many each time.
+FIRST_CHECKPOINT = 32
+
 # Strides through the candidates start short, as most queries stop early, and then double.
 _FIRST_STRIDE = 128
 _FIRST_SCORES = 1 << 17
@@ -38,11 +41,12 @@ class Precision(NamedTuple):
 
     Attributes:
         decimals: If set, scores that are equal to this many decimals tie.
-        inexact_share: The share of queries whose lists may miss some of their best candidates.
+        alignment: The highest cosine expected of candidates not yet seen. Below 1, a query ends at
+            the first checkpoint where none that is aligned so well could still enter its list.
     """
 
     decimals: int | None = None
-    inexact_share: float = 0.0
+    alignment: float = 1.0
 
     @property
     def tolerance(self) -> float:
@@ -65,12 +69,16 @@ class _Chunk(NamedTuple):
 
 
 class _Scan(NamedTuple):
-    """Block ``rows`` in the order in which they are scanned, with their vectors and lengths."""
+    """Block ``rows`` in the order in which they are scanned, with their vectors and lengths.
+
+    ``checkpoints`` gives the length that no later vector exceeds, by its place in the scan.
+    """
 
     rows: np.ndarray
     matrix: np.ndarray
     lengths: np.ndarray
     place_of_row: np.ndarray
+    checkpoints: dict[int, float]
 
     def places(self, pairs: _Pairs) -> _Pairs:
         """Replace block rows by their ascending places in the scan, -1 if they have none."""
@@ -84,20 +92,25 @@ class Candidates:
 
     def __init__(self, block: Vectors) -> None:
         self.block = block
-        self._lengths = np.linalg.norm(block.matrix, axis=1)
-        self._all = self._scan(np.argsort(-self._lengths, kind="stable"))
+        self._lengths = np.sqrt(sum(block.matrix.T**2, np.zeros(len(block.ids))))
+        self._longest_first = np.argsort(-self._lengths, kind="stable")
+        self._all = self._scan(np.arange(len(block.ids)))
         differs = np.diff(self._all.matrix, axis=0, prepend=np.nan).any(axis=1)
         self._earlier_copies = _count_within_runs(differs)
 
     def within(self, reach: int, all_tie: bool) -> _Scan:
         """Leave out each vector that ties with ``reach`` lower ids, as it can be on no list."""
         kept = (self._all.rows if all_tie else self._earlier_copies) < reach
-        return self._all if kept.all() else self._scan(self._all.rows[kept])
+        return self._all if kept.all() else self._scan(np.flatnonzero(kept))
 
-    def _scan(self, rows: np.ndarray) -> _Scan:
+    def _scan(self, places: np.ndarray) -> _Scan:
+        rows, checkpoints, place = self._longest_first[places], {}, FIRST_CHECKPOINT
+        while place < len(self._lengths):
+            checkpoints[int(places.searchsorted(place))] = self._lengths[self._longest_first[place]]
+            place *= 2
         place_of_row = np.full(len(self.block.ids), -1)
         place_of_row[rows] = np.arange(len(rows))
-        return _Scan(rows, self.block.matrix[rows], self._lengths[rows], place_of_row)
+        return _Scan(rows, self.block.matrix[rows], self._lengths[rows], place_of_row, checkpoints)
 
 
 def best_matches(
@@ -146,9 +159,11 @@ def _shortlist(chunk: _Chunk, scan: _Scan, precision: Precision) -> _Pairs:
     margins = lengths * scan.lengths[0] * RELATIVE_ERROR + precision.tolerance
     bars = np.maximum(chunk.floors - margins, np.finfo(np.float64).min)
     best = np.full((len(queries), depth), -np.inf)
+    checkpoints = scan.checkpoints if precision.alignment < 1 else {}
     active, start, found = np.arange(len(queries)), 0, []
     while len(active):
         stop = start + max(_FIRST_STRIDE + 2 * depth, min(start, _SCORES_AT_ONCE // len(active)))
+        stop = next((place for place in checkpoints if start < place < stop), stop)
         scores = queries[active] @ scan.matrix[start:stop].T
         _bar(scores, barred, active, start)
         if start == 0 and scores.shape[1] > depth:
@@ -162,9 +177,8 @@ def _shortlist(chunk: _Chunk, scan: _Scan, precision: Precision) -> _Pairs:
         start = stop
         if start >= len(scan.rows):
             break
-        active = active[lengths[active] * scan.lengths[start] >= bars[active]]
-        if len(active) <= precision.inexact_share * len(queries):
-            active = active[np.isinf(best[active, 0])]
+        reach = min(scan.lengths[start], precision.alignment * checkpoints.get(start, np.inf))
+        active = active[lengths[active] * reach >= bars[active]]
     query, place, score = map(np.concatenate, zip(*found))
     kept = score >= bars[query]
     return _Pairs(query[kept], scan.rows[place[kept]])

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tacitrec.functions.lists import collect_in_order, or_empty
 from tacitrec.kernels.search import Precision
-from tacitrec.operators.factors import FactorModel, Factors, popularity_model
+from tacitrec.operators.factors import FactorModel, popularity_model
 from tacitrec.operators.interactions import PAIR, audiences, distinct_pairs, of_users, pairs
 from tacitrec.operators.joins import never_broadcast
-from tacitrec.operators.scoring import score
 from tacitrec.operators.search import top_matches
 
 
@@ -20,7 +19,7 @@ def recommend(
     *,
     users: DataFrame | None = None,
     excluding: DataFrame | None = None,
-    inexact_share: float = 0.0,
+    alignment: float = 1.0,
 ) -> DataFrame:
     """List each user's best items as ``(user_id, position, item_id, score)``.
 
@@ -29,8 +28,9 @@ def recommend(
         how_many: The length of a list; it is shorter only if the candidates run out.
         users: Limits the result to these ``user_id`` values. Those without a vector get no rows.
         excluding: User-item pairs, such as a history, that are removed before the cut.
-        inexact_share: Up to this share of the users, those whose search takes longest, may get a
-            list that misses some of their best items. Listed scores are always true.
+        alignment: Below 1, a user's search ends early, once no item whose cosine with them is at most
+            this could enter their list. Listed scores are always true, and a list depends only on
+            its user and the items.
     """
     queries = of_users(model.users.named("user_id"), users).toDF("query_id", "features")
     if excluding is not None:
@@ -39,27 +39,12 @@ def recommend(
         queries.withColumn("how_many", F.lit(how_many)),
         model.items,
         excluded=excluding,
-        precision=Precision(inexact_share=inexact_share),
+        precision=Precision(alignment=alignment),
+        query_count=model.users.size,
     )
     return matches.toDF("user_id", "position", "item_id", "score")
 
 
-def candidates(model: FactorModel, user_id: int) -> DataFrame:
-    """Pair one user with every item of the model, consumed or not."""
-    user = F.lit(user_id).cast("bigint").alias("user_id")
-    return model.items.named("item_id").select(user, "item_id")
-
-
-def recommend_for_user(model: FactorModel, user_id: int, how_many: int) -> DataFrame:
-    """Give one user's best ``(item_id, score)``, best first; nothing if they have no vector.
-
-    For a single user, scoring the items where they lie is cheaper than preparing a search.
-    """
-    own = Factors(model.users.table.where(F.col("id") == user_id), model.rank, size=1)
-    scored = score(candidates(model, user_id), FactorModel(own, model.items))
-    return scored.drop("user_id").orderBy(F.desc("score"), "item_id").limit(how_many)
-
-
 def best_users(model: FactorModel, how_many: int) -> DataFrame:
     """List each item's most interested users as ``(item_id, position, user_id, score)``."""
     mirrored = FactorModel(users=model.items, items=model.users)

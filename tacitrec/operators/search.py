@@ -11,13 +11,20 @@ from pyspark.sql import functions as F
 
 from tacitrec.functions.lists import or_empty
 from tacitrec.functions.vectors import length_of
-from tacitrec.kernels.search import RELATIVE_ERROR, Candidates, Precision, best_matches
+from tacitrec.kernels.search import (
+    FIRST_CHECKPOINT,
+    RELATIVE_ERROR,
+    Candidates,
+    Precision,
+    best_matches,
+)
 from tacitrec.kernels.vectors import ArrowRows, Vectors
 from tacitrec.operators.blocks import map_visits, map_with_broadcast
 from tacitrec.operators.factors import Factors
 from tacitrec.operators.indexing import index_by
 from tacitrec.operators.joins import join_skewed, never_broadcast
-from tacitrec.runtime.parallel import task_count
+from tacitrec.runtime.limits import TASK_ROWS
+from tacitrec.runtime.parallel import shuffle_width, task_count
 from tacitrec.runtime.scratch import materialize
 
 EXACT = Precision()
@@ -31,6 +38,7 @@ def top_matches(
     *,
     excluded: DataFrame | None = None,
     precision: Precision = EXACT,
+    query_count: int | None = None,
 ) -> DataFrame:
     """List each query's best candidates, ties to the lower id.
 
@@ -43,6 +51,8 @@ def top_matches(
         candidates: The vectors to choose from.
         excluded: ``(query_id, id)`` pairs that are removed before the cut. They may repeat.
         precision: How closely the lists follow the scores.
+        query_count: A bound on the queries, to size the tasks by. Without one, there are as many
+            tasks as for any shuffle.
 
     Returns:
         ``(query_id, position, id, score)``.
@@ -51,8 +61,10 @@ def top_matches(
         return _search_longest_first(materialize(queries), candidates, excluded, precision)
     members = candidates.table.withColumn("block", F.lit(0))
     visits = _kernel_rows(queries.withColumn("block", F.lit(0)), members, excluded)
+    spark = queries.sparkSession
+    tasks = task_count(spark, query_count, TASK_ROWS.of(spark)) if query_count else shuffle_width(spark)
     # By the plain id, Spark would reuse a join's partitions, which it merges by their few bytes.
-    spread = visits.repartition(task_count(queries.sparkSession), F.xxhash64("query_id"))
+    spread = visits.repartition(tasks, F.xxhash64("query_id"))
     kernel = partial(best_matches, precision=precision)
     return map_with_broadcast(spread, candidates, kernel, _MATCHES, prepare=Candidates)
 
@@ -103,7 +115,8 @@ def _merge_matches(
 def _search_longest_first(
     queries: DataFrame, candidates: Factors, excluded: DataFrame | None, precision: Precision
 ) -> DataFrame:
-    rank, block_size = candidates.rank, candidates.block_size
+    # With a power of two, the checkpoints of an approximate search fall between blocks.
+    rank, block_size = candidates.rank, 2 ** (candidates.block_size.bit_length() - 1)
     length = length_of("features", rank)
     ordered = index_by(candidates.table.withColumn("length", length), F.desc("length"), "id").rows
     members = ordered.withColumn("block", F.floor(F.col("idx") / block_size))
@@ -111,16 +124,27 @@ def _search_longest_first(
         excluded = materialize(excluded.distinct())
 
     head = Factors(members.where(F.col("block") == 0).select("id", "features"), rank, block_size)
-    first = materialize(top_matches(queries, head, excluded=excluded, precision=precision))
-
-    tail = members.where(F.col("block") > 0)
-    longest = [row[1] for row in tail.groupBy("block").max("length").collect()]
-    reaching = with_floors(queries, first).withColumn("length", length)
-    reaching = reaching.withColumn("reach", _blocks_within_reach(longest, precision))
-    reaching = materialize(reaching.where(F.col("reach") > 0))
-    visits = reaching.withColumn("block", F.explode(F.sequence(F.lit(1).cast("bigint"), "reach")))
-    rest = search_blocks(visits, tail, excluded=excluded, precision=Precision(precision.decimals))
-    return _merge_matches(queries, first, rest, precision)
+    matches = top_matches(queries, head, excluded=excluded, precision=precision)
+
+    longest = [row[1] for row in sorted(members.groupBy("block").max("length").collect())]
+    first, exactly = 1, Precision(precision.decimals)
+    while first < len(longest):
+        end = 2 * first if precision.alignment < 1 else len(longest)
+        matches = materialize(matches)
+        reaching = with_floors(queries, matches).withColumn("length", length)
+        if first * block_size >= FIRST_CHECKPOINT:
+            expected = [precision.alignment * longest[first]]
+            reaching = reaching.where(_blocks_within_reach(expected, precision) > 0)
+        reaching = reaching.withColumn("reach", _blocks_within_reach(longest[first:end], precision))
+        reaching = materialize(reaching.where(F.col("reach") > 0))
+        if reaching.isEmpty():
+            break
+        blocks = F.sequence(F.lit(first).cast("bigint"), F.col("reach") + first - 1)
+        visits = reaching.withColumn("block", F.explode(blocks))
+        stretch = members.where(F.col("idx").between(first * block_size, end * block_size - 1))
+        found = search_blocks(visits, stretch, excluded=excluded, precision=exactly)
+        matches, first = _merge_matches(queries, matches, found, precision), end
+    return matches
 
 
 def _blocks_within_reach(longest: list[float], precision: Precision) -> Column:

@@ -19,18 +19,23 @@ from tacitrec.operators.factors import Factors
 from tacitrec.operators.joins import never_broadcast
 from tacitrec.operators.search import search_blocks, top_matches, with_floors
 from tacitrec.operators.windows import top_per_group
+from tacitrec.runtime.parallel import concurrently
 from tacitrec.runtime.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 # Cosines that agree to this many decimals tie, as those of parallel vectors should.
 _TIE_DECIMALS = 9
-_TRIAL_QUERIES = 500
+# Cells hold at least this many lists on average, and more with the root of the number of vectors.
+_LISTS_PER_CELL = 5
 
 
 def exact_neighbours(factors: Factors, how_many: int) -> DataFrame:
     """List each vector's closest others, ties to the lower id."""
-    return _search_all(factors.directions().materialized(), how_many)
+    directions = factors.directions().materialized()
+    queries, precision = _queries(directions, how_many + 1), Precision(decimals=_TIE_DECIMALS)
+    matches = top_matches(queries, directions, precision=precision, query_count=directions.size)
+    return _without_self(matches, ["position"], how_many)
 
 
 def approximate_neighbours(
@@ -39,8 +44,7 @@ def approximate_neighbours(
     *,
     recall: float = 0.9,
     seed: int = DEFAULT_SEED,
-    exact_up_to: int = 100_000,
-    min_cell_size: int = 1_000,
+    trial_size: int = 500,
 ) -> DataFrame:
     """List close others for each vector, of which about ``recall`` are among its true closest.
 
@@ -53,52 +57,45 @@ def approximate_neighbours(
         how_many: The length of a list.
         recall: The share of true neighbours to aim for.
         seed: Chooses the pivots and the sample.
-        exact_up_to: Up to this many vectors an exact search costs less than making cells.
-        min_cell_size: The mean size of a cell, until it grows with the root of the table's size.
+        trial_size: The vectors in that sample. More measure the recall more closely.
     """
-    directions = factors.directions().materialized()
-    if directions.size <= exact_up_to:
-        return _search_all(directions, how_many)
-
-    depth = how_many + 1
+    directions, depth = factors.directions().materialized(), how_many + 1
     candidates = _with_few_copies(directions, depth)
-    cell_size = max(min_cell_size, 20 * depth, math.isqrt(candidates.size // 8))
-    pivots = _sample(candidates, candidates.size // cell_size, "pivot", seed)
-    if pivots.size < 2:
-        matches = top_matches(_queries(directions, depth), candidates)
-    else:
+    cell_size = max(_LISTS_PER_CELL * depth, math.isqrt(candidates.size // 8))
+    pivots = _sample(candidates, math.ceil(candidates.size / cell_size), "pivot", seed)
+
+    def fill_cells() -> DataFrame:
         homes = _closest_cells(candidates, pivots, 1).drop("probe").toDF("id", "block")
-        members = materialize(homes.join(candidates.table, "id"))
-        trial = _sample(candidates, _TRIAL_QUERIES, "trial", seed)
-        true_matches = top_matches(_queries(trial, depth), candidates)
-        cell_order = _closest_cells(trial, pivots, pivots.size)
-        probes = _probes_needed(true_matches, cell_order, members, recall)
-        log.info("probing %d of %d cells for a recall of %s", probes, pivots.size, recall)
-        visits = materialize(_closest_cells(directions, pivots, probes))
-        matches = _search_cells(_queries(directions, depth), visits, members, candidates)
-    return _without_self(matches, [F.desc("score"), "id"], how_many)
+        return materialize(homes.join(candidates.table, "id"))
 
+    def plan_visits() -> DataFrame:
+        trial = _sample(candidates, trial_size, "trial", seed)
+        probes = _probes_needed(trial, candidates, pivots, depth, recall)
+        log.info("probing %d of %d cells for a recall of %s", probes, pivots.size, recall)
+        return materialize(_closest_cells(directions, pivots, probes))
 
-def _search_all(directions: Factors, how_many: int) -> DataFrame:
-    queries, precision = _queries(directions, how_many + 1), Precision(decimals=_TIE_DECIMALS)
-    matches = top_matches(queries, directions, precision=precision)
-    return _without_self(matches, ["position"], how_many)
+    members, visits = concurrently(directions.table.sparkSession, fill_cells, plan_visits)
+    matches = _search_cells(_queries(directions, depth), visits, members, candidates)
+    return _without_self(matches, [F.desc("score"), "id"], how_many)
 
 
 def _with_few_copies(factors: Factors, how_many: int) -> Factors:
     """Keep only as many equal vectors as a list has room for, so that they can't flood a cell."""
-    hashed = factors.table.withColumn("hash", F.xxhash64("features"))
-    kept = top_per_group(hashed, ["hash"], ["id"], how_many)
+    kept = top_per_group(factors.table, ["features"], ["id"], how_many)
     return Factors(kept.select("id", "features"), factors.rank).materialized()
 
 
 def _probes_needed(
-    true_matches: DataFrame, cell_order: DataFrame, members: DataFrame, recall: float
+    trial: Factors, candidates: Factors, pivots: Factors, depth: int, recall: float
 ) -> int:
     """Find how many of a query's closest cells hold the share ``recall`` of its true matches."""
-    placed = true_matches.where(F.col("id") != F.col("query_id")).join(members, "id")
-    probed = placed.join(cell_order, ["query_id", "block"])
-    return probed.agg(F.percentile_approx("probe", recall)).first()[0]
+    matches = top_matches(_queries(trial, depth), candidates).where("id != query_id")
+    matches = materialize(matches.join(candidates.table, "id"))
+    matched = Factors(matches.select("id", "features").distinct(), candidates.rank)
+    homes = _closest_cells(matched, pivots, 1).drop("probe").toDF("id", "block")
+    cell_order = _closest_cells(trial, pivots, pivots.size)
+    probed = matches.join(homes, "id").join(cell_order, ["query_id", "block"])
+    return math.ceil(probed.agg(F.percentile("probe", recall)).first()[0] or 1)
 
 
 def _search_cells(
@@ -113,7 +110,7 @@ def _search_cells(
     # The few whose home cell can't even fill a list are searched exactly, so every list is full.
     lonely = queries.where(~filled)
     found = home.join(lonely, "query_id", "left_anti").unionByName(nearby)
-    return found.unionByName(top_matches(lonely, candidates))
+    return found if lonely.isEmpty() else found.unionByName(top_matches(lonely, candidates))
 
 
 def _without_self(matches: DataFrame, order: Sequence[Column | str], how_many: int) -> DataFrame:
@@ -131,6 +128,6 @@ def _closest_cells(factors: Factors, pivots: Factors, probes: int) -> DataFrame:
     return never_broadcast(matches.drop("score").toDF("query_id", "probe", "block"))
 
 
-def _sample(factors: Factors, about: int, purpose: str, seed: int) -> Factors:
-    chosen = factors.table.where(uniform(purpose, seed, "id") < about / factors.size)
-    return Factors(chosen, factors.rank).materialized()
+def _sample(factors: Factors, size: int, purpose: str, seed: int) -> Factors:
+    chosen = factors.table.orderBy(uniform(purpose, seed, "id"), "id").limit(size)
+    return Factors(chosen, factors.rank, min(size, factors.size)).materialized()

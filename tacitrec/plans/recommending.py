@@ -32,7 +32,7 @@ def score_pairs_keep_cold(spark: SparkSession, data_dir: str) -> DataFrame:
 def scores_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each viewer's scorable videos into lists, with their scores and report counts."""
     data = Dataset(spark, data_dir)
-    scorer = scoring.scorer_of(data.model())
+    scorer = scoring.VectorScorer(data.model())
     return as_videos(scoring.scores_by_user(data.views(), scorer, page_size=100))
 
 
@@ -50,9 +50,9 @@ def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List nearly the ten best videos of every viewer: at least 96% of the lists are exact."""
+    """List nearly the ten best videos of every viewer: each search ends once more hits are unlikely."""
     model = Dataset(spark, data_dir).model()
-    return as_videos(recommend.recommend(model, LIST_LENGTH, inexact_share=0.04))
+    return as_videos(recommend.recommend(model, LIST_LENGTH, alignment=0.85))
 
 
 def recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:

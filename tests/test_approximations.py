@@ -1,6 +1,7 @@
 """Estimates stay within their stated distance of the exact answer."""
 
 import bisect
+import os
 from collections import defaultdict
 
 import numpy as np
@@ -8,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tacitrec.operators import profiles, similarity
+from tacitrec.operators.factors import Factors
+from tacitrec.operators.search import search_blocks
 from tacitrec.plans import (
     artists,
     artists_sql,
@@ -17,7 +20,7 @@ from tacitrec.plans import (
     recommending_sql,
     related,
 )
-from tests.support import factors, fetch, rows_of
+from tests.support import factors, fetch, rows_of, settings
 
 
 def neighbour_recall(result, vectors, how_many):
@@ -50,14 +53,30 @@ def test_cells_find_most_true_neighbours(spark, shape):
         matrix[::3], matrix[1::100] = matrix[0], 0
     vectors = dict(enumerate(matrix))
 
-    found = similarity.approximate_neighbours(
-        factors(spark, vectors), 5, recall=0.9, exact_up_to=0, min_cell_size=100
-    )
+    found = similarity.approximate_neighbours(factors(spark, vectors), 5, recall=0.9)
 
     assert neighbour_recall(found, vectors, 5) >= 0.85
 
 
-def test_few_viewers_are_searched_exactly(spark, odd_data):
+def test_similar_viewers_come_from_few_pairs_under_any_partitioning(spark, monkeypatch):
+    def counting(visits, members):
+        pairs.append(visits.select("block").join(members, "block").count())
+        return search_blocks(visits, members)
+
+    data_dir, pairs = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), []
+    vectors = {user: np.array(vector) for user, vector in fetch(data_dir, "FROM user_factors")}
+    with settings(spark, {"spark.sql.shuffle.partitions": 7}):
+        dealt = Factors(factors(spark, vectors).table.repartition(5))
+        first = rows_of(similarity.approximate_neighbours(dealt, 10))
+    monkeypatch.setattr(similarity, "search_blocks", counting)
+
+    found = related.approx_similar_users(spark, data_dir)
+
+    assert rows_of(found) == first and neighbour_recall(found, vectors, 10) >= 0.85
+    assert sum(pairs) < 0.5 * len(vectors) ** 2
+
+
+def test_viewers_that_fill_a_single_cell_get_exact_lists(spark, odd_data):
     vectors = {user: np.array(vector) for user, vector in fetch(odd_data, "FROM user_factors")}
     assert neighbour_recall(related.approx_similar_users(spark, odd_data), vectors, 10) == 1
 

@@ -44,7 +44,7 @@ def test_scoring_a_pair_gives_the_same_bits_as_searching_for_it(spark, rank):
 
 def test_a_repeated_pair_weighs_as_often_as_it_occurs(spark, small_model):
     actual = [(1, 10, 2), (1, 10, 3), (2, 11, 2), (2, 11, None), (99, 10, 7)]
-    scorer = scoring.scorer_of(small_model)
+    scorer = scoring.VectorScorer(small_model)
 
     errors = scoring.squared_errors(frame(spark, INTERACTIONS, actual), scorer)
 
@@ -64,15 +64,14 @@ def test_seen_items_are_marked_after_the_cut_but_excluded_before_it(spark, small
 
 
 def test_one_users_list_is_cut_from_all_items_of_the_model(small_model):
-    assert rows_of(recommend.candidates(small_model, 2)) == [(2, item) for item in ITEMS]
-    assert recommend.recommend_for_user(small_model, 2, 2).collect() == [(11, 1.0), (12, 0.5)]
-    assert recommend.recommend_for_user(small_model, 99, 2).isEmpty()
+    lists = recommend.recommend(small_model, 2, users=user_table(small_model.spark, [2, 99]))
+    assert rows_of(lists) == [(2, 1, 11, 1.0), (2, 2, 12, 0.5)]
 
 
 def test_a_users_scores_are_grouped_in_pages(spark, small_model):
     rows = frame(spark, PAIRS, [(1, 13), (1, 12), (1, 10), (1, 10), (1, 9)])
 
-    pages = scoring.scores_by_user(rows, scoring.scorer_of(small_model), page_size=2)
+    pages = scoring.scores_by_user(rows, scoring.VectorScorer(small_model), page_size=2)
 
     assert rows_of(pages) == [(1, 1, [10, 12], [1.0, 0.25], [2, 1]), (1, 2, [13], [-0.75], [1])]
 

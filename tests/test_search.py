@@ -1,16 +1,20 @@
 """The pruned search lists exactly what scoring every pair would."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tacitrec.kernels import search
 from tacitrec.kernels.search import Candidates, Precision, best_matches
 from tacitrec.kernels.vectors import Vectors
+from tacitrec.operators.recommend import recommend
 from tacitrec.operators.search import top_matches
 from tests import brute_force
-from tests.support import factors, frame, rows_of
+from tests.support import factors, fetch, frame, model, rows_of
 
 
 def awkward_vectors(generator, count, rank):
@@ -55,21 +59,36 @@ def test_one_block_matches_brute_force(seed, count, rank):
     ]
 
 
-@pytest.mark.parametrize("spread_of_lengths", [0.0, 0.3])
-def test_an_inexact_search_keeps_its_share_of_exact_lists(spread_of_lengths):
+def test_an_approximate_search_scores_fewer_pairs(sample_data, monkeypatch):
+    users, videos = (fetch(sample_data, f"FROM {side}_factors ORDER BY 1") for side in ("user", "video"))
+    queries = np.array([vector for _, vector in users])
+    block, scored = Vectors(*map(np.array, zip(*videos))), Counter()
+    monkeypatch.setattr(search, "_bar", lambda scores, *_: scored.update({alignment: scores.size}))
+
+    for alignment in 1, 0.85:
+        search_block(queries, [10] * len(users), [[]] * len(users), block, Precision(None, alignment))
+
+    assert scored[0.85] < 0.6 * scored[1] < 0.2 * len(users) * len(videos)
+
+
+def test_an_approximate_list_depends_only_on_its_own_query(spark, any_limits):
+    def stopping_early(query):
+        for seen in 32, 64, 128:
+            found = brute_force.top(query, {key: items[key] for key in longest_first[:seen]}, 3)
+            if 0.3 * np.linalg.norm(query) * np.linalg.norm(items[longest_first[seen]]) < found[2][2]:
+                return found
+        return brute_force.top(query, items, 3)
+
     generator = np.random.default_rng(3)
-    matrix = generator.normal(size=(3000, 8))
-    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    block = Vectors(np.arange(3000), matrix * generator.lognormal(0, spread_of_lengths, (3000, 1)))
-    queries = generator.normal(size=(500, 8))
-
-    exact, inexact = (
-        search_block(queries, [10] * 500, [None] * 500, block, Precision(inexact_share=share))
-        for share in (0, 0.1)
-    )
+    items = dict(enumerate(generator.normal(size=(200, 15))))
+    items |= dict.fromkeys(range(200, 220), 1.5 * items[0])
+    users = dict(enumerate([*generator.normal(size=(40, 15)), np.zeros(15)]))
+    longest_first = sorted(items, key=lambda key: -np.linalg.norm(items[key]))
+
+    lists = rows_of(recommend(model(spark, users, items), 3, alignment=0.3))
 
-    assert len(inexact) == len(exact)
-    assert len({match[0] for match in set(exact) - set(inexact)}) <= 50
+    assert lists == [(user, *match) for user in users for match in stopping_early(users[user])]
+    assert lists != [(user, *m) for user in users for m in brute_force.top(users[user], items, 3)]
 
 
 def test_the_search_over_a_table_matches_brute_force(spark, any_limits):
