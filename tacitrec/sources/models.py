@@ -3,42 +3,55 @@
 from __future__ import annotations
 
 import json
+from functools import partial
 
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tacitrec.operators.als import from_spark_model
 from tacitrec.operators.factors import FactorModel, Factors
 from tacitrec.runtime import files
 from tacitrec.runtime.parallel import concurrently
+from tacitrec.runtime.scratch import scratch_scope
 from tacitrec.sources.tables import publish
 
-_USERS, _ITEMS, _MANIFEST = "user_factors", "item_factors", "model.json"
+_MANIFEST = "model.json"
+_TABLES = ("user_factors", "item_factors")
+# What Spark's own ``ALSModel`` saves.
+_SPARK_TABLES, _SPARK_METADATA = ("userFactors", "itemFactors"), "metadata"
 
 
 def save_model(model: FactorModel, folder: str, *, overwrite: bool = False) -> FactorModel:
     """Save ``model`` and return it as stored in ``folder``.
 
-    The manifest is emptied first and filled last, so a save that is stopped half-way can't be
-    loaded as a mixture of two models.
+    The folder isn't touched until the whole model has been computed and found finite. Then the
+    manifest is emptied first and filled last, so a save that is stopped while it copies can't be
+    loaded as a mixture of two models. Overwriting replaces every part of the earlier model, also of
+    one in Spark's format, and leaves other files alone.
 
     Raises:
-        FileExistsError: If the folder exists and ``overwrite`` is false. It isn't touched then.
+        FileExistsError: If the folder exists and ``overwrite`` is false.
     """
-    spark = model.spark
+    spark, manifest = model.spark, files.join(folder, _MANIFEST)
     if not overwrite:
         require_unused(spark, folder)
-    elif files.exists(spark, folder):
-        # The new model may still be reading the one that it replaces.
-        model = model.materialized()
-    manifest = files.join(folder, _MANIFEST)
-    files.write_text(spark, manifest, "")
-    users, items = concurrently(
-        spark,
-        lambda: publish(model.users.table, files.join(folder, _USERS)),
-        lambda: publish(model.items.table, files.join(folder, _ITEMS)),
-    )
-    files.write_text(spark, manifest, json.dumps({"rank": model.rank}))
+    earlier = set(files.names_in(spark, folder))
+    layouts = [names for names in (_TABLES, _SPARK_TABLES) if earlier & set(names)] or [_TABLES]
+    description = json.dumps({"rank": model.rank, "tables": layouts[0]})
+    with scratch_scope(spark):
+        checked = FactorModel(_finite(model.users), _finite(model.items)).materialized()
+        copies = [
+            partial(publish, side.table, files.join(folder, name), is_stored=True)
+            for names in layouts
+            for side, name in zip((checked.users, checked.items), names)
+        ]
+        files.write_text(spark, manifest, "")
+        if _SPARK_TABLES in layouts:
+            line = spark.range(0, 1, numPartitions=1).select(F.lit(description))
+            line.write.mode("overwrite").text(files.join(folder, _SPARK_METADATA))
+        users, items, *_ = concurrently(spark, *copies)
+    files.write_text(spark, manifest, description)
     return FactorModel(model.users.read_from(users), model.items.read_from(items))
 
 
@@ -50,21 +63,14 @@ def load_model(spark: SparkSession, folder: str) -> FactorModel:
     """
     if not is_saved(spark, folder):
         raise FileNotFoundError(f"no completely saved model in {folder}")
-    rank = json.loads(files.read_text(spark, files.join(folder, _MANIFEST)))["rank"]
-    return FactorModel(
-        Factors(spark.read.parquet(files.join(folder, _USERS)), rank),
-        Factors(spark.read.parquet(files.join(folder, _ITEMS)), rank),
-    )
+    manifest = json.loads(files.read_text(spark, files.join(folder, _MANIFEST)))
+    paths = (files.join(folder, name) for name in manifest.get("tables", _TABLES))
+    return FactorModel(*(Factors(spark.read.parquet(path), manifest["rank"]) for path in paths))
 
 
 def load_als_model(folder: str) -> FactorModel:
     """Load a model that was saved by Spark's own ``ALSModel``, with the active session."""
-    saved = ALSModel.load(folder)
-    users, items = (
-        Factors(table.withColumn("id", F.col("id").cast("bigint")), saved.rank)
-        for table in (saved.userFactors, saved.itemFactors)
-    )
-    return FactorModel(users, items)
+    return from_spark_model(ALSModel.load(folder))
 
 
 def is_saved(spark: SparkSession, folder: str) -> bool:
@@ -77,3 +83,11 @@ def require_unused(spark: SparkSession, folder: str) -> None:
     """Raise ``FileExistsError`` if a plain save into ``folder`` would fail."""
     if files.exists(spark, folder):
         raise FileExistsError(f"the model folder {folder} exists already")
+
+
+def _finite(side: Factors) -> Factors:
+    """Make reading ``side`` fail at a vector with an infinite element, or NaN, which sorts above."""
+    largest = F.greatest(F.array_max("features"), -F.array_min("features"))
+    refusal = F.raise_error(F.format_string("the vector of id %d is not finite", "id"))
+    features = F.when(largest < float("inf"), F.col("features")).otherwise(refusal)
+    return side.read_from(side.table.withColumn("features", features))

@@ -1,6 +1,7 @@
 """Saving and loading models."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.ml.recommendation import ALS
 
 from tacitrec.operators.factors import FactorModel
@@ -19,6 +20,15 @@ def folder(spark, tmp_path):
     return tmp_path / "model"
 
 
+@pytest.fixture
+def sparks_model(spark, tmp_path):
+    rows = frame(spark, INTERACTIONS, [(1, 10, 2), (1, 11, 1), (2, 11, 3)])
+    columns = {"userCol": "user_id", "itemCol": "item_id", "ratingCol": "strength"}
+    fitted = ALS(rank=2, maxIter=1, implicitPrefs=True, **columns).setNumBlocks(1).fit(rows)
+    fitted.save(f"{tmp_path}/als")
+    return fitted
+
+
 def loaded(spark, folder):
     stored = models.load_model(spark, str(folder))
     return dict(rows_of(stored.users.table)), dict(rows_of(stored.items.table)), stored.rank
@@ -59,17 +69,32 @@ def test_a_half_replaced_model_cannot_be_loaded(spark, folder):
         models.load_model(spark, str(folder))
 
 
-def test_a_model_saved_by_sparks_estimator_scores_as_it_does_there(spark, tmp_path):
+@pytest.mark.parametrize("value", [float("nan"), float("inf"), float("-inf")])
+def test_a_model_that_is_not_finite_leaves_the_earlier_one(spark, folder, value):
+    before = contents(folder)
+    with pytest.raises(SparkRuntimeException, match="id 2 is not finite"):
+        broken = model(spark, {1: [1.0, 1.0]}, {2: [0.0, value]})
+        models.save_model(broken, str(folder), overwrite=True)
+    assert contents(folder) == before
+
+
+def test_a_model_saved_by_sparks_estimator_scores_as_it_does_there(spark, tmp_path, sparks_model):
     rows = frame(spark, INTERACTIONS, [(1, 10, 2), (1, 11, 1), (2, 11, 3)])
-    columns = {"userCol": "user_id", "itemCol": "item_id", "ratingCol": "strength"}
-    fitted = ALS(rank=2, maxIter=1, implicitPrefs=True, **columns).setNumBlocks(1).fit(rows)
-    fitted.save(str(tmp_path / "als"))
 
-    scored = score(fitted.transform(rows), models.load_als_model(str(tmp_path / "als"))).collect()
+    scored = score(sparks_model.transform(rows), models.load_als_model(f"{tmp_path}/als")).collect()
 
     assert [row.score - row.prediction for row in scored] == pytest.approx([0] * 3, abs=1e-6)
 
 
+def test_overwriting_leaves_nothing_of_a_model_in_sparks_format(spark, tmp_path, sparks_model):
+    before = {data for path, data in contents(tmp_path).items() if path.name.startswith("part")}
+
+    models.save_model(model(spark, USERS, ITEMS), f"{tmp_path}/als", overwrite=True)
+
+    assert loaded(spark, tmp_path / "als") == (USERS, ITEMS, 2)
+    assert len(before) >= 3 and before.isdisjoint(contents(tmp_path).values())
+
+
 def test_solving_the_viewers_anew_keeps_the_saved_videos(spark, odd_data):
     summary = training.model_overwrite(spark, odd_data)
 
