@@ -38,40 +38,46 @@ def first_views(views: DataFrame) -> DataFrame:
 def answer_unseen(requests: DataFrame, model: FactorModel, history: DataFrame) -> DataFrame:
     """Answer unique requests with the best items that the user hadn't watched by then.
 
-    ``history`` is the result of :func:`first_views`. A user's requests of one day and length share
-    a single search, so a busy user's history isn't repeated for each request. It leaves out what
-    was watched before the first of them, and goes deeper by what was watched before the last.
+    ``history`` is the result of :func:`first_views`, and is read once. All requests of a user share
+    one search. It leaves out what was watched before the first of them, and goes deeper by what was
+    watched before the last.
     """
-    group = ["user_id", "how_many", "day"]
-    wanted = _wanted(requests).withColumn("day", F.to_date("requested_at"))
+    wanted = _wanted(requests)
     searches = materialize(
-        wanted.groupBy(*group).agg(
-            F.min("request_id").alias("query_id"),
+        wanted.groupBy("user_id").agg(
+            F.max("how_many").alias("how_many"),
             F.min("requested_at").alias("earliest"),
             F.max("requested_at").alias("latest"),
         )
     )
-    watched = join_skewed(history, searches, "user_id")
-    watched = watched.where(F.col("first_viewed_at") < F.col("latest"))
-    before_all = F.col("first_viewed_at") < F.col("earliest")
-    meanwhile = materialize(
-        watched.where(~before_all).select("query_id", "item_id", "first_viewed_at")
+    viewed_at = F.col("first_viewed_at")
+    watched = materialize(
+        join_skewed(history, searches, "user_id")
+        .where(viewed_at < F.col("latest"))
+        .select(*PAIR, viewed_at, (viewed_at < F.col("earliest")).alias("before_all"))
     )
+    meanwhile = watched.where(~F.col("before_all")).drop("before_all")
     queries = (
         searches.join(model.users.named("user_id"), "user_id")
-        .join(meanwhile.groupBy("query_id").count(), "query_id", "left")
+        .join(meanwhile.groupBy("user_id").count(), "user_id", "left")
         .withColumn("how_many", F.col("how_many") + F.coalesce("count", F.lit(0)))
+        .withColumnRenamed("user_id", "query_id")
     )
-    excluded = watched.where(before_all).select("query_id", F.col("item_id").alias("id"))
+    excluded = watched.where("before_all").select(*PAIR).toDF("query_id", "id")
     matches = top_matches(queries, model.items, excluded=excluded)
 
-    still_new = F.coalesce(F.col("first_viewed_at") >= F.col("requested_at"), F.lit(True))
+    # A request stops at the latest where it has enough items that are new to all of them.
+    so_far = Window.partitionBy("user_id").orderBy("shared_position")
+    shared = (
+        never_broadcast(matches.toDF("user_id", "shared_position", "item_id", "score"))
+        .join(meanwhile, PAIR, "left")
+        .withColumn("new_to_all", F.count_if(viewed_at.isNull()).over(so_far))
+    )
+    still_new = F.coalesce(viewed_at >= F.col("requested_at"), F.lit(True))
     position = F.row_number().over(Window.partitionBy("request_id").orderBy("shared_position"))
-    shared = never_broadcast(matches.toDF("query_id", "shared_position", "item_id", "score"))
-    shared = shared.join(meanwhile, ["query_id", "item_id"], "left")
     return (
-        join_skewed(wanted.join(searches, group), shared, "query_id")
-        .where(still_new)
+        join_skewed(wanted, never_broadcast(shared), "user_id")
+        .where(still_new & (F.col("new_to_all") <= F.col("how_many")))
         .withColumn("position", position)
         .where(F.col("position") <= F.col("how_many"))
         .select(*_ANSWER)

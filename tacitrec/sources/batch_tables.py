@@ -5,13 +5,15 @@ batch costs only its own size to store, a stopped write is invisible, and writin
 again does nothing. Reading combines the folders. To keep them few, every 16 batches are folded
 into one folder, every 16 of those into one, and so on.
 
-A table has one writer at a time. Nothing is deleted, since others may still be reading it:
-:meth:`AppendTable.superseded` lists what a retention policy can remove.
+A table has one writer at a time. That one removes the folders which it has itself written and then
+folded, once readers have had a grace period to finish with them. It never removes what an earlier
+run wrote: :meth:`AppendTable.superseded` lists those folders for a retention policy.
 """
 
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -20,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tacitrec.runtime import files
-from tacitrec.sources.tables import SUCCESS_MARKER, publish
+from tacitrec.runtime.limits import GRACE_SECONDS
+from tacitrec.sources.tables import SUCCESS_MARKER, publish, rows_with_keys
 
 FOLD_EVERY = 16
 
@@ -34,10 +37,19 @@ class AppendTable:
     """A table whose batches add rows."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, fold_every: int = FOLD_EVERY
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        fold_every: int = FOLD_EVERY,
+        lookup_key: str | None = None,
     ) -> None:
+        """A ``lookup_key`` orders the files, so that a filter on it reads little of them."""
         self.spark, self.path, self._fold_every = spark, path, fold_every
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._lookup_key = lookup_key
+        self._own_folders: dict[_Span, files.OwnedFolder] = {}
+        self._folded_at: dict[_Span, float] = {}
 
     def next_batch(self) -> int:
         """Return the number after that of the last stored batch, 0 for a new table."""
@@ -47,13 +59,19 @@ class AppendTable:
         """Store what ``build`` returns as number ``batch``, unless that is done already."""
         if batch >= self.next_batch():
             self._fold_before(batch)
-            rows = build().select(*self._schema.names).to(self._schema)
-            publish(rows, self._folder(_Span(batch, batch)))
+            self._store(build().select(*self._schema.names).to(self._schema), _Span(batch, batch))
+            self._retire_folded()
 
     def read(self, before: int | None = None) -> DataFrame:
         """Return the table as it is now, or as it was before batch number ``before``."""
         return self._combined(self._live(before))
 
+    def read_keys(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """As :meth:`read`, but only the rows whose lookup key occurs in ``keys``."""
+        spans = self._live(before)
+        rows = self._scan(spans)
+        return self._merged(rows_with_keys(rows, keys, self._lookup_key)) if spans else rows
+
     def read_batch(self, batch: int) -> DataFrame:
         """Return the rows that were stored as number ``batch``."""
         return self._scan([_Span(batch, batch)])
@@ -63,7 +81,22 @@ class AppendTable:
         return [self._folder(span) for span in sorted(set(self._spans()) - set(self._live()))]
 
     def _combined(self, spans: Sequence[_Span]) -> DataFrame:
-        return self._scan(spans)
+        return self._scan(spans) if len(spans) <= 1 else self._merged(self._scan(spans))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _store(self, rows: DataFrame, span: _Span) -> None:
+        folder = self._folder(span)
+        if not files.exists(self.spark, folder):
+            self._own_folders[span] = files.OwnedFolder(self.spark, folder, lasting=True)
+        publish(rows, folder, lookup_key=self._lookup_key)
+
+    def _retire_folded(self) -> None:
+        for span, folded_at in list(self._folded_at.items()):
+            if time.monotonic() - folded_at >= GRACE_SECONDS.of(self.spark):
+                self._own_folders.pop(span).remove()
+                del self._folded_at[span]
 
     def _fold_before(self, batch: int) -> None:
         width = 1
@@ -73,7 +106,8 @@ class AppendTable:
             whole = _Span(batch - width, batch - 1)
             parts = [span for span in self._live(batch) if span.first >= whole.first]
             if len(parts) > 1:
-                publish(self._combined(parts), self._folder(whole))
+                self._store(self._combined(parts), whole)
+                self._folded_at |= dict.fromkeys(self._own_folders.keys() & parts, time.monotonic())
 
     def _live(self, before: int | None = None) -> list[_Span]:
         live: list[_Span] = []
@@ -108,19 +142,17 @@ class TotalsTable(AppendTable):
         merge: Mapping[str, Callable[[str], Column]] | None = None,
         fold_every: int = FOLD_EVERY,
     ) -> None:
-        """Columns other than ``keys`` are summed, unless ``merge`` names another aggregate."""
-        super().__init__(spark, path, schema, fold_every)
+        """Columns other than ``keys`` are summed, unless ``merge`` names another aggregate.
+
+        The first key is the lookup key.
+        """
+        super().__init__(spark, path, schema, fold_every, lookup_key=keys[0])
         self._keys, self._merge = keys, merge or {}
 
-    def read_touched(self, batch: int, key: str) -> DataFrame:
-        """Return the totals up to ``batch`` for the values of one ``key`` that occur in it."""
-        spans, own = self._live(before=batch + 1), self.read_batch(batch)
-        if len(spans) == 1:
-            return own
-        return self._merged(self._scan(spans).join(own.select(key).distinct(), key, "left_semi"))
-
-    def _combined(self, spans: Sequence[_Span]) -> DataFrame:
-        return self._scan(spans) if len(spans) <= 1 else self._merged(self._scan(spans))
+    def read_touched(self, batch: int) -> DataFrame:
+        """Return the totals up to ``batch`` for the values of the first key that occur in it."""
+        own = self.read_batch(batch)
+        return self.read_keys(own, before=batch + 1) if self._live(before=batch) else own
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self._keys]
@@ -139,8 +171,9 @@ class UpsertTable(AppendTable):
         keys: Sequence[str],
         fold_every: int = FOLD_EVERY,
     ) -> None:
-        """``keys`` must not be null, and unique within a batch."""
-        super().__init__(spark, path, f"{schema}, deleted boolean, batch bigint", fold_every)
+        """``keys`` must not be null, and unique within a batch. The first is the lookup key."""
+        stamped_schema = f"{schema}, deleted boolean, batch bigint"
+        super().__init__(spark, path, stamped_schema, fold_every, lookup_key=keys[0])
         self._keys = list(keys)
 
     def write(self, batch: int, build: Callable[[], DataFrame]) -> None:
@@ -154,7 +187,11 @@ class UpsertTable(AppendTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """Return the table as it is now, or as it was before batch number ``before``."""
-        return super().read(before).where(~F.col("deleted")).drop("deleted", "batch")
+        return _present(super().read(before))
+
+    def read_keys(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """As :meth:`read`, but only the rows whose lookup key occurs in ``keys``."""
+        return _present(super().read_keys(keys, before))
 
     def _combined(self, spans: Sequence[_Span]) -> DataFrame:
         if len(spans) <= 1:
@@ -162,7 +199,12 @@ class UpsertTable(AppendTable):
         # The oldest folder is often a full first load, which few later changes leave unshuffled.
         base, later = self._scan(spans[:1]), self._scan(spans[1:])
         untouched = base.join(later, self._keys, "left_anti")
-        if len(spans) > 2:
-            latest = F.max_by(F.struct(*self._schema.names), "batch").alias("latest")
-            later = later.groupBy(*self._keys).agg(latest).select("latest.*")
-        return later.unionByName(untouched)
+        return (self._merged(later) if len(spans) > 2 else later).unionByName(untouched)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*self._schema.names), "batch").alias("latest")
+        return rows.groupBy(*self._keys).agg(latest).select("latest.*")
+
+
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("deleted")).drop("deleted", "batch")

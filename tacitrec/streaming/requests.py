@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from tacitrec.operators.factors import FactorModel
 from tacitrec.operators.requests import answer_unseen, first_views
 from tacitrec.runtime import files
-from tacitrec.runtime.scratch import materialize
+from tacitrec.runtime.scratch import scratch_path
 from tacitrec.sources.batch_tables import AppendTable
+from tacitrec.sources.tables import publish, rows_with_keys
 from tacitrec.streaming.running import Stream, for_each_new
 
 
@@ -22,17 +23,21 @@ def start_answers(
 ) -> Stream:
     """Answer each ``request_id`` once, leaving out what its user had watched by then.
 
-    ``views`` is read once at the start. The table is
+    ``views`` is read once at the start, and a batch looks up only its own users. The table is
     ``(request_id, position, user_id, item_id, score)``.
     """
-    history = materialize(first_views(views))
+    spark = requests.sparkSession
+    history = publish(first_views(views), scratch_path(spark, "history"), lookup_key="user_id")
     answers = AppendTable(
-        requests.sparkSession,
+        spark,
         files.join(output, "answers"),
         "request_id bigint, position int, user_id bigint, item_id bigint, score double",
     )
 
+    def answered(arrived: DataFrame) -> DataFrame:
+        return answer_unseen(arrived, model, rows_with_keys(history, arrived, "user_id"))
+
     def handle(arrived: DataFrame, batch: int) -> None:
-        answers.write(batch, lambda: answer_unseen(arrived, model, history))
+        answers.write(batch, lambda: answered(arrived))
 
     return Stream(for_each_new(requests, "request_id", output, handle, every), answers.read)

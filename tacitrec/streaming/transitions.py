@@ -2,7 +2,7 @@
 
 A new view either follows its user's latest one or splits a link between two stored views. Such a
 link ends at or after the new view. So a batch needs only its users' latest views and the links that
-end late enough, and Parquet's statistics skip all older ones. Links are only ever appended: of
+end late enough, and Parquet's statistics skip all the others. Links are only ever appended: of
 several that start at one view, the newest holds.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacitrec.operators.interactions import PAIR, has, of_users
+from tacitrec.operators.interactions import PAIR, has
 from tacitrec.operators.joins import join_skewed
 from tacitrec.operators.sequences import VIEWING_ORDER
 from tacitrec.operators.windows import with_neighbour
@@ -34,6 +34,7 @@ def start_transitions(views: DataFrame, output: str, *, every: str | None = None
         files.join(output, "links"),
         f"{_VIEW_SCHEMA}, next_viewed_at timestamp_ntz, next_item_id bigint, "
         "former_item_id bigint, batch bigint",
+        lookup_key="user_id",
     )
     counts = TotalsTable(
         spark,
@@ -43,7 +44,8 @@ def start_transitions(views: DataFrame, output: str, *, every: str | None = None
     )
 
     def relinked(arrived: DataFrame, batch: int) -> DataFrame:
-        stored = _views_around(arrived, links.read(before=batch), latest.read(before=batch))
+        own_links, own_latest = (table.read_keys(arrived, before=batch) for table in (links, latest))
+        stored = _views_around(arrived, own_links, own_latest)
         return _new_links(arrived, materialize(stored)).withColumn("batch", F.lit(batch))
 
     def handle(arrived: DataFrame, batch: int) -> None:
@@ -71,7 +73,7 @@ def _views_around(arrived: DataFrame, links: DataFrame, latest: DataFrame) -> Da
         .groupBy(*_VIEW)
         .agg(F.max_by("next_item_id", "batch").alias("former_item_id"))
     )
-    return linked.unionByName(of_users(latest, arrived), allowMissingColumns=True)
+    return linked.unionByName(latest, allowMissingColumns=True)
 
 
 def _new_links(arrived: DataFrame, stored: DataFrame) -> DataFrame:

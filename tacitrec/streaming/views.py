@@ -74,7 +74,7 @@ def start_daily_top(
     def handle(reports: DataFrame, batch: int) -> None:
         per_day = reports.groupBy(F.to_date("viewed_at").alias("day"), "item_id")
         totals.write(batch, lambda: per_day.agg(F.sum("view_count").alias("view_count")))
-        days = totals.read_touched(batch, "day")
+        days = totals.read_touched(batch)
         order = [F.desc("view_count"), "item_id"]
         lists.write(batch, lambda: top_per_group(days, ["day"], order, how_many))
 
@@ -107,7 +107,7 @@ def start_user_vectors(
 
     def handle(reports: DataFrame, batch: int) -> None:
         strengths.write(batch, lambda: view_strengths(reports))
-        histories = strengths.read_touched(batch, "user_id")
+        histories = strengths.read_touched(batch)
         vectors.write(batch, lambda: fold_in(histories, items, settings).named("user_id"))
 
     usable = _with_all(views, *PAIR, "view_count").where(F.col("view_count") > 0)

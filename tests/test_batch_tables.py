@@ -2,12 +2,15 @@
 
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
+from tacitrec.runtime.limits import GRACE_SECONDS
+from tacitrec.sources import batch_tables
 from tacitrec.sources.batch_tables import AppendTable, TotalsTable, UpsertTable
 from tacitrec.sources.ledger import Ledger
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, rows_scanned
 
 SCHEMA = "key bigint, value bigint"
 
@@ -43,7 +46,7 @@ def test_totals_are_the_same_after_folding(spark, tmp_path):
         latest.update(dict.fromkeys(keys, batch))
 
     assert rows_of(table.read()) == sorted((key, totals[key], latest[key]) for key in latest)
-    assert rows_of(table.read_touched(6, "key")) == [(0, 9, 6), (16, 6, 6)]
+    assert rows_of(table.read_touched(6)) == [(0, 9, 6), (16, 6, 6)]
     folders_read = {path.split("/")[-2] for path in table.read().inputFiles()}
     assert len(folders_read) == 3
     superseded = {path.split("/")[-1] for path in table.superseded()}
@@ -63,6 +66,27 @@ def test_upserts_and_deletes_behave_like_a_dictionary(spark, tmp_path):
                 del expected[key]
         assert rows_of(table.read()) == sorted(expected.items())
     assert rows_of(table.read(before=7)) == before
+    some = table.read_keys(spark.range(6).toDF("key"))
+    assert rows_of(some) == sorted(item for item in expected.items() if item[0] < 6)
+
+
+def test_a_long_run_reads_and_keeps_little_more_than_it_needs(spark, tmp_path, monkeypatch):
+    now = SimpleNamespace(monotonic=lambda: batch * GRACE_SECONDS.default / 2)
+    monkeypatch.setattr(batch_tables, "time", now)
+    keys, batch = spark.range(0, 100_000, numPartitions=2).selectExpr("id AS key", "1L AS value"), 0
+    TotalsTable(spark, str(tmp_path), SCHEMA, ["key"]).write(0, lambda: keys)
+    table = TotalsTable(spark, str(tmp_path), SCHEMA, ["key"], fold_every=4)
+
+    for batch in range(1, 23):
+        begun_earlier = table.read()
+        write(table, batch, [(1000 * batch, 1)])
+        assert batch % 4 or begun_earlier.count() == 100_000
+
+    assert rows_of(table.read_touched(22)) == [(22_000, 2)]
+    assert rows_scanned(spark, lambda: table.read_touched(22).collect()) < 2000
+    # Only the folder of the earlier run is left over.
+    assert table.superseded() == [str(tmp_path / "batches-0000000000-0000000000")]
+    assert len(list(tmp_path.iterdir())) == 6
 
 
 def test_a_ledger_admits_each_key_once_and_replays_a_batch_as_it_was(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Streams end with the same table however their input is cut, ordered, repeated or interrupted."""
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,14 @@ from tacitrec.sources.ingest import read_quarantine
 from tacitrec.sources.lines import stream_text_lines
 from tacitrec.streaming import exports, requests, transitions, views
 from tests import brute_force, datasets
-from tests.support import assert_matches_sql, rows_of, stopping, vectors_of, write_lines
+from tests.support import (
+    assert_matches_sql,
+    rows_of,
+    rows_scanned,
+    stopping,
+    vectors_of,
+    write_lines,
+)
 
 FILES = 3
 
@@ -164,3 +172,38 @@ def test_a_running_stream_takes_files_as_they_arrive(spark, odd_data, tmp_path):
 
     assert 0 < early_pairs < stream.table().count()
     assert_matches_sql(as_videos(stream.table()), streams_sql.VIEW_TOTALS, odd_data)
+
+
+@pytest.mark.parametrize("name", ["transitions", "vectors", "answers"])
+def test_a_batch_of_one_user_reads_a_small_part_of_the_state(spark, odd_data, tmp_path, name):
+    def add(table, rows):
+        moment = "timestamp_ntz '2024-03-04' + make_dt_interval(0, 0, 0, id)"
+        values = {
+            "view_log": ["id", "id % 10000", "100 + id div 10000", "1", "1", moment],
+            "recommendation_requests": ["id", "id % 10000", "3", moment],
+        }
+        made = rows.selectExpr(*values[table]).toDF(*Dataset(spark, odd_data).table(table).columns)
+        made.coalesce(1).write.mode("append").parquet(data.path(table))
+
+    data, model, output = Dataset(spark, str(tmp_path)), Dataset(spark, odd_data).model(), f"{tmp_path}/o"
+    add("view_log", spark.range(200_000))
+    add("recommendation_requests", spark.range(1))
+    if name == "answers":
+        source = "recommendation_requests"
+        start = partial(requests.start_answers, data.stream(source), data.views(), model)
+    elif name == "vectors":
+        source = "view_log"
+        start = partial(views.start_user_vectors, data.view_stream(), model.items, VIDEO_MODEL)
+    else:
+        source, start = "view_log", partial(transitions.start_transitions, data.view_stream())
+
+    def one_more_batch():
+        add(source, spark.range(200_005, 200_006))
+        query.processAllAvailable()
+
+    query = start(output, every="100 milliseconds").query
+    try:
+        query.processAllAvailable()
+        assert 0 < rows_scanned(spark, one_more_batch) < 20_000
+    finally:
+        query.stop()
