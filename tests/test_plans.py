@@ -9,6 +9,7 @@ from tacitrec.operators import aliases, catalog, scoring
 from tacitrec.operators.factors import FactorModel, Factors
 from tacitrec.operators.interactions import of_users
 from tacitrec.plans import evaluation, preparation, recommending, related
+from tests import datasets
 from tests.support import settings
 
 SMALL_SKEW_THRESHOLDS = {
@@ -85,7 +86,12 @@ def test_queries_shuffle_no_more_than_they_must(spark, sample_data, query, shuff
     assert not re.search("CartesianProduct|NestedLoop", plan)
 
 
-def test_partition_tags_keep_every_row(spark, odd_data):
-    tagged = preparation.tag_partitions(spark, odd_data)
-    log = spark.read.parquet(f"{odd_data}/view_log.parquet")
-    assert tagged.groupBy("partition_id").count().collect() == [(0, log.count())]
+def test_partition_tags_name_the_partition_that_holds_each_row(spark, tmp_path):
+    log = datasets.odd_tables()["view_log"]
+    for number in range(3):
+        datasets.add_file(tmp_path, "view_log", number, datasets.part(log, number, 3))
+
+    partitions = preparation.tag_partitions(spark, str(tmp_path)).rdd.glom().collect()
+
+    assert [{row.partition_id for row in rows} for rows in partitions] == [{0}, {1}, {2}]
+    assert sorted(r.log_id for rows in partitions for r in rows) == sorted(log["log_id"].to_pylist())
