@@ -1,6 +1,5 @@
 """Each stage acts on what the one before kept, and everything copes with odd and empty tables."""
 
-import inspect
 from collections import Counter
 
 import pytest
@@ -8,19 +7,13 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tacitrec.llm import queries
+from tacitrec.llm.__main__ import REPORTS
 from tacitrec.llm.documents import read_table
 from tacitrec.llm.fingerprints import merkle_tree
 from tacitrec.runtime.scratch import materialize
 from tests.llm.corpora import documents, odd_documents
 from tests.support import fetch, frame
 
-NAMED_QUERIES = [
-    query
-    for query in vars(queries).values()
-    if inspect.isfunction(query)
-    and list(query.__annotations__.values()) == ["SparkSession", "str", "DataFrame"]
-]
-
 
 @pytest.fixture(scope="module")
 def empty_corpus(spark, tmp_path_factory):
@@ -63,9 +56,9 @@ def test_a_stage_hands_on_odd_rows_unchanged(spark, sample_data, stage):
     assert Counter() < Counter(kept.collect()) <= Counter(docs.collect())
 
 
-@pytest.mark.parametrize("query", [*NAMED_QUERIES, corpus_pipeline.run])
+@pytest.mark.parametrize("query", [*REPORTS.values(), corpus_pipeline.run])
 def test_an_empty_corpus_gives_no_rows(spark, empty_corpus, query):
-    assert len(NAMED_QUERIES) == 9 and query(spark, empty_corpus).collect() == []
+    assert query(spark, empty_corpus).collect() == []
 
 
 @pytest.mark.parametrize(
