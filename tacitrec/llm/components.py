@@ -87,7 +87,7 @@ def components_in_buckets(
 
 
 def _tiles_across_blocks(members: DataFrame) -> DataFrame:
-    """Pair each of the ``outer`` blocks with all others, the main component's ``inner`` included."""
+    """Pair each ``outer`` block with all others, also the main component's ``inner`` ones."""
     is_inner, inner, outer = F.col("component") == F.col("main"), F.col("inner"), F.col("outer")
     block = F.when(is_inner, outer + _block(inner)).otherwise(_block(outer))
     partners = F.when(is_inner, outer).otherwise(outer + inner)

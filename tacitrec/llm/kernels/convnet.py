@@ -58,7 +58,8 @@ class Chunks:
         """
         sizes, shape = self.lengths[texts, None], (len(texts), _CHUNKS_PER_TEXT)
         starts = random.integers(np.maximum(sizes - STRIDE, 1), size=shape)
-        cut_at, is_cut = CHUNK ** random.random(sizes.shape), random.random(sizes.shape) < _CUT_SHARE
+        is_cut = random.random(sizes.shape) < _CUT_SHARE
+        cut_at = CHUNK ** random.random(sizes.shape)
         lengths = np.minimum(sizes - starts, np.where(is_cut, np.ceil(cut_at), np.inf)).ravel()
         places = np.arange(CHUNK + WIDTH - 1)
         data = self.bytes[(STRIDE * self.first_half[texts, None] + starts).reshape(-1, 1) + places]
@@ -139,7 +140,7 @@ def initial_network(filters: int, hidden: int, random: np.random.Generator) -> N
 def loss_and_gradients(
     network: Network, data: np.ndarray, lengths: np.ndarray, labels: np.ndarray
 ) -> tuple[float, Network]:
-    """Return the cross-entropy and its gradients for rows of chunk bytes, equally many per label."""
+    """Return the cross-entropy and its gradients for chunks, equally many per label."""
     columns = data.T.astype(np.intp, order="C")
     responses = network.filters[0].take(columns[:CHUNK], axis=0)
     for place in range(1, WIDTH):

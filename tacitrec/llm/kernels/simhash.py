@@ -64,7 +64,7 @@ def count_filter(prints: np.ndarray, sizes: np.ndarray, matches: int) -> Iterato
 def _listed_together(
     members: np.ndarray, list_of: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield the pairs of ``members`` that are on one list, first neighbours and then ever farther."""
+    """Yield the pairs of ``members`` that are on one list, neighbours first."""
     members = members[np.argsort(list_of[members], kind="stable")]
     lists, at = np.append(list_of[members], -1), np.arange(len(members))
     for gap in count(1):

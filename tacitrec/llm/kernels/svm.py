@@ -31,7 +31,7 @@ class Contest(NamedTuple):
     weights: np.ndarray
 
     def winner(self, features: np.ndarray) -> tuple[str, float]:
-        """Return the name with most wins, then by summed margins, and its closest call's confidence."""
+        """Return who has most wins, or then margins, and the confidence in its closest call."""
         size = len(self.names)
         margins = np.zeros((size, size))
         margins[~np.tri(size, dtype=bool)] = np.einsum("mf,f->m", self.weights, features)
@@ -64,7 +64,7 @@ def has_letter(text: str) -> bool:
 
 
 def features_of(text: str) -> np.ndarray:
-    """Return the roots of the shares of a text's hashed n-grams, which make a vector of length 1."""
+    """Return the roots of the shares of a text's hashed n-grams: a vector of length 1."""
     letters = f" {text} ".lower().encode().translate(_LETTERS_ONLY)
     grams = codes = np.frombuffer(letters, np.uint8).astype(np.uint32)
     hashed = []

@@ -33,14 +33,17 @@ class Rule(NamedTuple):
 
 
 def _version(number: str) -> str:
-    return rf"(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?{number}\b"
+    publisher = "(?: as published by the free software foundation)?"
+    return rf"{publisher}(?: either)? ?(?:version |v ?)?{number}\b"
 
 
 def _creative_commons(code: str, words: str) -> str:
     return rf"(?:cc by{code}|creative commons attribution{words})\b"
 
 
-_NON_COMMERCIAL, _SHARE_ALIKE, _NO_DERIVATIVES = " non ?commercial", " share ?alike", r" no ?deriv\w*"
+_NON_COMMERCIAL = " non ?commercial"
+_SHARE_ALIKE = " share ?alike"
+_NO_DERIVATIVES = r" no ?deriv\w*"
 _GPL = r"(?:gnu )?(?:general public license(?: gpl)?|gpl)"
 _LGPL = r"(?:gnu )?(?:(?:lesser|library) general public license(?: lgpl)?|lgpl)"
 _AGPL = r"(?:gnu )?(?:affero general public license(?: agpl)?|agpl)"

@@ -76,13 +76,11 @@ def _identifiers(text: Column, sentences: Mapping[str, str]) -> Column:
         return F.coalesce(*found, F.lit(UNKNOWN))
 
     def identifier(sentence: Column) -> Column:
-        return (
-            F.when(_is_legal(sentence), let(_normalised(sentence), known_as))
-            .when(sentence.rlike(r"\p{L}"), PROSE)
-        )
+        legal = F.when(_is_legal(sentence), let(_normalised(sentence), known_as))
+        return legal.when(sentence.rlike(r"\p{L}"), PROSE)
 
     def without_runs_of_prose(ids: Column) -> Column:
-        return F.filter(ids, lambda name, at: (name != PROSE) | ~F.get(ids, at - 1).eqNullSafe(PROSE))
+        return F.filter(ids, lambda own, at: (own != PROSE) | ~F.get(ids, at - 1).eqNullSafe(own))
 
     ids = F.array_compact(F.transform(F.split(text, _SENTENCE_END), identifier))
     return let(ids, without_runs_of_prose)

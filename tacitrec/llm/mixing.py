@@ -160,7 +160,8 @@ def _one_period(spark: SparkSession, shares: list[int]) -> DataFrame:
 
         def taken_by(chosen: Column) -> Column:
             blocks = F.transform(state.blocks, lambda n, lane: n + (lane == chosen).cast("long"))
-            return F.struct(blocks.alias("blocks"), F.array_append(state.lanes, chosen).alias("lanes"))
+            taken = F.array_append(state.lanes, chosen)
+            return F.struct(blocks.alias("blocks"), taken.alias("lanes"))
 
         return let((F.array_min(F.transform(state.blocks, urgency)) % lanes).cast("int"), taken_by)
 

@@ -2,7 +2,9 @@
 
 GROUPS_OF_EQUAL_TEXTS = r"""
 WITH digests AS (
-    SELECT doc_id, sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS digest
+    SELECT
+        doc_id,
+        sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS digest
     FROM documents
 )
 SELECT

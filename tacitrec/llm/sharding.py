@@ -52,9 +52,8 @@ def assign_shards(
     the sizes that are collected and has no effect on the cuts that it finds.
     """
     carried = F.struct("doc_id", _size(), *carry).alias("carried")
-    rows = materialize(
-        docs.select("doc_id", _key(), _size(), carried, F.monotonically_increasing_id().alias("row"))
-    )
+    row = F.monotonically_increasing_id().alias("row")
+    rows = materialize(docs.select("doc_id", _key(), _size(), carried, row))
     stretches = _minimax_stretches(rows, shards, split_bits)
     first_slots = F.lit([0, *accumulate(stretch.rows for stretch in stretches)])
     numbered = index_by(rows, "key", "doc_id", "row").rows.withColumn("shard", _shard(stretches))

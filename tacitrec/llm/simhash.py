@@ -59,7 +59,8 @@ def find_near_copies(docs: DataFrame, settings: SimHashSettings = SimHashSetting
     hashing = partial(simhash, shingle_words=settings.shingle_words, seed=settings.seed)
 
     def labelled() -> DataFrame:
-        prints = materialize(docs.select("doc_id", row_key(), per_text(hashing, "long").alias("node")))
+        fingerprint = per_text(hashing, "long").alias("node")
+        prints = materialize(docs.select("doc_id", row_key(), fingerprint))
         rows = with_component(prints, link_fingerprints(prints.select("node"), settings))
         return rows.withColumn("row", F.monotonically_increasing_id())
 

@@ -25,8 +25,8 @@ def plain_root(text):
 
 
 def compared(spark, old, new):
-    texts = frame(spark, "old string, new string", [("\n".join(old), "\n".join(new))]).repartition(1)
-    trees = texts.select(*(merkle_tree(F.col(name)).alias(name) for name in texts.columns))
+    texts = frame(spark, "old string, new string", [("\n".join(old), "\n".join(new))])
+    trees = texts.coalesce(1).select(*(merkle_tree(F.col(c)).alias(c) for c in texts.columns))
     return trees.withColumn("edit", compare(F.col("old"), F.col("new"))).first()
 
 

@@ -18,7 +18,7 @@ def least_largest_shard(sizes, shards):
     ends = [0, *accumulate(sizes)]
     best = ends
     for _ in range(shards - 1):
-        best = [min(max(best[a], end - ends[a]) for a in range(b + 1)) for b, end in enumerate(ends)]
+        best = [min(max(best[a], to - ends[a]) for a in range(b + 1)) for b, to in enumerate(ends)]
     return best[-1]
 
 
@@ -45,7 +45,8 @@ def assert_minimax(rows, texts, shards):
 
 
 @pytest.mark.parametrize(
-    ("groups", "shards", "split_bits"), [(300, 7, 3), (300, 16, 10), (17, 16, 10), (3, 5, 2), (9, 1, 2)]
+    ("groups", "shards", "split_bits"),
+    [(300, 7, 3), (300, 16, 10), (17, 16, 10), (3, 5, 2), (9, 1, 2)],
 )
 def test_no_contiguous_cut_is_better(spark, groups, shards, split_bits):
     generator = random.Random(groups)
@@ -77,4 +78,5 @@ def test_odd_rows_each_get_a_slot_and_are_written_to_their_shard(spark, tmp_path
 
     assert loads_of(rows).total() == sum(len((row[1] or "").encode()) + 1 for row in odd_rows())
     assert len({row.shard for row in rows if row.size == 1}) == 1
-    assert Counter((r.doc_id, r.shard) for r in written) == Counter((r.doc_id, r.shard) for r in rows)
+    placed, stored = (Counter((row.doc_id, row.shard) for row in some) for some in (rows, written))
+    assert stored == placed

@@ -12,7 +12,12 @@ from xxhash import xxh64_intdigest
 from tacitrec.llm import queries
 from tacitrec.llm.components import connected_components
 from tacitrec.llm.kernels.simhash import count_filter
-from tacitrec.llm.simhash import SimHashSettings, find_near_copies, link_fingerprints, partition_masks
+from tacitrec.llm.simhash import (
+    SimHashSettings,
+    find_near_copies,
+    link_fingerprints,
+    partition_masks,
+)
 from tests.llm.corpora import components_of, odd_documents, odd_rows
 from tests.support import fetch, frame
 
@@ -47,7 +52,8 @@ def test_the_query_matches_all_pairs(spark, sample_data):
         (doc_id, f"{own:016x}", min(other for other in prints if prints[other] in groups[own]))
         for doc_id, own in sorted(prints.items())
     ]
-    assert sorted(row[:3] for row in queries.simhash_dedup(spark, sample_data).collect()) == expected
+    rows = queries.simhash_dedup(spark, sample_data).collect()
+    assert sorted(row[:3] for row in rows) == expected
 
 
 @pytest.mark.parametrize(("distance", "tile_size"), [(4, 2048), (4, 6), (7, 16)])
@@ -71,7 +77,9 @@ def test_the_count_filter_retains_exactly_the_pairs_with_enough_bytes(matches):
     tiles = [range(25), range(25, 27), range(27, 60)]
     pairs = count_filter(cells.view(np.int64).ravel(), np.array([25, 2, 33]), matches)
     assert sorted(map(tuple, np.hstack(list(pairs)).T)) == [
-        (a, b) for tile in tiles for a, b in combinations(tile, 2)
+        (a, b)
+        for tile in tiles
+        for a, b in combinations(tile, 2)
         if (cells[a] == cells[b]).sum() >= matches
     ]
 
