@@ -8,8 +8,6 @@ and an empty input gives an empty result.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tacitrec.llm import exact_dedup, mixing, quality, queries, simhash
@@ -53,7 +51,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's documents through all stages, storing each one's result as Parquet."""
-    docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    return _after(len(STAGES), spark, sf_dir)
+
+
+def _after(stages: int, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Return what so many stages leave. Each table is removed once the next one is written."""
+    if not stages:
+        return read_table(spark, sf_dir)
+    _, last = STAGES[stages - 1]
+    return materialize_result(spark, lambda: last(spark, _after(stages - 1, spark, sf_dir), sf_dir))
