@@ -31,7 +31,7 @@ def close_gaps(rows: DataFrame, run: Sequence[str]) -> Indexed:
     """Shift ``idx``, which counts up within each run, to count through all runs in their order.
 
     The ``run`` columns are dropped. ``rows`` is read twice, and the second reading fails if a row
-    has left its run's numbers. Only the runs' sizes are collected, about one row per task.
+    has left its run's numbers. The runs' sizes, about one per task, are collected and broadcast.
     """
     runs = rows.groupBy(*run).agg(F.count("*").alias("_size"), F.min("idx").alias("_first"))
     runs = runs.toArrow().sort_by([(column, "ascending") for column in run])
@@ -41,6 +41,6 @@ def close_gaps(rows: DataFrame, run: Sequence[str]) -> Indexed:
     idx = F.when(place.between(0, F.col("_size") - 1), F.col("_before") + place).otherwise(
         F.raise_error("rows were split differently when they were counted")
     )
-    placed = rows.join(rows.sparkSession.createDataFrame(runs), list(run), "left")
+    placed = rows.join(F.broadcast(rows.sparkSession.createDataFrame(runs)), list(run), "left")
     numbered = placed.withColumn("idx", idx).drop(*runs.column_names)
     return Indexed(numbered, int(sizes.sum()))
