@@ -33,7 +33,7 @@ def dot_products(users: Vectors, items: Vectors) -> np.ndarray:
 def score_own_items(
     rows: ArrowRows, block: Vectors, score: PairFunction
 ) -> Iterator[pa.RecordBatch]:
-    """Give ``(user_id, block, scores, weights)`` for the ``own_ids`` that a row has in its block."""
+    """Give ``(user_id, block, scores, weights)`` for the ``own_ids`` of each row."""
     users, lengths = _users(rows), list_lengths(rows["own_ids"])
     owners, own = _owners(lengths), np.searchsorted(block.ids, list_values(rows["own_ids"]))
     parts = (slice(first, first + _SCORES_AT_ONCE) for first in range(0, len(own), _SCORES_AT_ONCE))

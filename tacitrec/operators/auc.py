@@ -75,8 +75,8 @@ def exhaustive_auc(positives: DataFrame, scorer: Scorer) -> DataFrame:
 
     ``positives`` is the result of :func:`count_positives`. What this costs depends on the scorer.
     An :class:`ItemScorer` or a :class:`PairScorer` takes time in proportion to its table and the
-    positives. A :class:`VectorScorer` scores all pairs, but inside the tasks. Any other function has
-    to be handed them as rows, which pass through it one block of users and items at a time.
+    positives. A :class:`VectorScorer` scores all pairs, but inside the tasks. Any other function
+    has to be handed them as rows, which pass through it one block of users and items at a time.
     """
     if isinstance(scorer, VectorScorer):
         return _per_user(_wins_by_vectors(positives, scorer))
@@ -135,8 +135,9 @@ def _pairs_in_blocks(users: DataFrame, items: Indexed) -> DataFrame:
     every_row, every_column = (F.explode(F.expr(f"sequence(0L, {n - 1})")) for n in (rows, columns))
     left = users.select("user_id", uniform_index(rows, "block", 0, "user_id"), every_column)
     right = items.rows.select("item_id", every_row, F.col("idx") % columns)
+    tasks = task_count(spark, rows * columns)
     left, right = (
-        part.toDF(name, "row", "column").repartition(task_count(spark, rows * columns), "row", "column")
+        part.toDF(name, "row", "column").repartition(tasks, "row", "column")
         for part, name in zip((left, right), PAIR)
     )
     return left.join(never_broadcast(right), ["row", "column"]).select(*PAIR)

@@ -28,9 +28,9 @@ def recommend(
         how_many: The length of a list; it is shorter only if the candidates run out.
         users: Limits the result to these ``user_id`` values. Those without a vector get no rows.
         excluding: User-item pairs, such as a history, that are removed before the cut.
-        alignment: Below 1, a user's search ends early, once no item whose cosine with them is at most
-            this could enter their list. Listed scores are always true, and a list depends only on
-            its user and the items.
+        alignment: Below 1, a user's search ends early, once no item whose cosine with them is at
+            most this could enter their list. Listed scores are always true, and a list depends
+            only on its user and the items.
     """
     queries = of_users(model.users.named("user_id"), users).toDF("query_id", "features")
     if excluding is not None:

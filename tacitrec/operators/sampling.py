@@ -67,7 +67,8 @@ def draw_negatives(
         heavy = materialize(quotas.where(F.col("wanted") > longest_list))
         if not heavy.isEmpty():
             joined = _draw_by_joins(heavy, of_users(positives, heavy), pool, seed, margin)
-            return _draw_in_lists(of_other_users(positives, heavy), pool, seed, margin).union(joined)
+            listed = _draw_in_lists(of_other_users(positives, heavy), pool, seed, margin)
+            return listed.unionByName(joined)
     return _draw_in_lists(positives, pool, seed, margin)
 
 

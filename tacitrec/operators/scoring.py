@@ -49,7 +49,7 @@ class VectorScorer:
 
 @dataclass(frozen=True)
 class ItemScorer:
-    """Scores an item alike for all users: by a ``table`` of ``(item_id, score)``, else ``default``."""
+    """Scores items alike for all users, by a ``table`` of ``(item_id, score)`` or ``default``."""
 
     table: DataFrame
     default: float | None = None

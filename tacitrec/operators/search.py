@@ -62,7 +62,8 @@ def top_matches(
     members = candidates.table.withColumn("block", F.lit(0))
     visits = _kernel_rows(queries.withColumn("block", F.lit(0)), members, excluded)
     spark = queries.sparkSession
-    tasks = task_count(spark, query_count, TASK_ROWS.of(spark)) if query_count else shuffle_width(spark)
+    per_task = TASK_ROWS.of(spark)
+    tasks = task_count(spark, query_count, per_task) if query_count else shuffle_width(spark)
     # By the plain id, Spark would reuse a join's partitions, which it merges by their few bytes.
     spread = visits.repartition(tasks, F.xxhash64("query_id"))
     kernel = partial(best_matches, precision=precision)

@@ -108,8 +108,9 @@ def cross_validate(
     Gives ``(fold, held_out_lines, users, auc)``.
     """
     spark, folded = interactions.sparkSession, with_folds(interactions, folds, seed)
+    per_fold = folded.groupBy("fold").count()
     pool, sizes = concurrently(
-        spark, lambda: item_pool(interactions), lambda: dict(folded.groupBy("fold").count().collect())
+        spark, lambda: item_pool(interactions), lambda: dict(per_fold.collect())
     )
 
     def measure(fold: int) -> DataFrame:

@@ -77,7 +77,7 @@ def auc_all_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
 def auc_by_scorer(
     spark: SparkSession, data_dir: str, scorers: Mapping[str, scoring.Scorer] | None = None
 ) -> DataFrame:
-    """Compare the exact mean AUC of named ``scorers``: by default the saved model and popularity."""
+    """Compare named ``scorers``, by default the saved model and popularity, by exact mean AUC."""
     data = Dataset(spark, data_dir)
     positives = _log_positives(data)
     scorers = scorers or {

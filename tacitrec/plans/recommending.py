@@ -50,7 +50,7 @@ def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List nearly the ten best videos of every viewer: each search ends once more hits are unlikely."""
+    """List nearly the ten best videos of every viewer, scoring about half as many pairs."""
     model = Dataset(spark, data_dir).model()
     return as_videos(recommend.recommend(model, LIST_LENGTH, alignment=0.85))
 

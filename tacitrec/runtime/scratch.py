@@ -73,7 +73,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each query's shuffle files when it ends, not at some later garbage collection.
+    """Have Spark drop each query's shuffle files when it ends, not at a later garbage collection.
 
     That suits a chain of materialized steps, whose shuffles would otherwise pile up on the disks.
     """

@@ -31,8 +31,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
     The numbers don't depend on how Spark splits the files, so "the last line wins" and seeded
     splits give the same result on any cluster. The lines of each split are counted at once, and
-    numbered by the scan that reads them later, so the text is neither copied nor shuffled. That scan
-    fails if it meets other splits, because the session's file settings were changed in between.
+    numbered by the scan that reads them later, so the text is neither copied nor shuffled. That
+    scan fails if it meets other splits, because the session's file settings have changed.
     """
     # Left unset, this follows the number of executors, and so would the splits.
     if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:

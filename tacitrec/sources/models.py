@@ -86,7 +86,7 @@ def require_unused(spark: SparkSession, folder: str) -> None:
 
 
 def _finite(side: Factors) -> Factors:
-    """Make reading ``side`` fail at a vector with an infinite element, or NaN, which sorts above."""
+    """Make reading ``side`` fail at an infinite element, or at NaN, which sorts above it."""
     largest = F.greatest(F.array_max("features"), -F.array_min("features"))
     refusal = F.raise_error(F.format_string("the vector of id %d is not finite", "id"))
     features = F.when(largest < float("inf"), F.col("features")).otherwise(refusal)

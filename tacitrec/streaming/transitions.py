@@ -44,8 +44,8 @@ def start_transitions(views: DataFrame, output: str, *, every: str | None = None
     )
 
     def relinked(arrived: DataFrame, batch: int) -> DataFrame:
-        own_links, own_latest = (table.read_keys(arrived, before=batch) for table in (links, latest))
-        stored = _views_around(arrived, own_links, own_latest)
+        own_links = links.read_keys(arrived, before=batch)
+        stored = _views_around(arrived, own_links, latest.read_keys(arrived, before=batch))
         return _new_links(arrived, materialize(stored)).withColumn("batch", F.lit(batch))
 
     def handle(arrived: DataFrame, batch: int) -> None:

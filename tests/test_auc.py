@@ -97,7 +97,7 @@ def test_any_scorer_goes_through_sampled_and_exact_auc(spark, any_limits, make):
 
     rows = Counter(map(tuple, np.random.default_rng(0).integers([12, 90], size=(400, 2)).tolist()))
     positives, scorer = auc.count_positives(frame(spark, PAIRS, rows.elements())), make(spark)
-    unseen = {user: sorted({item for _, item in rows if not rows[user, item]}) for user in range(12)}
+    unseen = {user: sorted({i for _, i in rows if not rows[user, i]}) for user in range(12)}
     some = frame(spark, PAIRS, [(user, item) for user in unseen for item in unseen[user][::5]])
 
     exact = rows_of(auc.exhaustive_auc(positives, scorer).drop("auc"))

@@ -16,6 +16,7 @@ from tests.support import fetch
 from tests.test_whole_jobs import JOBS
 
 VIEWS = f"SELECT user_id, video_id, {{}} FROM ({sql.VIEW_COUNTS}) ORDER BY line_no"
+COUNTS = VIEWS.format("view_count")
 RATINGS = f"SELECT user_id, video_id, strength FROM ({sql.VIEW_RATINGS}) ORDER BY line_no"
 TIMES = f"SELECT user_id, video_id, strength FROM ({sql.WATCH_TIME}) ORDER BY line_no"
 CLIPS = f"SELECT user_id, clip_id, play_count FROM ({sql.CLIP_COUNTS}) ORDER BY line_no"
@@ -64,7 +65,7 @@ def assert_near_independent_auc(row, *arguments):
 @pytest.mark.parametrize(
     ("job", "feedback", "candidates", "share"),
     [
-        (whole_jobs.job_video_recommendations, VIEWS.format("view_count"), [usual.VIDEO_MODEL], 0.85),
+        (whole_jobs.job_video_recommendations, COUNTS, [usual.VIDEO_MODEL], 0.85),
         (whole_jobs.job_music_recommendations, PLAYS, [usual.MUSIC_MODEL], 0.85),
         (whole_jobs.job_clip_recommendations, CLIPS, [usual.CLIP_MODEL], 0.7),
         (whole_jobs.tune_refit_recommend, TIMES, [usual.WATCH_TIME_MODEL, usual.LARGE_MODEL], 0.8),
@@ -77,8 +78,8 @@ def test_lists_score_well_under_an_independent_fit(
     rows, listed = fetch(sample_data, feedback), results[job]
     (settings,) = (each for each in candidates if each.rank == listed[0].asDict().get("rank", 10))
     users, items = independent_fit(rows, settings)
-    ids, matrix, how_many = list(items), np.array(list(items.values())), len(listed) // len(users)
-    best = [(user, ids[at]) for user in users for at in np.argsort(matrix @ users[user])[-how_many:]]
+    ids, matrix, top = list(items), np.array(list(items.values())), len(listed) // len(users)
+    best = [(user, ids[at]) for user, x in users.items() for at in np.argsort(matrix @ x)[-top:]]
 
     ours, theirs = (
         np.mean([users[user] @ items[item] for user, item in pairs])
@@ -92,7 +93,7 @@ def test_lists_score_well_under_an_independent_fit(
 
 
 def test_the_leaderboard_has_the_aucs_of_independent_runs(results, sample_data):
-    rows = fetch(sample_data, VIEWS.format("view_count"))
+    rows = fetch(sample_data, COUNTS)
     board = {row[:3]: row for row in results[whole_jobs.job_video_tuning]}
     for each in usual.VIDEO_GRID:
         assert_near_independent_auc(board[each.rank, each.reg_param, each.alpha], rows, each)

@@ -94,4 +94,5 @@ def test_partition_tags_name_the_partition_that_holds_each_row(spark, tmp_path):
     partitions = preparation.tag_partitions(spark, str(tmp_path)).rdd.glom().collect()
 
     assert [{row.partition_id for row in rows} for rows in partitions] == [{0}, {1}, {2}]
-    assert sorted(r.log_id for rows in partitions for r in rows) == sorted(log["log_id"].to_pylist())
+    log_ids = [row.log_id for rows in partitions for row in rows]
+    assert sorted(log_ids) == sorted(log["log_id"].to_pylist())

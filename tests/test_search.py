@@ -60,13 +60,15 @@ def test_one_block_matches_brute_force(seed, count, rank):
 
 
 def test_an_approximate_search_scores_fewer_pairs(sample_data, monkeypatch):
-    users, videos = (fetch(sample_data, f"FROM {side}_factors ORDER BY 1") for side in ("user", "video"))
+    users = fetch(sample_data, "FROM user_factors")
+    videos = fetch(sample_data, "FROM video_factors ORDER BY video_id")
     queries = np.array([vector for _, vector in users])
     block, scored = Vectors(*map(np.array, zip(*videos))), Counter()
     monkeypatch.setattr(search, "_bar", lambda scores, *_: scored.update({alignment: scores.size}))
 
     for alignment in 1, 0.85:
-        search_block(queries, [10] * len(users), [[]] * len(users), block, Precision(None, alignment))
+        precision = Precision(alignment=alignment)
+        search_block(queries, [10] * len(users), [[]] * len(users), block, precision)
 
     assert scored[0.85] < 0.6 * scored[1] < 0.2 * len(users) * len(videos)
 
@@ -75,7 +77,8 @@ def test_an_approximate_list_depends_only_on_its_own_query(spark, any_limits):
     def stopping_early(query):
         for seen in 32, 64, 128:
             found = brute_force.top(query, {key: items[key] for key in longest_first[:seen]}, 3)
-            if 0.3 * np.linalg.norm(query) * np.linalg.norm(items[longest_first[seen]]) < found[2][2]:
+            bound = np.linalg.norm(query) * np.linalg.norm(items[longest_first[seen]])
+            if 0.3 * bound < found[2][2]:
                 return found
         return brute_force.top(query, items, 3)
 

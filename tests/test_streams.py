@@ -185,7 +185,7 @@ def test_a_batch_of_one_user_reads_a_small_part_of_the_state(spark, odd_data, tm
         made = rows.selectExpr(*values[table]).toDF(*Dataset(spark, odd_data).table(table).columns)
         made.coalesce(1).write.mode("append").parquet(data.path(table))
 
-    data, model, output = Dataset(spark, str(tmp_path)), Dataset(spark, odd_data).model(), f"{tmp_path}/o"
+    data, model = Dataset(spark, str(tmp_path)), Dataset(spark, odd_data).model()
     add("view_log", spark.range(200_000))
     add("recommendation_requests", spark.range(1))
     if name == "answers":
@@ -201,7 +201,7 @@ def test_a_batch_of_one_user_reads_a_small_part_of_the_state(spark, odd_data, tm
         add(source, spark.range(200_005, 200_006))
         query.processAllAvailable()
 
-    query = start(output, every="100 milliseconds").query
+    query = start(str(tmp_path / "output"), every="100 milliseconds").query
     try:
         query.processAllAvailable()
         assert 0 < rows_scanned(spark, one_more_batch) < 20_000
