@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,44 +12,76 @@ from tokenizers import Tokenizer
 
 from tacitrec.llm.kernels.arrays import places_in_runs, portions
 
-# The bytes of text whose words are tokenized together, and those that the tokenizer gets at once.
+_ID_LISTS = pa.list_(pa.uint32())
+
+# The bytes of text that are cut into pieces together, and those that the tokenizer gets at once.
 # It needs about a hundred times as much memory as it is given text.
-_SHARED_BYTES, _CALL_BYTES = 12 * 2**20, 2**16
+_PORTION_BYTES, _CALL_BYTES = 8 * 2**20, 2**16
+# The bytes of words, with their ids, that a worker remembers. Frequent words come early.
+_REMEMBERED_BYTES = 40 * 2**20
+# New words are tokenized in lines, with a rare character between them that shows where each ends.
+_LINE_BYTES, _SEPARATOR = 2**11, "\x01"
 
 
-def cut_into_pieces(
-    batches: Iterator[pa.RecordBatch], definition: str, end_id: int, by_word: bool, capacity: int
-) -> Iterator[pa.RecordBatch]:
-    """Turn ``(doc_id, text)`` into ``(doc_id, piece, start, length, ids)``."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer, encode = None, _encode_by_word if by_word else _encode
-    for batch in batches:
-        tokenizer = tokenizer or _load(definition)
-        for portion in portions(pc.binary_length(batch["text"]).to_numpy(), _SHARED_BYTES):
-            docs = batch[portion]
-            yield _pieces(docs["doc_id"], encode(tokenizer, docs["text"]), end_id, capacity)
+class Encoder:
+    """A tokenizer that remembers the ids of the words which it has met."""
 
+    def __init__(self, definition: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+    def whole(self, texts: pa.Array) -> pa.ListArray:
+        """Return the ids of each text."""
+        lists = [pa.array([], _ID_LISTS)]
+        for portion in portions(pc.binary_length(texts).to_numpy(), _CALL_BYTES):
+            strings = texts[portion].to_pylist()
+            encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+            lists.append(pa.array([each.ids for each in encoded], _ID_LISTS))
+        return pa.concat_arrays(lists)
 
+    def by_word(self, texts: pa.Array) -> pa.ListArray:
+        """Return the ids of each text's words, one word after the other."""
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        distinct = words.values.dictionary_encode()
+        places = pc.index_in(self._words, distinct.dictionary)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct.dictionary)), known)
+        new_words = distinct.dictionary.take(unknown)
+        new_ids = self._new_words(new_words)
+        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), new_ids])
+        ids = ids.take(np.argsort(np.concatenate([known, unknown]))).take(distinct.indices)
+        if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    lists = []
-    for portion in portions(pc.binary_length(texts).to_numpy(), _CALL_BYTES):
-        encoded = tokenizer.encode_batch_fast(texts[portion].to_pylist(), add_special_tokens=False)
-        lists.append(pa.array([each.ids for each in encoded], pa.list_(pa.uint32())))
-    return pa.concat_arrays(lists)
+    def _new_words(self, words: pa.Array) -> pa.ListArray:
+        """Tokenize words in lines, which is twice as fast, unless their ends can't be told."""
+        lines = portions(pc.binary_length(words).to_numpy(), _LINE_BYTES)
+        joined = [f" {_SEPARATOR} ".join([*words[line].to_pylist(), ""]) for line in lines]
+        encoded = self.whole(pa.array([_SEPARATOR, *joined]))
+        separator, ids = encoded[0].as_py(), encoded[1:].flatten().to_numpy()
+        ends = np.flatnonzero(np.isin(ids, separator))
+        if len(separator) != 1 or len(ends) != len(words):
+            return self.whole(words)
+        bounds = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, np.delete(ids, ends))
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    words = pc.ascii_split_whitespace(texts)
-    distinct = words.values.dictionary_encode()
-    ids = _encode(tokenizer, distinct.dictionary).take(distinct.indices)
-    return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+def cut_into_pieces(
+    batches: Iterator[pa.RecordBatch],
+    encode: Callable[[pa.Array], pa.ListArray],
+    end_id: int,
+    capacity: int,
+) -> Iterator[pa.RecordBatch]:
+    """Turn ``(doc_id, text)`` into ``(doc_id, piece, start, length, ids)``."""
+    for batch in batches:
+        for portion in portions(pc.binary_length(batch["text"]).to_numpy(), _PORTION_BYTES):
+            docs = batch[portion]
+            yield _pieces(docs["doc_id"], encode(docs["text"]), end_id, capacity)
 
 
 def _pieces(doc_ids: pa.Array, lists: pa.ListArray, end_id: int, capacity: int) -> pa.RecordBatch:

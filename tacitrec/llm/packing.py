@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tacitrec.llm.documents import whole_text
 from tacitrec.llm.expressions import literal_table
-from tacitrec.llm.kernels.tokens import cut_into_pieces
+from tacitrec.llm.kernels.tokens import Encoder, cut_into_pieces
 from tacitrec.operators.indexing import index_by
 from tacitrec.runtime.scratch import materialize
 
@@ -36,8 +36,8 @@ class Vocabulary:
     """A tokenizer file of the ``tokenizers`` library, and the id that ends every document.
 
     Only the submitting machine needs the file. ``by_word`` promises that the tokenizer drops ASCII
-    white space and looks at no context across it. Each distinct word of a batch is then tokenized
-    only once, which gives the same ids several times faster.
+    white space and looks at no context across it. The ids of words are then remembered and looked
+    up, which gives the same ids several times faster.
     """
 
     path: str
@@ -53,11 +53,16 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_L
     the end id. Rows with null or repeated ids are tokenized like any others.
     """
     context = docs.sparkSession.sparkContext
-    definition = context.broadcast(Path(vocabulary.path).read_text(encoding="utf-8"))
+    shared = context.broadcast({"definition": Path(vocabulary.path).read_text(encoding="utf-8")})
     end_id, by_word = vocabulary.end_id, vocabulary.by_word
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return cut_into_pieces(batches, definition.value, end_id, by_word, capacity)
+        # A worker keeps its copy of a broadcast value from task to task, and with it the encoder.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
+        encode = encoder.by_word if by_word else encoder.whole
+        return cut_into_pieces(batches, encode, end_id, capacity)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     return texts.mapInArrow(pieces, "doc_id long, piece int, start long, length long, ids binary")
@@ -94,7 +99,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """Join packed pieces into ``sequence_id``, the pieces' ``doc_ids`` and ``lengths``, and ``ids``."""
+    """Give each ``sequence_id`` its pieces' ``doc_ids`` and ``lengths``, and all their ``ids``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         packed.groupBy("sequence_id")
