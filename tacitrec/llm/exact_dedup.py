@@ -18,7 +18,7 @@ from tacitrec.llm.documents import first_by_id, retain, row_key, whole_text
 from tacitrec.operators.joins import never_broadcast
 from tacitrec.runtime import files
 from tacitrec.runtime.parallel import shuffle_width
-from tacitrec.runtime.scratch import materialize, scratch_path
+from tacitrec.runtime.scratch import materialize, scratch_path, scratch_scope
 
 # Every run of ASCII white space but a lone space, which needs no replacing.
 _UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
@@ -49,8 +49,11 @@ class DigestIndex:
 
         An append that stops half-way leaves only valid entries, and is completed by repeating it.
         """
-        with self.table() as name:
-            self.merge(entries, name, "left_anti").select("digest", "keep_id").write.insertInto(name)
+        # Storing the entries keeps Spark from moving the join below the grouping that made them,
+        # where a large group of copies would reach a single task.
+        with scratch_scope(self.spark), self.table() as name:
+            fresh = self.merge(materialize(entries), name, "left_anti")
+            fresh.select("digest", "keep_id").write.insertInto(name)
 
     def look_up(self, rows: DataFrame) -> DataFrame:
         """Add ``keep_id`` to those ``rows`` whose ``digest`` is known, and drop the others."""
