@@ -7,6 +7,7 @@ With the other side's vectors ``y`` held still, an id's best vector ``x`` solves
 
 The sums run over the id's cells only; ``gram``, the sum of ``y y'`` over all vectors, stands for
 the empty cells. Sums of pieces of an id's cells can be added up, which lets a hot id be split.
+An id with far fewer cells than dimensions is solved through an equation per cell instead.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from tacitrec.kernels.vectors import (
 )
 
 _VALUES_AT_ONCE = 1 << 17
+_MAX_CONDITION = 1e6
 
 
 class Objective(NamedTuple):
@@ -46,14 +48,41 @@ class _Sums(NamedTuple):
     positives: np.ndarray
 
 
+class _Solved(NamedTuple):
+    ids: np.ndarray
+    vectors: np.ndarray
+    loss: np.ndarray
+    penalty_rate: np.ndarray
+
+
+class _Lists(NamedTuple):
+    """The cells of some ids, padded to one length so that all can be multiplied as a stack."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    weights: np.ndarray
+    targets: np.ndarray
+    positives: np.ndarray
+
+    def sums(self) -> _Sums:
+        outer = (self.vectors * self.weights[..., None]).mT @ self.vectors
+        linear = (self.targets[:, None, :] @ self.vectors)[:, 0]
+        return _Sums(self.ids, outer, linear, self.targets.sum(axis=1), self.positives)
+
+
 def solve_lists(rows: ArrowRows, fixed: Vectors, objective: Objective) -> Iterator[pa.RecordBatch]:
     """Give ``(id, features, loss, penalty)`` for rows that each hold all cells of their id."""
-    yield pa.concat_batches([_solve(sums, objective) for sums in _sum(rows, fixed, objective)])
+    spectrum, solved = np.linalg.eigh(objective.gram), []
+    for lists in _padded(rows, fixed, objective):
+        _, cells, rank = lists.vectors.shape
+        by_cell = _solve_by_cell(lists, spectrum, objective) if 3 * cells < 2 * rank else None
+        solved.append(by_cell or _solve(lists.sums(), objective))
+    yield _as_batch(*map(np.concatenate, zip(*solved)))
 
 
 def sum_lists(rows: ArrowRows, fixed: Vectors, objective: Objective) -> Iterator[pa.RecordBatch]:
     """Give ``(id, sums)`` for rows that each hold a piece of their id's cells."""
-    for sums in _sum(rows, fixed, objective):
+    for sums in map(_Lists.sums, _padded(rows, fixed, objective)):
         flat = np.hstack([part.reshape(len(sums.ids), -1) for part in sums[1:]])
         yield pa.record_batch({"id": sums.ids, "sums": from_matrix(flat)})
 
@@ -62,28 +91,25 @@ def solve_sums(rows: ArrowRows, objective: Objective) -> pa.RecordBatch:
     """Give ``(id, features, loss, penalty)`` from the added results of :func:`sum_lists`."""
     rank, flat = len(objective.gram), to_matrix(rows["sums"])
     outer, linear = flat[:, : rank * rank].reshape(-1, rank, rank), flat[:, rank * rank : -2]
-    return _solve(_Sums(rows["id"].to_numpy(), outer, linear, flat[:, -2], flat[:, -1]), objective)
+    sums = _Sums(rows["id"].to_numpy(), outer, linear, flat[:, -2], flat[:, -1])
+    return _as_batch(*_solve(sums, objective))
 
 
-def _sum(rows: ArrowRows, fixed: Vectors, objective: Objective) -> Iterator[_Sums]:
+def _padded(rows: ArrowRows, fixed: Vectors, objective: Objective) -> Iterator[_Lists]:
     ids, lengths = rows["id"].to_numpy(), list_lengths(rows["neighbour_ids"])
     starts = offsets_of(lengths)[:-1]
     neighbours = np.searchsorted(fixed.ids, list_values(rows["neighbour_ids"]))
     positives = list_values(rows["positives"])
     weights = objective.alpha * list_values(rows["magnitude"])
     targets = positives + objective.alpha * list_values(rows["reward"])
-    total_targets = np.add.reduceat(targets, starts)
     total_positives = np.add.reduceat(positives, starts)
     for group in _alike_in_length(lengths, len(objective.gram)):
-        # Padding the lists to one length turns all their sums into a single stacked product.
         steps = np.arange(lengths[group[-1]])
         real = steps < lengths[group, None]
         cells = starts[group, None] + steps * real
         vectors = fixed.matrix.take(neighbours[cells], axis=0)
-        weighted = vectors * (weights[cells] * real)[..., None]
-        outer = weighted.transpose(0, 2, 1) @ vectors
-        linear = ((targets[cells] * real)[:, None, :] @ vectors)[:, 0]
-        yield _Sums(ids[group], outer, linear, total_targets[group], total_positives[group])
+        values = weights[cells] * real, targets[cells] * real
+        yield _Lists(ids[group], vectors, *values, total_positives[group])
 
 
 def _alike_in_length(lengths: np.ndarray, rank: int) -> Iterator[np.ndarray]:
@@ -97,7 +123,7 @@ def _alike_in_length(lengths: np.ndarray, rank: int) -> Iterator[np.ndarray]:
         start = stop
 
 
-def _solve(sums: _Sums, objective: Objective) -> pa.RecordBatch:
+def _solve(sums: _Sums, objective: Objective) -> _Solved:
     diagonal = np.arange(len(objective.gram))
     systems = sums.outer + objective.gram
     # Without positive feedback b and x are zero under any penalty; one keeps A invertible.
@@ -107,13 +133,38 @@ def _solve(sums: _Sums, objective: Objective) -> pa.RecordBatch:
     except np.linalg.LinAlgError:
         # An extreme strength has swallowed the penalty; the shortest solution stands in for it.
         solutions = (np.linalg.pinv(systems, hermitian=True) @ sums.linear[..., None])[..., 0]
-    if not (is_finite := np.isfinite(solutions).all(axis=1)).all():
-        raise FloatingPointError(f"the vector of id {sums.ids[~is_finite][0]} is not finite")
+    loss = sums.targets - np.vecdot(sums.linear, solutions)
+    return _Solved(sums.ids, solutions, loss, objective.reg_param * sums.positives)
+
+
+def _solve_by_cell(
+    lists: _Lists, spectrum: tuple[np.ndarray, np.ndarray], objective: Objective
+) -> _Solved | None:
+    """Solve by the Woodbury identity, unless that would lose too many digits.
+
+    Along the Gram matrix's own axes, ``A`` is a diagonal ``D`` plus ``Y' W Y``, where ``Y`` holds
+    the cells' vectors. Then ``x = D⁻¹ Y' z`` with ``(I + W Y D⁻¹ Y') z = targets``.
+    """
+    eigenvalues, axes = spectrum
+    diagonal = np.abs(eigenvalues) + objective.reg_param * np.maximum(lists.positives, 1)[:, None]
+    turned = (lists.vectors.reshape(-1, len(axes)) @ axes).reshape(lists.vectors.shape)
+    scaled = turned / diagonal[:, None, :]
+    products = scaled @ turned.mT
+    systems = lists.weights[..., None] * products + np.eye(products.shape[1])
+    if max(np.abs(systems).max(), diagonal.max() / diagonal.min()) > _MAX_CONDITION:
+        return None
+    shares = np.linalg.solve(systems, lists.targets[..., None]).mT
+    loss = np.vecdot(lists.targets, 1 - (shares @ products)[:, 0])
+    solutions = (shares @ scaled)[:, 0] @ axes.T
+    return _Solved(lists.ids, solutions, loss, objective.reg_param * lists.positives)
+
+
+def _as_batch(
+    ids: np.ndarray, vectors: np.ndarray, loss: np.ndarray, penalty_rate: np.ndarray
+) -> pa.RecordBatch:
+    if not (is_finite := np.isfinite(vectors).all(axis=1)).all():
+        raise FloatingPointError(f"the vector of id {ids[~is_finite][0]} is not finite")
+    penalty = penalty_rate * np.vecdot(vectors, vectors)
     return pa.record_batch(
-        {
-            "id": sums.ids,
-            "features": from_matrix(solutions),
-            "loss": sums.targets - np.vecdot(sums.linear, solutions),
-            "penalty": objective.reg_param * sums.positives * np.vecdot(solutions, solutions),
-        }
+        {"id": ids, "features": from_matrix(vectors), "loss": loss, "penalty": penalty}
     )

@@ -58,6 +58,20 @@ def test_iterations_match_the_dense_solver(spark, any_limits):
         assert step.loss == pytest.approx(loss, rel=1e-10)
 
 
+@pytest.mark.parametrize("reg_param", [1.0, 1e-4])
+def test_ids_with_fewer_cells_than_dimensions_match_the_dense_solver(spark, reg_param):
+    rows, settings = awkward_rows(), AlsSettings(24, 1, reg_param, alpha=40.0)
+    start = dict(enumerate(np.random.default_rng(2).normal(size=(25, 24))))
+    matrix = FeedbackMatrix.of(frame(spark, INTERACTIONS, rows))
+
+    users = least_squares.warm_start(matrix, factors(spark, start), settings.rank)
+    (step,) = least_squares.iterate(matrix, users, settings)
+
+    ((user_vectors, _, loss),) = brute_force.iterations(rows, start, settings)
+    brute_force.assert_close(vectors_of(step.model.users), user_vectors)
+    assert step.loss == pytest.approx(loss, rel=1e-9)
+
+
 def test_a_seed_gives_one_model_whatever_the_limits_and_tasks(spark):
     rows = [(2**40 + user, item, strength) for user, item, strength in awkward_rows()]
     interactions = frame(spark, INTERACTIONS, [*rows, (None, 1, 1), (1, 77, None)])
