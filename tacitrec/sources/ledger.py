@@ -19,7 +19,7 @@ class Ledger(AppendTable):
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: str) -> None:
         """Rows that are equal in ``key``, which is never null, are copies."""
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, lookup_key=key)
         self._key = key
 
     def admit(self, rows: DataFrame, batch: int) -> DataFrame:
