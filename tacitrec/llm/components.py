@@ -1,6 +1,6 @@
 """Grouping things that are alike: searching buckets for links, and connecting what is linked.
 
-Nodes and buckets are 64-bit numbers. Nothing here leaves the executors, and every round is stored
+Nodes and buckets are 64-bit numbers. Nothing here leaves the executors, and every pass is stored
 in the shared folder.
 """
 
@@ -20,8 +20,8 @@ LINKS = "node long, other long"
 def connected_components(links: DataFrame) -> DataFrame:
     """Give the ``node`` and ``other`` of all ``links`` a ``component``, named after a member.
 
-    Each round merges every node into the first of its neighbours and itself, until no link is left
-    (Łącki, Mirrokni and Włodarczyk, 2018). Rounds take turns in what comes first: the smallest,
+    Each pass merges every node into the first of its neighbours and itself, until no link is left
+    (Łącki, Mirrokni and Włodarczyk, 2018). Passes take turns in what comes first: the smallest,
     which ends stars and cliques at once, or a random one, which shrinks any chain by a share.
     """
     links, merges = materialize(_tidy(links)), []

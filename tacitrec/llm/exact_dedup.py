@@ -95,9 +95,12 @@ def find_copies(docs: DataFrame, index: DigestIndex, increments: int = 1) -> Dat
     with its earlier document, and a new one with its smallest id. Delivering the same documents
     again gives the same result, so a failed job can simply be rerun.
 
-    Null and empty texts are equal. A null id loses against any other. Of rows that tie in id and
-    text exactly one is kept. ``increments`` enters a large backlog in so many ranges of ascending
-    id, each of which is safely in the index before the next begins; the result is the same.
+    Texts are hashed whole, and null and empty ones are equal. A null id loses against any other.
+    Of rows that tie in id and text exactly one is kept. Other columns are ignored, and an empty
+    table gives no rows.
+
+    ``increments`` enters a large backlog in so many ranges of ascending id, each of which is safely
+    in the index before the next begins. The result is the same.
     """
     place = F.monotonically_increasing_id().alias("row")
     rows = materialize(docs.select("doc_id", row_key(), text_digest().alias("digest"), place))

@@ -54,7 +54,7 @@ class Chunks:
     def draw(self, texts: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
         """Return the bytes and lengths of a few chunks from anywhere in each of the ``texts``.
 
-        Some are cut short, so that the network learns to judge short texts even if it has none.
+        Some are cut short, so that the network learns to score short texts even if it has none.
         """
         sizes, shape = self.lengths[texts, None], (len(texts), _CHUNKS_PER_TEXT)
         starts = random.integers(np.maximum(sizes - STRIDE, 1), size=shape)

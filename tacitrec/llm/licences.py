@@ -39,7 +39,8 @@ def scan_licences(
     name; the first of them as ``licence`` with its ``category``; and ``sentence_ids``, the
     identifiers of the text's legal sentences in order. Without a licence, ``licence`` is null and
     the category is "unknown" if there is legal language for a person to read, else "none". Null
-    and empty texts have none. Ids are only handed on, and may be null or repeated.
+    and empty texts have none. Ids are only handed on, and may be null or repeated. Other columns
+    are ignored, and an empty table gives no rows.
     """
     nothing = F.array().cast("array<string>")
     ids = F.when(_is_legal(whole_text()), _identifiers(whole_text(), sentences)).otherwise(nothing)

@@ -77,7 +77,8 @@ def schedule(
     not selected and have no slot. A source's last block may be short.
 
     Sources without documents are left out, and the others keep their proportions. Rows with null
-    or repeated ids are scheduled like any others. No text is read.
+    or repeated ids are scheduled like any others. No other column is read, not even the text, and
+    an empty table gives no rows.
     """
     rows = _scheduled(docs.select("doc_id", "source"), targets, block_rows, seed)
     selected = F.col("slot").isNotNull().alias("selected")

@@ -50,7 +50,8 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_L
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
     ``ids``, as little-endian unsigned 32-bit numbers. A null or empty text is one piece that holds
-    the end id. Rows with null or repeated ids are tokenized like any others.
+    the end id. Rows with null or repeated ids are tokenized like any others. Other columns are
+    ignored, and an empty table gives no rows.
     """
     context = docs.sparkSession.sparkContext
     shared = context.broadcast({"definition": Path(vocabulary.path).read_text(encoding="utf-8")})
@@ -73,6 +74,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
 
     The pieces also need a ``doc_id`` and a ``piece`` number, which order those of equal length;
     both may be null or repeated. Other columns are handed on, unless the two new ones replace them.
+    Sequences are numbered as they are filled, longest pieces first, so shuffle them for training.
 
     Raises:
         ValueError: If a length is null or not from 1 to ``capacity``.

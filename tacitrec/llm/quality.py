@@ -91,7 +91,8 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Return every row's ``doc_id``, ``score`` and ``predicted``: 1 from ``threshold`` on, else 0.
 
-    Only the text is scored, so ids may be null or repeated.
+    Only the text is scored, all of it, so ids may be null or repeated. Null and empty texts get the
+    network's score for no bytes. An empty table gives no rows.
     """
     scored = docs.select("doc_id", model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

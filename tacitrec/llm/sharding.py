@@ -46,9 +46,10 @@ def assign_shards(
     Returns ``doc_id``, ``size`` (the text's UTF-8 bytes plus 1), the ``carry`` expressions,
     ``shard`` and ``slot``. Null and empty texts are one group. Within a group slots follow the ids,
     nulls first, and repeated rows each get their own. A group above the capacity has a shard to
-    itself, so that it widens no other. Shards stay empty only if there are too few groups.
+    itself, so that it widens no other. Shards stay empty only if there are too few groups. Other
+    columns are ignored, and an empty table gives no rows.
 
-    Each round of the search splits a few ranges per shard into ``2 ** split_bits``, which bounds
+    Each pass of the search splits a few ranges per shard into ``2 ** split_bits``, which bounds
     the sizes that are collected and has no effect on the cuts that it finds.
     """
     carried = F.struct("doc_id", _size(), *carry).alias("carried")

@@ -54,7 +54,8 @@ def find_near_copies(docs: DataFrame, settings: SimHashSettings = SimHashSetting
     Words end at ASCII white space, and A to Z are lower-cased. A text shorter than a shingle is one
     shingle. Texts without words, null ones too, have the fingerprint 0, which links like any other.
     Rows with null or repeated ids are grouped by their texts alone, and a null id is the
-    ``component_id`` only if the group has no other.
+    ``component_id`` only if the group has no other. Other columns are ignored, and an empty table
+    gives no rows.
     """
     hashing = partial(simhash, shingle_words=settings.shingle_words, seed=settings.seed)
 
