@@ -36,7 +36,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 2,048 tokens."""
+    """Tokenize the documents and place their pieces in sequences of 2,048 tokens.
+
+    The sequences hold the mix's documents, and so its weights, but are filled in their own order.
+    """
     return queries.packing_manifest(docs)
 
 
