@@ -124,12 +124,12 @@ def jaccard(sets: pa.ListArray) -> np.ndarray:
     return shared / (sizes[:, None] + sizes - shared)
 
 
-def cut(text: bytes, starts: np.ndarray, ends: np.ndarray, is_copy: np.ndarray) -> dict[str, Any]:
-    """Of these ranges of repeated words, cut the copies out of ``text``, and say what went."""
+def cut(text: bytes, originals: np.ndarray, copies: np.ndarray, width: int) -> dict[str, Any]:
+    """Cut out the windows of ``width`` words that start at ``copies``, and say what went."""
     data = np.frombuffer(text, np.uint8)
     word_starts, word_ends = _true_runs(~_IS_SPACE[data])
-    repeated = _covered(starts, ends, len(word_starts))
-    removed = _covered(starts[is_copy], ends[is_copy], len(word_starts))
+    removed = _covered(copies, width, len(word_starts))
+    repeated = removed | _covered(originals, width, len(word_starts))
     first_words, end_words = _true_runs(removed)
     spans = np.column_stack([word_starts[first_words], word_ends[end_words - 1]])
     left = zip([0, *spans[:, 1]], [*spans[:, 0], len(text)])
@@ -193,6 +193,6 @@ def _true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return changes[0::2], changes[1::2]
 
 
-def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    opened, closed = (np.bincount(bounds, minlength=size + 1) for bounds in (starts, ends))
+def _covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:
+    opened, closed = (np.bincount(bounds, minlength=size + 1) for bounds in (starts, starts + width))
     return np.cumsum(opened - closed)[:size] > 0

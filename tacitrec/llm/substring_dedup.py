@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tacitrec.functions.lists import or_empty
 from tacitrec.functions.randomness import DEFAULT_SEED
 from tacitrec.llm.components import LINKS, components_in_buckets, with_component
 from tacitrec.llm.documents import per_text, text_bytes
@@ -36,6 +37,7 @@ _CANDIDATES = (
     "doc_id long, row long, starts array<int>, windows array<long>, paragraphs array<struct<"
     "node: long, start: int, end: int, buckets: array<long>, shingles: array<long>>>"
 )
+_MARKS = ("originals", "copies")
 _CUTS = (
     "doc_id long, repeated_words long, removed_words long, "
     "removed_spans array<struct<start: long, end: long>>, cleaned_text binary"
@@ -100,17 +102,13 @@ def cut_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) ->
         detail = partial(repeats.candidates_of, hashing=hashing)
         candidates = materialize(_by_row(suspects, detail, _CANDIDATES))
         paragraphs = materialize_result(spark, lambda: _repeated_paragraphs(candidates, settings))
-        ranges = paragraphs.union(_repeated_windows(candidates, settings.min_words))
-        listed = ranges.groupBy("row").agg(F.collect_list("range").alias("ranges"))
-        marked = suspects.join(never_broadcast(listed), "row", "left").select(
-            "doc_id",
-            "text",
-            *(
-                F.coalesce(F.col("ranges")[field], F.array()).alias(name)
-                for field, name in (("start", "starts"), ("end", "ends"), ("is_copy", "is_copy"))
-            ),
+        passages = materialize_result(spark, lambda: _repeated_passages(candidates))
+        marks = paragraphs.union(passages).groupBy("row")
+        marks = marks.agg(*(F.flatten(F.collect_list(name)).alias(name) for name in _MARKS))
+        marked = suspects.join(never_broadcast(marks), "row", "left").select(
+            "doc_id", "text", *(or_empty(name).alias(name) for name in _MARKS)
         )
-        return _by_row(marked, repeats.cut, _CUTS)
+        return _by_row(marked, partial(repeats.cut, width=settings.min_words), _CUTS)
 
     with prompt_shuffle_cleanup(spark):
         touched = materialize_result(spark, cuts)
@@ -152,23 +150,31 @@ def _repeated_paragraphs(candidates: DataFrame, settings: RepeatSettings) -> Dat
         return filled.repartition("tile").groupBy("tile").agg(members).mapInArrow(verify, LINKS)
 
     components = components_in_buckets(postings, verified, settings.tile_size)
-    places = paragraphs.select("doc_id", "row", "node", "start", "end")
-    return _shared_ranges(materialize(with_component(places, components)), "component")
+    # A paragraph is marked by the windows that cover it.
+    last = F.col("end") - settings.min_words
+    starts = F.array_append(F.sequence("start", last, F.lit(settings.min_words)), last)
+    places = paragraphs.select("doc_id", "row", "node", F.explode(starts).alias("start"))
+    return _marks(materialize(with_component(places, components)), "component")
 
 
-def _repeated_windows(candidates: DataFrame, words: int) -> DataFrame:
-    pairs = F.inline(F.arrays_zip("windows", "starts")).alias("window", "start")
-    places = candidates.select("doc_id", "row", pairs)
-    return _shared_ranges(places.withColumn("end", F.col("start") + words), "window")
+def _repeated_passages(candidates: DataFrame) -> DataFrame:
+    windows = F.inline(F.arrays_zip("windows", "starts")).alias("window", "start")
+    return _marks(candidates.select("doc_id", "row", windows), "window")
 
 
-def _shared_ranges(places: DataFrame, key: str) -> DataFrame:
-    """Return the ``row`` and word ``range`` of the places whose ``key`` several documents have."""
-    holders = places.groupBy(key).agg(F.min("doc_id").alias("keep_id"), F.max("doc_id").alias("last"))
-    shared = materialize(holders.where("keep_id < last").drop("last"))
-    is_copy = (F.col("doc_id") > F.col("keep_id")).alias("is_copy")
-    return join_skewed(places, never_broadcast(shared), key).select(
-        "row", F.struct("start", "end", is_copy).alias("range")
+def _marks(places: DataFrame, key: str) -> DataFrame:
+    """List for each ``row`` the ``start`` of the windows whose ``key`` several documents have.
+
+    They are ``originals`` in the first of these documents, and ``copies`` in the others.
+    """
+    holders = places.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    shared = materialize(holders.where("first < last").drop("last"))
+    is_copy, start = F.col("doc_id") > F.col("first"), F.col("start")
+    return (
+        join_skewed(places, never_broadcast(shared), key)
+        .groupBy("row")
+        .agg(F.collect_list(F.when(~is_copy, start)), F.collect_list(F.when(is_copy, start)))
+        .toDF("row", *_MARKS)
     )
 
 
