@@ -1,4 +1,4 @@
-"""Hashing the paragraphs and passages of one text, comparing paragraphs, and cutting words out."""
+"""Hashing paragraphs and passages, comparing paragraphs, and cutting words out."""
 
 from __future__ import annotations
 
@@ -8,14 +8,16 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
-from tacitrec.llm.kernels.arrays import places_in_runs, spanning_links
+from tacitrec.llm.kernels.arrays import places_in_runs, portions, spanning_links
 
-# The cells of a matrix of hashes or shingles that are held at once.
+# The cells of a matrix of paragraphs and shingles that are held at once.
 _CELLS = 2**21
-_ROWS_PER_BATCH = 512
-_IS_SPACE = np.array([bytes([code]).isspace() for code in range(256)])
+# The bytes of text that are hashed together.
+_PORTION_BYTES = 2**18
+_IS_IN_WORD = bytes(not bytes([code]).isspace() for code in range(256))
 
 
 class Hashing(NamedTuple):
@@ -27,39 +29,45 @@ class Hashing(NamedTuple):
 
 
 class Words:
-    """The hashed words of one text, and the ``starts`` and ``ends`` of its long paragraphs."""
+    """The hashed words of some texts, laid end to end.
 
-    def __init__(self, text: bytes, hashing: Hashing) -> None:
-        lines = [line.split() for line in text.lower().split(b"\n")]
-        hashes = np.fromiter(map(xxh64_intdigest, chain.from_iterable(lines)), np.uint64)
-        counts = np.fromiter(map(len, lines), np.int32, len(lines))
+    ``starts`` and ``ends`` bound the long paragraphs. Each word has a ``text`` and a ``place``.
+    """
+
+    def __init__(self, texts: pa.Array, hashing: Hashing) -> None:
+        lines = [[line.split() for line in text.lower().split(b"\n")] for text in texts.to_pylist()]
+        flat = list(chain.from_iterable(lines))
+        hashes = np.fromiter(map(xxh64_intdigest, chain.from_iterable(flat)), np.uint64)
+        counts = np.fromiter(map(len, flat), np.int64, len(flat))
         is_long = counts >= hashing.min_words
-        self.hashing, self.hashes = hashing, hashes.view(np.int64)
+        self.hashing, self.hashes, self.size = hashing, hashes.view(np.int64), len(texts)
+        self.text, self.place = places_in_runs(np.array([sum(map(len, own)) for own in lines]))
         self.ends = counts.cumsum()[is_long]
         self.starts = self.ends - counts[is_long]
-        self.shingles = _sliding(self.hashes, hashing.shingle_words, _chained)
+        self.shingle_counts = counts[is_long] - hashing.shingle_words + 1
+        paragraph, place = places_in_runs(self.shingle_counts)
+        shingles = _sliding(self.hashes, hashing.shingle_words, _chained)
+        self.shingles = _scrambled(shingles[self.starts[paragraph] + place])
 
     def band_keys(self) -> np.ndarray:
         """Return a key for each long paragraph and each band of its MinHash signature."""
-        bands, rows = self.hashing.multipliers.shape
-        if not len(self.starts):
-            return np.empty((0, bands), np.int64)
-        bounds = np.column_stack([self.starts, self.ends - self.hashing.shingle_words + 1]).ravel()
-        shingles, multipliers = self.shingles[: bounds[-1]], self.hashing.multipliers.reshape(-1, 1)
-        step = max(1, _CELLS // len(shingles))
-        minima = [
-            np.minimum.reduceat(multipliers[first : first + step] * shingles, bounds[:-1], axis=1)
-            for first in range(0, len(multipliers), step)
-        ]
-        return _scrambled(np.concatenate(minima)[:, ::2]).reshape(bands, rows, -1).sum(axis=1).T
+        minima = (
+            self._per_paragraph(np.minimum, band[:, None] * self.shingles)
+            for band in self.hashing.multipliers
+        )
+        return np.column_stack([_scrambled(rows).sum(axis=0) for rows in minima])
 
     def paragraph_hashes(self) -> np.ndarray:
-        """Return a hash of the words of each long paragraph."""
-        words = (self.hashes[start:end] for start, end in zip(self.starts, self.ends))
-        return np.fromiter(map(xxh64_intdigest, words), np.uint64).view(np.int64)
+        """Return a hash of the shingles of each long paragraph."""
+        return self._per_paragraph(np.add, self.shingles)
+
+    def window_starts(self) -> np.ndarray:
+        """Return the words that begin ``min_words`` of one text, across paragraphs too."""
+        last_words = self.text[self.hashing.min_words - 1 :]
+        return np.flatnonzero(self.text[: len(last_words)] == last_words)
 
     def windows(self) -> np.ndarray:
-        """Return a hash of every ``min_words`` words in a row, across paragraphs too."""
+        """Return a hash of the window that starts at each word."""
         return _sliding(self.hashes, self.hashing.min_words, _chained)
 
     def window_keys(self) -> np.ndarray:
@@ -68,32 +76,52 @@ class Words:
         runs = _sliding(self.hashes, width, _chained)
         return _sliding(runs, self.hashing.min_words - width + 1, np.minimum)
 
+    def per_text(self, words: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+        """Deal ``values`` into a list for each text, by the ascending ``words`` they concern."""
+        return _lists(np.bincount(self.text[words], minlength=self.size), values)
+
+    def _per_paragraph(self, combine: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return combine.reduceat(values, self.shingle_counts.cumsum() - self.shingle_counts, axis=-1)
+
 
-def keys_of(text: bytes, hashing: Hashing) -> np.ndarray:
-    """Return the band keys of a text's distinct paragraphs, and its distinct window keys."""
-    words = Words(text, hashing)
-    distinct = dict(zip(words.paragraph_hashes().tolist(), words.band_keys()))
-    return np.concatenate([*distinct.values(), _distinct(words.window_keys())])
+def keys_of(docs: pa.RecordBatch, hashing: Hashing) -> pa.RecordBatch:
+    """Give each text the band keys of its distinct paragraphs, and its distinct window keys."""
+    words = Words(docs["text"], hashing)
+    paragraphs = _distinct_in_text(words.text[words.starts], words.paragraph_hashes())
+    bands, starts = words.band_keys()[paragraphs], words.window_starts()
+    anchors = words.window_keys()[starts]
+    windows = _distinct_in_text(words.text[starts], anchors)
+    places = np.concatenate([words.starts[paragraphs].repeat(bands.shape[1]), starts[windows]])
+    keys, order = np.concatenate([bands.ravel(), anchors[windows]]), np.argsort(places)
+    return docs.select(["doc_id"]).append_column("keys", words.per_text(places[order], keys[order]))
 
 
-def candidates_of(text: bytes, keys: np.ndarray, hashing: Hashing) -> dict[str, Any]:
-    """Return the paragraphs and windows of a text that have one of the colliding ``keys``."""
-    words, keys = Words(text, hashing), np.sort(keys)
+def candidates_of(docs: pa.RecordBatch, hashing: Hashing) -> pa.RecordBatch:
+    """List each text's paragraphs and windows that have one of the colliding ``keys``."""
+    words, keys = Words(docs["text"], hashing), np.sort(docs["keys"].flatten().to_numpy())
+    starts = words.window_starts()
+    starts = starts[_is_among(words.window_keys()[starts], keys)]
     bands = words.band_keys()
-    paragraphs = [
-        (node, start, end, own[collides], _distinct(words.shingles[start:last]))
-        for node, start, end, last, own, collides in zip(
-            words.paragraph_hashes(),
-            words.starts,
-            words.ends,
-            words.ends - hashing.shingle_words + 1,
-            bands,
-            _is_among(bands, keys),
-        )
-        if collides.any()
-    ]
-    starts = np.flatnonzero(_is_among(words.window_keys(), keys)).astype(np.int32)
-    return {"paragraphs": paragraphs, "starts": starts, "windows": words.windows()[starts]}
+    collides, places = _is_among(bands, keys), words.place.astype(np.int32)
+    paragraphs = pa.record_batch(
+        {
+            "node": words.paragraph_hashes(),
+            "start": places[words.starts],
+            "end": places[words.ends - 1] + 1,
+            "buckets": _lists(collides.sum(axis=1), bands[collides]),
+            "shingles": _lists(words.shingle_counts, words.shingles),
+        }
+    ).to_struct_array()
+    chosen = collides.any(axis=1)
+    return pa.record_batch(
+        {
+            "doc_id": docs["doc_id"],
+            "row": docs["row"],
+            "starts": words.per_text(starts, places[starts]),
+            "windows": words.per_text(starts, words.windows()[starts]),
+            "paragraphs": words.per_text(words.starts[chosen], paragraphs.filter(chosen)),
+        }
+    )
 
 
 def link_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
@@ -110,8 +138,8 @@ def link_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[
 def jaccard(sets: pa.ListArray) -> np.ndarray:
     """Return the exact Jaccard similarity of every two different ones of a few ``sets``."""
     sizes = sets.value_lengths().to_numpy()
-    owner, _ = places_in_runs(sizes)
-    _, value, holders = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    owner, elements = places_in_runs(sizes)[0], sets.flatten().to_numpy()
+    _, value, holders = np.unique(elements, return_inverse=True, return_counts=True)
     # Only values that several sets hold get a column of the incidence matrix.
     column = np.where(holders > 1, np.cumsum(holders > 1) - 1, -1)[value]
     shared, columns = np.zeros((len(sizes), len(sizes))), column.max() + 1
@@ -124,10 +152,27 @@ def jaccard(sets: pa.ListArray) -> np.ndarray:
     return shared / (sizes[:, None] + sizes - shared)
 
 
-def cut(text: bytes, originals: np.ndarray, copies: np.ndarray, width: int) -> dict[str, Any]:
-    """Cut out the windows of ``width`` words that start at ``copies``, and say what went."""
+def cuts_of(docs: pa.RecordBatch, width: int, schema: pa.Schema) -> pa.RecordBatch:
+    """Cut out of each text the windows of ``width`` words that start at its ``copies``."""
+    columns, results = docs.select(["doc_id", "text", "originals", "copies"]).columns, []
+    for doc_id, text, *marks in zip(*columns):
+        originals, copies = (starts.values.to_numpy() for starts in marks)
+        results.append({"doc_id": doc_id.as_py(), **_cut(text.as_py(), originals, copies, width)})
+    return pa.RecordBatch.from_pylist(results, schema)
+
+
+def by_portion(
+    batches: Iterator[pa.RecordBatch], function: Callable[[pa.RecordBatch], pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Apply ``function`` to so few rows at a time that their hashes fit the processor's cache."""
+    for batch in batches:
+        for portion in portions(pc.binary_length(batch["text"]).to_numpy(), _PORTION_BYTES):
+            yield function(batch[portion])
+
+
+def _cut(text: bytes, originals: np.ndarray, copies: np.ndarray, width: int) -> dict[str, Any]:
     data = np.frombuffer(text, np.uint8)
-    word_starts, word_ends = _true_runs(~_IS_SPACE[data])
+    word_starts, word_ends = _true_runs(np.frombuffer(text.translate(_IS_IN_WORD), bool))
     removed = _covered(copies, width, len(word_starts))
     repeated = removed | _covered(originals, width, len(word_starts))
     first_words, end_words = _true_runs(removed)
@@ -142,25 +187,6 @@ def cut(text: bytes, originals: np.ndarray, copies: np.ndarray, width: int) -> d
     }
 
 
-def by_row(
-    batches: Iterator[pa.RecordBatch], function: Callable[..., dict], schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    """Hand on the columns that ``schema`` names; call ``function`` on a row's others for the rest."""
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS_PER_BATCH):
-            results = []
-            for values in zip(*batch.slice(start, _ROWS_PER_BATCH).columns):
-                row = dict(zip(batch.schema.names, map(_plain, values)))
-                handed_on = {name: row.pop(name) for name in schema.names if name in row}
-                results.append(handed_on | function(**row))
-            yield pa.RecordBatch.from_pylist(results, schema)
-
-
-def _plain(value: pa.Scalar) -> Any:
-    is_list = isinstance(value, pa.ListScalar)
-    return value.values.to_numpy(zero_copy_only=False) if is_list else value.as_py()
-
-
 def _sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
     """Combine every ``width`` values in a row, by doubling the stretch that each result covers."""
     covered = 1
@@ -179,9 +205,16 @@ def _scrambled(hashes: np.ndarray) -> np.ndarray:
     return ((bits ^ bits >> 32) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+def _distinct_in_text(texts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Return one index for each different pair of a text's number and a hash."""
+    pairs = _chained(hashes, texts)
+    changes = np.flatnonzero(np.diff(pairs, prepend=~pairs[:1]))
+    return changes[np.unique(pairs[changes], return_index=True)[1]]
+
+
+def _lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+    bounds = np.cumulative_sum(lengths, dtype=np.int32, include_initial=True)
+    return pa.ListArray.from_arrays(bounds, values)
 
 
 def _is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
@@ -194,5 +227,5 @@ def _true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:
-    opened, closed = (np.bincount(bounds, minlength=size + 1) for bounds in (starts, starts + width))
+    opened, closed = (np.bincount(at, minlength=size + 1) for at in (starts, starts + width))
     return np.cumsum(opened - closed)[:size] > 0

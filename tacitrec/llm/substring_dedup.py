@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from tacitrec.functions.lists import or_empty
 from tacitrec.functions.randomness import DEFAULT_SEED
 from tacitrec.llm.components import LINKS, components_in_buckets, with_component
-from tacitrec.llm.documents import per_text, text_bytes
+from tacitrec.llm.documents import text_bytes
 from tacitrec.llm.kernels import repeats
 from tacitrec.operators.joins import join_skewed, never_broadcast
 from tacitrec.runtime.scratch import materialize, materialize_result, prompt_shuffle_cleanup
@@ -68,7 +68,7 @@ class RepeatSettings:
             raise ValueError("similarity and recall must be shares, and recall below 1")
 
     def banding(self) -> tuple[int, int]:
-        """Return bands and rows: the most rows, and so fewest false collisions, within the limits."""
+        """Return bands and rows, with the most rows and so the fewest false collisions."""
         for rows in range(self.hashes, 0, -1):
             for bands in range(1, self.hashes // rows + 1):
                 if 1 - (1 - self.similarity**rows) ** bands >= self.recall:
@@ -94,13 +94,13 @@ def cut_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) ->
     empty texts have no repeats.
     """
     spark, hashing = docs.sparkSession, settings.hashing()
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
 
     def cuts() -> DataFrame:
         ordered = texts.where(F.col("doc_id").isNotNull())
         suspects = materialize_result(spark, lambda: _with_colliding_keys(ordered, hashing))
         detail = partial(repeats.candidates_of, hashing=hashing)
-        candidates = materialize(_by_row(suspects, detail, _CANDIDATES))
+        candidates = materialize(_by_portion(suspects, detail, _CANDIDATES))
         paragraphs = materialize_result(spark, lambda: _repeated_paragraphs(candidates, settings))
         passages = materialize_result(spark, lambda: _repeated_passages(candidates))
         marks = paragraphs.union(passages).groupBy("row")
@@ -108,7 +108,9 @@ def cut_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) ->
         marked = suspects.join(never_broadcast(marks), "row", "left").select(
             "doc_id", "text", *(or_empty(name).alias(name) for name in _MARKS)
         )
-        return _by_row(marked, partial(repeats.cut, width=settings.min_words), _CUTS)
+        schema = to_arrow_schema(StructType.fromDDL(_CUTS))
+        cut = partial(repeats.cuts_of, width=settings.min_words, schema=schema)
+        return _by_portion(marked, cut, _CUTS)
 
     with prompt_shuffle_cleanup(spark):
         touched = materialize_result(spark, cuts)
@@ -119,22 +121,23 @@ def cut_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) ->
 
 
 def _with_colliding_keys(docs: DataFrame, hashing: repeats.Hashing) -> DataFrame:
-    """Keep the documents with ``keys`` that occur more than once, and give each a ``row`` number."""
-    own_keys = per_text(partial(repeats.keys_of, hashing=hashing), "array<long>")
-    keyed = materialize(docs.select("doc_id", own_keys.alias("keys")))
+    """Keep the documents with ``keys`` that occur more than once, each as a numbered ``row``."""
+    own_keys = partial(repeats.keys_of, hashing=hashing)
+    keyed = materialize(_by_portion(docs, own_keys, "doc_id long, keys array<long>"))
     postings = keyed.select("doc_id", F.explode("keys").alias("key"))
     colliding = materialize(postings.groupBy("key").count().where("count > 1").select("key"))
     hits = join_skewed(postings, never_broadcast(colliding), "key", "left_semi")
     keys = materialize(hits.groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
     return docs.join(never_broadcast(keys), "doc_id").select(
-        "doc_id", F.monotonically_increasing_id().alias("row"), text_bytes().alias("text"), "keys"
+        "doc_id", F.monotonically_increasing_id().alias("row"), "text", "keys"
     )
 
 
 def _repeated_paragraphs(candidates: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """Cluster the colliding paragraphs. Those with equal words are one node from the start."""
+    """Cluster the colliding paragraphs. Those with equal shingles are one node from the start."""
     paragraphs = candidates.select("doc_id", "row", F.inline("paragraphs"))
-    nodes = materialize(paragraphs.select("node", "buckets", "shingles").distinct())
+    distinct = paragraphs.select("node", "buckets", "shingles").dropDuplicates(["node"])
+    nodes = materialize(distinct.withColumn("shingles", F.array_distinct("shingles")))
     # A paragraph takes one place in a tile for every thousand shingles or part of it.
     weight = F.least(F.ceil(F.size("shingles") / 1000), F.lit(math.ceil(settings.tile_size / 4)))
     postings = nodes.select(F.explode("buckets").alias("bucket"), "node", weight.alias("weight"))
@@ -178,7 +181,5 @@ def _marks(places: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _by_row(rows: DataFrame, function: Callable[..., dict], fields: str) -> DataFrame:
-    schema = StructType.fromDDL(fields)
-    apply = partial(repeats.by_row, function=function, schema=to_arrow_schema(schema))
-    return rows.mapInArrow(apply, schema)
+def _by_portion(rows: DataFrame, function: Callable, fields: str) -> DataFrame:
+    return rows.mapInArrow(partial(repeats.by_portion, function=function), fields)

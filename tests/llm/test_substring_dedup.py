@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations, groupby
 
+import pyarrow as pa
 import pytest
 
 from tacitrec.llm import queries
@@ -88,12 +89,11 @@ def test_the_query_matches_all_comparisons(spark, sample_data):
 
 
 def test_bands_find_nearly_all_pairs_right_at_the_threshold():
-    hashing, found = RepeatSettings().hashing(), 0
-    for seed in range(2000):
-        pair = (edited(words(seed, 94), *places).encode() for places in ([], [30, 60]))
-        first, second = (Words(text, hashing).band_keys() for text in pair)
-        found += (first == second).any()
-    assert RepeatSettings().banding() == (14, 4) and found >= 1994
+    # Two changed words out of 94 leave 80 of 100 shingles in common.
+    pairs = [edited(words(seed, 94), *places) for seed in range(2000) for places in ([], [30, 60])]
+    keys = Words(pa.array(pairs, pa.binary()), RepeatSettings().hashing()).band_keys()
+    assert RepeatSettings().banding() == (14, 4)
+    assert (keys[0::2] == keys[1::2]).any(axis=1).sum() >= 1994
 
 
 def test_odd_rows_each_get_a_result(spark):
