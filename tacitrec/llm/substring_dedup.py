@@ -91,35 +91,38 @@ def cut_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) ->
     A paragraph is a line. Words end at ASCII white space, and A to Z are lower-cased; they are
     compared by 64-bit hashes. Repeats within one document stay. Rows with the same id count as one
     document, and rows without an id, which have no order, are neither cut nor cut for. Null and
-    empty texts have no repeats.
+    empty texts have no repeats. Other columns are ignored, and an empty table gives no rows.
     """
-    spark, hashing = docs.sparkSession, settings.hashing()
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-
-    def cuts() -> DataFrame:
-        ordered = texts.where(F.col("doc_id").isNotNull())
-        suspects = materialize_result(spark, lambda: _with_colliding_keys(ordered, hashing))
-        detail = partial(repeats.candidates_of, hashing=hashing)
-        candidates = materialize(_by_portion(suspects, detail, _CANDIDATES))
-        paragraphs = materialize_result(spark, lambda: _repeated_paragraphs(candidates, settings))
-        passages = materialize_result(spark, lambda: _repeated_passages(candidates))
-        marks = paragraphs.union(passages).groupBy("row")
-        marks = marks.agg(*(F.flatten(F.collect_list(name)).alias(name) for name in _MARKS))
-        marked = suspects.join(never_broadcast(marks), "row", "left").select(
-            "doc_id", "text", *(or_empty(name).alias(name) for name in _MARKS)
-        )
-        schema = to_arrow_schema(StructType.fromDDL(_CUTS))
-        cut = partial(repeats.cuts_of, width=settings.min_words, schema=schema)
-        return _by_portion(marked, cut, _CUTS)
-
-    with prompt_shuffle_cleanup(spark):
-        touched = materialize_result(spark, cuts)
+    ordered = texts.where(F.col("doc_id").isNotNull())
+    with prompt_shuffle_cleanup(docs.sparkSession):
+        touched = materialize_result(docs.sparkSession, lambda: _cut_suspects(ordered, settings))
     untouched = texts.join(never_broadcast(touched), "doc_id", "left_anti").select(
         "doc_id", F.lit(0), F.lit(0), F.array(), F.lit(None)
     )
     return touched.withColumn("cleaned_text", F.col("cleaned_text").cast("string")).union(untouched)
 
 
+def _cut_suspects(docs: DataFrame, settings: RepeatSettings) -> DataFrame:
+    """Return the result for just those documents that collide with anything."""
+    spark, hashing = docs.sparkSession, settings.hashing()
+    suspects = materialize_result(spark, lambda: _with_colliding_keys(docs, hashing))
+    detail = partial(repeats.candidates_of, hashing=hashing)
+    candidates = materialize(_by_portion(suspects, detail, _CANDIDATES))
+
+    paragraphs = materialize_result(spark, lambda: _repeated_paragraphs(candidates, settings))
+    passages = materialize_result(spark, lambda: _repeated_passages(candidates))
+    marks = paragraphs.union(passages).groupBy("row")
+    marks = marks.agg(*(F.flatten(F.collect_list(name)).alias(name) for name in _MARKS))
+
+    marked = suspects.join(never_broadcast(marks), "row", "left").select(
+        "doc_id", "text", *(or_empty(name).alias(name) for name in _MARKS)
+    )
+    schema = to_arrow_schema(StructType.fromDDL(_CUTS))
+    cut = partial(repeats.cuts_of, width=settings.min_words, schema=schema)
+    return _by_portion(marked, cut, _CUTS)
+
+
 def _with_colliding_keys(docs: DataFrame, hashing: repeats.Hashing) -> DataFrame:
     """Keep the documents with ``keys`` that occur more than once, each as a numbered ``row``."""
     own_keys = partial(repeats.keys_of, hashing=hashing)
