@@ -24,12 +24,25 @@ def places_in_runs(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def spanning_links(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     """Return fewer links than there are ``nodes`` that connect what the given index pairs do."""
-    root = np.arange(len(nodes))
+    root = _roots(len(nodes), left, right)
+    linked = np.flatnonzero(nodes[root] != nodes)
+    return pa.record_batch({"node": nodes[linked], "other": nodes[root[linked]]})
+
+
+def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give every ``node`` of a bounded number of links the smallest that it is connected with."""
+    ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+    if ends:
+        nodes, (left, right) = np.unique(np.hstack(ends), return_inverse=True)
+        yield pa.record_batch({"node": nodes, "component": nodes[_roots(len(nodes), left, right)]})
+
+
+def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    root = np.arange(size)
     while len(left):
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(higher := root[root], root):
             root = higher
         apart = root[left] != root[right]
         left, right = root[left[apart]], root[right[apart]]
-    linked = np.flatnonzero(nodes[root] != nodes)
-    return pa.record_batch({"node": nodes[linked], "other": nodes[root[linked]]})
+    return root

@@ -18,8 +18,9 @@ from tacitrec.llm.simhash import (
     link_fingerprints,
     partition_masks,
 )
+from tacitrec.runtime.limits import TASK_ROWS
 from tests.llm.corpora import components_of, odd_documents, odd_rows
-from tests.support import fetch, frame
+from tests.support import fetch, frame, settings
 
 
 def plain_simhash(text):
@@ -94,9 +95,11 @@ def test_any_matching_bytes_cover_a_partition_key():
     assert len(partition_masks(4, 2)) == 7
 
 
-def test_long_chains_and_stars_are_connected(spark):
+@pytest.mark.parametrize("task_rows", [1, 20, TASK_ROWS.default])
+def test_long_chains_and_stars_are_connected(spark, task_rows):
     links = [*pairwise(range(40)), *((500, leaf) for leaf in range(100, 140)), (7, 7), (1, 0)]
-    found = connected_components(frame(spark, "node long, other long", links))
+    with settings(spark, {TASK_ROWS.setting: task_rows}):
+        found = connected_components(frame(spark, "node long, other long", links))
     assert groups_in(found) == {frozenset(range(40)), frozenset([500, *range(100, 140)])}
     assert found.select("component").distinct().count() == 2
 
