@@ -44,6 +44,8 @@ FAMILIES = {
 # Bounds the model that is collected and broadcast, to 128 MiB.
 MAX_MACHINES = 2048
 
+_SPARE_ROWS = 50
+
 
 @dataclass(frozen=True)
 class LanguageSettings:
@@ -79,8 +81,9 @@ def fit_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettings
 def identify_languages(docs: DataFrame, model: Hierarchy) -> DataFrame:
     """Return every row's ``doc_id``, ``lang_pred``, ``score`` from 0 to 1, and ``family``.
 
-    Only the text is read, so ids may be null or repeated. A text that is null or has no letter is
-    "und" with the score 0, and so is any text if the model has learned no language.
+    Only the text is read, all of it, so ids may be null or repeated. A text that is null or has no
+    letter is "und" with the score 0, and so is any text if the model has learned no language. An
+    exact tie goes to the first name. An empty table gives no rows.
     """
     found = per_text(model.identify, "lang_pred string, family string, score double")
     return docs.select("doc_id", found.alias("found")).select(
@@ -92,8 +95,12 @@ def _examples(docs: DataFrame, settings: LanguageSettings) -> DataFrame:
     """Choose the sample by ids alone, so that only its own texts ever leave the scan."""
     draw, size = uniform("language", settings.seed, "doc_id"), settings.sample_rows
     labelled = docs.select("doc_id", "lang", "text").dropna(subset=["doc_id", "lang"])
-    chosen = materialize(top_per_group(labelled.drop("text"), ["lang"], [draw], size))
-    _by_family(chosen, settings)
+    counts = materialize(labelled.groupBy("lang").count())
+    _by_family(counts, settings)
+    # Each language is first thinned to about twice the sample, however large a share it has.
+    is_low = draw * F.col("count") < 2 * size + _SPARE_ROWS
+    thinned = labelled.drop("text").join(F.broadcast(counts), "lang").where(is_low)
+    chosen = top_per_group(thinned, ["lang"], [draw], size)
     texts = labelled.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
     sample = top_per_group(texts, ["lang"], [draw, F.xxhash64("text")], size)
     sparse = per_text(examples_of, "array<struct<indexes: array<smallint>, values: array<float>>>")
