@@ -3,7 +3,8 @@
 A paragraph is a line. A section ends with a blank line, or with a paragraph whose hash says so,
 which one in eight does. Since that depends on no position, an insertion changes only the branch
 that it falls into. Equal roots mean equal texts, and two versions are compared by descending only
-into the sections whose hashes differ. Trees can be stored and compared without the texts.
+into the sections whose hashes differ. Each paragraph also lists its sentences, which tell how much
+of an edited paragraph is left. Trees can be stored and compared without the texts.
 
 All work is per row and takes time near linear in the length of the text.
 """
@@ -18,18 +19,29 @@ from tacitrec.llm.expressions import let, runs, total
 # An eighth of all hashes, written in hexadecimal, come before this.
 _SECTION_END_BELOW = "2"
 
+# The one space after a closing mark.
+_SENTENCE_GAP = " (?<=[.!?] )"
+
 
 def merkle_tree(text: Column) -> Column:
     """Return the tree of ``text``: its ``root`` hash and its ``sections``.
 
     A section has a ``hash`` and ``paragraphs``. A paragraph has a ``hash``, its ``number`` in the
-    text from 0, and its ``chars`` including one for the line end. Hashes are SHA-256 in
-    hexadecimal. A null text has the tree of the empty text, with one empty paragraph.
+    text from 0, its ``chars`` including one for the line end, and ``sentences``. These hashes are
+    SHA-256 in hexadecimal. A sentence has ``chars`` and a 64-bit ``hash``, on which no root
+    depends. A null text has the tree of the empty text, with one empty paragraph.
     """
 
+    def sentence(words: Column) -> Column:
+        return F.struct(F.xxhash64(words).alias("hash"), _chars(words))
+
     def leaf(paragraph: Column, number: Column) -> Column:
-        chars = F.length(paragraph) + 1
-        return F.struct(_hash("paragraph", paragraph), number.alias("number"), chars.alias("chars"))
+        return F.struct(
+            _hash("paragraph", paragraph),
+            number.alias("number"),
+            _chars(paragraph),
+            F.transform(F.split(paragraph, _SENTENCE_GAP), sentence).alias("sentences"),
+        )
 
     def sections_of(leaves: Column) -> Column:
         def follows_an_end(at: Column) -> Column:
@@ -52,25 +64,33 @@ def compare(old: Column, new: Column) -> Column:
 
     Returns ``removed`` and ``added``, the numbers of the paragraphs that only the old or only the
     new one of the differing sections has, and ``likeness``, the share of both texts' characters
-    that lie outside these. Texts that differ only in the order of their paragraphs have a
-    likeness of 1 although their roots differ.
+    that lie outside the differing sentences of these. Texts that differ only in the order of their
+    paragraphs or sentences have a likeness of 1 although their roots differ.
     """
 
-    def report(edits: Column) -> Column:
+    def report(paragraphs: Column) -> Column:
         size = total(F.flatten(F.concat(old.sections, new.sections).paragraphs).chars)
-        likeness = 1 - total(F.concat(edits.old, edits.new).chars) / size
-        return _comparison(edits.old.number, edits.new.number, likeness)
-
-    def descend(sections: Column) -> Column:
-        return _unmatched(F.flatten(sections.old.paragraphs), F.flatten(sections.new.paragraphs))
+        changed = let(
+            _descend(paragraphs, "sentences"),
+            lambda sentences: total(F.concat(sentences.old, sentences.new).chars),
+        )
+        return _comparison(paragraphs.old.number, paragraphs.new.number, 1 - changed / size)
 
     nothing = F.array().cast("array<int>")
-    differences = let(let(_unmatched(old.sections, new.sections), descend), report)
+    differences = let(_descend(_unmatched(old.sections, new.sections), "paragraphs"), report)
     return F.when(old.root == new.root, _comparison(nothing, nothing, F.lit(1.0))).otherwise(
         differences
     )
 
 
+def _descend(unmatched: Column, children: str) -> Column:
+    """Go from the nodes that only one tree has to those of their ``children`` that only it has."""
+    return let(
+        unmatched,
+        lambda nodes: _unmatched(F.flatten(nodes.old[children]), F.flatten(nodes.new[children])),
+    )
+
+
 def _unmatched(old: Column, new: Column) -> Column:
     """Return the nodes of ``old`` and of ``new`` whose hashes the other lacks, found by sorting."""
 
@@ -103,6 +123,11 @@ def _comparison(removed: Column, added: Column, likeness: Column) -> Column:
     )
 
 
+def _chars(piece: Column) -> Column:
+    """Count a piece's characters together with the one at which it was cut off."""
+    return (F.length(piece) + 1).alias("chars")
+
+
 def _parent_hash(level: str, children: Column) -> Column:
     return _hash(level, F.array_join(children.hash, ""))
 

@@ -54,6 +54,24 @@ def test_edits_are_located_and_leave_other_sections_alone(spark):
     assert len(new - old) <= 5 and new & old
 
 
+def test_an_edit_within_a_paragraph_costs_only_its_sentence(spark):
+    old, new = "It rained. Who knew? Nobody did! The end.", "It rained. Who knew? Éva did! The end."
+
+    edit = compared(spark, ["Title", old], ["Title", new]).edit
+
+    assert (edit.removed, edit.added) == ([1], [1])
+    size = len(f"Title\n{old}\nTitle\n{new}\n")
+    assert edit.likeness == pytest.approx(1 - len("Nobody did! Éva did! ") / size)
+
+
+def test_the_sentences_of_a_paragraph_add_up_to_it(spark):
+    texts = [None, "", ". ", " . . ", "a.  b", "a.b. c\r", "😀! é?\n\nend. "]
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    paragraphs = F.flatten(merkle_tree(F.col("text")).sections.paragraphs)
+    for paragraph in rows.select(F.inline(paragraphs)).collect():
+        assert sum(sentence.chars for sentence in paragraph.sentences) == paragraph.chars
+
+
 @pytest.mark.parametrize(
     ("old", "new", "expected"),
     [
@@ -69,3 +87,9 @@ def test_likeness_runs_from_nothing_shared_to_equal(spark, old, new, expected):
 def test_very_many_paragraphs_are_compared_in_good_time(spark):
     lines = [str(number) for number in range(60_000)]
     assert compared(spark, lines[:40_000], lines[20_000:]).edit.removed == list(range(20_000))
+
+
+def test_one_very_long_paragraph_is_compared_in_good_time(spark):
+    sentences = [f"{number:05}." for number in range(60_000)]
+    old, new = " ".join(sentences[:40_000]), " ".join(sentences[20_000:])
+    assert tuple(compared(spark, [old], [new]).edit) == ([0], [0], 0.5)
