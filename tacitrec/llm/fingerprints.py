@@ -22,24 +22,28 @@ _SECTION_END_BELOW = "2"
 # The one space after a closing mark.
 _SENTENCE_GAP = " (?<=[.!?] )"
 
+# A sentence is one number, a hash above so many bits that count its characters. Spark intersects
+# arrays of numbers in linear time, but arrays of structs pair by pair.
+_CHARS_BITS = 32
+
 
 def merkle_tree(text: Column) -> Column:
     """Return the tree of ``text``: its ``root`` hash and its ``sections``.
 
     A section has a ``hash`` and ``paragraphs``. A paragraph has a ``hash``, its ``number`` in the
     text from 0, its ``chars`` including one for the line end, and ``sentences``. These hashes are
-    SHA-256 in hexadecimal. A sentence has ``chars`` and a 64-bit ``hash``, on which no root
-    depends. A null text has the tree of the empty text, with one empty paragraph.
+    SHA-256 in hexadecimal. Sentences have only short ones, on which no root depends. A null text
+    has the tree of the empty text, with one empty paragraph.
     """
 
     def sentence(words: Column) -> Column:
-        return F.struct(F.xxhash64(words).alias("hash"), _chars(words))
+        return F.shiftleft(F.xxhash64(words), _CHARS_BITS) + _chars(words)
 
     def leaf(paragraph: Column, number: Column) -> Column:
         return F.struct(
             _hash("paragraph", paragraph),
             number.alias("number"),
-            _chars(paragraph),
+            _chars(paragraph).alias("chars"),
             F.transform(F.split(paragraph, _SENTENCE_GAP), sentence).alias("sentences"),
         )
 
@@ -64,33 +68,28 @@ def compare(old: Column, new: Column) -> Column:
 
     Returns ``removed`` and ``added``, the numbers of the paragraphs that only the old or only the
     new one of the differing sections has, and ``likeness``, the share of both texts' characters
-    that lie outside the differing sentences of these. Texts that differ only in the order of their
-    paragraphs or sentences have a likeness of 1 although their roots differ.
+    that lie outside these, or in a sentence that the removed and the added ones both have. Such a
+    sentence counts once in each text. Texts that differ only in the order of their paragraphs have
+    a likeness of 1 although their roots differ.
     """
 
-    def report(paragraphs: Column) -> Column:
+    def report(edits: Column) -> Column:
         size = total(F.flatten(F.concat(old.sections, new.sections).paragraphs).chars)
-        changed = let(
-            _descend(paragraphs, "sentences"),
-            lambda sentences: total(F.concat(sentences.old, sentences.new).chars),
-        )
-        return _comparison(paragraphs.old.number, paragraphs.new.number, 1 - changed / size)
+        shared = F.array_intersect(F.flatten(edits.old.sentences), F.flatten(edits.new.sentences))
+        intact = total(F.transform(shared, lambda sentence: F.pmod(sentence, 2**_CHARS_BITS)))
+        changed = total(F.concat(edits.old, edits.new).chars) - 2 * intact
+        return _comparison(edits.old.number, edits.new.number, 1 - changed / size)
+
+    def descend(sections: Column) -> Column:
+        return _unmatched(F.flatten(sections.old.paragraphs), F.flatten(sections.new.paragraphs))
 
     nothing = F.array().cast("array<int>")
-    differences = let(_descend(_unmatched(old.sections, new.sections), "paragraphs"), report)
+    differences = let(let(_unmatched(old.sections, new.sections), descend), report)
     return F.when(old.root == new.root, _comparison(nothing, nothing, F.lit(1.0))).otherwise(
         differences
     )
 
 
-def _descend(unmatched: Column, children: str) -> Column:
-    """Go from the nodes that only one tree has to those of their ``children`` that only it has."""
-    return let(
-        unmatched,
-        lambda nodes: _unmatched(F.flatten(nodes.old[children]), F.flatten(nodes.new[children])),
-    )
-
-
 def _unmatched(old: Column, new: Column) -> Column:
     """Return the nodes of ``old`` and of ``new`` whose hashes the other lacks, found by sorting."""
 
@@ -125,7 +124,7 @@ def _comparison(removed: Column, added: Column, likeness: Column) -> Column:
 
 def _chars(piece: Column) -> Column:
     """Count a piece's characters together with the one at which it was cut off."""
-    return (F.length(piece) + 1).alias("chars")
+    return F.length(piece) + 1
 
 
 def _parent_hash(level: str, children: Column) -> Column:

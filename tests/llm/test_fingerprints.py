@@ -1,6 +1,8 @@
 """Merkle trees match a plain construction, and their branches lead to the edits."""
 
 import hashlib
+import re
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,12 +66,16 @@ def test_an_edit_within_a_paragraph_costs_only_its_sentence(spark):
     assert edit.likeness == pytest.approx(1 - len("Nobody did! Éva did! ") / size)
 
 
-def test_the_sentences_of_a_paragraph_add_up_to_it(spark):
-    texts = [None, "", ". ", " . . ", "a.  b", "a.b. c\r", "😀! é?\n\nend. "]
-    rows = frame(spark, "text string", [(text,) for text in texts])
-    paragraphs = F.flatten(merkle_tree(F.col("text")).sections.paragraphs)
-    for paragraph in rows.select(F.inline(paragraphs)).collect():
-        assert sum(sentence.chars for sentence in paragraph.sentences) == paragraph.chars
+def test_likeness_matches_a_plain_count_of_shared_sentences(spark):
+    texts = ["", ". ", " . . ", "a.  b", "a. a. a. b", "b. a.", "a.b. c\r", "😀! é? a."]
+    pairs = frame(spark, "old string, new string", list(permutations(texts, 2))).coalesce(1)
+    trees = pairs.withColumns({f"{c}_tree": merkle_tree(F.col(c)) for c in pairs.columns})
+    edit = compare(F.col("old_tree"), F.col("new_tree"))
+
+    for old, new, likeness in trees.select("old", "new", edit.likeness).collect():
+        ours, theirs = (set(re.split("(?<=[.!?]) ", text)) for text in (old, new))
+        shared = sum(len(sentence) + 1 for sentence in ours & theirs)
+        assert likeness == pytest.approx(2 * shared / len(f"{old}\n{new}\n"))
 
 
 @pytest.mark.parametrize(
