@@ -7,7 +7,7 @@ number of slots, each source is then less than one block from its exact share (B
 Plaxton and Varvel, 1996), so training can stop anywhere and have seen the intended mix.
 
 With whole-number shares the schedule repeats after as many slots as they add up to. One period is
-scheduled slot by slot, and every block finds its slot by a lookup in it.
+scheduled, however long it is, and every block finds its slot by a lookup in it.
 """
 
 from __future__ import annotations
@@ -20,16 +20,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tacitrec.functions.randomness import DEFAULT_SEED, uniform
-from tacitrec.llm.expressions import let, literal_table
+from tacitrec.llm.expressions import literal_table
+from tacitrec.llm.pfair import Period, quotient
 from tacitrec.runtime.parallel import shuffle_width
 from tacitrec.runtime.scratch import materialize
 
-# Bounds the sources with a share of their own, and every table that is collected or broadcast.
+# Bounds the shares that are written out by hand, and the periods that are always broadcast.
 MAX_PERIOD = 20_000
 
 # A source is numbered in ranges, which reach their tasks by hash and so need to be many.
 _RANGES_PER_TASK = 4
 
+# A stream is what is shuffled and scheduled as one. This one holds the rows without a named source.
+_UNNAMED = "unnamed"
+
 
 @dataclass(frozen=True)
 class Targets:
@@ -50,24 +54,28 @@ class Targets:
             raise ValueError(f"neither the sources nor their shares may exceed {MAX_PERIOD} in all")
 
 
-def capped_targets(docs: DataFrame, cap: float = 2.0, period: int = 5_000) -> Targets:
+@dataclass(frozen=True)
+class Quotas:
+    """Weights as a table of the ``rows`` wanted of each ``source``, the null source included.
+
+    One period holds all of them, so neither the sources nor their rows are limited in number.
+    """
+
+    table: DataFrame
+
+
+def capped_targets(docs: DataFrame, cap: float = 2.0) -> Quotas:
     """Weigh sources by their documents, but none above ``cap`` times the average source.
 
-    This cuts back dominant sources and keeps the rest nearly whole. Weights are rounded down to
-    shares of at most ``period`` slots, and sources too small for one slot are mixed as ``others``.
+    This cuts back dominant sources and keeps all others whole, however rare they are.
     """
     sizes = materialize(docs.groupBy("source").agg(F.count("*").alias("rows")))
     limit = math.ceil(cap * (sizes.agg(F.avg("rows")).first()[0] or 0))
-    capped = sizes.withColumn("rows", F.least("rows", F.lit(limit)))
-    wanted = capped.agg(F.sum("rows")).first()[0] or 0
-    periods = max(1, math.ceil(wanted / period))
-    named = dict(capped.where(F.col("source").isNotNull() & (F.col("rows") >= periods)).collect())
-    shares = {source: rows // periods for source, rows in named.items()}
-    return Targets(shares, others=(wanted - sum(named.values())) // periods)
+    return Quotas(sizes.withColumn("rows", F.least("rows", F.lit(limit))))
 
 
 def schedule(
-    docs: DataFrame, targets: Targets, block_rows: int = 1, seed: int = DEFAULT_SEED
+    docs: DataFrame, targets: Targets | Quotas, block_rows: int = 1, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Give every row its place in the mix, in blocks of ``block_rows`` documents.
 
@@ -88,99 +96,123 @@ def schedule(
 
 
 def mix(
-    docs: DataFrame, targets: Targets, block_rows: int = 1, seed: int = DEFAULT_SEED
+    docs: DataFrame, targets: Targets | Quotas, block_rows: int = 1, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Return the rows that :func:`schedule` selects, with all their columns, in the mix's order."""
     rows = _scheduled(docs, targets, block_rows, seed)
     return rows.where(F.col("slot").isNotNull()).orderBy("slot", "place").select("document.*")
 
 
-def _scheduled(docs: DataFrame, targets: Targets, block_rows: int, seed: int) -> DataFrame:
+def _scheduled(docs: DataFrame, targets: Targets | Quotas, block_rows: int, seed: int) -> DataFrame:
     if block_rows < 1:
         raise ValueError("a block needs at least one row")
-    spark = docs.sparkSession
-    # Each named source has a lane, and all others share the last one.
-    names = sorted(targets.shares)
-    named = [{"source": name, "lane": lane} for lane, name in enumerate(names)]
-    rows = (
-        docs.select("source", uniform("mix", seed, "doc_id").alias("draw"), F.struct("*"))
-        .toDF("source", "draw", "document")
-        .join(F.broadcast(literal_table(spark, named, "source string, lane int")), "source", "left")
-        .select(F.coalesce("lane", F.lit(len(names))).alias("lane"), "draw", "document")
-    )
-    ranked, sizes = _ranked_by_lane(rows)
-    wanted = [*(targets.shares[name] for name in names), targets.others]
-    shares = [share if lane in sizes else 0 for lane, share in enumerate(wanted)]
-    period, turns = sum(shares), materialize(_one_period(spark, shares))
-    share = F.lit(shares)[F.col("lane")]
-
-    def with_slot(blocks: DataFrame) -> DataFrame:
-        placed = blocks.withColumn("turn", F.try_mod("block", share))
-        slot = _quotient(F.col("block"), share) * period + F.col("slot")
-        return placed.join(F.broadcast(turns), ["lane", "turn"], "left").withColumn("slot", slot)
-
-    missing = [{"lane": lane, "block": -(-size // block_rows)} for lane, size in sizes.items()]
-    end = with_slot(literal_table(spark, missing, "lane int, block bigint")).agg(F.min("slot"))
-    block, rank = F.col("block"), F.col("rank")
-    return with_slot(ranked.withColumn("block", _quotient(rank, F.lit(block_rows)))).withColumns(
+    rows = docs.select(_stream(), uniform("mix", seed, "doc_id"), F.struct("*"))
+    rows = rows.toDF("stream", "draw", "document")
+    rows = rows if isinstance(targets, Quotas) else _with_others_as_one(rows, targets)
+    offsets = _offsets(rows, "stream")
+    sizes = offsets.groupBy("stream").agg(F.sum("count").alias("size"))
+    if isinstance(targets, Quotas):
+        seats, period = _lanes_by_quota(sizes, targets, block_rows, seed)
+    else:
+        seats, period = _lanes_by_name(sizes, targets)
+    turns = materialize(period.turns(docs.sparkSession))
+    turns = F.broadcast(turns) if period.slots <= MAX_PERIOD else turns
+    block, lane, rank = F.col("block"), F.col("lane"), F.col("rank")
+    share = period.shares[lane]
+
+    def with_slot(blocks: DataFrame, is_wanted: Column) -> DataFrame:
+        turn = F.try_mod(block, share) * period.widths[lane] + F.col("seat")
+        # The surplus of a dominant source gets turns that match nothing and crowd no task.
+        placed = blocks.withColumn("turn", F.when(is_wanted, turn).otherwise(-1 - block))
+        slot = quotient(block, share) * period.slots + F.col("slot")
+        return placed.join(turns, ["lane", "turn"], "left").withColumn("slot", slot)
+
+    missing = sizes.join(seats, "stream").withColumn("block", _blocks("size", block_rows))
+    end = with_slot(missing, F.lit(True)).agg(F.min("slot")).first()[0] or 0
+    content = F.xxhash64(F.col("document").cast("string"))
+    ranked = _ranked(rows, materialize(offsets.join(seats, "stream")), "stream", content)
+    blocks = ranked.withColumn("block", quotient(rank, F.lit(block_rows)))
+    return with_slot(blocks, period.release(block, lane) < end).withColumns(
         {
-            "weight": share / max(period, 1),
+            "weight": share / max(period.slots, 1),
             "place": (rank % block_rows).cast("int"),
-            "release": _release(block, share, period),
-            "deadline": _deadline(block, share, period),
-            "slot": F.when(F.col("slot") < (end.first()[0] or 0), F.col("slot")),
+            "release": period.release(block, lane),
+            "deadline": period.deadline(block, lane),
+            "slot": F.when(F.col("slot") < end, F.col("slot")),
         }
     )
 
 
-def _ranked_by_lane(rows: DataFrame) -> tuple[DataFrame, dict[int, int]]:
-    """Number each lane's rows by their ``draw`` as ``rank``, and count them.
+def _lanes_by_quota(
+    sizes: DataFrame, quotas: Quotas, block_rows: int, seed: int
+) -> tuple[DataFrame, Period]:
+    """Give each stream a ``seat`` in the ``lane`` of all that have its share.
 
-    The draws are uniform, so equal ranges of them split a lane of any size evenly over the tasks.
+    Different shares add up to the period, so there are fewer lanes than the root of twice that.
     """
-    ranges = _RANGES_PER_TASK * shuffle_width(rows.sparkSession)
-    rows = rows.withColumn("range", F.floor(F.col("draw") * ranges))
-    counts = rows.groupBy("lane", "range").count()
-    before = F.sum("count").over(Window.partitionBy("lane").orderBy("range")) - F.col("count")
-    offsets = materialize(counts.withColumn("before", before))
-    content = F.xxhash64(F.col("document").cast("string"))
-    within = F.row_number().over(Window.partitionBy("lane", "range").orderBy("draw", content))
-    ranked = rows.join(offsets, ["lane", "range"]).withColumn("rank", F.col("before") + within - 1)
-    return ranked, dict(offsets.groupBy("lane").agg(F.sum("count")).collect())
+    wanted = quotas.table.select(_stream(), "rows")
+    streams = sizes.join(wanted, "stream", "left").select(
+        "stream",
+        F.coalesce(_blocks("rows", block_rows), F.lit(0)).alias("share"),
+        uniform("seat", seed, F.xxhash64("stream")).alias("draw"),
+    )
+    streams = materialize(streams)
+    alike = streams.groupBy("share").agg(F.min("stream").alias("name"), F.count("*").alias("width"))
+    found = sorted(alike.collect(), key=lambda row: row.name)
+    shares, widths = [row.share for row in found], [row.width for row in found]
+    numbered = ({"share": share, "lane": lane} for lane, share in enumerate(shares))
+    lanes = F.broadcast(literal_table(sizes.sparkSession, numbered, "share long, lane int"))
+    offsets = _offsets(streams, "share").join(lanes, "share")
+    seats = _ranked(streams, offsets, "share", F.col("stream")).withColumnRenamed("rank", "seat")
+    return materialize(seats.select("stream", "lane", "seat")), Period(shares, widths)
+
 
+def _lanes_by_name(sizes: DataFrame, targets: Targets) -> tuple[DataFrame, Period]:
+    """Give each named source a ``lane``, and all others together the last one."""
+    seats = _named_seats(sizes.sparkSession, targets)
+    filled = {row.lane for row in seats.join(sizes, "stream").collect()}
+    wanted = [*(share for _, share in sorted(targets.shares.items())), targets.others]
+    shares = [share if lane in filled else 0 for lane, share in enumerate(wanted)]
+    return seats, Period(shares, [1] * len(shares))
 
-def _one_period(spark: SparkSession, shares: list[int]) -> DataFrame:
-    """Fill one period by earliest deadline first; return the ``slot`` of each lane's ``turn``."""
-    period, lanes = sum(shares), len(shares)
 
-    def fill(state: Column, slot: Column) -> Column:
-        def urgency(block: Column, lane: Column) -> Column:
-            share = F.lit(shares)[lane]
-            is_released = _release(block, share, period) <= slot
-            return F.when(is_released, _deadline(block, share, period) * lanes + lane)
+def _named_seats(spark: SparkSession, targets: Targets) -> DataFrame:
+    names = [*sorted(targets.shares), None]
+    lanes = ({"source": name, "lane": lane} for lane, name in enumerate(names))
+    table = literal_table(spark, lanes, "source string, lane int")
+    return table.select(_stream(), "lane", F.lit(0).alias("seat"))
 
-        def taken_by(chosen: Column) -> Column:
-            blocks = F.transform(state.blocks, lambda n, lane: n + (lane == chosen).cast("long"))
-            taken = F.array_append(state.lanes, chosen)
-            return F.struct(blocks.alias("blocks"), taken.alias("lanes"))
 
-        return let((F.array_min(F.transform(state.blocks, urgency)) % lanes).cast("int"), taken_by)
+def _with_others_as_one(rows: DataFrame, targets: Targets) -> DataFrame:
+    seated = rows.join(F.broadcast(_named_seats(rows.sparkSession, targets)), "stream", "left")
+    stream = F.when(F.col("lane").isNotNull(), F.col("stream")).otherwise(_UNNAMED)
+    return seated.withColumn("stream", stream).select(rows.columns)
 
-    start = F.struct(F.lit([0] * lanes), F.array())
-    start = start.cast("struct<blocks: array<bigint>, lanes: array<int>>")
-    slots = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
-    filled = F.posexplode(F.aggregate(slots, start, fill).lanes).alias("slot", "lane")
-    turn = F.row_number().over(Window.partitionBy("lane").orderBy("slot")) - 1
-    return spark.range(0, 1, numPartitions=1).select(filled).withColumn("turn", turn.cast("long"))
 
+def _offsets(rows: DataFrame, key: str) -> DataFrame:
+    """Return the ``count`` of rows in each ``key`` and ``range``, and of those ``before`` them."""
+    counts = _with_range(rows).groupBy(key, "range").count()
+    before = F.sum("count").over(Window.partitionBy(key).orderBy("range")) - F.col("count")
+    return materialize(counts.withColumn("before", before))
 
-def _release(block: Column, share: Column, period: int) -> Column:
-    return _quotient(block * period, share)
+
+def _ranked(rows: DataFrame, offsets: DataFrame, key: str, ties: Column) -> DataFrame:
+    """Number the rows of each ``key`` by their ``draw`` as ``rank``."""
+    within = F.row_number().over(Window.partitionBy(key, "range").orderBy("draw", ties))
+    placed = _with_range(rows).join(offsets, [key, "range"])
+    return placed.withColumn("rank", F.col("before") + within - 1)
+
+
+def _with_range(rows: DataFrame) -> DataFrame:
+    """The draws are uniform, so equal ranges of them split any group evenly over the tasks."""
+    ranges = _RANGES_PER_TASK * shuffle_width(rows.sparkSession)
+    return rows.withColumn("range", F.floor(F.col("draw") * ranges))
 
 
-def _deadline(block: Column, share: Column, period: int) -> Column:
-    return _quotient((block + 1) * period + share - 1, share)
+def _stream() -> Column:
+    """Return a key for the ``source`` by which the null source can be joined too."""
+    return F.coalesce(F.concat(F.lit(":"), "source"), F.lit(_UNNAMED)).alias("stream")
 
 
-def _quotient(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, F.when(divisor > 0, divisor))
+def _blocks(rows: str, block_rows: int) -> Column:
+    return quotient(F.col(rows) + block_rows - 1, F.lit(block_rows))

@@ -6,6 +6,7 @@ from fractions import Fraction
 
 import pytest
 
+from tacitrec.llm import pfair
 from tacitrec.llm.mixing import Targets, capped_targets, mix, schedule
 from tests.llm.corpora import documents, odd_documents, odd_rows
 from tests.support import rows_of, settings
@@ -65,12 +66,53 @@ def test_the_mix_has_the_order_of_the_schedule_under_any_partitioning(spark):
 
 def test_capped_targets_cut_back_only_the_dominant_source(spark):
     docs = corpus(spark, {"hot": 600, "a": 100, "b": 60, None: 8, **dict.fromkeys("stuvwx", 2)})
-    assert capped_targets(docs, period=40) == Targets({"hot": 17, "a": 11, "b": 6}, others=2)
+    quotas = dict(capped_targets(docs).table.collect())
+    assert quotas == {"hot": 156, "a": 100, "b": 60, None: 8, **dict.fromkeys("stuvwx", 2)}
     kept = Counter(row.source for row in mix(docs, capped_targets(docs)).collect())
     # The dominant source also takes the first slot of the second period.
     assert kept == {"hot": 156 + 1, "a": 100, "b": 60, None: 8, **dict.fromkeys("stuvwx", 2)}
 
 
+@pytest.mark.parametrize(
+    ("sizes", "block_rows"),
+    [
+        ({"a": 4001, "b": 3500, "c": 3002, "rare": 1, None: 1}, 1),
+        ({"a": 4001, "b": 3500, "c": 3002, "rare": 9, None: 1}, 7),
+        ({f"site{n}": 2 + n % 4 for n in range(3000)}, 1),
+    ],
+    ids=["rare sources", "rare sources in blocks", "thousands of sources"],
+)
+def test_sources_under_the_cap_are_scheduled_whole(spark, sizes, block_rows):
+    docs = corpus(spark, sizes)
+    blocks = Counter({source: math.ceil(size / block_rows) for source, size in sizes.items()})
+    slots = blocks.total()
+
+    rows = schedule(docs, capped_targets(docs), block_rows).collect()
+
+    assert Counter(row.source for row in rows if row.selected) == sizes
+    assert {row.slot for row in rows} == set(range(slots))
+    for row in rows:
+        weight = Fraction(blocks[row.source], slots)
+        assert row.weight == float(weight)
+        assert math.floor(row.block / weight) == row.release <= row.slot
+        assert math.ceil((row.block + 1) / weight) == row.deadline > row.slot
+
+
+def test_stretches_give_the_schedule_of_a_single_pass(spark, monkeypatch):
+    monkeypatch.setattr(pfair, "_STRETCH_SLOTS", 7)
+    monkeypatch.setattr(pfair, "_PARTS", 6)
+    shares, widths = [2, 401, 0, 1, 97, 13, 5], [9, 1, 1, 20, 3, 2, 1]
+    period = pfair.Period(shares, widths)
+    seats = [(lane, seat) for lane, width in enumerate(widths) for seat in range(width)]
+    blocks = {(lane, seat): shares[lane] for lane, seat in seats if shares[lane]}
+    weights = {seat: Fraction(share, period.slots) for seat, share in blocks.items()}
+
+    assert rows_of(period.turns(spark)) == sorted(
+        (lane, block * widths[lane] + seat, slot)
+        for slot, ((lane, seat), block, *_) in enumerate(slot_by_slot(weights, blocks))
+    )
+
+
 def test_odd_rows_each_get_a_slot(spark):
     docs = odd_documents(spark)
     slots = rows_of(schedule(docs, capped_targets(docs)).select("slot"))
