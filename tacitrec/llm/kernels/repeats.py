@@ -19,6 +19,11 @@ _CELLS = 2**21
 _PORTION_BYTES = 2**18
 _IS_IN_WORD = bytes(not bytes([code]).isspace() for code in range(256))
 
+# Columns with the first words of what a text shares: as its first holder, and as a later one.
+WINDOW_MARKS = ("original_windows", "copied_windows")
+PARAGRAPH_MARKS = ("original_paragraphs", "copied_paragraphs")
+MARKS = (*WINDOW_MARKS, *PARAGRAPH_MARKS)
+
 
 class Hashing(NamedTuple):
     """What counts as a repeat, and an odd multiplier for each row of each MinHash band."""
@@ -31,7 +36,7 @@ class Hashing(NamedTuple):
 class Words:
     """The hashed words of some texts, laid end to end.
 
-    ``starts`` and ``ends`` bound the long paragraphs. Each word has a ``text`` and a ``place``.
+    ``starts`` and ``ends`` bound the paragraphs. Each word has a ``text`` and a ``place``.
     """
 
     def __init__(self, texts: pa.Array, hashing: Hashing) -> None:
@@ -39,18 +44,23 @@ class Words:
         flat = list(chain.from_iterable(lines))
         hashes = np.fromiter(map(xxh64_intdigest, chain.from_iterable(flat)), np.uint64)
         counts = np.fromiter(map(len, flat), np.int64, len(flat))
-        is_long = counts >= hashing.min_words
+        counts = counts[counts > 0]
         self.hashing, self.hashes, self.size = hashing, hashes.view(np.int64), len(texts)
         self.text, self.place = places_in_runs(np.array([sum(map(len, own)) for own in lines]))
-        self.ends = counts.cumsum()[is_long]
-        self.starts = self.ends - counts[is_long]
-        self.shingle_counts = counts[is_long] - hashing.shingle_words + 1
+        self.ends = counts.cumsum()
+        self.starts = self.ends - counts
+        self.shingle_counts = np.maximum(counts - hashing.shingle_words + 1, 1)
         paragraph, place = places_in_runs(self.shingle_counts)
-        shingles = _sliding(self.hashes, hashing.shingle_words, _chained)
-        self.shingles = _scrambled(shingles[self.starts[paragraph] + place])
+        first, lengths = self.starts[paragraph] + place, counts[paragraph]
+        # A paragraph with fewer words than a shingle is one shingle.
+        shingles = self.hashes[first]
+        for step in range(1, hashing.shingle_words):
+            longer = _chained(shingles, self.hashes.take(first + step, mode="clip"))
+            shingles = np.where(step < lengths, longer, shingles)
+        self.shingles = _scrambled(shingles)
 
     def band_keys(self) -> np.ndarray:
-        """Return a key for each long paragraph and each band of its MinHash signature."""
+        """Return a key for each paragraph and each band of its MinHash signature."""
         minima = (
             self._per_paragraph(np.minimum, band[:, None] * self.shingles)
             for band in self.hashing.multipliers
@@ -58,7 +68,7 @@ class Words:
         return np.column_stack([_scrambled(rows).sum(axis=0) for rows in minima])
 
     def paragraph_hashes(self) -> np.ndarray:
-        """Return a hash of the shingles of each long paragraph."""
+        """Return a hash of the shingles of each paragraph."""
         return self._per_paragraph(np.add, self.shingles)
 
     def window_starts(self) -> np.ndarray:
@@ -107,7 +117,6 @@ def candidates_of(docs: pa.RecordBatch, hashing: Hashing) -> pa.RecordBatch:
         {
             "node": words.paragraph_hashes(),
             "start": places[words.starts],
-            "end": places[words.ends - 1] + 1,
             "buckets": _lists(collides.sum(axis=1), bands[collides]),
             "shingles": _lists(words.shingle_counts, words.shingles),
         }
@@ -153,11 +162,11 @@ def jaccard(sets: pa.ListArray) -> np.ndarray:
 
 
 def cuts_of(docs: pa.RecordBatch, width: int, schema: pa.Schema) -> pa.RecordBatch:
-    """Cut out of each text the windows of ``width`` words that start at its ``copies``."""
-    columns, results = docs.select(["doc_id", "text", "originals", "copies"]).columns, []
+    """Cut out copied windows of ``width`` words, and runs of copied paragraphs at least as long."""
+    columns, results = docs.select(["doc_id", "text", *MARKS]).columns, []
     for doc_id, text, *marks in zip(*columns):
-        originals, copies = (starts.values.to_numpy() for starts in marks)
-        results.append({"doc_id": doc_id.as_py(), **_cut(text.as_py(), originals, copies, width)})
+        starts = [own.values.to_numpy() for own in marks]
+        results.append({"doc_id": doc_id.as_py(), **_cut(text.as_py(), starts, width)})
     return pa.RecordBatch.from_pylist(results, schema)
 
 
@@ -170,11 +179,15 @@ def by_portion(
             yield function(batch[portion])
 
 
-def _cut(text: bytes, originals: np.ndarray, copies: np.ndarray, width: int) -> dict[str, Any]:
+def _cut(text: bytes, marks: list[np.ndarray], width: int) -> dict[str, Any]:
+    original_windows, copied_windows, original_paragraphs, copied_paragraphs = marks
     data = np.frombuffer(text, np.uint8)
     word_starts, word_ends = _true_runs(np.frombuffer(text.translate(_IS_IN_WORD), bool))
-    removed = _covered(copies, width, len(word_starts))
-    repeated = removed | _covered(originals, width, len(word_starts))
+    line = np.searchsorted(np.flatnonzero(data == ord("\n")), word_starts)
+    copied = np.isin(line, line[copied_paragraphs])
+    shared = copied | np.isin(line, line[original_paragraphs])
+    removed = _covered(copied_windows, width, len(line)) | _long_runs(copied, width)
+    repeated = removed | _covered(original_windows, width, len(line)) | _long_runs(shared, width)
     first_words, end_words = _true_runs(removed)
     spans = np.column_stack([word_starts[first_words], word_ends[end_words - 1]])
     left = zip([0, *spans[:, 1]], [*spans[:, 0], len(text)])
@@ -226,6 +239,12 @@ def _true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return changes[0::2], changes[1::2]
 
 
-def _covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:
+def _long_runs(flags: np.ndarray, least: int) -> np.ndarray:
+    starts, ends = _true_runs(flags)
+    is_long = ends - starts >= least
+    return _covered(starts[is_long], (ends - starts)[is_long], len(flags))
+
+
+def _covered(starts: np.ndarray, width: int | np.ndarray, size: int) -> np.ndarray:
     opened, closed = (np.bincount(at, minlength=size + 1) for at in (starts, starts + width))
     return np.cumsum(opened - closed)[:size] > 0

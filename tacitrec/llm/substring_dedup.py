@@ -2,7 +2,9 @@
 
 Paragraphs are matched even if they were edited. Their MinHash signatures are cut into bands that
 are tuned for recall, paragraphs that collide in a band are joined and their exact Jaccard
-similarity is verified, and each connected component stays only in its first document.
+similarity is verified, and each connected component stays only in its first document. Paragraphs of
+any length are matched. They go where adjacent ones together are long enough, so that a passage of
+short paragraphs is cut and a lone short line stays.
 
 A passage that was pasted into the middle of a paragraph, or across several, leaves no two
 paragraphs alike. So every window of words also gets a MinHash, and colliding windows are compared
@@ -35,9 +37,8 @@ from tacitrec.runtime.scratch import materialize, materialize_result, prompt_shu
 
 _CANDIDATES = (
     "doc_id long, row long, starts array<int>, windows array<long>, paragraphs array<struct<"
-    "node: long, start: int, end: int, buckets: array<long>, shingles: array<long>>>"
+    "node: long, start: int, buckets: array<long>, shingles: array<long>>>"
 )
-_MARKS = ("originals", "copies")
 _CUTS = (
     "doc_id long, repeated_words long, removed_words long, "
     "removed_spans array<struct<start: long, end: long>>, cleaned_text binary"
@@ -48,6 +49,8 @@ _CUTS = (
 class RepeatSettings:
     """What counts as a repeat: at least ``min_words`` words, and for paragraphs a ``similarity``.
 
+    The words are counted over a verbatim passage, or over a run of adjacent matched paragraphs.
+
     The bands use at most ``hashes`` MinHashes, and find a pair right at the threshold with the
     probability ``recall``. ``tile_size`` is the number of ordinary paragraphs that are verified
     together. It bounds a task's memory and has no effect on the result.
@@ -112,11 +115,10 @@ def _cut_suspects(docs: DataFrame, settings: RepeatSettings) -> DataFrame:
 
     paragraphs = materialize_result(spark, lambda: _repeated_paragraphs(candidates, settings))
     passages = materialize_result(spark, lambda: _repeated_passages(candidates))
-    marks = paragraphs.union(passages).groupBy("row")
-    marks = marks.agg(*(F.flatten(F.collect_list(name)).alias(name) for name in _MARKS))
-
-    marked = suspects.join(never_broadcast(marks), "row", "left").select(
-        "doc_id", "text", *(or_empty(name).alias(name) for name in _MARKS)
+    marked = (
+        suspects.join(never_broadcast(paragraphs), "row", "left")
+        .join(never_broadcast(passages), "row", "left")
+        .select("doc_id", "text", *(or_empty(name).alias(name) for name in repeats.MARKS))
     )
     schema = to_arrow_schema(StructType.fromDDL(_CUTS))
     cut = partial(repeats.cuts_of, width=settings.min_words, schema=schema)
@@ -156,22 +158,20 @@ def _repeated_paragraphs(candidates: DataFrame, settings: RepeatSettings) -> Dat
         return filled.repartition("tile").groupBy("tile").agg(members).mapInArrow(verify, LINKS)
 
     components = components_in_buckets(postings, verified, settings.tile_size)
-    # A paragraph is marked by the windows that cover it.
-    last = F.col("end") - settings.min_words
-    starts = F.array_append(F.sequence("start", last, F.lit(settings.min_words)), last)
-    places = paragraphs.select("doc_id", "row", "node", F.explode(starts).alias("start"))
-    return _marks(materialize(with_component(places, components)), "component")
+    places = with_component(paragraphs.select("doc_id", "row", "node", "start"), components)
+    return _marks(materialize(places), "component").toDF("row", *repeats.PARAGRAPH_MARKS)
 
 
 def _repeated_passages(candidates: DataFrame) -> DataFrame:
     windows = F.inline(F.arrays_zip("windows", "starts")).alias("window", "start")
-    return _marks(candidates.select("doc_id", "row", windows), "window")
+    places = candidates.select("doc_id", "row", windows)
+    return _marks(places, "window").toDF("row", *repeats.WINDOW_MARKS)
 
 
 def _marks(places: DataFrame, key: str) -> DataFrame:
-    """List for each ``row`` the ``start`` of the windows whose ``key`` several documents have.
+    """List for each ``row`` the ``start`` of the places whose ``key`` several documents have.
 
-    They are ``originals`` in the first of these documents, and ``copies`` in the others.
+    One list has the originals, which are in the first of these documents, and one the copies.
     """
     holders = places.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shared = materialize(holders.where("first < last").drop("last"))
@@ -180,7 +180,6 @@ def _marks(places: DataFrame, key: str) -> DataFrame:
         join_skewed(places, never_broadcast(shared), key)
         .groupBy("row")
         .agg(F.collect_list(F.when(~is_copy, start)), F.collect_list(F.when(is_copy, start)))
-        .toDF("row", *_MARKS)
     )
 
 

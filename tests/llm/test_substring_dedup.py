@@ -17,15 +17,15 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def plain_repeats(texts):
-    """Yield the groups of places, as ``(doc_id, first word, end word)``, that repeat each other."""
+    """Group the equal windows and the alike paragraphs, as ``(doc_id, first word, end word)``."""
     windows, shingles = defaultdict(list), {}
     for doc_id, text in texts.items():
         seen = []
         for line in text.encode().lower().decode().split("\n"):
             seen += (own := WORD.findall(line))
-            if len(own) >= 50:
+            if own:
                 place = doc_id, len(seen) - len(own), len(seen)
-                shingles[place] = {tuple(own[at : at + 5]) for at in range(len(own) - 4)}
+                shingles[place] = {tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1))}
         for at in range(len(seen) - 49):
             windows[tuple(seen[at : at + 50])].append((doc_id, at, at + 50))
     alike = (
@@ -33,17 +33,30 @@ def plain_repeats(texts):
         for (a, x), (b, y) in combinations(shingles.items(), 2)
         if not x.isdisjoint(y) and len(x & y) / len(x | y) >= 0.8
     )
-    yield from windows.values()
-    yield from components_of(shingles, alike).values()
+    return windows.values(), components_of(shingles, alike).values()
 
 
-def plain_cuts(texts):
+def in_long_runs(places):
+    runs = groupby(enumerate(sorted(places)), lambda pair: pair[1] - pair[0])
+    runs = [[place for _, place in run] for _, run in runs]
+    return {place for run in runs if len(run) >= 50 for place in run}
+
+
+def plain_marks(groups):
     repeated, removed = defaultdict(set), defaultdict(set)
-    for places in plain_repeats(texts):
+    for places in groups:
         holders = {doc_id for doc_id, _, _ in places}
         for doc_id, start, end in places if len(holders) > 1 else []:
             repeated[doc_id].update(range(start, end))
             removed[doc_id].update(range(start, end) if doc_id > min(holders) else [])
+    return repeated, removed
+
+
+def plain_cuts(texts):
+    repeated, removed = (
+        {doc_id: windows[doc_id] | in_long_runs(paragraphs[doc_id]) for doc_id in texts}
+        for windows, paragraphs in zip(*map(plain_marks, plain_repeats(texts)))
+    )
     for doc_id, text in sorted(texts.items()):
         runs = groupby(enumerate(WORD.finditer(text)), lambda word: word[0] in removed[doc_id])
         gone = [[word for _, word in run] for is_removed, run in runs if is_removed]
@@ -82,6 +95,19 @@ def test_planted_repeats_are_cut_and_nothing_else(spark, tile_size):
     assert [row[2] for row in rows[2:8]] == [90, 180, 50, 0, 0, 0]
 
 
+def test_runs_of_short_paragraphs_are_cut_and_lone_ones_stay(spark):
+    first, second, third, heading = prose(1, 21), words(2, 26), prose(3, 10), prose(4, 3)
+    texts = {
+        0: f"{first}\n{edited(second)}\n{third}\n{heading}",
+        1: f"{first}\n{edited(second, 25)}\n{third}\n{prose(5, 30)}",
+        2: f"{heading}\n\n{edited(second, 0)}\n \n{first}",
+        3: f"{first}\n{edited(second)}\n{prose(6, 2)}\n{third}\n{heading}",
+    }
+    rows = sorted(map(tuple, cut_repeats(documents(spark, texts.items())).collect()))
+    assert [row[1:3] for row in rows] == [(60, 0), (57, 57), (50, 50), (0, 0)]
+    assert rows == list(plain_cuts(texts))
+
+
 def test_the_query_matches_all_comparisons(spark, sample_data):
     texts = dict(fetch(sample_data, "SELECT doc_id, text FROM documents"))
     rows = queries.substring_dedup(spark, sample_data).collect()
