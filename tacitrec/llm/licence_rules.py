@@ -11,12 +11,6 @@ from typing import NamedTuple
 # How much a licence asks of those who reuse a text, most first.
 CATEGORIES = ("proprietary", "restricted", "copyleft", "permissive", "public_domain")
 
-# A sentence is legal language, and looked at more closely, only if it has one of these.
-LEGAL_CUES = (
-    r"licen[cs]|copyright|©|rights|warrant|liab[il]|permission|redistribut|endorse"
-    r"|creative\W*commons|public\W+domain|\b(?:[al]?gpl|cc0|cc\Wby)"
-)
-
 _GRANT = (
     r"(?:(?:licensed|released|distributed|published|available|provided|shared|modify it) under"
     r"|license identifier|governed by|subject to)(?: the terms of)?(?: the| an?)? "
@@ -88,6 +82,21 @@ _NAMED = (
     ),
 )
 
+
+def _as_written(pattern: str) -> str:
+    """Make a pattern over normalised sentences match them with their punctuation still in."""
+    gap = "[^a-z0-9]"
+    spaced = pattern.replace(" ?", f"{gap}*").replace(" ", f"{gap}+")
+    return spaced.replace(r"\b", "(?![a-z0-9])")
+
+
+# A sentence is legal language, and looked at more closely, only if it has one of these words or
+# grants a licence by name.
+LEGAL_CUES = (
+    r"licen[cs]|copyright|©|rights|warrant|liab[il]|permission|redistribut|endorse"
+    r"|creative\W*commons|public\W+domain|\b(?:[al]?gpl|cc0|cc\Wby)|"
+) + _as_written(f"{_GRANT}(?:{'|'.join(name for _, _, name in _NAMED)})")
+
 # A sentence gets the identifier of the first pattern that is found in it.
 SENTENCES = {
     "denial": rf"\b(?:not|never|no longer|\w+n t)(?: be| been)? {_GRANT}",

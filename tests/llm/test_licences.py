@@ -56,6 +56,15 @@ NOTICES = {
         "proprietary",
         ["All-Rights-Reserved", "MIT"],
     ),
+    "Released under MIT.": ("permissive", ["MIT"]),
+    "This code is available under Apache 2.0.": ("permissive", ["Apache-2.0"]),
+    "Released under BSD-3-Clause.": ("permissive", ["BSD-3-Clause"]),
+    "Distributed under the terms of the MPL 2.0.": ("copyleft", ["MPL-2.0"]),
+    "Published under the GFDL.": ("copyleft", ["GFDL"]),
+    "Some prose. It is provided\n # under the __ISC__ terms.": ("permissive", ["ISC"]),
+    "Copyright 2031 Example. Governed by EPLv2.": ("copyleft", ["EPL-2.0"]),
+    "It is no longer available under MIT.": ("unknown", []),
+    "Prices are subject to change. Released under mitigating terms.": ("none", []),
     "This file is not licensed under the MIT License.": ("unknown", []),
     "They studied at MIT under an Apache helicopter.": ("none", []),
     prose(1, 50_000) + " and is licensed under CC0 1.0": ("public_domain", ["CC0-1.0"]),
