@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+import logging
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacitrec.functions.lists import collect_in_order, or_empty
+from tacitrec.functions.randomness import DEFAULT_SEED, uniform
 from tacitrec.kernels.search import Precision
-from tacitrec.operators.factors import FactorModel, popularity_model
+from tacitrec.operators.factors import FactorModel, Factors, popularity_model
 from tacitrec.operators.interactions import PAIR, audiences, distinct_pairs, of_users, pairs
 from tacitrec.operators.joins import never_broadcast
 from tacitrec.operators.search import top_matches
+from tacitrec.runtime.scratch import materialize
+
+log = logging.getLogger(__name__)
+
+# The alignments that are tried, cheapest first.
+_ALIGNMENTS = (0.85, 0.9, 0.95)
+# A trial must exceed the wanted recall by so many of its standard errors.
+_STANDARD_ERRORS = 3
 
 
 def recommend(
@@ -45,6 +57,38 @@ def recommend(
     return matches.toDF("user_id", "position", "item_id", "score")
 
 
+def alignment_for(
+    model: FactorModel,
+    how_many: int,
+    recall: float = 0.95,
+    trial_size: int = 2000,
+    seed: int = DEFAULT_SEED,
+) -> float:
+    """Choose an alignment at which a share ``recall`` of all listed items are among the true best.
+
+    The lists of ``trial_size`` random users are compared with their exact ones: an item is a hit
+    if it scores at least as high as the last of those. Where no alignment is safely enough, the
+    result is 1, which makes the search exact.
+    """
+    size = min(trial_size, model.users.size)
+    if not (size and model.items.size and how_many):
+        return 1.0
+    chosen = model.users.table.orderBy(uniform("trial", seed, "id"), "id").limit(size)
+    users = Factors(chosen, model.users.rank, size).materialized()
+    trial = FactorModel(users=users, items=model.items)
+    exact = recommend(trial, how_many)
+    bars = materialize(exact.groupBy("user_id").agg(F.min("score").alias("bar")))
+    hits = F.avg((F.col("score") >= F.col("bar")).cast("int")).alias("hits")
+    for alignment in _ALIGNMENTS:
+        lists = recommend(trial, how_many, alignment=alignment).join(bars, "user_id")
+        per_user = lists.groupBy("user_id").agg(hits)
+        mean, spread = per_user.agg(F.avg("hits"), F.stddev_pop("hits")).first()
+        log.info("alignment %s has a recall of %.4f for %d users", alignment, mean, size)
+        if mean - _STANDARD_ERRORS * spread / math.sqrt(size) >= recall:
+            return alignment
+    return 1.0
+
+
 def best_users(model: FactorModel, how_many: int) -> DataFrame:
     """List each item's most interested users as ``(item_id, position, user_id, score)``."""
     mirrored = FactorModel(users=model.items, items=model.users)

@@ -50,9 +50,10 @@ def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List nearly the ten best videos of every viewer, scoring about half as many pairs."""
+    """List nearly the ten best videos of every viewer, stopping as early as 95% recall allows."""
     model = Dataset(spark, data_dir).model()
-    return as_videos(recommend.recommend(model, LIST_LENGTH, alignment=0.85))
+    alignment = recommend.alignment_for(model, LIST_LENGTH, recall=0.95)
+    return as_videos(recommend.recommend(model, LIST_LENGTH, alignment=alignment))
 
 
 def recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tacitrec.operators import profiles, similarity
-from tacitrec.operators.factors import Factors
+from tacitrec.operators.factors import FactorModel, Factors
+from tacitrec.operators.recommend import alignment_for
 from tacitrec.operators.search import search_blocks
 from tacitrec.plans import (
     artists,
@@ -91,6 +92,23 @@ def test_nearly_all_approximate_recommendations_are_true_ones(spark, sample_data
     assert len(hits) >= 0.95 * len(exact)
 
 
+def test_videos_of_equal_length_are_still_recommended_truly(spark, monkeypatch):
+    users, videos = np.random.default_rng(5).normal(size=(2, 1000, 4))
+    videos /= np.linalg.norm(videos, axis=1, keepdims=True)
+    model = FactorModel(*(factors(spark, dict(enumerate(side))) for side in (users, videos)))
+    monkeypatch.setattr(recommending.Dataset, "model", lambda _: model)
+    bars = np.sort(users @ videos.T)[:, -10]
+
+    found = recommending.approx_recommend_all_users(spark, "unused").collect()
+
+    assert len(found) == 10 * len(users)
+    assert np.mean([row.score >= bars[row.user_id] - 1e-9 for row in found]) >= 0.95
+
+
+def test_the_search_stays_approximate_where_its_trial_is_good(spark, sample_data):
+    assert alignment_for(recommending.Dataset(spark, sample_data).model(), 10) < 1
+
+
 def test_small_audiences_are_estimated_exactly(spark, odd_data):
     exact = f"""
         SELECT artist_id, count(*), count(DISTINCT user_id) FROM ({artists_sql.RESOLVED_PLAYS})
