@@ -11,9 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tacitrec.llm.kernels.arrays import connect
 from tacitrec.operators.joins import join_skewed
-from tacitrec.runtime.limits import TASK_ROWS
 from tacitrec.runtime.scratch import materialize
 
 LINKS = "node long, other long"
@@ -24,11 +22,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each pass merges every node into the first of its neighbours and itself (Łącki, Mirrokni and
     Włodarczyk, 2018). Passes take turns in what comes first: the smallest, which ends stars and
-    cliques at once, or a random one, which shrinks any chain by a share. Once the counted links
-    that are left fit one task, that task connects them, which saves a tail of tiny passes.
+    cliques at once, or a random one, which shrinks any chain by a share. They go on until no link
+    is left, so no task ever holds the whole graph.
     """
     links, merges = materialize(_tidy(links)), []
-    while links.count() > TASK_ROWS.of(links.sparkSession):
+    while not links.isEmpty():
         ends = links.select(F.explode(F.array("node", "other")).alias("end"), "node", "other")
         options = ends.select("end", F.explode(F.array("node", "other")).alias("option"))
         order = F.xxhash64("option", F.lit(len(merges))) if len(merges) % 2 else F.col("option")
@@ -36,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         merges.append(materialize(first.toDF("node", "component")))
         half = with_component(links, merges[-1]).select("other", "component").toDF("node", "other")
         links = materialize(_tidy(with_component(half, merges[-1]).select("component", "other")))
-    components = materialize(links.coalesce(1).mapInArrow(connect, "node long, component long"))
+    components = merges.pop() if merges else links.toDF("node", "component")
     for earlier in reversed(merges):
         onward = with_component(earlier.toDF("member", "node"), components)
         components = onward.select(F.col("member").alias("node"), "component")

@@ -29,14 +29,6 @@ def spanning_links(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa
     return pa.record_batch({"node": nodes[linked], "other": nodes[root[linked]]})
 
 
-def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give every ``node`` of a bounded number of links the smallest that it is connected with."""
-    ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if ends:
-        nodes, (left, right) = np.unique(np.hstack(ends), return_inverse=True)
-        yield pa.record_batch({"node": nodes, "component": nodes[_roots(len(nodes), left, right)]})
-
-
 def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     root = np.arange(size)
     while len(left):

@@ -104,6 +104,13 @@ def test_long_chains_and_stars_are_connected(spark, task_rows):
     assert found.select("component").distinct().count() == 2
 
 
+def test_a_small_graph_is_connected_without_gathering_it_in_one_task(spark, monkeypatch):
+    links = frame(spark, "node long, other long", [(1, 2), (2, 3), (3, 4), (8, 9)])
+    for gathering in "coalesce", "mapInArrow":
+        monkeypatch.setattr(type(links), gathering, lambda *_: pytest.fail("links were gathered"))
+    assert groups_in(connected_components(links)) == {frozenset([1, 2, 3, 4]), frozenset([8, 9])}
+
+
 def test_odd_rows_are_grouped_by_their_texts(spark):
     rows = find_near_copies(odd_documents(spark)).collect()
     expected = Counter((doc_id, plain_simhash(text)) for doc_id, text, *_ in odd_rows())
