@@ -22,12 +22,18 @@ from tacitrec.kernels.vectors import (
     ArrowRows,
     Vectors,
     from_matrix,
+    in_slices,
     list_lengths,
     list_values,
     offsets_of,
+    order_of_places,
+    sorted_vectors,
+    to_lists,
     to_matrix,
 )
 
+CELL_VALUES = ["magnitude", "reward", "positives"]
+
 _VALUES_AT_ONCE = 1 << 17
 _MAX_CONDITION = 1e6
 
@@ -95,6 +101,65 @@ def solve_sums(rows: ArrowRows, objective: Objective) -> pa.RecordBatch:
     return _as_batch(*_solve(sums, objective))
 
 
+def totals_width(rank: int) -> int:
+    """Return the length of an item's totals: half of ``A``, ``b``, its positives, and a loss."""
+    return rank * (rank + 1) // 2 + rank + 2
+
+
+def add_item_totals(
+    totals: np.ndarray,
+    batches: Iterator[ArrowRows],
+    item_ids: np.ndarray,
+    items: Vectors | None,
+    objective: Objective,
+) -> None:
+    """Add what users with whole lists contribute to the equations of the ascending ``item_ids``.
+
+    The users' vectors are solved against ``items``, and their loss is added to the first row.
+    Without ``items`` they are the rows' ``features``.
+    """
+    rank = len(objective.gram)
+    upper = np.ravel_multi_index(np.triu_indices(rank), (rank, rank))
+    gram = np.zeros((rank, rank))
+    for rows in (rows for batch in batches for rows in in_slices(batch, "neighbour_ids")):
+        if items is None:
+            users = sorted_vectors(rows)
+        else:
+            (solved,) = solve_lists(rows, items, objective)
+            users = sorted_vectors(solved)
+            totals[0, -1] += solved["loss"].to_numpy().sum()
+        gram += users.matrix.T @ users.matrix
+        for sums in map(_Lists.sums, _padded(_by_item(rows, item_ids), users, objective)):
+            outer = sums.outer.reshape(len(sums.ids), -1).take(upper, axis=1)
+            totals[sums.ids, :-1] += np.hstack([outer, sums.linear, sums.positives[:, None]])
+    totals[:, : len(upper)] += gram.take(upper)
+
+
+def solve_item_totals(
+    totals: np.ndarray, first: int, item_ids: np.ndarray, objective: Objective
+) -> pa.RecordBatch:
+    """Give ``(id, features, loss, penalty)`` from rows of the totals; the loss is the users'."""
+    rank, ids = len(objective.gram), item_ids[first : first + len(totals)]
+    row, column = np.triu_indices(rank)
+    outer = np.empty((len(ids), rank, rank))
+    outer[:, row, column] = outer[:, column, row] = totals[:, : len(row)]
+    sums = _Sums(ids, outer, totals[:, len(row) : -2], np.zeros(len(ids)), totals[:, -2])
+    # The users' Gram matrix is part of the totals.
+    solved = _solve(sums, objective._replace(gram=np.zeros((rank, rank))))
+    return _as_batch(*solved._replace(loss=totals[:, -1]))
+
+
+def _by_item(rows: ArrowRows, item_ids: np.ndarray) -> pa.RecordBatch:
+    """Turn users' lists into items' lists, whose ``id`` is their place in ``item_ids``."""
+    places = np.searchsorted(item_ids, list_values(rows["neighbour_ids"]))
+    order, lengths = order_of_places(places, len(item_ids)), np.bincount(places)
+    cells = {name: list_values(rows[name]) for name in CELL_VALUES}
+    cells["neighbour_ids"] = np.repeat(rows["id"].to_numpy(), list_lengths(rows["neighbour_ids"]))
+    present = np.flatnonzero(lengths)
+    lists = {name: to_lists(lengths[present], values[order]) for name, values in cells.items()}
+    return pa.record_batch({"id": present, **lists})
+
+
 def _padded(rows: ArrowRows, fixed: Vectors, objective: Objective) -> Iterator[_Lists]:
     ids, lengths = rows["id"].to_numpy(), list_lengths(rows["neighbour_ids"])
     starts = offsets_of(lengths)[:-1]

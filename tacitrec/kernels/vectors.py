@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +13,8 @@ import pyarrow.compute as pc
 ArrowRows = pa.Table | pa.RecordBatch
 ArrowColumn = pa.Array | pa.ChunkedArray
 
+_ELEMENTS_AT_ONCE = 200_000
+
 
 class Vectors(NamedTuple):
     """Ids, each with its vector in the same row of ``matrix``."""
@@ -66,6 +70,19 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def in_slices(rows: ArrowRows, column: str) -> Iterator[ArrowRows]:
+    """Cut ``rows`` so that the lists in ``column`` hold a bounded number of elements at a time."""
+    slices = offsets_of(list_lengths(rows[column]))[:-1] // _ELEMENTS_AT_ONCE
+    starts = np.flatnonzero(np.diff(slices, prepend=-1)).tolist()
+    for start, stop in pairwise([*starts, len(rows)]):
+        yield rows.slice(start, stop - start)
+
+
+def order_of_places(places: np.ndarray, size: int) -> np.ndarray:
+    """Return the stable order of numbers below ``size``. Narrow ones are sorted in linear time."""
+    return np.argsort(places.astype(np.min_scalar_type(size)), kind="stable")
+
+
 def ordered_dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Take dot products along the last axis, adding from left to right.
 

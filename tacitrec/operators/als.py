@@ -7,7 +7,6 @@ does the work at every size. So a seed gives one model, to rounding, on any clus
 from __future__ import annotations
 
 import logging
-from itertools import islice
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
@@ -16,13 +15,7 @@ from pyspark.sql import functions as F
 from tacitrec.functions.randomness import DEFAULT_SEED
 from tacitrec.operators.factors import FactorModel, Factors
 from tacitrec.operators.interactions import PAIR, has
-from tacitrec.operators.least_squares import (
-    AlsSettings,
-    FeedbackMatrix,
-    iterate,
-    next_model,
-    random_start,
-)
+from tacitrec.operators.least_squares import AlsSettings, FeedbackMatrix, last_model
 
 log = logging.getLogger(__name__)
 
@@ -43,10 +36,7 @@ def fit_matrix(
 ) -> FactorModel:
     """As :func:`fit`, on a layout that any number of fits can share."""
     log.info("fitting %s on %d rows", settings, matrix.rows)
-    users = random_start(matrix, settings.rank, seed)
-    for iteration in islice(iterate(matrix, users, settings), settings.iterations - 1):
-        users = iteration.model.users
-    model = next_model(matrix, users, settings)
+    model = last_model(matrix, settings, seed)
     return FactorModel(model.users.as_floats(), model.items.as_floats()).materialized()
 
 

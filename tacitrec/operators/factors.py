@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tacitrec.functions.evaluation_order import computed_once
 from tacitrec.functions.vectors import length_of
 from tacitrec.kernels.vectors import Vectors, sorted_vectors, to_matrix
-from tacitrec.runtime.limits import BLOCK_VALUES
+from tacitrec.runtime.limits import BLOCK_VALUES, DRIVER_VALUES
 from tacitrec.runtime.parallel import concurrently
 from tacitrec.runtime.scratch import materialize
 
@@ -66,6 +66,16 @@ class Factors:
         """Whether the vectors are few enough to be broadcast."""
         return self.size <= self.block_size
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the vectors are few enough to pass through the driver again and again."""
+        return are_few(self.table.sparkSession, self.size, self.rank)
+
+    @property
+    def is_at_hand(self) -> bool:
+        """Whether the driver holds the vectors already, or can fetch them at little cost."""
+        return self.is_small or (self._vectors is not None and self.fits_one_block)
+
     def broadcast(self) -> Broadcast:
         """Share ``(ids, matrix)``, in ascending order of id, with all tasks."""
         if self._broadcast is None:
@@ -75,7 +85,7 @@ class Factors:
 
     def gram(self) -> np.ndarray:
         """Return the rank-by-rank sum of the vectors' outer products."""
-        if self.fits_one_block:
+        if self.is_at_hand:
             matrix = self._collected().matrix
             return matrix.T @ matrix
 
@@ -107,10 +117,7 @@ class Factors:
 
     def directions(self) -> Factors:
         """Return these factors scaled to length 1, without the zero vectors."""
-        length = length_of("features", self.rank).alias("length")
-        measured = self.table.select("*", computed_once(length)).where(F.col("length") > 0)
-        unit = F.transform("features", lambda element: element.cast("double") / F.col("length"))
-        return Factors(measured.select("id", unit.alias("features")), self.rank)
+        return Factors(with_unit_length(self.table, self.rank).select("id", "features"), self.rank)
 
     def _collected(self) -> Vectors:
         if not self.fits_one_block:
@@ -148,6 +155,11 @@ class FactorModel:
         return users.unionByName(self.items.table.select(F.lit(item_side).alias("side"), "*"))
 
 
+def are_few(spark: SparkSession, size: int, rank: int) -> bool:
+    """Tell whether so many vectors may pass through the driver again and again."""
+    return size <= max(1, min(DRIVER_VALUES.of(spark), BLOCK_VALUES.of(spark)) // max(rank, 1))
+
+
 def popularity_model(users: DataFrame, popularity: DataFrame, column: str) -> FactorModel:
     """Build the rank-1 model under which all ``users`` score an item by ``popularity[column]``.
 
@@ -159,6 +171,14 @@ def popularity_model(users: DataFrame, popularity: DataFrame, column: str) -> Fa
     return FactorModel(*sides).materialized()
 
 
+def with_unit_length(rows: DataFrame, rank: int) -> DataFrame:
+    """Scale ``features`` to length 1, and drop the rows in which they are all zero."""
+    length = length_of("features", rank).alias("length")
+    measured = rows.select("*", computed_once(length)).where(F.col("length") > 0)
+    unit = F.transform("features", lambda element: element.cast("double") / F.col("length"))
+    return measured.withColumn("features", unit).drop("length")
+
+
 def by_dimension(vectors: DataFrame) -> DataFrame:
     """Replace ``features`` by one row per ``dimension``, from 1, with its ``value`` as a double."""
     keys = [column for column in vectors.columns if column != "features"]

@@ -2,6 +2,9 @@
 
 Unlike Spark's own estimator it takes 64-bit ids, splits ids with too many rows for one task, starts
 from any vectors, can solve one side alone, and reports the loss.
+
+Only a side with few vectors passes through the driver. Where many users share few items, the users'
+vectors don't move at all: the task that solves them also adds them to the items' equations.
 """
 
 from __future__ import annotations
@@ -11,21 +14,33 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacitrec.functions.lists import collect_in_order
 from tacitrec.functions.randomness import uniform
-from tacitrec.kernels.least_squares import Objective, solve_lists, solve_sums, sum_lists
-from tacitrec.kernels.vectors import sorted_vectors
+from tacitrec.kernels.least_squares import (
+    CELL_VALUES,
+    Objective,
+    add_item_totals,
+    solve_item_totals,
+    solve_lists,
+    solve_sums,
+    sum_lists,
+    totals_width,
+)
+from tacitrec.kernels.vectors import Vectors, sorted_vectors
 from tacitrec.operators.blocks import Kernel, map_by_block, map_with_broadcast
-from tacitrec.operators.factors import FactorModel, Factors
+from tacitrec.operators.factors import FactorModel, Factors, are_few, with_unit_length
 from tacitrec.operators.interactions import PAIR, has
 from tacitrec.operators.joins import join_skewed, never_broadcast
 from tacitrec.operators.neighbours import NeighbourLists
+from tacitrec.operators.totals import map_totals, totals_fit
 from tacitrec.runtime.limits import LIST_LENGTH, TASK_ROWS
 from tacitrec.runtime.parallel import concurrently, task_count
 from tacitrec.runtime.scratch import materialize
@@ -37,7 +52,6 @@ MAX_STRENGTH = 3.4e38
 
 # Below this share of the rows that a task can hold, a block is not worth starting one.
 _MIN_BLOCK_SHARE = 0.05
-_CELL_VALUES = ["magnitude", "reward", "positives"]
 _SOLVED = "id bigint, features array<double>, loss double, penalty double"
 
 
@@ -66,11 +80,12 @@ class AlsSettings:
 
 
 class FeedbackMatrix(NamedTuple):
-    """The cells of the user-item matrix, stored once by user and once by item."""
+    """The cells of the user-item matrix, by user and by item, each stored when a fit needs it."""
 
     by_user: NeighbourLists
     by_item: NeighbourLists
     rows: int
+    spark: SparkSession
 
     @classmethod
     def of(cls, interactions: DataFrame) -> FeedbackMatrix:
@@ -80,7 +95,7 @@ class FeedbackMatrix(NamedTuple):
             ValueError: If a strength is beyond ``MAX_STRENGTH`` or no number, naming its row.
         """
         lists, rows = _lay_out(interactions, PAIR)
-        return cls(*lists, rows)
+        return cls(*lists, rows, interactions.sparkSession)
 
 
 class Iteration(NamedTuple):
@@ -105,10 +120,7 @@ def block_count(spark: SparkSession, rows: int) -> int:
 
 def random_start(matrix: FeedbackMatrix, rank: int, seed: int) -> Factors:
     """Give every user of the matrix a random vector of length 1."""
-    dimensions = F.sequence(F.lit(1), F.lit(rank))
-    drawn = F.transform(dimensions, lambda dimension: uniform("start", seed, "id", dimension) - 0.5)
-    users = Factors(_user_ids(matrix).withColumn("features", drawn), rank)
-    return Factors(users.directions().table, rank, matrix.by_user.size)
+    return Factors(_with_random_vectors(_user_ids(matrix), rank, seed), rank, matrix.by_user.size)
 
 
 def warm_start(matrix: FeedbackMatrix, known: Factors, rank: int) -> Factors:
@@ -122,16 +134,39 @@ def warm_start(matrix: FeedbackMatrix, known: Factors, rank: int) -> Factors:
 
 def iterate(matrix: FeedbackMatrix, users: Factors, settings: AlsSettings) -> Iterator[Iteration]:
     """Run the iterations from the given ``users``, one for each result that the caller takes."""
+    following = None
     for number in range(1, settings.iterations + 1):
-        items, penalty = _half_step(matrix.by_item, users, settings, "penalty")
-        users, loss = _half_step(matrix.by_user, items, settings, "loss")
+        items, penalty = following or _item_step(matrix, users, settings)
+        if _users_stay(matrix, settings.rank):
+            *following, loss = _sweep(matrix, matrix.by_user.rows, settings, items)
+            users = _best_vectors(matrix.by_user, items, settings)
+        else:
+            users, loss = _half_step(matrix.by_user, items, settings, "loss")
         log.info("iteration %d ends with loss %.6g", number, loss + penalty)
         yield Iteration(FactorModel(users, items), loss + penalty)
 
 
 def next_model(matrix: FeedbackMatrix, users: Factors, settings: AlsSettings) -> FactorModel:
     """Run one iteration, leaving the users' half to be computed when the caller stores it."""
-    items, _ = _half_step(matrix.by_item, users, settings, "penalty")
+    items, _ = _item_step(matrix, users, settings)
+    return FactorModel(_best_vectors(matrix.by_user, items, settings), items)
+
+
+def last_model(matrix: FeedbackMatrix, settings: AlsSettings, seed: int) -> FactorModel:
+    """Run all iterations from a random start, the last one as in :func:`next_model`."""
+    if not _users_stay(matrix, settings.rank):
+        concurrently(matrix.spark, lambda: matrix.by_user.rows, lambda: matrix.by_item.rows)
+        users = random_start(matrix, settings.rank, seed)
+        for iteration in islice(iterate(matrix, users, settings), settings.iterations - 1):
+            users = iteration.model.users
+        return next_model(matrix, users, settings)
+
+    lists = matrix.by_user.rows
+    items, penalty, _ = _sweep(matrix, _with_random_vectors(lists, settings.rank, seed), settings)
+    for number in range(1, settings.iterations):
+        items, next_penalty, loss = _sweep(matrix, lists, settings, items)
+        log.info("iteration %d ends with loss %.6g", number, loss + penalty)
+        penalty = next_penalty
     return FactorModel(_best_vectors(matrix.by_user, items, settings), items)
 
 
@@ -156,6 +191,9 @@ def fold_in(interactions: DataFrame, items: Factors, settings: AlsSettings) -> F
     """Give each user their best vector for fixed ``items``. Other items' rows are ignored."""
     known = join_skewed(interactions, items.named("item_id"), "item_id", "left_semi")
     (by_user,), _ = _lay_out(materialize(known), ["user_id"])
+    if items.fits_one_block:
+        # Vectors that never change are worth sharing once, for this call and all later ones.
+        items.broadcast()
     return _best_vectors(by_user, items, settings)
 
 
@@ -181,16 +219,16 @@ def _lay_out(interactions: DataFrame, keys: Sequence[str]) -> tuple[list[Neighbo
     # A pair's rows enter the loss only through the sums of these three. Adding them up beforehand
     # changes nothing, and is worth a shuffle only where a single pair might overfill a list.
     values = F.abs(strength), F.greatest(strength, F.lit(0.0)), (strength > 0).cast("bigint")
-    cells = rows.select(*PAIR, *values).toDF(*PAIR, *_CELL_VALUES)
+    cells = rows.select(*PAIR, *values).toDF(*PAIR, *CELL_VALUES)
     counted = {side: (ids, most) for side, ids, most, *_ in sides}
     if any(most > LIST_LENGTH.of(spark) for _, most in counted.values()):
-        sums = cells.groupBy(*PAIR).sum(*_CELL_VALUES).toDF(*cells.columns)
+        sums = cells.groupBy(*PAIR).sum(*CELL_VALUES).toDF(*cells.columns)
         cells, counted = materialize(sums), {}
 
     size = sides[0].rows if sides else 0
     blocks, other = block_count(spark, size), dict(zip(PAIR, reversed(PAIR)))
     steps = [
-        partial(NeighbourLists, cells, key, other[key], _CELL_VALUES, blocks, counted.get(key))
+        partial(NeighbourLists, cells, key, other[key], CELL_VALUES, blocks, counted.get(key))
         for key in keys
     ]
     return concurrently(spark, *steps), size
@@ -205,6 +243,57 @@ def _user_ids(matrix: FeedbackMatrix) -> DataFrame:
     return ids.distinct() if matrix.by_user.any_split else ids
 
 
+def _with_random_vectors(rows: DataFrame, rank: int, seed: int) -> DataFrame:
+    dimensions = F.sequence(F.lit(1), F.lit(rank))
+    drawn = F.transform(dimensions, lambda dimension: uniform("start", seed, "id", dimension) - 0.5)
+    return with_unit_length(rows.withColumn("features", drawn), rank)
+
+
+def _users_stay(matrix: FeedbackMatrix, rank: int) -> bool:
+    """Tell whether the users are many, and a task can hold the equations of all items."""
+    spark, users, items = matrix.spark, matrix.by_user, matrix.by_item
+    return (
+        not (users.any_split or are_few(spark, users.size, rank))
+        and are_few(spark, items.size, rank)
+        and totals_fit(spark, (items.size, totals_width(rank)))
+    )
+
+
+def _item_step(
+    matrix: FeedbackMatrix, users: Factors, settings: AlsSettings
+) -> tuple[Factors, float]:
+    """Solve the items for the given ``users``, and total their penalty."""
+    if not _users_stay(matrix, settings.rank):
+        return _half_step(matrix.by_item, users, settings, "penalty")
+    lists = matrix.by_user.rows.repartition(matrix.by_user.blocks, "id")
+    items, penalty, _ = _sweep(matrix, lists.join(never_broadcast(users.table), "id"), settings)
+    return items, penalty
+
+
+def _sweep(
+    matrix: FeedbackMatrix, lists: DataFrame, settings: AlsSettings, items: Factors | None = None
+) -> tuple[Factors, float, float]:
+    """Give the next items, their penalty and the users' loss, in one pass over the users' lists.
+
+    The users are solved against ``items`` on the way. Without those, ``lists`` has their vectors.
+    """
+    rank, item_ids = settings.rank, matrix.by_item.ids()
+    gram, shared = (items.gram(), items.broadcast()) if items else (np.zeros((rank, rank)), None)
+    objective = Objective(gram, settings.reg_param, settings.alpha)
+
+    def add(totals: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
+        add_item_totals(totals, batches, item_ids, shared and Vectors(*shared.value), objective)
+
+    finish = partial(solve_item_totals, item_ids=item_ids, objective=objective)
+    shape = len(item_ids), totals_width(rank)
+    solved = map_totals(lists, add, finish, _SOLVED, shape=shape, cells=matrix.rows)
+    stored = materialize(solved)
+    rows = stored.toArrow()
+    following = Factors(stored.select("id", "features"), rank, len(item_ids), sorted_vectors(rows))
+    penalty, loss = (float(rows[term].to_numpy().sum()) for term in ("penalty", "loss"))
+    return following, penalty, loss
+
+
 def _half_step(
     lists: NeighbourLists, fixed: Factors, settings: AlsSettings, term: str
 ) -> tuple[Factors, float]:
@@ -215,7 +304,7 @@ def _half_step(
     """
     solved = _solve(lists, fixed, settings)
     factors = Factors(solved.select("id", "features"), fixed.rank, lists.size)
-    if factors.fits_one_block:
+    if factors.is_small:
         rows = solved.toArrow()
         collected = Factors(factors.table, fixed.rank, lists.size, sorted_vectors(rows))
         return collected, float(rows[term].to_numpy().sum())
@@ -246,7 +335,7 @@ def _map_lists(
     lists: NeighbourLists, split: bool, fixed: Factors, kernel: Kernel, schema: str
 ) -> DataFrame:
     chosen = F.col("split") == split
-    if fixed.fits_one_block:
+    if fixed.is_at_hand:
         return map_with_broadcast(lists.rows.where(chosen), fixed, kernel, schema)
     members = lists.routes().where(chosen).drop("split").join(never_broadcast(fixed.table), "id")
     return map_by_block(lists.rows.where(chosen), members, kernel, schema, blocks=lists.blocks)

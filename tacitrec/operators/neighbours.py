@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacitrec.functions.randomness import uniform
 from tacitrec.operators.joins import join_skewed
 from tacitrec.runtime.limits import LIST_LENGTH
-from tacitrec.runtime.scratch import materialize
+from tacitrec.runtime.scratch import materialize, on_demand
 
 
 class NeighbourLists:
@@ -23,7 +23,6 @@ class NeighbourLists:
     to travel only once (the hybrid cut of Chen et al., EuroSys 2015).
 
     Attributes:
-        rows: The table.
         size: The number of ids.
         blocks: The number of blocks.
         any_split: Whether some id has several rows.
@@ -57,7 +56,7 @@ class NeighbourLists:
             edges = edges.withColumn("pieces", F.lit(1))
         pieces, lists = F.col("pieces"), ["neighbour_ids", *values]
         place = (F.col("piece") + uniform("block", 0, "id")) / pieces
-        self.rows = materialize(
+        grouped = (
             edges.withColumn("piece", F.floor(uniform("block", 0, "neighbour_ids") * pieces))
             .repartition(blocks, "id", "piece")
             .groupBy("id", "piece", "pieces")
@@ -69,13 +68,22 @@ class NeighbourLists:
                 *[F.col("edges")[name].alias(name) for name in lists],
             )
         )
-        self._routes: DataFrame | None = None
-        self._routes_lock = threading.Lock()
+        self._rows = on_demand(lambda: materialize(grouped))
+        self._ids = on_demand(lambda: np.sort(degrees.select("id").toArrow()["id"].to_numpy()))
+        self._routes = on_demand(lambda: materialize(self._needed().distinct()))
+
+    @property
+    def rows(self) -> DataFrame:
+        """The table, which is stored when it is first needed."""
+        return self._rows()
+
+    def ids(self) -> np.ndarray:
+        """Collect the ids, which must be few, in ascending order."""
+        return self._ids()
 
     def routes(self) -> DataFrame:
         """List as ``(block, split, id)`` which neighbours each block's whole or split rows need."""
-        with self._routes_lock:
-            if self._routes is None:
-                needed = self.rows.select("block", "split", F.explode("neighbour_ids").alias("id"))
-                self._routes = materialize(needed.distinct())
-            return self._routes
+        return self._routes()
+
+    def _needed(self) -> DataFrame:
+        return self.rows.select("block", "split", F.explode("neighbour_ids").alias("id"))

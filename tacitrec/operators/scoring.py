@@ -15,7 +15,7 @@ from tacitrec.kernels.ranks import PairFunction, dot_products
 from tacitrec.kernels.vectors import Vectors, to_matrix
 from tacitrec.operators.factors import FactorModel
 from tacitrec.operators.interactions import PAIR, pairs
-from tacitrec.operators.joins import join_skewed
+from tacitrec.operators.joins import join_skewed, never_broadcast
 from tacitrec.operators.windows import hot_keys, with_running_total
 from tacitrec.runtime.scratch import materialize
 
@@ -144,6 +144,6 @@ def squared_errors(interactions: DataFrame, scorer: Scorer) -> DataFrame:
 def _with_vectors(rows: DataFrame, model: FactorModel, how: str) -> DataFrame:
     for side, factors in ("user", model.users), ("item", model.items):
         vectors = factors.named(f"{side}_id", f"{side}_features")
-        vectors = F.broadcast(vectors) if factors.fits_one_block else vectors
+        vectors = F.broadcast(vectors) if factors.is_small else never_broadcast(vectors)
         rows = join_skewed(rows, vectors, f"{side}_id", how)
     return rows

@@ -28,6 +28,9 @@ HOT_KEY_ROWS = Limit("spark.tacitrec.hotKeyRows", 100_000)
 # The most vector elements (rows times rank) that are broadcast or held as one block: 64 MB.
 BLOCK_VALUES = Limit("spark.tacitrec.blockValues", 8_000_000)
 
+# The most vector elements that pass through the driver for every iteration or join: 4 MB.
+DRIVER_VALUES = Limit("spark.tacitrec.driverValues", 500_000)
+
 # The list of one id's neighbours, or of its random draws, is cut into pieces about this long.
 LIST_LENGTH = Limit("spark.tacitrec.listLength", 100_000)
 

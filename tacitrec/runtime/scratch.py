@@ -12,12 +12,16 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import cache, partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tacitrec.runtime import files
 
+Built = TypeVar("Built")
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -56,6 +60,20 @@ def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> D
         return _store(build(), path)
 
 
+def on_demand(build: Callable[[], Built]) -> Callable[[], Built]:
+    """Return a function that calls ``build`` once, when the first thread needs its result.
+
+    The scratch tables that it makes belong to the present scope, not to that of the later caller.
+    """
+    built, lock = cache(partial(copy_context().run, build)), threading.Lock()
+
+    def result() -> Built:
+        with lock:
+            return built()
+
+    return result
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside the ``with`` block when it ends.
