@@ -17,7 +17,7 @@ from tacitrec.operators.interactions import as_interactions
 from tacitrec.operators.least_squares import AlsSettings, FeedbackMatrix, next_model, warm_start
 from tacitrec.operators.scoring import VectorScorer, squared_errors
 from tacitrec.runtime import files
-from tacitrec.runtime.scratch import scratch_scope
+from tacitrec.runtime.scratch import prompt_shuffle_cleanup, scratch_scope
 from tacitrec.sources import feeds
 from tacitrec.sources.ingest import Export, ingest
 from tacitrec.sources.models import is_saved, load_model, require_unused, save_model
@@ -78,7 +78,7 @@ def retrain(
     finished = max(stored, default=0)
     if finished:
         start = Factors(spark.read.parquet(users_after(finished)), settings.rank)
-    with scratch_scope(spark):
+    with scratch_scope(spark), prompt_shuffle_cleanup(spark):
         matrix = FeedbackMatrix.of(interactions)
         users = warm_start(matrix, start, settings.rank)
         for iteration in range(finished + 1, settings.iterations):

@@ -7,6 +7,7 @@ does the work at every size. So a seed gives one model, to rounding, on any clus
 from __future__ import annotations
 
 import logging
+from contextvars import copy_context
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from tacitrec.functions.randomness import DEFAULT_SEED
 from tacitrec.operators.factors import FactorModel, Factors
 from tacitrec.operators.interactions import PAIR, has
 from tacitrec.operators.least_squares import AlsSettings, FeedbackMatrix, last_model
+from tacitrec.runtime.scratch import prompt_shuffle_cleanup, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -36,8 +38,12 @@ def fit_matrix(
 ) -> FactorModel:
     """As :func:`fit`, on a layout that any number of fits can share."""
     log.info("fitting %s on %d rows", settings, matrix.rows)
-    model = last_model(matrix, settings, seed)
-    return FactorModel(model.users.as_floats(), model.items.as_floats()).materialized()
+    # Only the model outlives the fit, not the tables and shuffle files of its iterations.
+    in_callers_scope = copy_context().run
+    with scratch_scope(matrix.spark), prompt_shuffle_cleanup(matrix.spark):
+        model = last_model(matrix, settings, seed)
+        single = FactorModel(model.users.as_floats(), model.items.as_floats())
+        return in_callers_scope(single.materialized)
 
 
 def fit_with_spark_estimator(

@@ -43,7 +43,7 @@ from tacitrec.operators.neighbours import NeighbourLists
 from tacitrec.operators.totals import map_totals, totals_fit
 from tacitrec.runtime.limits import LIST_LENGTH, TASK_ROWS
 from tacitrec.runtime.parallel import concurrently, task_count
-from tacitrec.runtime.scratch import materialize
+from tacitrec.runtime.scratch import materialize, prompt_shuffle_cleanup, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -178,13 +178,15 @@ def loss_curve(
     It ends early with the first iteration that lowers the loss by no more than the share
     ``min_gain``.
     """
-    matrix, losses = FeedbackMatrix.of(interactions), []
-    for _, loss in iterate(matrix, warm_start(matrix, start, settings.rank), settings):
-        losses.append(loss)
-        if len(losses) > 1 and loss >= (1 - min_gain) * losses[-2]:
-            break
+    spark, losses = interactions.sparkSession, []
+    with scratch_scope(spark), prompt_shuffle_cleanup(spark):
+        matrix = FeedbackMatrix.of(interactions)
+        for _, loss in iterate(matrix, warm_start(matrix, start, settings.rank), settings):
+            losses.append(loss)
+            if len(losses) > 1 and loss >= (1 - min_gain) * losses[-2]:
+                break
     curve = {"iteration": pa.array(range(1, len(losses) + 1), pa.int32()), "loss": losses}
-    return interactions.sparkSession.createDataFrame(pa.table(curve))
+    return spark.createDataFrame(pa.table(curve))
 
 
 def fold_in(interactions: DataFrame, items: Factors, settings: AlsSettings) -> Factors:

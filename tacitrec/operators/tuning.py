@@ -24,7 +24,7 @@ from tacitrec.operators.sampling import item_pool, with_folds, with_holdout
 from tacitrec.operators.scoring import VectorScorer, squared_errors
 from tacitrec.operators.stacking import stack
 from tacitrec.runtime.parallel import concurrently
-from tacitrec.runtime.scratch import materialize
+from tacitrec.runtime.scratch import materialize, prompt_shuffle_cleanup
 
 
 def grid(
@@ -84,20 +84,25 @@ def search_grid(
     """
     spark, split = interactions.sparkSession, with_holdout(interactions, seed=seed)
 
-    def fit_all() -> list[FactorModel]:
+    def fit_all() -> tuple[list[FactorModel], int]:
         matrix = FeedbackMatrix.of(split.where(~F.col("held_out")))
         fits = [partial(als.fit_matrix, matrix, settings, seed) for settings in candidates]
-        return concurrently(spark, *fits, tasks_each=matrix.by_user.blocks)
+        return concurrently(spark, *fits, tasks_each=matrix.by_user.blocks), matrix.by_user.blocks
 
     def measure(settings: AlsSettings, model: FactorModel) -> DataFrame:
         result = held_out_auc(trials, model).select(*setting_columns(settings), "*")
         if with_rmse:
             errors = squared_errors(interactions, VectorScorer(model))
             result = result.withColumn("rmse", errors.select("rmse").scalar())
-        return result
+        return materialize(result)
 
-    models, trials = concurrently(spark, fit_all, lambda: held_out_trials(split, seed))
-    return leaderboard(list(map(measure, candidates, models)))
+    with prompt_shuffle_cleanup(spark):
+        (models, blocks), trials = concurrently(
+            spark, fit_all, lambda: held_out_trials(split, seed)
+        )
+        steps = [partial(measure, *fitted) for fitted in zip(candidates, models)]
+        results = concurrently(spark, *steps, tasks_each=blocks)
+    return leaderboard(results)
 
 
 def cross_validate(

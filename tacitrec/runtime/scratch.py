@@ -28,6 +28,8 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 _scoped_folder: ContextVar[files.OwnedFolder | None] = ContextVar("scoped_folder", default=None)
 _application_folders: dict[tuple[str, str], files.OwnedFolder] = {}
 _application_folders_lock = threading.Lock()
+_cleanups: dict[SparkSession, tuple[int, str]] = {}
+_cleanups_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -94,13 +96,21 @@ def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop each query's shuffle files when it ends, not at a later garbage collection.
 
     That suits a chain of materialized steps, whose shuffles would otherwise pile up on the disks.
+    Steps that run side by side may each ask for it; it ends with the last of them.
     """
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    with _cleanups_lock:
+        askers, earlier = _cleanups.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        _cleanups[spark] = askers + 1, earlier
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+        with _cleanups_lock:
+            askers, earlier = _cleanups.pop(spark)
+            if askers > 1:
+                _cleanups[spark] = askers - 1, earlier
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
 
 
 def _store(frame: DataFrame, path: str) -> DataFrame:

@@ -105,10 +105,41 @@ def test_scoring_broadcasts_only_the_side_with_few_vectors(spark, collected):
     assert [row.score for row in scored.collect()] == [10] * 6 * USERS
 
 
+def test_a_fit_drops_its_shuffles_and_leaves_only_its_model(spark, tiny_limits, monkeypatch):
+    setting, solve, seen = scratch._SHUFFLE_CLEANUP_SETTING, least_squares._solve, set()
+
+    def noting(*arguments):
+        seen.add(spark.conf.get(setting))
+        return solve(*arguments)
+
+    monkeypatch.setattr(least_squares, "_solve", noting)
+    rows, settings = [(key, key, 1) for key in range(20)], AlsSettings(iterations=1)
+    with scratch.scratch_scope(spark):
+        folder = Path(urlparse(scratch.scratch_path(spark, "unused")).path).parent
+        matrix = FeedbackMatrix.of(frame(spark, INTERACTIONS, rows))
+        als.fit_matrix(matrix, settings)
+        earlier = set(folder.iterdir())
+        model = als.fit_matrix(matrix, settings)
+        assert len(set(folder.iterdir()) - earlier) == 2
+        assert model.users.table.count() == model.items.table.count() == 20
+    assert seen == {"true"}
+
+
+def test_shuffle_cleanup_ends_with_the_last_of_overlapping_steps(spark):
+    first, second = (scratch.prompt_shuffle_cleanup(spark) for _ in range(2))
+    with support.settings(spark, {scratch._SHUFFLE_CLEANUP_SETTING: "false"}):
+        first.__enter__()
+        with second:
+            first.__exit__(None, None, None)
+            assert spark.conf.get(scratch._SHUFFLE_CLEANUP_SETTING) == "true"
+        assert spark.conf.get(scratch._SHUFFLE_CLEANUP_SETTING) == "false"
+
+
 @pytest.mark.parametrize(
     ("query", "rows", "vectors"),
     [
         (evaluation.compare_strength_signals, 3, VIDEOS),
+        (whole_jobs.job_video_tuning, 8, VIDEOS),
     ],
 )
 def test_the_driver_never_fetches_the_users(spark, crowd_data, collected, query, rows, vectors):
