@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tacitrec.kernels.vectors import list_lengths, list_values, offsets_of, spans
+from tacitrec.kernels.vectors import (
+    ArrowRows,
+    in_slices,
+    list_lengths,
+    list_values,
+    offsets_of,
+    order_of_places,
+    spans,
+)
 
 _COLUMNS = ("item_id", "other_id", "shared", "audiences")
 
@@ -21,31 +32,75 @@ def count_shared(anchors: pa.Table, baskets: pa.Table, how_many: int) -> pa.Tabl
     Returns:
         ``(item_id, other_id, shared, audiences)``, where the last is the sum of both sizes.
     """
-    baskets = baskets.sort_by("id")
-    basket_users = baskets["id"].to_numpy()
+    # Baskets far outweigh all else, so they are neither sorted nor copied at full width.
+    distinct = pc.unique(pc.list_flatten(baskets["neighbour_ids"]))
+    item_ids = np.sort(distinct.to_numpy())
     basket_bounds = offsets_of(list_lengths(baskets["neighbour_ids"]))
-    item_ids, items = np.unique(list_values(baskets["neighbour_ids"]), return_inverse=True)
-    sizes = np.empty(len(item_ids), dtype=np.int64)
-    sizes[items] = list_values(baskets["audience"])
+    items, sizes = np.empty(basket_bounds[-1], np.int32), np.empty(len(item_ids), np.int64)
+    filled = 0
+    for rows in in_slices(baskets, "neighbour_ids"):
+        places = np.searchsorted(item_ids, list_values(rows["neighbour_ids"]))
+        items[filled : filled + len(places)], sizes[places] = places, list_values(rows["audience"])
+        filled += len(places)
 
+    order = np.argsort(baskets["id"].to_numpy())
+    basket_users = baskets["id"].to_numpy()[order]
+    starts, lengths = basket_bounds[order], np.diff(basket_bounds)[order]
     users = list_values(anchors["neighbour_ids"])
-    starts = basket_bounds[np.searchsorted(basket_users, users, side="left")]
-    lengths = basket_bounds[np.searchsorted(basket_users, users, side="right")] - starts
+    first_pieces = np.searchsorted(basket_users, users, side="left")
+    piece_counts = np.searchsorted(basket_users, users, side="right") - first_pieces
     bounds = offsets_of(list_lengths(anchors["neighbour_ids"]))
 
     found = [np.empty((len(_COLUMNS), 0), dtype=np.int64)]
     for row, anchor in enumerate(np.searchsorted(item_ids, anchors["id"].to_numpy())):
         own = slice(bounds[row], bounds[row + 1])
-        others, shared = _tally(items[spans(starts[own], lengths[own])], len(item_ids))
-        others, shared = others[others != anchor], shared[others != anchor]
-        audiences = sizes[anchor] + sizes[others]
-        is_whole = own.stop - own.start == sizes[anchor]
-        kept = _highest(shared / (audiences - shared), how_many if is_whole else len(others))
-        anchor_id = np.full(len(kept), item_ids[anchor])
-        found.append(np.stack([anchor_id, item_ids[others[kept]], shared[kept], audiences[kept]]))
+        pieces = spans(first_pieces[own], piece_counts[own])
+        others, shared = _tally(items[spans(starts[pieces], lengths[pieces])], len(item_ids))
+        most = how_many if own.stop - own.start == sizes[anchor] else len(others)
+        found.append(_partners(anchor, others, shared, item_ids, sizes, most))
     return pa.table(dict(zip(_COLUMNS, np.hstack(found))))
 
 
+def add_baskets(totals: np.ndarray, batches: Iterator[ArrowRows], item_ids: np.ndarray) -> None:
+    """Count for every two of the ascending ``item_ids`` the whole baskets that hold both."""
+    for rows in (rows for batch in batches for rows in in_slices(batch, "neighbour_ids")):
+        items = np.searchsorted(item_ids, list_values(rows["neighbour_ids"]))
+        lengths = list_lengths(rows["neighbour_ids"])
+        starts = offsets_of(lengths)[:-1]
+        holders = np.repeat(np.arange(len(rows)), lengths)[order_of_places(items, len(item_ids))]
+        bounds = offsets_of(np.bincount(items))
+        for anchor in np.flatnonzero(np.diff(bounds)):
+            own = holders[bounds[anchor] : bounds[anchor + 1]]
+            others = items[spans(starts[own], lengths[own])]
+            totals[anchor] += np.bincount(others, minlength=len(item_ids))
+
+
+def best_of_totals(
+    totals: np.ndarray, first: int, item_ids: np.ndarray, sizes: np.ndarray, how_many: int
+) -> pa.RecordBatch:
+    """Give the columns of :func:`count_shared` from rows of the totals of all baskets."""
+    found = []
+    for anchor, shared in enumerate(totals.astype(np.int64), start=first):
+        others = np.flatnonzero(shared)
+        found.append(_partners(anchor, others, shared[others], item_ids, sizes, how_many))
+    return pa.record_batch(dict(zip(_COLUMNS, np.hstack(found))))
+
+
+def _partners(
+    anchor: int,
+    others: np.ndarray,
+    shared: np.ndarray,
+    item_ids: np.ndarray,
+    sizes: np.ndarray,
+    how_many: int,
+) -> np.ndarray:
+    others, shared = others[others != anchor], shared[others != anchor]
+    audiences = sizes[anchor] + sizes[others]
+    kept = _highest(shared / (audiences - shared), how_many)
+    anchor_id = np.full(len(kept), item_ids[anchor])
+    return np.stack([anchor_id, item_ids[others[kept]], shared[kept], audiences[kept]])
+
+
 def _tally(values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     if len(values) * 8 < size:
         return np.unique(values, return_counts=True)

@@ -2,30 +2,36 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacitrec.kernels.overlap import count_shared
+from tacitrec.kernels.overlap import add_baskets, best_of_totals, count_shared
 from tacitrec.operators.blocks import cogroup
 from tacitrec.operators.interactions import distinct_pairs
 from tacitrec.operators.joins import join_skewed, never_broadcast
 from tacitrec.operators.neighbours import NeighbourLists
+from tacitrec.operators.totals import map_totals, totals_fit
 from tacitrec.operators.windows import top_per_group
-from tacitrec.runtime.limits import TASK_ROWS
+from tacitrec.runtime.limits import LIST_LENGTH, TASK_ROWS
 from tacitrec.runtime.parallel import concurrently, task_count
 from tacitrec.runtime.scratch import materialize
 
 # Adding one basket entry to a tally costs far less than a cell of a least-squares problem does.
 _TALLIES_PER_ROW = 20
+_COUNTS = "item_id bigint, other_id bigint, shared bigint, audiences bigint"
 
 
 def overlapping_items(history: DataFrame, how_many: int) -> DataFrame:
     """List each item's partners by the Jaccard index of their audiences, ties to the lower id.
 
-    Every user counts, and the result is exact. Pairs of items never become rows: a block of items
-    receives its users' baskets once, and tallies and cuts one item at a time. Only an item with an
-    audience too large for one task has its partial tallies added by a shuffle.
+    Every user counts, and the result is exact. Pairs of items never become rows. If a task can hold
+    a counter for every pair, baskets are tallied where they lie. Otherwise a block of items
+    receives its users' baskets once, and tallies and cuts one item at a time. Then only an item
+    with an audience too large for one task has its partial tallies added by a shuffle.
 
     Returns:
         ``(item_id, position, other_id, shared, jaccard)``.
@@ -37,25 +43,51 @@ def overlapping_items(history: DataFrame, how_many: int) -> DataFrame:
         lambda: materialize(edges.groupBy("item_id").agg(F.count("*").alias("audience"))),
         edges.groupBy("user_id").count().agg(F.sum(basket), F.sum(basket * basket)).first,
     )
-    user_blocks = task_count(spark, rows or 0, TASK_ROWS.of(spark))
-    item_blocks = task_count(spark, tallies or 0, TASK_ROWS.of(spark) * _TALLIES_PER_ROW)
+    rows, items = int(rows or 0), audiences.count()
+    if totals_fit(spark, (items, items)) and items <= LIST_LENGTH.of(spark):
+        counts = _count_in_place(edges, audiences.toArrow().sort_by("item_id"), rows, how_many)
+    else:
+        counts = _count_in_blocks(edges, audiences, rows, tallies or 0, how_many)
+    scored = counts.withColumn("jaccard", F.col("shared") / (F.col("audiences") - F.col("shared")))
+    best = top_per_group(scored, ["item_id"], [F.desc("jaccard"), "other_id"], how_many)
+    return best.select("item_id", "position", "other_id", "shared", "jaccard")
+
+
+def _count_in_place(edges: DataFrame, audiences: pa.Table, rows: int, how_many: int) -> DataFrame:
+    spark = edges.sparkSession
+    item_ids, sizes = audiences["item_id"].to_numpy(), audiences["audience"].to_numpy()
+    user_blocks = task_count(spark, rows, TASK_ROWS.of(spark))
+    return map_totals(
+        NeighbourLists(edges, "user_id", "item_id", [], user_blocks).rows.select("neighbour_ids"),
+        partial(add_baskets, item_ids=item_ids),
+        partial(best_of_totals, item_ids=item_ids, sizes=sizes, how_many=how_many),
+        _COUNTS,
+        shape=(len(item_ids), len(item_ids)),
+        cells=rows,
+        dtype=np.int32,
+    )
+
+
+def _count_in_blocks(
+    edges: DataFrame, audiences: DataFrame, rows: int, tallies: float, how_many: int
+) -> DataFrame:
+    spark = edges.sparkSession
+    user_blocks = task_count(spark, rows, TASK_ROWS.of(spark))
+    item_blocks = task_count(spark, tallies, TASK_ROWS.of(spark) * _TALLIES_PER_ROW)
     sized = join_skewed(edges, audiences, "item_id")
-    baskets, anchors = concurrently(
+    anchors = NeighbourLists(edges, "item_id", "user_id", [], item_blocks)
+    baskets, routes = concurrently(
         spark,
-        lambda: NeighbourLists(sized, "user_id", "item_id", ["audience"], user_blocks),
-        lambda: NeighbourLists(edges, "item_id", "user_id", [], item_blocks),
+        lambda: NeighbourLists(sized, "user_id", "item_id", ["audience"], user_blocks).rows,
+        anchors.routes,
     )
 
     def count(block_anchors: pa.Table, block_baskets: pa.Table) -> pa.Table:
         return count_shared(block_anchors, block_baskets, how_many)
 
-    routed = never_broadcast(anchors.routes()).join(baskets.rows.drop("block", "split"), "id")
-    counts = cogroup(anchors.rows, routed, ["block", "split"], item_blocks).applyInArrow(
-        count, "item_id bigint, other_id bigint, shared bigint, audiences bigint"
-    )
-    if anchors.any_split:
-        pieces = counts.groupBy("item_id", "other_id", "audiences")
-        counts = pieces.agg(F.sum("shared").alias("shared"))
-    scored = counts.withColumn("jaccard", F.col("shared") / (F.col("audiences") - F.col("shared")))
-    best = top_per_group(scored, ["item_id"], [F.desc("jaccard"), "other_id"], how_many)
-    return best.select("item_id", "position", "other_id", "shared", "jaccard")
+    routed = never_broadcast(routes).join(baskets.drop("block", "split"), "id")
+    blocks = cogroup(anchors.rows, routed, ["block", "split"], item_blocks)
+    counts = blocks.applyInArrow(count, _COUNTS)
+    if not anchors.any_split:
+        return counts
+    return counts.groupBy("item_id", "other_id", "audiences").agg(F.sum("shared").alias("shared"))

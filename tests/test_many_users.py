@@ -151,3 +151,9 @@ def test_the_driver_never_fetches_the_users(spark, crowd_data, collected, query,
     found = len(query(spark, crowd_data).collect())
     assert found > 0 and rows in (None, found)
     assert max(collected) <= vectors
+
+
+def test_baskets_of_a_small_catalog_are_tallied_where_they_lie(spark, crowd_data):
+    with support.stopping(overlap, "cogroup", lambda *_: True):
+        partners = related.also_watched(spark, crowd_data)
+    support.assert_matches_sql(partners, related_sql.AUDIENCE_OVERLAPS, crowd_data)
