@@ -33,6 +33,34 @@ def sorted_vectors(rows: ArrowRows) -> Vectors:
     return vectors.take(np.argsort(vectors.ids))
 
 
+def to_parcels(rows: ArrowRows) -> pa.RecordBatch:
+    """Pack ``(id, features, blocks)`` into one row of ``(block, ids, matrix)`` per block named."""
+    vectors = Vectors(rows["id"].to_numpy().astype(np.int64), to_matrix(rows["features"]))
+    named = list_values(rows["blocks"])
+    counts = np.bincount(named)
+    owners = np.repeat(np.arange(len(rows)), list_lengths(rows["blocks"]))
+    owners, blocks = owners[order_of_places(named, len(counts))], np.flatnonzero(counts)
+    parcels = [vectors.take(own) for own in np.split(owners, np.cumsum(counts[blocks])[:-1])]
+    return pa.record_batch(
+        {
+            "block": blocks.astype(np.int32),
+            "ids": [parcel.ids.tobytes() for parcel in parcels],
+            "matrix": [parcel.matrix.tobytes() for parcel in parcels],
+        }
+    )
+
+
+def from_parcels(parcels: ArrowRows) -> Vectors:
+    """Unpack some results of :func:`to_parcels` in ascending order of id, with a single copy."""
+    parts = [np.frombuffer(ids.as_buffer(), np.int64) for ids in parcels["ids"]]
+    ids = np.sort(np.concatenate(parts))
+    values = [np.frombuffer(matrix.as_buffer(), np.float64) for matrix in parcels["matrix"]]
+    matrix = np.empty((len(ids), len(values[0]) // len(parts[0])))
+    for part, own in zip(parts, values):
+        matrix[np.searchsorted(ids, part)] = own.reshape(len(part), -1)
+    return Vectors(ids, matrix)
+
+
 def to_matrix(lists: ArrowColumn) -> np.ndarray:
     """Read equally long lists as the rows of a matrix of doubles."""
     values = list_values(lists).astype(np.float64, copy=False)

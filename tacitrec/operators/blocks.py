@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tacitrec.kernels.vectors import ArrowRows, Vectors, sorted_vectors
+from tacitrec.kernels.vectors import (
+    ArrowRows,
+    Vectors,
+    from_parcels,
+    in_slices,
+    sorted_vectors,
+    to_parcels,
+)
 from tacitrec.operators.factors import Factors
 from tacitrec.runtime.limits import BLOCK_VISITS
 from tacitrec.runtime.parallel import shuffle_width
@@ -55,7 +62,6 @@ def map_by_block(
     schema: str,
     *,
     by: Sequence[str] = ("block",),
-    blocks: int | None = None,
 ) -> DataFrame:
     """Run ``kernel`` on each block's ``rows`` against its ``members``, ``(id, features)``."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -65,7 +71,32 @@ def map_by_block(
         batches = kernel(block_rows, sorted_vectors(block_members)) if has_work else []
         return pa.Table.from_batches(batches, arrow_schema)
 
-    return cogroup(rows, members, by, blocks).applyInArrow(run, schema)
+    return cogroup(rows, members, by).applyInArrow(run, schema)
+
+
+def map_routed(
+    lists: DataFrame, vectors: DataFrame, kernel: Kernel, schema: str, blocks: int
+) -> DataFrame:
+    """Run ``kernel`` on each block's neighbour ``lists`` against the ``vectors`` sent to it.
+
+    Those are ``(id, features, blocks)``. They travel in parcels of many, so that a copy costs no
+    more than its bytes, and the lists are worked off a slice at a time.
+    """
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(to_parcels, in_slices(batch, "blocks"))
+
+    def run(block_lists: pa.Table, parcels: pa.Table) -> pa.Table:
+        if not (len(block_lists) and len(parcels)):
+            return arrow_schema.empty_table()
+        block, slices = from_parcels(parcels), in_slices(block_lists, "neighbour_ids")
+        batches = [batch for rows in slices for batch in kernel(rows, block)]
+        return pa.Table.from_batches(batches, arrow_schema)
+
+    packed = vectors.mapInArrow(pack, "block int, ids binary, matrix binary")
+    return cogroup(lists, packed, ["block"], blocks).applyInArrow(run, schema)
 
 
 def map_visits(

@@ -35,7 +35,7 @@ from tacitrec.kernels.least_squares import (
     totals_width,
 )
 from tacitrec.kernels.vectors import Vectors, sorted_vectors
-from tacitrec.operators.blocks import Kernel, map_by_block, map_with_broadcast
+from tacitrec.operators.blocks import Kernel, map_routed, map_with_broadcast
 from tacitrec.operators.factors import FactorModel, Factors, are_few, with_unit_length
 from tacitrec.operators.interactions import PAIR, has
 from tacitrec.operators.joins import join_skewed, never_broadcast
@@ -52,6 +52,8 @@ MAX_STRENGTH = 3.4e38
 
 # Below this share of the rows that a task can hold, a block is not worth starting one.
 _MIN_BLOCK_SHARE = 0.05
+# A block is solved a slice at a time, so it can be larger, and fewer blocks need a vector's copy.
+_MAX_BLOCK_SHARE = 4
 _SOLVED = "id bigint, features array<double>, loss double, penalty double"
 
 
@@ -115,7 +117,7 @@ def block_count(spark: SparkSession, rows: int) -> int:
     """Return the tasks over which a matrix of so many rows is spread."""
     task_rows = TASK_ROWS.of(spark)
     worthwhile = math.ceil(max(rows, 1) / (_MIN_BLOCK_SHARE * task_rows))
-    return min(task_count(spark, rows, task_rows), worthwhile)
+    return min(task_count(spark, rows, _MAX_BLOCK_SHARE * task_rows), worthwhile)
 
 
 def random_start(matrix: FeedbackMatrix, rank: int, seed: int) -> Factors:
@@ -339,5 +341,6 @@ def _map_lists(
     chosen = F.col("split") == split
     if fixed.is_at_hand:
         return map_with_broadcast(lists.rows.where(chosen), fixed, kernel, schema)
-    members = lists.routes().where(chosen).drop("split").join(never_broadcast(fixed.table), "id")
-    return map_by_block(lists.rows.where(chosen), members, kernel, schema, blocks=lists.blocks)
+    destinations = lists.destinations().where(chosen).drop("split").repartition(lists.blocks, "id")
+    vectors = destinations.join(never_broadcast(fixed.table), "id")
+    return map_routed(lists.rows.where(chosen), vectors, kernel, schema, lists.blocks)

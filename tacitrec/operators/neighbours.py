@@ -71,6 +71,7 @@ class NeighbourLists:
         self._rows = on_demand(lambda: materialize(grouped))
         self._ids = on_demand(lambda: np.sort(degrees.select("id").toArrow()["id"].to_numpy()))
         self._routes = on_demand(lambda: materialize(self._needed().distinct()))
+        self._destinations = on_demand(self._store_destinations)
 
     @property
     def rows(self) -> DataFrame:
@@ -85,5 +86,13 @@ class NeighbourLists:
         """List as ``(block, split, id)`` which neighbours each block's whole or split rows need."""
         return self._routes()
 
+    def destinations(self) -> DataFrame:
+        """List the same as :meth:`routes` with a row per neighbour: ``(id, split, blocks)``."""
+        return self._destinations()
+
+    def _store_destinations(self) -> DataFrame:
+        needed = self._needed().repartition(self.blocks, "id").groupBy("id", "split")
+        return materialize(needed.agg(F.collect_set("block").alias("blocks")))
+
     def _needed(self) -> DataFrame:
         return self.rows.select("block", "split", F.explode("neighbour_ids").alias("id"))
