@@ -147,6 +147,7 @@ def test_shuffle_cleanup_ends_with_the_last_of_overlapping_steps(spark):
         (whole_jobs.job_clip_recommendations, 10 * USERS, VIDEOS),
         (whole_jobs.job_music_recommendations, 10 * USERS, ARTISTS),
         (whole_jobs.job_music_history, None, 0),
+        (training.fit_artist_factors, None, 0),
     ],
 )
 def test_the_driver_never_fetches_the_users(spark, crowd_data, collected, query, rows, vectors):
