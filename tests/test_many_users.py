@@ -150,6 +150,7 @@ def test_shuffle_cleanup_ends_with_the_last_of_overlapping_steps(spark):
         (training.fit_artist_factors, None, 0),
         (training.als_loss_curve, None, VIDEOS),
         (training.fit_view_factors, USERS + VIDEOS, VIDEOS),
+        (evaluation.backtest_last_week, 2, VIDEOS),
     ],
 )
 def test_the_driver_never_fetches_the_users(spark, crowd_data, collected, query, rows, vectors):
