@@ -152,6 +152,7 @@ def test_shuffle_cleanup_ends_with_the_last_of_overlapping_steps(spark):
         (training.fit_view_factors, USERS + VIDEOS, VIDEOS),
         (evaluation.backtest_last_week, 2, VIDEOS),
         (whole_jobs.job_video_recommendations, 5 * USERS, VIDEOS),
+        (training.als_warm_start, 10 * (USERS + VIDEOS), VIDEOS),
     ],
 )
 def test_the_driver_never_fetches_the_users(spark, crowd_data, collected, query, rows, vectors):
