@@ -16,11 +16,14 @@ import pyarrow as pa
 from tacitrec.kernels.vectors import (
     ArrowRows,
     Vectors,
+    from_matrix,
     list_lengths,
     list_values,
     offsets_of,
     ordered_dot,
+    sorted_vectors,
     spans,
+    to_lists,
     to_matrix,
 )
 
@@ -92,10 +95,12 @@ class Candidates:
 
     def __init__(self, block: Vectors) -> None:
         self.block = block
-        self._lengths = np.sqrt(sum(block.matrix.T**2, np.zeros(len(block.ids))))
+        squares = (column**2 for column in block.matrix.T)
+        self._lengths = np.sqrt(sum(squares, np.zeros(len(block.ids))))
         self._longest_first = np.argsort(-self._lengths, kind="stable")
         self._all = self._scan(np.arange(len(block.ids)))
-        differs = np.diff(self._all.matrix, axis=0, prepend=np.nan).any(axis=1)
+        differs = np.ones(len(block.ids), dtype=bool)
+        differs[1:] = (self._all.matrix[1:] != self._all.matrix[:-1]).any(axis=1)
         self._earlier_copies = _count_within_runs(differs)
 
     def within(self, reach: int, all_tie: bool) -> _Scan:
@@ -132,6 +137,34 @@ def best_matches(
                 yield _ranked(chunk, block, _shortlist(chunk, scan, precision), precision.decimals)
 
 
+def best_of_batches(
+    queries: Vectors, batches: Iterator[ArrowRows], how_many: int
+) -> Iterator[pa.RecordBatch]:
+    """List ``(query_id, id, score)`` of the ``queries``' best among all ``batches``.
+
+    Only one batch of ``(id, features)`` is held at a time, beside the lists so far.
+    """
+    count = len(queries.ids)
+    asked = {
+        "query_id": np.arange(count),
+        "features": from_matrix(queries.matrix),
+        "how_many": np.full(count, how_many),
+        "excluded": to_lists(np.zeros(count, np.int64), np.empty(0, np.int64)),
+    }
+    floors = np.full(count, -np.inf)
+    best = {"query_id": np.empty(0, np.int64), "id": np.empty(0, np.int64), "score": np.empty(0)}
+    for batch in filter(len, batches):
+        rows = pa.record_batch({**asked, "floor": floors})
+        found = [best, *best_matches(rows, Candidates(sorted_vectors(batch)), Precision())]
+        owners, ids, scores = (np.concatenate([part[name] for part in found]) for name in best)
+        order = np.lexsort((ids, -scores, owners))
+        positions = _count_within_runs(np.diff(owners[order], prepend=-1) != 0) + 1
+        listed, last = order[positions <= how_many], order[positions == how_many]
+        floors[owners[last]] = scores[last]
+        best = {"query_id": owners[listed], "id": ids[listed], "score": scores[listed]}
+    yield pa.record_batch({**best, "query_id": queries.ids[best["query_id"]].astype(np.int64)})
+
+
 def _chunks(rows: ArrowRows, block: Vectors) -> Iterator[_Chunk]:
     queries = Vectors(rows["query_id"].to_numpy(), to_matrix(rows["features"]))
     depths = np.minimum(rows["how_many"].to_numpy(), len(block.ids))

@@ -14,7 +14,8 @@ from tacitrec.kernels.search import Precision
 from tacitrec.operators.factors import FactorModel, Factors, popularity_model
 from tacitrec.operators.interactions import PAIR, audiences, distinct_pairs, of_users, pairs
 from tacitrec.operators.joins import never_broadcast
-from tacitrec.operators.search import top_matches
+from tacitrec.operators.search import top_matches, top_matches_of_few
+from tacitrec.runtime.limits import TASK_ROWS
 from tacitrec.runtime.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -44,6 +45,10 @@ def recommend(
             most this could enter their list. Listed scores are always true, and a list depends
             only on its user and the items.
     """
+    is_plain = users is None and excluding is None and alignment >= 1
+    if is_plain and _few_lists_of_many_items(model, how_many):
+        matches = top_matches_of_few(model.users, model.items, how_many)
+        return matches.toDF("user_id", "position", "item_id", "score")
     queries = of_users(model.users.named("user_id"), users).toDF("query_id", "features")
     if excluding is not None:
         excluding = of_users(pairs(excluding), users).toDF("query_id", "id")
@@ -137,3 +142,9 @@ def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
     differs = ~F.col("old_position").eqNullSafe(F.col("new_position"))
     return before.join(after, PAIR, "full").where(differs).withColumn("change", change)
+
+
+def _few_lists_of_many_items(model: FactorModel, how_many: int) -> bool:
+    """Tell whether a task had better hold all users' lists than a block of the items."""
+    lists_fit = 0 < model.users.size * how_many <= TASK_ROWS.of(model.spark)
+    return lists_fit and model.users.is_small and not model.items.is_small

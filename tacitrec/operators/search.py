@@ -17,12 +17,14 @@ from tacitrec.kernels.search import (
     Candidates,
     Precision,
     best_matches,
+    best_of_batches,
 )
 from tacitrec.kernels.vectors import ArrowRows, Vectors
 from tacitrec.operators.blocks import map_visits, map_with_broadcast
 from tacitrec.operators.factors import Factors
 from tacitrec.operators.indexing import index_by
 from tacitrec.operators.joins import join_skewed, never_broadcast
+from tacitrec.operators.windows import top_per_group
 from tacitrec.runtime.limits import TASK_ROWS
 from tacitrec.runtime.parallel import shuffle_width, task_count
 from tacitrec.runtime.scratch import materialize
@@ -70,6 +72,24 @@ def top_matches(
     return map_with_broadcast(spread, candidates, kernel, _MATCHES, prepare=Candidates)
 
 
+def top_matches_of_few(queries: Factors, candidates: Factors, how_many: int) -> DataFrame:
+    """Give the exact lists of :func:`top_matches` for few queries among any number of candidates.
+
+    Here the queries are broadcast. Each task keeps their best among the candidates that pass
+    through it, and those lists are merged.
+    """
+    spark, shared = candidates.table.sparkSession, queries.broadcast()
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return best_of_batches(Vectors(*shared.value), batches, how_many)
+
+    tasks = task_count(spark, candidates.size, TASK_ROWS.of(spark))
+    spread = candidates.table.repartition(tasks, F.xxhash64("id"))
+    found = spread.mapInArrow(search, "query_id bigint, id bigint, score double")
+    best = top_per_group(found, ["query_id"], [F.desc("score"), "id"], how_many)
+    return best.select("query_id", "position", "id", "score")
+
+
 def search_blocks(
     visits: DataFrame,
     members: DataFrame,

@@ -165,3 +165,17 @@ def test_baskets_of_a_small_catalog_are_tallied_where_they_lie(spark, crowd_data
     with support.stopping(overlap, "cogroup", lambda *_: True):
         partners = related.also_watched(spark, crowd_data)
     support.assert_matches_sql(partners, related_sql.AUDIENCE_OVERLAPS, crowd_data)
+
+
+@pytest.mark.parametrize("how_many", [3, 200])
+def test_the_best_users_are_found_a_batch_at_a_time(spark, collected, how_many):
+    generator = np.random.default_rng(6)
+    users = dict(enumerate(generator.integers(-1, 2, size=(USERS, 10)) * 1.0, start=2**40))
+    videos = dict(enumerate([np.zeros(10), *generator.integers(-1, 2, size=(VIDEOS - 1, 10))]))
+
+    with support.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        lists = support.rows_of(recommend.best_users(support.model(spark, users, videos), how_many))
+
+    best = {video: brute_force.top(vector, users, how_many) for video, vector in videos.items()}
+    assert lists == [(video, *match) for video in videos for match in best[video]]
+    assert max(collected) <= VIDEOS
