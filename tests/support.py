@@ -7,6 +7,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -90,10 +91,20 @@ def rows_scanned(spark, action):
         context.listenerBus().waitUntilEmpty()
         return marker.getJobInfo(max(marker.getJobIdsForGroup("marker"))).stageIds[0]
 
+    def rows_read(stage):
+        try:
+            return context.statusStore().lastStageAttempt(stage).inputRecords()
+        except Py4JJavaError:
+            # Spark forgets skipped stages first and then the oldest. While it still knows the
+            # first marker, a missing stage is one that never ran.
+            tracker = spark.sparkContext.statusTracker()
+            if tracker.getStageInfo(stage) or not tracker.getStageInfo(first):
+                raise
+            return 0
+
     first = last_stage()
     action()
-    stages = range(first + 1, last_stage())
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return sum(map(rows_read, range(first + 1, last_stage())))
 
 
 def database(data_dir):
