@@ -209,12 +209,19 @@ def _lay_out(interactions: DataFrame, keys: Sequence[str]) -> tuple[list[Neighbo
     """Count the complete rows in one pass, then store them as lists by each of the ``keys``."""
     spark, rows = interactions.sparkSession, interactions.where(has(*PAIR, "strength"))
     strength = F.col("strength").cast("double")
+    is_hot_user = (F.col("side") == "user_id") & (F.col("rows") > LIST_LENGTH.of(spark))
     sides = (
         rows.unpivot("strength", list(keys), "side", "id")
         .groupBy("side", "id")
         .agg(F.count("*").alias("rows"), F.bool_or(_is_unusable()).alias("unusable"))
         .groupBy("side")
-        .agg(F.count("*"), F.max("rows"), F.sum("rows").alias("rows"), F.bool_or("unusable"))
+        .agg(
+            F.count("*"),
+            F.max("rows"),
+            F.sum("rows").alias("rows"),
+            F.collect_list(F.when(is_hot_user, F.col("id"))).alias("hot_users"),
+            F.bool_or("unusable"),
+        )
         .collect()
     )
     if any(unusable for *_, unusable in sides):
@@ -226,8 +233,8 @@ def _lay_out(interactions: DataFrame, keys: Sequence[str]) -> tuple[list[Neighbo
     cells = rows.select(*PAIR, *values).toDF(*PAIR, *CELL_VALUES)
     counted = {side: (ids, most) for side, ids, most, *_ in sides}
     if any(most > LIST_LENGTH.of(spark) for _, most in counted.values()):
-        sums = cells.groupBy(*PAIR).sum(*CELL_VALUES).toDF(*cells.columns)
-        cells, counted = materialize(sums), {}
+        hot_users = [user for side in sides for user in side.hot_users]
+        cells, counted = materialize(_add_up_repeats(cells, hot_users)), {}
 
     size = sides[0].rows if sides else 0
     blocks, other = block_count(spark, size), dict(zip(PAIR, reversed(PAIR)))
@@ -238,6 +245,13 @@ def _lay_out(interactions: DataFrame, keys: Sequence[str]) -> tuple[list[Neighbo
     return concurrently(spark, *steps), size
 
 
+def _add_up_repeats(cells: DataFrame, hot_users: list[int]) -> DataFrame:
+    """Merge the rows of each pair of the ``hot_users``. No other pair can overfill a list."""
+    is_hot = F.col("user_id").isin(hot_users)
+    sums = cells.where(is_hot).groupBy(*PAIR).sum(*CELL_VALUES).toDF(*cells.columns)
+    return cells.where(~is_hot).unionByName(sums)
+
+
 def _is_unusable() -> Column:
     return ~F.col("strength").cast("double").between(-MAX_STRENGTH, MAX_STRENGTH)
 

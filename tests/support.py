@@ -81,6 +81,15 @@ def stopping(module, function, when):
 
 def rows_scanned(spark, action):
     """Count the rows that all tasks read from files while ``action`` runs."""
+    return _rows_of_stages(spark, action, lambda stage: stage.inputRecords())
+
+
+def rows_shuffled(spark, action):
+    """Count the rows that all tasks write to shuffles while ``action`` runs."""
+    return _rows_of_stages(spark, action, lambda stage: stage.shuffleWriteRecords())
+
+
+def _rows_of_stages(spark, action, metric):
     context = spark.sparkContext._jsc.sc()
 
     def last_stage():
@@ -91,9 +100,9 @@ def rows_scanned(spark, action):
         context.listenerBus().waitUntilEmpty()
         return marker.getJobInfo(max(marker.getJobIdsForGroup("marker"))).stageIds[0]
 
-    def rows_read(stage):
+    def rows_in(stage):
         try:
-            return context.statusStore().lastStageAttempt(stage).inputRecords()
+            return metric(context.statusStore().lastStageAttempt(stage))
         except Py4JJavaError:
             # Spark forgets skipped stages first and then the oldest. While it still knows the
             # first marker, a missing stage is one that never ran.
@@ -104,7 +113,7 @@ def rows_scanned(spark, action):
 
     first = last_stage()
     action()
-    return sum(map(rows_read, range(first + 1, last_stage())))
+    return sum(map(rows_in, range(first + 1, last_stage())))
 
 
 def database(data_dir):

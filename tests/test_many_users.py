@@ -96,6 +96,29 @@ def test_a_seed_gives_the_same_model_whether_users_count_as_few_or_many(spark):
     brute_force.assert_close(vectors_of(many.items), vectors_of(few.items), tolerance=1e-6)
 
 
+@pytest.mark.parametrize("repeats", [0, 500])
+def test_a_hot_id_does_not_make_the_layout_shuffle_every_pair(spark, repeats):
+    ordinary = [(user, video, 1 + user % 3) for user in range(USERS) for video in range(VIDEOS)]
+    rows = [*ordinary, (0, 0, -4), *[(2**40, number % 2, 2) for number in range(repeats)]]
+    interactions, matrices = frame(spark, INTERACTIONS, rows), []
+    start = dict(enumerate(np.random.default_rng(2).normal(size=(USERS, 10))))
+
+    with support.settings(spark, {"spark.tacitrec.listLength": USERS - 1}):
+        shuffled = support.rows_shuffled(
+            spark, lambda: matrices.append(FeedbackMatrix.of(interactions))
+        )
+        (matrix,) = matrices
+        users = least_squares.warm_start(matrix, factors(spark, start), SETTINGS.rank)
+        step = next(least_squares.iterate(matrix, users, SETTINGS))
+
+    assert shuffled < len(ordinary) / 2
+    assert matrix.by_item.any_split and not matrix.by_user.any_split
+    user_vectors, item_vectors, loss = next(iter(brute_force.iterations(rows, start, SETTINGS)))
+    brute_force.assert_close(vectors_of(step.model.users), user_vectors)
+    brute_force.assert_close(vectors_of(step.model.items), item_vectors)
+    assert step.loss == pytest.approx(loss, rel=1e-10)
+
+
 def test_scoring_broadcasts_only_the_side_with_few_vectors(spark, collected):
     users, videos = (dict.fromkeys(range(size), [1] * 10) for size in (USERS, VIDEOS))
     rows = frame(spark, INTERACTIONS, feedback(VIDEOS))
