@@ -102,7 +102,7 @@ def recommend_clips(
         lists, _ = concurrently(
             spark,
             lambda: report.publish_seen_and_new(model, how_many),
-            lambda: save_model(model, files.join(output, "model"), overwrite=True),
+            lambda: save_model(model, files.join(output, "model"), overwrite=True, is_stored=True),
         )
         return lists
 
@@ -137,7 +137,7 @@ def recommend_artists(
         lists, _ = concurrently(
             spark,
             lambda: report.publish_seen_and_new(model, how_many),
-            lambda: save_model(model, model_folder, overwrite=True),
+            lambda: save_model(model, model_folder, overwrite=True, is_stored=True),
         )
         return lists
 
@@ -169,7 +169,7 @@ def list_music_history(
             report.publish_history,
             lambda: report.publish("table_counts", table_counts(music.catalog, music.aliases)),
         )
-        save_model(model, files.join(output, "model"), overwrite=True)
+        save_model(model, files.join(output, "model"), overwrite=True, is_stored=True)
         return history
 
 

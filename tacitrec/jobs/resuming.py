@@ -29,8 +29,8 @@ def claim_run(spark: SparkSession, folder: str, description: str) -> None:
 
 
 def model_once(spark: SparkSession, folder: str, fit: Callable[[], FactorModel]) -> FactorModel:
-    """Return the model in ``folder``, calling ``fit`` only if no earlier run saved it."""
+    """Return the model in ``folder``, calling ``fit`` for a stored one only if none is saved."""
     if is_saved(spark, folder):
         log.info("keeping %s from an earlier run", folder)
         return load_model(spark, folder)
-    return save_model(fit(), folder, overwrite=True)
+    return save_model(fit(), folder, overwrite=True, is_stored=True)

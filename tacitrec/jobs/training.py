@@ -47,7 +47,7 @@ def train_and_save(
     with scratch_scope(spark):
         (rated,) = ingest(spark, output, Export(feeds.VIEW_RATINGS, ratings), strict=strict)
         interactions = as_interactions(rated, item="video_id", strength="strength")
-        model = save_model(als.fit(interactions, settings, seed), model_folder)
+        model = save_model(als.fit(interactions, settings, seed), model_folder, is_stored=True)
         report = squared_errors(interactions, VectorScorer(model)).select(
             F.col("scored_rows").alias("lines"),
             F.lit(model.users.size).cast("bigint").alias("users"),

@@ -22,13 +22,16 @@ _TABLES = ("user_factors", "item_factors")
 _SPARK_TABLES, _SPARK_METADATA = ("userFactors", "itemFactors"), "metadata"
 
 
-def save_model(model: FactorModel, folder: str, *, overwrite: bool = False) -> FactorModel:
+def save_model(
+    model: FactorModel, folder: str, *, overwrite: bool = False, is_stored: bool = False
+) -> FactorModel:
     """Save ``model`` and return it as stored in ``folder``.
 
     The folder isn't touched until the whole model has been computed and found finite. Then the
     manifest is emptied first and filled last, so a save that is stopped while it copies can't be
     loaded as a mixture of two models. Overwriting replaces every part of the earlier model, also of
-    one in Spark's format, and leaves other files alone.
+    one in Spark's format, and leaves other files alone. A model that ``is_stored`` elsewhere
+    already, as that of a fit is, is checked where it lies instead of in a further copy.
 
     Raises:
         FileExistsError: If the folder exists and ``overwrite`` is false.
@@ -40,7 +43,7 @@ def save_model(model: FactorModel, folder: str, *, overwrite: bool = False) -> F
     layouts = [names for names in (_TABLES, _SPARK_TABLES) if earlier & set(names)] or [_TABLES]
     description = json.dumps({"rank": model.rank, "tables": layouts[0]})
     with scratch_scope(spark):
-        checked = FactorModel(_finite(model.users), _finite(model.items)).materialized()
+        checked = _checked(model, is_stored)
         copies = [
             partial(publish, side.table, files.join(folder, name), is_stored=True)
             for names in layouts
@@ -85,6 +88,15 @@ def require_unused(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(f"the model folder {folder} exists already")
 
 
+def _checked(model: FactorModel, is_stored: bool) -> FactorModel:
+    """Return ``model`` as stored tables, after reading all its vectors through :func:`_finite`."""
+    guarded = FactorModel(_finite(model.users), _finite(model.items))
+    if not is_stored:
+        return guarded.materialized()
+    guarded.vectors().agg(F.max(F.size("features"))).collect()
+    return model
+
+
 def _finite(side: Factors) -> Factors:
     """Make reading ``side`` fail at an infinite element, or at NaN, which sorts above it."""
     largest = F.greatest(F.array_max("features"), -F.array_min("features"))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.ml.recommendation import ALS
 
+from tacitrec.jobs.resuming import model_once
 from tacitrec.operators.factors import FactorModel
 from tacitrec.operators.scoring import score
 from tacitrec.plans import training, training_sql
@@ -78,6 +79,24 @@ def test_a_model_that_is_not_finite_leaves_the_earlier_one(spark, folder, value)
     assert contents(folder) == before
 
 
+def test_a_fitted_model_is_saved_without_a_further_copy(spark, tmp_path):
+    fitted = model(spark, USERS, ITEMS).materialized()
+    with stopping(FactorModel, "materialized", lambda *_: True):
+        model_once(spark, f"{tmp_path}/model", lambda: fitted)
+    loaded = models.load_model(spark, f"{tmp_path}/model")
+    assert dict(loaded.users.table.collect()) == USERS
+    assert dict(loaded.items.table.collect()) == ITEMS
+
+
+@pytest.mark.parametrize(("user", "item"), [(float("nan"), 1.0), (1.0, float("-inf"))])
+def test_a_stored_model_that_is_not_finite_leaves_the_earlier_one(spark, folder, user, item):
+    before = contents(folder)
+    broken = model(spark, {2: [1.0, user]}, {2: [0.0, item]}).materialized()
+    with pytest.raises(SparkRuntimeException, match="id 2 is not finite"):
+        models.save_model(broken, str(folder), overwrite=True, is_stored=True)
+    assert contents(folder) == before
+
+
 def test_a_model_saved_by_sparks_estimator_scores_as_it_does_there(spark, tmp_path, sparks_model):
     rows = frame(spark, INTERACTIONS, [(1, 10, 2), (1, 11, 1), (2, 11, 3)])
 
