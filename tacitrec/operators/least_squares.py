@@ -130,8 +130,8 @@ def warm_start(matrix: FeedbackMatrix, known: Factors, rank: int) -> Factors:
     if known.rank not in (0, rank):
         raise ValueError(f"vectors of rank {known.rank} can't start a model of rank {rank}")
     features = F.coalesce(F.col("features").cast("array<double>"), F.array_repeat(F.lit(0.0), rank))
-    table = _user_ids(matrix).join(known.table, "id", "left").withColumn("features", features)
-    return Factors(table, rank, matrix.by_user.size)
+    table = _user_ids(matrix).join(never_broadcast(known.table), "id", "left")
+    return Factors(table.withColumn("features", features), rank, matrix.by_user.size)
 
 
 def iterate(matrix: FeedbackMatrix, users: Factors, settings: AlsSettings) -> Iterator[Iteration]:

@@ -128,6 +128,14 @@ def test_scoring_broadcasts_only_the_side_with_few_vectors(spark, collected):
     assert [row.score for row in scored.collect()] == [10] * 6 * USERS
 
 
+def test_a_warm_start_does_not_broadcast_the_saved_users(spark):
+    saved = factors(spark, dict.fromkeys(range(1, 2 * USERS), [1] * 10)).materialized()
+    matrix = FeedbackMatrix.of(frame(spark, INTERACTIONS, feedback(VIDEOS)))
+    users = least_squares.warm_start(matrix, saved, SETTINGS.rank).table
+    assert dict(users.collect()) == {user: [min(user, 1)] * 10 for user in range(USERS)}
+    assert "BroadcastExchange" not in users._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_fit_drops_its_shuffles_and_leaves_only_its_model(spark, tiny_limits, monkeypatch):
     setting, solve, seen = scratch._SHUFFLE_CLEANUP_SETTING, least_squares._solve, set()
 
