@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tacitrec.functions.lists import collect_in_order
@@ -39,7 +39,7 @@ from tacitrec.operators.blocks import Kernel, map_routed, map_with_broadcast
 from tacitrec.operators.factors import FactorModel, Factors, are_few, with_unit_length
 from tacitrec.operators.interactions import PAIR, has
 from tacitrec.operators.joins import join_skewed, never_broadcast
-from tacitrec.operators.neighbours import NeighbourLists
+from tacitrec.operators.neighbours import Degrees, NeighbourLists
 from tacitrec.operators.totals import map_totals, totals_fit
 from tacitrec.runtime.limits import LIST_LENGTH, TASK_ROWS
 from tacitrec.runtime.parallel import concurrently, task_count
@@ -91,7 +91,9 @@ class FeedbackMatrix(NamedTuple):
 
     @classmethod
     def of(cls, interactions: DataFrame) -> FeedbackMatrix:
-        """Lay out ``interactions``, which are read three times. The layout serves any settings.
+        """Lay out ``interactions``. The layout serves any settings.
+
+        They are read once to count them, and once for each side whose lists a fit needs.
 
         Raises:
             ValueError: If a strength is beyond ``MAX_STRENGTH`` or no number, naming its row.
@@ -163,10 +165,11 @@ def last_model(matrix: FeedbackMatrix, settings: AlsSettings, seed: int) -> Fact
             users = iteration.model.users
         return next_model(matrix, users, settings)
 
-    lists = matrix.by_user.rows
-    items, penalty, _ = _sweep(matrix, _with_random_vectors(lists, settings.rank, seed), settings)
+    lists, last = matrix.by_user.rows, settings.iterations - 1
+    start = _with_random_vectors(lists, settings.rank, seed)
+    items, penalty, _ = _sweep(matrix, start, settings, store=last == 0)
     for number in range(1, settings.iterations):
-        items, next_penalty, loss = _sweep(matrix, lists, settings, items)
+        items, next_penalty, loss = _sweep(matrix, lists, settings, items, store=number == last)
         log.info("iteration %d ends with loss %.6g", number, loss + penalty)
         penalty = next_penalty
     return FactorModel(_best_vectors(matrix.by_user, items, settings), items)
@@ -209,42 +212,59 @@ def _lay_out(interactions: DataFrame, keys: Sequence[str]) -> tuple[list[Neighbo
     """Count the complete rows in one pass, then store them as lists by each of the ``keys``."""
     spark, rows = interactions.sparkSession, interactions.where(has(*PAIR, "strength"))
     strength = F.col("strength").cast("double")
-    is_hot_user = (F.col("side") == "user_id") & (F.col("rows") > LIST_LENGTH.of(spark))
-    sides = (
-        rows.unpivot("strength", list(keys), "side", "id")
-        .groupBy("side", "id")
-        .agg(F.count("*").alias("rows"), F.bool_or(_is_unusable()).alias("unusable"))
-        .groupBy("side")
-        .agg(
-            F.count("*"),
-            F.max("rows"),
-            F.sum("rows").alias("rows"),
-            F.collect_list(F.when(is_hot_user, F.col("id"))).alias("hot_users"),
-            F.bool_or("unusable"),
-        )
-        .collect()
-    )
-    if any(unusable for *_, unusable in sides):
+    degrees, sides = _count_by_id(rows, keys, _is_unusable())
+    if any(side.unusable for side in sides):
         require_usable_strengths(rows)
 
     # A pair's rows enter the loss only through the sums of these three. Adding them up beforehand
     # changes nothing, and is worth a shuffle only where a single pair might overfill a list.
     values = F.abs(strength), F.greatest(strength, F.lit(0.0)), (strength > 0).cast("bigint")
     cells = rows.select(*PAIR, *values).toDF(*PAIR, *CELL_VALUES)
-    counted = {side: (ids, most) for side, ids, most, *_ in sides}
-    if any(most > LIST_LENGTH.of(spark) for _, most in counted.values()):
+    if any(side.highest > LIST_LENGTH.of(spark) for side in sides):
         hot_users = [user for side in sides for user in side.hot_users]
-        cells, counted = materialize(_add_up_repeats(cells, hot_users)), {}
+        cells = materialize(_add_up_repeats(cells, hot_users))
+        if hot_users:
+            degrees, _ = _count_by_id(cells, keys, F.lit(False))
 
     size = sides[0].rows if sides else 0
     blocks, other = block_count(spark, size), dict(zip(PAIR, reversed(PAIR)))
     steps = [
-        partial(NeighbourLists, cells, key, other[key], CELL_VALUES, blocks, counted.get(key))
+        partial(NeighbourLists, cells, key, other[key], CELL_VALUES, blocks, degrees.get(key))
         for key in keys
     ]
     return concurrently(spark, *steps), size
 
 
+def _count_by_id(
+    rows: DataFrame, keys: Sequence[str], is_unusable: Column
+) -> tuple[dict[str, Degrees], list[Row]]:
+    """Store how many ``rows`` each id has, and sum that up in one row for each of the ``keys``.
+
+    Whatever needs the ids or the hot ones later reads these counts, not the rows once more.
+    """
+    counts = materialize(
+        rows.select(*keys, is_unusable.alias("unusable"))
+        .unpivot("unusable", list(keys), "side", "id")
+        .groupBy("side", "id")
+        .agg(F.count("*").alias("degree"), F.bool_or("unusable").alias("unusable"))
+    )
+    limit = LIST_LENGTH.of(rows.sparkSession)
+    is_hot_user = (F.col("side") == "user_id") & (F.col("degree") > limit)
+    summary = counts.groupBy("side").agg(
+        F.count("*").alias("ids"),
+        F.max("degree").alias("highest"),
+        F.sum("degree").alias("rows"),
+        F.collect_list(F.when(is_hot_user, F.col("id"))).alias("hot_users"),
+        F.bool_or("unusable").alias("unusable"),
+    )
+    sides = summary.collect()
+    degrees = {
+        side: Degrees(counts.where(F.col("side") == side).select("id", "degree"), ids, highest)
+        for side, ids, highest, *_ in sides
+    }
+    return degrees, sides
+
+
 def _add_up_repeats(cells: DataFrame, hot_users: list[int]) -> DataFrame:
     """Merge the rows of each pair of the ``hot_users``. No other pair can overfill a list."""
     is_hot = F.col("user_id").isin(hot_users)
@@ -289,11 +309,17 @@ def _item_step(
 
 
 def _sweep(
-    matrix: FeedbackMatrix, lists: DataFrame, settings: AlsSettings, items: Factors | None = None
+    matrix: FeedbackMatrix,
+    lists: DataFrame,
+    settings: AlsSettings,
+    items: Factors | None = None,
+    *,
+    store: bool = True,
 ) -> tuple[Factors, float, float]:
     """Give the next items, their penalty and the users' loss, in one pass over the users' lists.
 
     The users are solved against ``items`` on the way. Without those, ``lists`` has their vectors.
+    A further sweep takes only the collected vectors, so there is no need to ``store`` them for it.
     """
     rank, item_ids = settings.rank, matrix.by_item.ids()
     gram, shared = (items.gram(), items.broadcast()) if items else (np.zeros((rank, rank)), None)
@@ -305,9 +331,9 @@ def _sweep(
     finish = partial(solve_item_totals, item_ids=item_ids, objective=objective)
     shape = len(item_ids), totals_width(rank)
     solved = map_totals(lists, add, finish, _SOLVED, shape=shape, cells=matrix.rows)
-    stored = materialize(solved)
-    rows = stored.toArrow()
-    following = Factors(stored.select("id", "features"), rank, len(item_ids), sorted_vectors(rows))
+    table = materialize(solved) if store else solved
+    rows = table.toArrow()
+    following = Factors(table.select("id", "features"), rank, len(item_ids), sorted_vectors(rows))
     penalty, loss = (float(rows[term].to_numpy().sum()) for term in ("penalty", "loss"))
     return following, penalty, loss
 

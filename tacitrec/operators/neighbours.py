@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,6 +15,21 @@ from tacitrec.runtime.limits import LIST_LENGTH
 from tacitrec.runtime.scratch import materialize, on_demand
 
 
+class Degrees(NamedTuple):
+    """A ``table`` of ``(id, degree)``, with the number of its ids and their highest degree."""
+
+    table: DataFrame
+    size: int
+    highest: int
+
+    @classmethod
+    def of(cls, edges: DataFrame) -> Degrees:
+        """Count the ``edges`` of each ``id``."""
+        table = edges.groupBy("id").agg(F.count("*").alias("degree"))
+        size, highest = table.agg(F.count("*"), F.max("degree")).first()
+        return cls(table, size, highest or 0)
+
+
 class NeighbourLists:
     """A stored table of ``(block, id, split, neighbour_ids)`` and a list per edge value.
 
@@ -35,17 +51,16 @@ class NeighbourLists:
         neighbour: str,
         values: Sequence[str],
         blocks: int,
-        counted: tuple[int, int] | None = None,
+        counted: Degrees | None = None,
     ) -> None:
         """Group stored ``edges`` by ``key``. Those of a hot id must differ in ``neighbour``.
 
-        ``counted`` is the number of ids and the most edges of one, if the caller knows them.
+        If the caller has ``counted`` the edges already, they are read only to make the lists.
         """
         limit = LIST_LENGTH.of(edges.sparkSession)
         edges = edges.select(key, neighbour, *values).toDF("id", "neighbour_ids", *values)
-        degrees = edges.groupBy("id").agg(F.count("*").alias("degree"))
-        self.size, highest_degree = counted or degrees.agg(F.count("*"), F.max("degree")).first()
-        self.any_split = (highest_degree or 0) > limit
+        degrees, self.size, highest_degree = counted or Degrees.of(edges)
+        self.any_split = highest_degree > limit
         self.blocks = blocks
 
         if self.any_split:
