@@ -149,14 +149,19 @@ def _wins_by_vectors(positives: DataFrame, scorer: VectorScorer) -> DataFrame:
     items = Factors(model.items.table.join(pool, "id", "left_semi"), model.rank).materialized()
     blocks = max(1, math.ceil(items.size / items.block_size))
     members = items.table.withColumn("block", uniform_index(blocks, "block", 0, "id"))
-    tasks = task_count(model.spark, positives.count(), TASK_ROWS.of(model.spark))
+    # With one block, lists keyed by the user alone are made in the task that joins them to the
+    # users' vectors, and never move. With more, the block spreads a hot user over several tasks.
+    keys = ["user_id"] if items.fits_one_block else ["user_id", "block"]
+    # Such a task sorts its positives both as rows and as lists, and the vectors too.
+    held = 2 * positives.count() + model.users.size
+    tasks = task_count(model.spark, held, TASK_ROWS.of(model.spark))
     own = (
         join_skewed(positives, members.select(F.col("id").alias("item_id"), "block"), "item_id")
-        .repartition(tasks, "user_id", "block")
-        .groupBy("user_id", "block")
+        .repartition(tasks, *keys)
+        .groupBy(*keys)
         .agg(F.collect_list(F.struct("item_id", "positives")).alias("own"))
-        .select("user_id", "block", "own.item_id", "own.positives")
-        .toDF("user_id", "block", "own_ids", "weights")
+        .select(*keys, "own.item_id", "own.positives")
+        .toDF(*keys, "own_ids", "weights")
         .join(model.users.named("user_id"), "user_id")
     )
     if items.fits_one_block:

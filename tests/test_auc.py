@@ -8,7 +8,7 @@ import pytest
 from tacitrec.operators import auc
 from tacitrec.operators.scoring import ItemScorer, PairScorer, VectorScorer
 from tacitrec.plans import evaluation, evaluation_sql, preparation_sql, recommending_sql
-from tests.support import PAIRS, fetch, frame, model, rows_of
+from tests.support import PAIRS, fetch, frame, model, rows_of, settings
 
 
 def test_ties_lose_and_users_without_a_pair_are_left_out(spark):
@@ -59,6 +59,31 @@ def test_sampled_auc_is_close_to_the_exact_one(spark, sample_data, scorer, query
     assert tuple(query(spark, sample_data).first()) == pytest.approx(exact[scorer], abs=0.03)
 
 
+def test_exact_auc_joins_the_users_lists_where_they_are_made(spark):
+    positives = auc.count_positives(frame(spark, PAIRS, [(1, 1), (1, 3), (2, 2)]))
+    scorer = VectorScorer(model(spark, {1: [1], 2: [-1]}, {1: [1], 2: [2], 3: [3]}))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        per_user = auc.exhaustive_auc(positives, scorer)
+        assert rows_of(per_user) == [(1, 2, 1, 1, 0.5), (2, 1, 2, 1, 0.5)]
+
+    plan = per_user._jdf.queryExecution().executedPlan().toString()
+    from_join_to_lists = plan[plan.index("SortMergeJoin") : plan.index("collect_list")]
+    assert from_join_to_lists and "Exchange" not in from_join_to_lists
+
+
+def test_exact_auc_counts_repeats_and_leaves_out_null_and_unknown_ids(spark, any_limits):
+    rows = [(1, 3), (1, 3), (1, 99), (2, 1), (7, 2), (None, 4), (1, None), (3, 99)]
+    items = {item: [item] * 30 for item in (1, 2, 3, 4)}
+    scorer = VectorScorer(model(spark, {1: [1] * 30, 2: [0] * 30, 3: [1] * 30}, items))
+
+    def exact(pairs):
+        return rows_of(auc.exhaustive_auc(auc.count_positives(frame(spark, PAIRS, pairs)), scorer))
+
+    assert exact(rows) == [(1, 2, 2, 4, 1.0), (2, 1, 2, 0, 0.0)]
+    assert exact([]) == []
+
+
 def by_remainder(user, item):
     return None if user * item % 7 == 3 else float(user * item % 7 + item % 2)
 
