alias_collisions: shuffle only plays that can collide, once

Symptom: Every play line crossed two shuffles, first by spelling and then by listener and artist, although only an alias's target can be played under two ids.
Evidence: 76 MB of shuffle written and read for 0.017 GB of input; 3,622,652 rows moved for 8,150 results.
Fix: Plays are narrowed to alias targets and grouped once, collecting the spellings as a set. The targets are broadcast as a bounded number of hash buckets, and repeats are still combined before they move.
Effect: at 1 GB of input CPU 308 -> 200 s, shuffle 0.79 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.13 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 209 -> 72 MB; at 6 GB of input CPU 1002 -> 656 s, shuffle 4.72 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.74 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 690 -> 72 MB; with hot keys, at 1 GB of input CPU 289 -> 226 s, shuffle 0.79 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.13 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 209 -> 72 MB.

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tacitrec.functions.randomness import uniform_index
 from tacitrec.operators.interactions import PAIR
 from tacitrec.operators.joins import join_skewed
+from tacitrec.runtime.limits import DRIVER_VALUES
 from tacitrec.runtime.scratch import materialize
 
 # Each pass over the chains makes the pointers reach this many times as far.
@@ -45,14 +47,23 @@ def resolve(interactions: DataFrame, aliases: DataFrame) -> DataFrame:
     return looked_up.withColumn("item_id", canonical).drop("canonical_id")
 
 
+def collision_candidates(resolved: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Thin out rows that were ``resolved`` with ``aliases``, keeping all that can collide.
+
+    Only an alias's target can be reached under two ids. The targets are broadcast as a fixed
+    number of hash buckets at most, however many they are, so some other items stay as well.
+    """
+    buckets = DRIVER_VALUES.of(resolved.sparkSession)
+    target, item = (uniform_index(buckets, "target", 0, key) for key in ("canonical_id", "item_id"))
+    targeted = aliases.select(target.alias("_bucket")).distinct()
+    return resolved.join(F.broadcast(targeted), item == F.col("_bucket"), "left_semi")
+
+
 def collisions(resolved: DataFrame) -> DataFrame:
     """List the pairs that were fed by several ``original_ids``, with their lines and strength."""
-    spellings = resolved.groupBy(*PAIR, "original_id").agg(
-        F.count("*").alias("lines"), F.sum("strength").alias("strength")
-    )
-    merged = spellings.groupBy(*PAIR).agg(
-        F.sort_array(F.collect_list("original_id")).alias("original_ids"),
-        F.sum("lines").alias("lines"),
+    merged = resolved.groupBy(*PAIR).agg(
+        F.sort_array(F.collect_set("original_id")).alias("original_ids"),
+        F.count("*").alias("lines"),
         F.sum("strength").alias("strength"),
     )
     return merged.where(F.size("original_ids") > 1)

@@ -23,7 +23,8 @@ def resolve_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alias_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the listeners who played one artist under several spellings."""
-    found = aliases.collisions(resolved_plays(Dataset(spark, data_dir)))
+    data = Dataset(spark, data_dir)
+    found = aliases.collisions(aliases.collision_candidates(resolved_plays(data), data.aliases()))
     return found.toDF("user_id", "artist_id", "played_ids", "lines", "play_count")
 
 

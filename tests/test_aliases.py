@@ -1,7 +1,12 @@
 """Resolving aliases and following their chains."""
 
+import pyarrow as pa
+import pytest
+
 from tacitrec.operators import aliases
-from tests.support import INTERACTIONS, frame, rows_of
+from tacitrec.plans import artists
+from tests import datasets
+from tests.support import INTERACTIONS, frame, rows_of, rows_shuffled, settings
 
 ALIASES = "alias_id bigint, canonical_id bigint"
 
@@ -16,6 +21,36 @@ def test_the_last_line_wins_and_only_one_hop_is_taken(spark):
     assert rows_of(aliases.collisions(resolved)) == [(1, 7, [6, 7], 2, 6)]
 
 
+def test_only_plays_that_can_collide_are_shuffled_and_only_once(spark, tmp_path):
+    # These plays and the alias are made up for the test.
+    plays = [f"{user} {artist} 1" for user in range(100) for artist in range(10)]
+    exports = {"play_count_lines": plays + ["0 1 1"] * 500, "artist_alias_lines": ["1\t2"]}
+    tables = {
+        name: pa.table({"line_no": range(len(lines)), "line": lines})
+        for name, lines in exports.items()
+    }
+    found = artists.alias_collisions(spark, datasets.write(tmp_path, tables))
+
+    assert rows_shuffled(spark, found.collect) < 110
+    others = [(user, 2, [1, 2], 2, 2) for user in range(1, 100)]
+    assert rows_of(found) == [(0, 2, [1, 2], 502, 502), *others]
+
+
+@pytest.mark.parametrize("buckets", [1, 1000])
+def test_collisions_of_odd_rows_do_not_depend_on_shared_buckets(spark, buckets):
+    pointers = frame(spark, ALIASES, [(5, 6), (4, 6), (6, 7), (8, 8), (9, None), (None, 3)])
+    rows = [(1, 5, 3), (1, 5, 3), (1, 4, -1), (1, 4, None), (1, 6, 0), (2, 5, 1), (2, 5, 1)]
+    rows += [(None, 6, None), (None, 7, None), (3, None, 1), (3, 3, 1), (3, 8, 1), (3, 9, 1)]
+
+    def collisions(plays, current):
+        resolved = aliases.resolve(frame(spark, INTERACTIONS, plays), current)
+        return rows_of(aliases.collisions(aliases.collision_candidates(resolved, current)))
+
+    with settings(spark, {"spark.tacitrec.driverValues": buckets}):
+        assert collisions(rows, pointers) == [(1, 6, [4, 5], 4, 5), (None, 7, [6, 7], 2, None)]
+        assert collisions([], pointers) == collisions(rows, pointers.limit(0)) == []
+
+
 def test_chains_of_any_length_reach_their_root_and_loops_are_flagged(spark):
     chain = {alias: alias + 1 for alias in range(300)}
     loop = {1000 + step: 1000 + (step + 1) % 8 for step in range(8)}
